@@ -3,6 +3,7 @@
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ def cluster_connections(
             maxIter=_MAX_STEPS,
             seed=seed,
         )
-        fitted = [centre.tolist() for centre in means.fit(points).clusterCenters()]
+        model = means.fit(points.withColumn("point", array_to_vector(F.col("point"))))
+        fitted = [centre.tolist() for centre in model.clusterCenters()]
         centres = settle_centres(points, fitted, k, tolerance)
 
     centres = sorted(centres) or [[0.0] * len(MODEL_FEATURES)]

@@ -80,7 +80,7 @@ def latest_blocked_by_sensor(scored: DataFrame, shown: int = INCIDENTS_SHOWN) ->
 
 def incident_log(incidents: DataFrame) -> DataFrame:
     """Show incidents under the dashboard's headings."""
-    return incidents.select(F.col(name).alias(title) for name, title in INCIDENT_HEADINGS.items())
+    return incidents.select(*INCIDENT_HEADINGS).withColumnsRenamed(INCIDENT_HEADINGS)
 
 
 def snapshot(scored: DataFrame, shown: int = INCIDENTS_SHOWN) -> DataFrame:

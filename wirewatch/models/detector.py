@@ -1,6 +1,7 @@
 """The interface that every binary model offers to batch and streaming jobs."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +18,9 @@ VECTOR_COLUMNS = ("features", "raw_prediction", "probability")
 class Detector(ABC):
     """A model that tells attacks from normal connections."""
 
+    # The name of the folder that this kind of model is saved in.
+    FOLDER: ClassVar[str]
+
     @abstractmethod
     def score(self, records: DataFrame) -> DataFrame:
         """Add the three stored vectors, ``attack_probability`` and ``prediction``.
@@ -28,6 +32,11 @@ class Detector(ABC):
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
 
+    @classmethod
+    @abstractmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Detector":
+        """Return a model that scores like the one written to a folder."""
+
     def judge(self, records: DataFrame, name: str) -> DataFrame:
         """Add only ``<name>_probability`` and ``<name>_prediction``, so that models can stack."""
         return self.score(records).select(
@@ -57,11 +66,11 @@ class FittedDetector(Detector):
         self.pipeline = pipeline
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "FittedDetector":
-        return cls(PipelineModel.read().session(spark).load(f"{folder}/{cls.FOLDER}"))
+    def read(cls, spark: SparkSession, folder: str) -> Detector:
+        return cls(PipelineModel.read().session(spark).load(folder))
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        self.pipeline.write().session(spark).save(f"{folder}/{self.FOLDER}")
+        self.pipeline.write().session(spark).save(folder)
 
     def score(self, records: DataFrame) -> DataFrame:
         scored = evaluate_once(

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirewatch.functions.numbers import add_up
-from wirewatch.models.detector import Detector, score_columns
+from wirewatch.models.detector import Detector, FittedDetector, score_columns
 from wirewatch.operators.frames import evaluate_once
 from wirewatch.operators.records import drop_incomplete
 from wirewatch.schemas import FOREST_NODE, MODEL_FEATURES
+from wirewatch.sources.files import Location
 from wirewatch.sources.tables import local_table
 
 MAX_NODES = 200_000
@@ -24,6 +25,15 @@ MAX_NODES = 200_000
 # several times slower for that. Trees are therefore evaluated in groups of this many nodes.
 _NODES_PER_METHOD = 200
 
+# What is needed of the Parquet table in which MLlib saves a forest.
+_MLLIB_NODES = """
+    treeID int,
+    nodeData struct<
+        id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
+    >
+"""
+
 
 class Node(NamedTuple):
     """A split sends a record left if its feature is at most the threshold."""
@@ -83,15 +93,15 @@ class SavedForest(Detector):
     def named(cls, forests: DataFrame, name: str) -> "SavedForest":
         """Load one model from a table of ``model_name`` and ``nodes``."""
         nodes = forests.where(F.col("model_name") == name).select(F.inline("nodes"))
-        return cls._from_table(nodes, name)
+        return cls.from_table(nodes, name)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "SavedForest":
-        nodes = spark.read.schema(FOREST_NODE).parquet(f"{folder}/{cls.FOLDER}")
-        return cls._from_table(nodes, folder)
+        return cls.from_table(spark.read.schema(FOREST_NODE).parquet(folder), folder)
 
     @classmethod
-    def _from_table(cls, nodes: DataFrame, name: str) -> "SavedForest":
+    def from_table(cls, nodes: DataFrame, name: str) -> "SavedForest":
+        """Load a table of nodes, which must be small enough to travel with every task."""
         rows = nodes.select(*Node._fields).take(MAX_NODES + 1)
         if not rows:
             raise LookupError(f"there is no saved forest {name!r}")
@@ -100,8 +110,7 @@ class SavedForest(Detector):
         return cls(Node(*row) for row in rows)
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        nodes = local_table(spark, self.nodes, FOREST_NODE)
-        nodes.coalesce(1).write.parquet(f"{folder}/{self.FOLDER}")
+        local_table(spark, self.nodes, FOREST_NODE).coalesce(1).write.parquet(folder)
 
     def score(self, records: DataFrame) -> DataFrame:
         walked, shares = self._walk(records, lambda path: _double(path[-1].attack_share))
@@ -199,3 +208,31 @@ class SavedForest(Detector):
                 group = []
             group.append(tree)
         yield group
+
+
+class FittedForest(FittedDetector):
+    """An MLlib pipeline that assembles the three live features and ends in a random forest.
+
+    It is saved as an ordinary pipeline, but read back as a :class:`SavedForest`. That scores
+    without building a vector for every row, and it can be explained and refreshed.
+    """
+
+    FOLDER = "forest"
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> SavedForest:
+        last_stage = Location(spark, f"{folder}/stages").child_names()[-1]
+        saved = spark.read.schema(_MLLIB_NODES).parquet(f"{folder}/stages/{last_stage}/data")
+        nodes = saved.select("treeID", "nodeData.*").select(
+            F.col("treeID").alias("tree"),
+            F.col("id").alias("node"),
+            F.col("split.featureIndex").alias("feature"),
+            F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+            F.col("leftChild").alias("left_child"),
+            F.col("rightChild").alias("right_child"),
+            F.get("impurityStats", 0).alias("normal_weight"),
+            F.get("impurityStats", 1).alias("attack_weight"),
+        )
+        # From very few examples a tree may draw none. MLlib gives such a tree no vote.
+        has_weight = F.col("normal_weight") + F.col("attack_weight") > 0
+        return SavedForest.from_table(nodes.where(has_weight), folder)

@@ -3,15 +3,17 @@
 from pyspark.sql import SparkSession
 
 from wirewatch.models.detector import Detector, FittedDetector
-from wirewatch.models.forest import SavedForest
+from wirewatch.models.forest import FittedForest, SavedForest
 from wirewatch.sources.files import Location
 from wirewatch.sources.versions import Versions
 
+_KINDS = {kind.FOLDER: kind for kind in (FittedDetector, FittedForest, SavedForest)}
+
 
 def save_model(spark: SparkSession, model: Detector, path: str) -> None:
     """Make ``model`` the one that ``path`` serves, in place of any earlier one."""
-    with Versions(spark, path).commit() as folder:
-        model.write(spark, folder)
+    with Versions(spark, path).commit() as version:
+        model.write(spark, f"{version}/{model.FOLDER}")
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
@@ -20,9 +22,10 @@ def has_model(spark: SparkSession, path: str) -> bool:
 
 
 def load_model(spark: SparkSession, path: str) -> Detector:
-    """Load the model that ``path`` serves, of whichever kind it is."""
-    folder = Versions(spark, path).latest()
-    if folder is None:
-        raise FileNotFoundError(f"no model has been saved to {path}")
-    is_node_table = Location(spark, f"{folder}/{SavedForest.FOLDER}").exists()
-    return (SavedForest if is_node_table else FittedDetector).read(spark, folder)
+    """Load the model that ``path`` serves, or the pipeline that any MLlib program saved there."""
+    if version := Versions(spark, path).latest():
+        (kind,) = Location(spark, version).child_names()
+        return _KINDS[kind].read(spark, f"{version}/{kind}")
+    if Location(spark, f"{path}/metadata").exists():
+        return FittedDetector.read(spark, path)
+    raise FileNotFoundError(f"no model has been saved to {path}")

@@ -7,8 +7,9 @@ from itertools import accumulate, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirewatch.functions.clock import instant, utc_day
+from wirewatch.functions.clock import DAY, instant, period_number, period_start, utc_day
 from wirewatch.functions.verdicts import is_blocked, is_correct, is_labelled
+from wirewatch.models.condensing import condensed, example_cells, weighted_points
 from wirewatch.models.detector import Detector
 from wirewatch.models.forest import SavedForest
 from wirewatch.models.registry import load_model, save_model
@@ -19,9 +20,14 @@ from wirewatch.sources.scratch import materialize
 from wirewatch.sources.tables import local_table
 
 
-def count_correct(model: Detector, examples: DataFrame) -> int:
-    """Count the examples whose label a model predicts."""
-    return model.score(examples.select(*MODEL_FEATURES, "label")).where(is_correct()).count()
+def count_correct(models: Sequence[Detector], examples: DataFrame) -> list[int]:
+    """Count, in one pass, the examples whose label each of the models predicts."""
+    judged = examples.select(*MODEL_FEATURES, "label")
+    hits = []
+    for place, model in enumerate(models):
+        judged = model.judge(judged, f"model{place}")
+        hits.append(F.count_if(is_correct(f"model{place}_prediction")))
+    return list(judged.agg(*hits).first())
 
 
 def compare_by_day(traffic: DataFrame, current: Detector, candidate: Detector) -> DataFrame:
@@ -91,20 +97,20 @@ def cross_validate(
     spark = examples.sparkSession
     settings = sorted(product(tree_counts, depths))
     fold = F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(folds)).alias("fold")
-    with cached(examples.select(*MODEL_FEATURES, "label", fold)) as divided:
-        records = divided.count()
-
-        def held_out_hits(trial: tuple[tuple[int, int], int]) -> int:
-            setting, held_out = trial
-            model = fit_forest(divided.where(F.col("fold") != held_out), *setting, seed)
-            return count_correct(model, divided.where(F.col("fold") == held_out))
-
-        trials = list(product(settings, range(folds)))
-        correct = dict.fromkeys(settings, 0)
-        for (setting, _), hits in zip(trials, concurrently(spark, held_out_hits, trials)):
-            correct[setting] += hits
-        chosen = max(settings, key=correct.get)
-        save_model(spark, fit_forest(divided, *chosen, seed), model_path)
+    divided = examples.select(*MODEL_FEATURES, "label", fold)
+    cells = example_cells(divided, "fold")
+
+    def held_out_hits(held_out: int) -> list[int]:
+        is_held_out = F.col("fold") == held_out
+        with cached(weighted_points(cells.where(~is_held_out))) as points:
+            models = concurrently(spark, lambda size: fit_forest(points, *size, seed), settings)
+        return count_correct(models, divided.where(is_held_out))
+
+    hits_by_fold = concurrently(spark, held_out_hits, range(folds))
+    correct = dict(zip(settings, map(sum, zip(*hits_by_fold))))
+    chosen = max(settings, key=correct.get)
+    save_model(spark, fit_forest(weighted_points(cells), *chosen, seed), model_path)
+    (records,) = cells.agg(F.sum("examples")).first()
     return local_table(
         spark,
         ((*s, records, correct[s], correct[s] / records, s == chosen) for s in settings),
@@ -130,38 +136,41 @@ def retrain_and_promote(
     is_held_out = F.col("sent_at") >= instant(holdout_from)
     columns = (*MODEL_FEATURES, "label")
     examples = labelled.where(~is_held_out).select(*columns).union(records.select(*columns))
-    challenger = fit_forest(examples, seed=seed)
-    save_model(spark, challenger, challenger_path)
+    fitted = fit_forest(condensed(examples), seed=seed)
+    save_model(spark, fitted, challenger_path)
 
-    serving = load_model(spark, serving_path)
-    judged = challenger.judge(serving.judge(labelled.where(is_held_out), "current"), "new")
+    serving, challenger = load_model(spark, serving_path), load_model(spark, challenger_path)
+    judged = materialize(
+        challenger.judge(serving.judge(labelled.where(is_held_out), "current"), "new")
+    )
     hits = [F.count_if(is_correct(f"{name}_prediction")) for name in ("new", "current")]
     new_hits, current_hits = judged.agg(*hits).first()
     promoted = new_hits > current_hits
     if promoted:
-        save_model(spark, challenger, serving_path)
+        save_model(spark, fitted, serving_path)
     return judged.withColumn("promoted", F.lit(promoted))
 
 
 def walk_forward(predictions: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Compare each day's stored verdicts with those of a forest fitted on all earlier days."""
-    spark = predictions.sparkSession
-    day = F.col("day")
-    labelled = predictions.where(is_labelled()).select(
-        F.unix_date(utc_day("timestamp")).alias("day"),
-        *MODEL_FEATURES,
-        "label",
-        is_correct().alias("was_right"),
-    )
-    with cached(labelled):
-        per_day = labelled.groupBy(day).agg(F.count("*").alias("rows"), F.count_if("was_right"))
-        days = sorted(per_day.collect())
+    """Compare each day's stored verdicts with those of a forest fitted on all earlier days.
 
-        def retrained_hits(today: int) -> int:
-            model = fit_forest(labelled.where(day < today), seed=seed)
-            return count_correct(model, labelled.where(day == today))
-
-        hits = concurrently(spark, retrained_hits, [row.day for row in days[1:]])
+    The rows are condensed once, day by day, so a longer history adds no pass over them. Each
+    forest is tested on the exact rows of its day.
+    """
+    spark = predictions.sparkSession
+    day, time = F.col("day"), F.col("timestamp")
+    labelled = predictions.where(is_labelled()).withColumn("day", period_number(time, DAY))
+    cells = example_cells(labelled, "day")
+    per_day = labelled.groupBy(day).agg(F.count("*").alias("rows"), F.count_if(is_correct()))
+    days = sorted(per_day.collect())
+
+    def retrained_hits(today: int) -> int:
+        model = fit_forest(weighted_points(cells.where(day < today)), seed=seed)
+        # A plain range of times lets Parquet skip the row groups of other days.
+        begin, end = (period_start(F.lit(number), DAY) for number in (today, today + 1))
+        return count_correct([model], labelled.where((time >= begin) & (time < end)))[0]
+
+    hits = concurrently(spark, retrained_hits, [row.day for row in days[1:]])
     earlier_rows = accumulate(row.rows for row in days)
     report = local_table(
         spark,

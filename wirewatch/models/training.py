@@ -1,18 +1,21 @@
 """Fitting detectors on the three features that live messages are scored by.
 
-All functions take *examples*: rows with those features and a ``label`` of 0 or 1.
+All functions take *examples*: rows with those features and a ``label`` of 0 or 1. Trees also
+heed a ``weight``, such as :mod:`wirewatch.models.condensing` gives.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirewatch.models.detector import FittedDetector
-from wirewatch.models.registry import save_model
+from wirewatch.models.condensing import condensed
+from wirewatch.models.detector import Detector, FittedDetector
+from wirewatch.models.forest import FittedForest
+from wirewatch.models.registry import load_model, save_model
 from wirewatch.operators.records import has_record_width, training_examples
 from wirewatch.schemas import MODEL_FEATURES, RECORD_COLUMNS
 from wirewatch.session import cached
@@ -37,17 +40,20 @@ def feature_assembler(columns: Sequence[str] = MODEL_FEATURES) -> VectorAssemble
     return VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="skip")
 
 
-def _fit(classifier: Estimator, examples: DataFrame) -> FittedDetector:
-    pipeline = Pipeline(stages=[feature_assembler(), classifier])
-    return FittedDetector(pipeline.fit(examples.select(*MODEL_FEATURES, two_classes())))
+def _fit_trees(classifier: Estimator, examples: DataFrame) -> PipelineModel:
+    columns = [*MODEL_FEATURES, two_classes()]
+    if "weight" in examples.columns:
+        classifier.setWeightCol("weight")
+        columns.append("weight")
+    return Pipeline(stages=[feature_assembler(), classifier]).fit(examples.select(columns))
 
 
 def fit_forest(
     examples: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = DEFAULT_SEED
-) -> FittedDetector:
+) -> FittedForest:
     """Fit a random forest on all examples, unscaled. They are read several times."""
     forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, impurity="gini", seed=seed)
-    return _fit(forest, examples)
+    return FittedForest(_fit_trees(forest, examples))
 
 
 def fit_boosted_trees(
@@ -55,7 +61,8 @@ def fit_boosted_trees(
 ) -> FittedDetector:
     """Fit gradient-boosted trees. MLlib cuts their growing lineage in the shared folder."""
     shared_folder(examples.sparkSession)
-    return _fit(GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=0.3, seed=seed), examples)
+    boosting = GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=0.3, seed=seed)
+    return FittedDetector(_fit_trees(boosting, examples))
 
 
 def fit_logistic(examples: DataFrame, penalty: float = 0.0005) -> FittedDetector:
@@ -82,13 +89,20 @@ def fit_logistic(examples: DataFrame, penalty: float = 0.0005) -> FittedDetector
 
 
 def train_from_csv(
-    spark: SparkSession, files: LineFiles, model_path: str, seed: int = DEFAULT_SEED
-) -> FittedDetector:
-    """Fit the standard forest on every usable line of the training CSV, and save it."""
+    spark: SparkSession,
+    files: LineFiles,
+    model_path: str,
+    seed: int = DEFAULT_SEED,
+    condense: bool = False,
+) -> Detector:
+    """Fit the standard forest on every usable line of the training CSV, save it, and load it.
+
+    With ``condense`` the lines are read once and never cached, which suits very large files.
+    """
     csv = files.read_csv(spark)
     if csv.where(has_record_width()).isEmpty():
         raise ValueError(f"no line in {files.path} has {len(RECORD_COLUMNS)} fields")
-    with cached(training_examples(csv).select(*MODEL_FEATURES, "label")) as examples:
-        model = fit_forest(examples, seed=seed)
-    save_model(spark, model, model_path)
-    return model
+    examples = training_examples(csv).select(*MODEL_FEATURES, "label")
+    with cached(condensed(examples) if condense else examples) as examples:
+        save_model(spark, fit_forest(examples, seed=seed), model_path)
+    return load_model(spark, model_path)

@@ -1,6 +1,11 @@
-"""Records to JSON messages and back. No message, however damaged, makes these operators fail."""
+"""Records to JSON messages and back. No message, however damaged, makes these operators fail.
 
-from collections.abc import Sequence
+Decoding is the main cost of every job that reads the topic. Nearly all messages are spelled just
+as a publisher writes them, and one pattern takes those apart in under half of the time that a
+strict JSON parse needs. Only the others go through the parser; both ways give the same values.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -9,25 +14,41 @@ from pyspark.sql import functions as F
 
 from wirewatch.functions import json_values, numbers
 from wirewatch.operators.frames import evaluate_once
-from wirewatch.schemas import MESSAGE_KEYS, MODEL_FEATURES, TRAFFIC_TYPES, column_type, ddl
+from wirewatch.schemas import (
+    MESSAGE_KEYS,
+    MODEL_FEATURES,
+    TEXT_FEATURES,
+    TRAFFIC_TYPES,
+    column_type,
+    ddl,
+)
 
 # Like the detector's fields, but with room for transfers beyond 2 GiB.
 WIDE_TRAFFIC_TYPES = TRAFFIC_TYPES | dict.fromkeys(MODEL_FEATURES, "bigint")
 
+# The keys that are sent as JSON integers. All others are sent as strings.
+INTEGER_KEYS = (*MODEL_FEATURES, "label")
+
+_USUAL_LAYOUT = (
+    dict.fromkeys(MESSAGE_KEYS, json_values.QUOTED_NUMBER)
+    | dict.fromkeys(TEXT_FEATURES, json_values.QUOTED_WORD)
+    | dict.fromkeys(INTEGER_KEYS, json_values.BARE_INTEGER)
+)
+
 
 def encode_messages(records: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """Replace the columns ``keys`` by one UTF-8 JSON object, ``value``. Nulls are left out."""
     return records.withColumn("value", F.to_json(F.struct(*keys)).cast("binary")).drop(*keys)
 
 
-def _with_object(messages: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Parse each ``value`` once and add it as the struct ``_object``, null unless it is one.
+def _with_object(messages: DataFrame, column: str, keys: Iterable[str]) -> DataFrame:
+    """Parse a column of bytes once and add it as the struct ``_object``, null unless it is one.
 
-    Numbers are kept as variants. A value of the wrong type then spoils nothing else, and of a
+    Integer keys are kept as variants. A value of the wrong type then spoils nothing else, and of a
     repeated key the last value counts whatever its type is.
     """
-    as_sent = {name: "string" if kind == "string" else "variant" for name, kind in types.items()}
-    parsed = evaluate_once(messages, _object=json_values.parse_to_end(F.col("value"), as_sent))
+    as_sent = {name: "variant" if name in INTEGER_KEYS else "string" for name in keys}
+    parsed = evaluate_once(messages, _object=json_values.parse_to_end(F.col(column), as_sent))
     return parsed.withColumn("_object", json_values.sole_object(F.col("_object")))
 
 
@@ -35,17 +56,23 @@ def _sent(name: str) -> Column:
     return F.col(f"_object.{name}")
 
 
-def decode_messages(messages: DataFrame, types: dict[str, str] = TRAFFIC_TYPES) -> DataFrame:
-    """Add a column for each top-level key in ``types``, which maps to text or integer types.
+def decode_messages(messages: DataFrame, types: Mapping[str, str] = TRAFFIC_TYPES) -> DataFrame:
+    """Add a column of the given type for each of the message keys in ``types``.
 
-    An integer takes only a JSON integer that fits; text takes any JSON value. All are null unless
-    ``value`` is one complete UTF-8 JSON object.
+    An integer key takes only a JSON integer that fits. Any other takes the text of its JSON value,
+    read as its type. All are null unless ``value`` is one complete UTF-8 JSON object.
     """
-    fields = {
-        name: _sent(name) if kind == "string" else json_values.json_integer(_sent(name), kind)
-        for name, kind in types.items()
-    }
-    return evaluate_once(_with_object(messages, types), **fields).drop("_object")
+    value, usual = F.col("value"), F.col("_usual")
+    matched = evaluate_once(messages, _usual=json_values.match_layout(value, _USUAL_LAYOUT, types))
+    parsed = _with_object(matched.withColumn("_odd", F.when(usual.isNull(), value)), "_odd", types)
+
+    def field(place: int, name: str, kind: str) -> Column:
+        read = json_values.json_integer if name in INTEGER_KEYS else numbers.parse_as
+        matched_value = F.get(usual, place).try_cast(kind)
+        return F.when(usual.isNull(), read(_sent(name), kind)).otherwise(matched_value)
+
+    fields = {name: field(place, name, kind) for place, (name, kind) in enumerate(types.items())}
+    return evaluate_once(parsed, **fields).drop("_usual", "_odd", "_object")
 
 
 def is_scorable() -> Column:
@@ -53,17 +80,15 @@ def is_scorable() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in MODEL_FEATURES))
 
 
-def scorable_traffic(messages: DataFrame, types: dict[str, str] = TRAFFIC_TYPES) -> DataFrame:
+def scorable_traffic(messages: DataFrame, types: Mapping[str, str] = TRAFFIC_TYPES) -> DataFrame:
     """Decode the messages that the detector can score, and drop their bytes."""
     return decode_messages(messages, types).where(is_scorable()).drop("value")
 
 
 def oversized_traffic(messages: DataFrame) -> DataFrame:
     """Decode the messages that are dropped only because a feature needs more than 32 bits."""
-    # Such a number has ten digits or more, and looking for those is cheaper than parsing.
-    suspects = messages.where(F.col("value").cast("string").rlike("[0-9]{10}"))
     too_large = reduce(or_, (F.col(name).try_cast("int").isNull() for name in MODEL_FEATURES))
-    return scorable_traffic(suspects, WIDE_TRAFFIC_TYPES).where(too_large)
+    return scorable_traffic(messages, WIDE_TRAFFIC_TYPES).where(too_large)
 
 
 def stamp_ingest_time(traffic: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -73,40 +98,31 @@ def stamp_ingest_time(traffic: DataFrame, clock: Column | None = None) -> DataFr
 
 def full_records(messages: DataFrame) -> DataFrame:
     """Decode and type all 42 fields of the messages that yield at least one."""
-    sent_as_integers = (*MODEL_FEATURES, "label")
-    types = {name: column_type(name) for name in MESSAGE_KEYS}
-    as_sent = {name: kind if name in sent_as_integers else "string" for name, kind in types.items()}
-    from_text = {
-        name: numbers.parse_as(F.col(name), kind)
-        for name, kind in types.items()
-        if kind != as_sent[name]
-    }
-    records = decode_messages(messages, as_sent).drop("value").withColumns(from_text)
-    return records.dropna(how="all", subset=MESSAGE_KEYS)
+    records = decode_messages(messages, {name: column_type(name) for name in MESSAGE_KEYS})
+    return records.drop("value").dropna(how="all", subset=MESSAGE_KEYS)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Return the messages that the detector cannot score, each with the ``reason``."""
-    types = {name: TRAFFIC_TYPES[name] for name in MODEL_FEATURES}
-    fits = [json_values.json_integer(_sent(name), kind).isNotNull() for name, kind in types.items()]
-    rejected = _with_object(messages, types | {"status": "string"}).where(~reduce(and_, fits))
+    features = {name: TRAFFIC_TYPES[name] for name in MODEL_FEATURES}
+    rejected = decode_messages(messages, features).where(~is_scorable()).drop(*features)
 
     # Only the few rejects are parsed again: for their keys, and for the digits of huge numbers.
     text = F.col("value").cast("string")
-    is_control = (_sent("status") == "init") & (
-        F.size(F.array_distinct(F.json_object_keys(text))) == 1
+    has_one_key = F.size(F.array_distinct(F.json_object_keys(text))) == 1
+    spelled = F.from_json(text, ddl(dict.fromkeys(features, "string")))
+    absent = (json_values.is_absent(_sent(name)) for name in features)
+    no_integer = (
+        json_values.is_quoted(_sent(name)) | ~spelled[name].rlike(numbers.INTEGER)
+        for name in features
     )
-    spelled = F.from_json(text, ddl(dict.fromkeys(types, "string")))
-    absent = [json_values.is_absent(_sent(name)) for name in types]
-    no_integer = [
-        json_values.is_quoted(_sent(name)) | ~spelled[name].rlike(numbers.INTEGER) for name in types
-    ]
     reason = (
         F.when(F.zeroifnull(F.length("value")) == 0, "empty")
         .when(F.col("_object").isNull(), "malformed")
-        .when(is_control, "control")
+        .when((_sent("status") == "init") & has_one_key, "control")
         .when(reduce(or_, absent), "missing_feature")
         .when(reduce(or_, no_integer), "wrong_type")
         .otherwise("oversized")
     )
-    return rejected.withColumn("reason", reason).drop("_object")
+    parsed = _with_object(rejected, "value", [*features, "status"])
+    return parsed.withColumn("reason", reason).drop("_object")

@@ -15,6 +15,12 @@ _WHITE_SPACE = " \t\n\v\f\r"
 # From the narrowest type to the widest.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
 
+# Spark's lenient casts are exact for short runs of digits and points. One look at the whole line
+# for those spares a strict check of each of its 39 numbers.
+_PLAIN_LINE = r"\A{}\z".format(
+    ",".join("[^,]*+" if column_type(n) == "string" else "[0-9.]{0,18}+" for n in RECORD_COLUMNS)
+)
+
 
 def record_field(name: str) -> Column:
     """Return the text of a named field from a line's ``fields``."""
@@ -118,11 +124,14 @@ def typed_records(csv: DataFrame) -> DataFrame:
 
     def typed(name: str) -> Column:
         text, kind = record_field(name), column_type(name)
-        value = F.nullif(text, F.lit("")) if kind == "string" else numbers.parse_as(text, kind)
-        return value.alias(name)
+        if kind == "string":
+            return F.when(text != "", text).alias(name)
+        strictly = numbers.parse_as(text, kind)
+        return F.when(F.col("_is_plain"), text.try_cast(kind)).otherwise(strictly).alias(name)
 
-    records = csv.where(has_record_width()).select("*", *map(typed, RECORD_COLUMNS))
-    return with_label(records.drop("line", "fields"))
+    lines = csv.where(has_record_width()).withColumn("_is_plain", F.col("line").rlike(_PLAIN_LINE))
+    records = lines.select("*", *map(typed, RECORD_COLUMNS))
+    return with_label(records.drop("line", "fields", "_is_plain"))
 
 
 def rejected_lines(csv: DataFrame) -> DataFrame:
@@ -139,7 +148,10 @@ def training_examples(csv: DataFrame) -> DataFrame:
 
 
 def infer_column_types(csv: DataFrame) -> DataFrame:
-    """Give each column of the training lines the narrowest type that fits all of its values."""
+    """Give each column of the training lines the narrowest type that fits all of its values.
+
+    Values repeat a great deal, so they are counted first and each distinct one is examined once.
+    """
     text = F.col("text")
     is_integer = text.rlike(numbers.INTEGER)
     width = (
@@ -152,8 +164,13 @@ def infer_column_types(csv: DataFrame) -> DataFrame:
     seen = (
         csv.where(has_record_width())
         .select(F.posexplode("fields").alias("position", "text"))
+        .groupBy("position", "text")
+        .count()
         .groupBy("position")
-        .agg(F.count_if(text == "").alias("null_count"), F.max(width).alias("width"))
+        .agg(
+            F.sum(F.when(text == "", F.col("count"))).alias("null_count"),
+            F.max(width).alias("width"),
+        )
     )
     layout = csv.sparkSession.tvf.posexplode(F.lit(list(RECORD_COLUMNS)))
     inferred = F.coalesce(F.get(F.lit(list(_INFERRED_TYPES)), "width"), F.lit("string"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirewatch.models import all_features, selection, training
+from wirewatch.models.condensing import condensed
 from wirewatch.models.novelty import NoveltyModel
-from wirewatch.models.registry import has_model, load_model, save_model
+from wirewatch.models.registry import has_model, save_model
 from wirewatch.models.rule_tree import grow_tree
 from wirewatch.models.training import DEFAULT_SEED
 from wirewatch.operators import profiling
@@ -47,9 +48,8 @@ def train_and_save_forest(
 ) -> DataFrame:
     """Train the detector from the training CSV, save it, and score those lines after a reload."""
     files, path = inputs.line_files(spark, data_dir, "training_lines"), _model_path(spark, output)
-    training.train_from_csv(spark, files, path, seed)
-    examples = training_examples(files.read_csv(spark))
-    return load_model(spark, path).score(examples).select("line_id", *_OUTCOME)
+    model = training.train_from_csv(spark, files, path, seed)
+    return model.score(training_examples(files.read_csv(spark))).select("line_id", *_OUTCOME)
 
 
 def refresh_forest_leaves(
@@ -92,7 +92,7 @@ def train_boosted_detector(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train and save boosted trees as a challenger to the forest, and score the live messages."""
-    model = training.fit_boosted_trees(inputs.examples(spark, data_dir))
+    model = training.fit_boosted_trees(condensed(inputs.examples(spark, data_dir)))
     save_model(spark, model, _model_path(spark, output))
     return model.score(inputs.traffic(spark, data_dir)).select("message_id", *_OUTCOME)
 

@@ -1,5 +1,7 @@
 """The layout of a connection record and the schemas of the tables built around it."""
 
+from collections.abc import Mapping
+
 # The 41 features of a connection record, in the order of the NSL-KDD data set.
 FEATURES = tuple(
     """
@@ -46,7 +48,7 @@ def column_type(name: str) -> str:
     return "bigint" if name.endswith("_bytes") else "int"
 
 
-def ddl(types: dict[str, str]) -> str:
+def ddl(types: Mapping[str, str]) -> str:
     """Spell a mapping from column name to type as a schema string."""
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 

@@ -6,13 +6,27 @@ number and a sensor, which readers hand on as columns beside the record.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wirewatch.operators.frames import evaluate_once
+
 # Tagged files spell these characters out, so that any text survives as one line.
 _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+_UNESCAPES = tuple((escaped, plain) for plain, escaped in reversed(_ESCAPES))
+
+
+def _replaced(text: Column, swaps: Sequence[tuple[str, str]]) -> Column:
+    """Apply replacements in order. Hardly a line needs one, so a cheap look comes first."""
+    swapped = text
+    for old, new in swaps:
+        swapped = F.replace(swapped, F.lit(old), F.lit(new))
+    beginnings = sorted({old[0] for old, _ in swaps})
+    return F.when(reduce(or_, map(text.contains, beginnings)), swapped).otherwise(text)
 
 
 @dataclass(frozen=True)
@@ -26,9 +40,7 @@ class LineFiles:
     def export(cls, lines: DataFrame, path: str) -> "LineFiles":
         """Write a table of lines as text files. Its other columns become the tags."""
         tags = tuple(name for name in lines.columns if name != "line")
-        line = F.col("line")
-        for plain, escaped in _ESCAPES if tags else ():
-            line = F.replace(line, F.lit(plain), F.lit(escaped))
+        line = _replaced(F.col("line"), _ESCAPES) if tags else F.col("line")
         tag_texts = [F.coalesce(F.col(tag).cast("string"), F.lit("")) for tag in tags]
         lines.select(F.concat_ws(",", *tag_texts, line)).write.text(path)
         return cls(path, tags)
@@ -47,15 +59,13 @@ class LineFiles:
         Spark's CSV source skips blank lines and pads or cuts the others to one width, which would
         hide the very lines that have to be set aside.
         """
-        return self.read(spark).withColumn("fields", F.split("line", ",", -1))
+        return evaluate_once(self.read(spark), fields=F.split("line", ",", -1))
 
     def _untag(self, text: DataFrame) -> DataFrame:
         if not self.tags:
             return text.select(F.col("value").alias("line"))
         parts = F.col("parts")
-        line = F.get(parts, len(self.tags))
-        for plain, escaped in reversed(_ESCAPES):
-            line = F.replace(line, F.lit(escaped), F.lit(plain))
+        line = _replaced(F.get(parts, len(self.tags)), _UNESCAPES)
         tags = [F.get(parts, i).try_cast("bigint").alias(tag) for i, tag in enumerate(self.tags)]
         return text.select(F.split("value", ",", len(self.tags) + 1).alias("parts")).select(
             *tags, F.coalesce(line, F.lit("")).alias("line")

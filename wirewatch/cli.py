@@ -37,14 +37,14 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     capture, topic = LineFiles(args.capture, args.tags), _topic(args)
     if args.follow:
         messages = encode_messages(captured_records(capture.stream(spark), args.strict))
-        relay(messages, topic, args.follow).wait()
+        relay(messages, topic, args.follow).start().wait()
     else:
         publish_lines(capture.read(spark), topic, args.strict)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the forest from the training CSV and save it."""
-    train_from_csv(spark, LineFiles(args.training), args.model, args.seed)
+    train_from_csv(spark, LineFiles(args.training), args.model, args.seed, args.condense)
 
 
 def detect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,13 +55,12 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     model = load_model(spark, model_path)
     messages = _topic(args).subscribe(spark, args.output, args.start)
     types = WIDE_TRAFFIC_TYPES if args.wide else TRAFFIC_TYPES
-    with Detection(messages, model, args.output, types).start(args.interval) as job:
-        monitor = LatencyMonitor(job, timedelta(seconds=args.longest_wait))
-        if args.drain:
-            job.catch_up()
-            monitor.poll()
-        else:
-            job.wait(until=monitor.poll)
+    job = Detection(messages, model, args.output, types).job()
+    monitor = LatencyMonitor(job, timedelta(seconds=args.longest_wait))
+    if args.drain:
+        job.drain(watch=monitor.poll)
+    else:
+        job.start(args.interval).wait(until=monitor.poll)
 
 
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +123,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Objects:
 
 def _logged_root(spark: SparkSession, args: argparse.Namespace) -> str:
     """Return the store's folder within its bucket, with which the logged paths begin."""
-    return Location(spark, args.store).uri_parts()[2]
+    return Location(spark, args.store).address().path
 
 
 def start_position(text: str) -> Start:
@@ -147,6 +146,7 @@ _OPTIONS = {
     "topic": {"default": DEFAULT_TOPIC, "help": "name of the topic (default: %(default)s)"},
     "tags": {"nargs": "+", "default": [], "help": "names of integers that precede each record"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "random seed of the forest"},
+    "condense": {"action": "store_true", "help": "merge like examples first, for huge files"},
     "strict": {"action": "store_true", "help": "fail on a bad number instead of sending null"},
     "follow": {"metavar": "FOLDER", "help": "go on as files arrive, keeping the progress here"},
     "start": {"type": start_position, "default": "latest", "help": "latest, earliest or a time"},
@@ -181,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("publish", publish, "capture transport", "topic tags strict follow")
-    add("train", train, "training model", "seed")
+    add("train", train, "training model", "seed condense")
     live_options = "topic tags training model seed start interval wide drain longest-wait"
     add("detect", detect, "transport output", live_options)
     add("dashboard", show_dashboard, "store", "committed max-files refresh")

@@ -1,7 +1,7 @@
 """Strict reading of JSON from untrusted senders."""
 
 import secrets
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,35 +13,29 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # No sender can know this text, so no message can pretend to end early.
 _END_MARK = secrets.token_hex(8)
 
-# The values that a layout can ask for: a quote, if any, and the pattern of what it encloses.
-BARE_INTEGER = ("", "-?+(?:[1-9][0-9]{0,17}+|0)")
-QUOTED_NUMBER = ('"', "[0-9.]{0,18}+")
-QUOTED_WORD = ('"', r"\w*")
+# Patterns of JSON values that hold no comma, colon, brace or escape.
+BARE_INTEGER = r"-?(?:0|[1-9]\d*)"
+QUOTED_NUMBER = r'"[\d.]*"'
+QUOTED_WORD = r'"\w*"'
 
 
-def match_layout(
-    value: Column, layout: Mapping[str, tuple[str, str]], wanted: Collection[str]
-) -> Column:
-    """Return the texts of the ``wanted`` keys as an array, or null if the layout is another.
+def has_layout(text: Column, layout: Mapping[str, str]) -> Column:
+    """Tell whether text is a JSON object of just these keys, in this order, with such values.
 
-    ``layout`` lists all keys in their order. There may be one space after every comma and colon,
-    as Python writes JSON, or none, as Spark does.
+    There may be one space after every comma and colon, as Python writes JSON, or none, as Spark
+    does.
     """
+    spellings = (
+        f",{space}".join(f'"{key}":{space}{value}' for key, value in layout.items())
+        for space in (" ", "")
+    )
+    return text.rlike(rf"\A\{{(?:{'|'.join(spellings)})\}}\z")
 
-    def spelled(space: str) -> str:
-        members = (
-            f'"{key}":{space}{quote}{f"({text})" if key in wanted else text}{quote}'
-            for key, (quote, text) in layout.items()
-        )
-        return f",{space}".join(members)
-
-    # The groups of the spelling that does not match stay empty, and so do all if neither does.
-    pattern = rf"(?s)\A(?:\{{(?:{spelled(' ')}|{spelled('')})(\}})|.*)\z"
-    captured = [key for key in layout if key in wanted]
-    groups = (captured.index(key) + 1 for key in wanted)
-    texts = "".join(f"${group}${group + len(wanted)}," for group in groups)
-    joined = F.regexp_replace(value.cast("string"), pattern, f"{texts}${2 * len(wanted) + 1}")
-    return F.split(F.nullif(joined, F.lit("," * len(wanted))), ",")
+
+def outer_values(text: Column, leading: int) -> Column:
+    """Return the texts of the ``leading`` values and the last of an object that has a layout."""
+    head, tail = F.substring_index(text, ",", leading), F.substring_index(text, ",", -1)
+    return F.regexp_extract_all(F.concat_ws(",", head, tail), F.lit(r': ?"?([^",}]*)'))
 
 
 def parse_to_end(value: Column, types: Mapping[str, str]) -> Column:

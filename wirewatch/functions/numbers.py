@@ -1,6 +1,8 @@
 """Strict number parsing and safe arithmetic.
 
-Spark's casts accept padding, ``1.5d`` and ``Infinity``, so text is matched before it is cast.
+Spark's casts accept padding, ``1.5d`` and ``Infinity``, so text is matched before it is cast. The
+parsers take their input as SQL, such as a column's name: a record has 39 numbers, and building
+that many expressions call by call takes longer than running them on a small batch.
 """
 
 import operator
@@ -10,26 +12,27 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER = r"\A[+-]?[0-9]++\z"
-PADDED_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+INTEGER = r"\A[+-]?\d+\z"
+PADDED_INTEGER = r"\A *[+-]?\d+ *\z"
+DECIMAL = r"\A[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def parse_integer(text: Column, kind: str = "int", pattern: str = INTEGER) -> Column:
+def parse_integer(text: str, kind: str = "int", pattern: str = INTEGER) -> Column:
     """Read optionally signed digits that fit ``kind``; anything else gives null."""
-    return F.when(text.rlike(pattern), text.try_cast(kind))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {kind}) END")
 
 
-def parse_finite(text: Column) -> Column:
+def parse_finite(text: str) -> Column:
     """Read a finite decimal number of any size; anything else, ``NaN`` included, gives null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS double)"
+    is_finite = f"{text} RLIKE r'{DECIMAL}' AND abs({number}) < double('inf')"
+    return F.expr(f"CASE WHEN {is_finite} THEN {number} END")
 
 
-def parse_as(text: Column, kind: str) -> Column:
+def parse_as(text: str, kind: str) -> Column:
     """Read text as ``string``, ``double`` or an integer type; unfit text gives null."""
     if kind == "string":
-        return text
+        return F.expr(text)
     return parse_finite(text) if kind == "double" else parse_integer(text, kind)
 
 

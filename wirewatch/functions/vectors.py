@@ -8,12 +8,8 @@ SPARSE, DENSE = 0, 1
 
 def dense_vector(values: Column) -> Column:
     """Pack an array of doubles as a stored vector."""
-    return F.struct(
-        F.lit(DENSE).cast("tinyint").alias("type"),
-        F.lit(None).cast("int").alias("size"),
-        F.lit(None).cast("array<int>").alias("indices"),
-        values.alias("values"),
-    )
+    fixed = (f"{DENSE}Y AS type", "int(NULL) AS size", "cast(NULL AS array<int>) AS indices")
+    return F.struct(*map(F.expr, fixed), values.alias("values"))
 
 
 def vector_values(vector: Column) -> Column:

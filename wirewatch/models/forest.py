@@ -72,7 +72,7 @@ def _descend(tree: Tree, path: list[Node], leaf_value: LeafValue) -> str:
         return leaf_value(path)
     left = _descend(tree, [*path, tree[node.left_child]], leaf_value)
     right = _descend(tree, [*path, tree[node.right_child]], leaf_value)
-    return f"if(_x{node.feature} <= {_double(node.threshold)}, {left}, {right})"
+    return f"CASE WHEN _x{node.feature} <= {_double(node.threshold)} THEN {left} ELSE {right} END"
 
 
 class SavedForest(Detector):

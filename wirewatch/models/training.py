@@ -16,7 +16,7 @@ from wirewatch.models.condensing import condensed
 from wirewatch.models.detector import Detector, FittedDetector
 from wirewatch.models.forest import FittedForest
 from wirewatch.models.registry import load_model, save_model
-from wirewatch.operators.records import has_record_width, training_examples
+from wirewatch.operators.records import training_examples
 from wirewatch.schemas import MODEL_FEATURES, RECORD_COLUMNS
 from wirewatch.session import cached
 from wirewatch.sources.lines import LineFiles
@@ -100,7 +100,7 @@ def train_from_csv(
     With ``condense`` the lines are read once and never cached, which suits very large files.
     """
     csv = files.read_csv(spark)
-    if csv.where(has_record_width()).isEmpty():
+    if csv.isEmpty():
         raise ValueError(f"no line in {files.path} has {len(RECORD_COLUMNS)} fields")
     examples = training_examples(csv).select(*MODEL_FEATURES, "label")
     with cached(condensed(examples) if condense else examples) as examples:

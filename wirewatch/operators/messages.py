@@ -1,8 +1,9 @@
 """Records to JSON messages and back. No message, however damaged, makes these operators fail.
 
 Decoding is the main cost of every job that reads the topic. Nearly all messages are spelled just
-as a publisher writes them, and one pattern takes those apart in under half of the time that a
-strict JSON parse needs. Only the others go through the parser; both ways give the same values.
+as a publisher writes them, and those are recognised and taken apart in a fraction of the time
+that a strict JSON parse needs. Only the others go through the parser; both ways give the same
+values.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from wirewatch.functions import json_values, numbers
 from wirewatch.operators.frames import evaluate_once
 from wirewatch.schemas import (
+    FEATURES,
     MESSAGE_KEYS,
     MODEL_FEATURES,
     TEXT_FEATURES,
@@ -62,17 +64,23 @@ def decode_messages(messages: DataFrame, types: Mapping[str, str] = TRAFFIC_TYPE
     An integer key takes only a JSON integer that fits. Any other takes the text of its JSON value,
     read as its type. All are null unless ``value`` is one complete UTF-8 JSON object.
     """
-    value, usual = F.col("value"), F.col("_usual")
-    matched = evaluate_once(messages, _usual=json_values.match_layout(value, _USUAL_LAYOUT, types))
-    parsed = _with_object(matched.withColumn("_odd", F.when(usual.isNull(), value)), "_odd", types)
-
-    def field(place: int, name: str, kind: str) -> Column:
-        read = json_values.json_integer if name in INTEGER_KEYS else numbers.parse_as
-        matched_value = F.get(usual, place).try_cast(kind)
-        return F.when(usual.isNull(), read(_sent(name), kind)).otherwise(matched_value)
-
-    fields = {name: field(place, name, kind) for place, (name, kind) in enumerate(types.items())}
-    return evaluate_once(parsed, **fields).drop("_usual", "_odd", "_object")
+    text = F.col("value").cast("string")
+    leading = 1 + max((FEATURES.index(name) for name in types if name != "label"), default=0)
+    usual_keys = (*FEATURES[:leading], "label")
+    is_usual = json_values.has_layout(text, _USUAL_LAYOUT)
+    split = evaluate_once(messages, _usual=F.when(is_usual, json_values.outer_values(text, leading)))
+    odd = split.withColumn("_odd", F.when(F.isnull("_usual"), F.col("value")))
+
+    def field(name: str, kind: str) -> Column:
+        usual = f"_usual[{usual_keys.index(name)}]"
+        if name in INTEGER_KEYS:
+            parsed = json_values.json_integer(_sent(name), kind)
+            return F.coalesce(F.expr(f"try_cast({usual} AS {kind})"), parsed)
+        return numbers.parse_as(f"coalesce({usual}, _object.{name})", kind)
+
+    fields = {name: field(name, kind) for name, kind in types.items()}
+    decoded = evaluate_once(_with_object(odd, "_odd", types), **fields)
+    return decoded.drop("_usual", "_odd", "_object")
 
 
 def is_scorable() -> Column:

@@ -1,6 +1,6 @@
 """From lines of text to named, typed and labelled connection records."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,24 +15,6 @@ _WHITE_SPACE = " \t\n\v\f\r"
 # From the narrowest type to the widest.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
 
-# Spark's lenient casts are exact for short runs of digits and points. One look at the whole line
-# for those spares a strict check of each of its 39 numbers.
-_PLAIN_LINE = r"\A{}\z".format(
-    ",".join("[^,]*+" if column_type(n) == "string" else "[0-9.]{0,18}+" for n in RECORD_COLUMNS)
-)
-
-
-def record_field(name: str) -> Column:
-    """Return the text of a named field from a line's ``fields``."""
-    return F.get("fields", RECORD_COLUMNS.index(name))
-
-
-def name_columns(table: DataFrame, names: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """Name a table's columns by position. Any other width is an error."""
-    if len(table.columns) != len(names):
-        raise ValueError(f"expected {len(names)} columns, found {len(table.columns)}")
-    return table.toDF(*names)
-
 
 def with_label(records: DataFrame, name: str = "label_name") -> DataFrame:
     """Set ``label`` to 0 for normal records and to 1 for all others."""
@@ -42,12 +24,10 @@ def with_label(records: DataFrame, name: str = "label_name") -> DataFrame:
 def drop_incomplete(records: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Drop the rows in which a feature is null or NaN. Other columns may be null."""
     types = dict(records.dtypes)
-    for name in features:
-        # Unlike dropna, plain null tests are pushed down to Parquet.
-        records = records.where(F.col(name).isNotNull())
-        if types[name] in ("float", "double"):
-            records = records.where(~F.isnan(name))
-    return records
+    # Unlike dropna, plain null tests are pushed down to Parquet.
+    present = [f"{name} IS NOT NULL" for name in features]
+    real = [f"NOT isnan({name})" for name in features if types[name] in ("float", "double")]
+    return records.where(" AND ".join(present + real))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -66,8 +46,8 @@ def drop_short_lines(lines: DataFrame) -> DataFrame:
 
 def name_message_fields(lines: DataFrame) -> DataFrame:
     """Replace ``fields`` by the 41 features and ``label``, as text. Later fields are dropped."""
-    named = (F.get("fields", place).alias(name) for place, name in enumerate(MESSAGE_KEYS))
-    return lines.select("*", *named).drop("fields")
+    named = (f"get(fields, {place}) AS {name}" for place, name in enumerate(MESSAGE_KEYS))
+    return lines.selectExpr("*", *named).drop("fields")
 
 
 def cast_model_features(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -77,7 +57,7 @@ def cast_model_features(records: DataFrame, strict: bool = False) -> DataFrame:
     """
 
     def integer(name: str) -> Column:
-        value = numbers.parse_integer(F.col(name), "bigint", numbers.PADDED_INTEGER)
+        value = numbers.parse_integer(name, "bigint", numbers.PADDED_INTEGER)
         if strict:
             complaint = F.format_string(f"{name} is not an integer: '%s'", name)
             return F.coalesce(value, F.raise_error(complaint))
@@ -94,7 +74,7 @@ def captured_records(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def capture_outcomes(lines: DataFrame) -> DataFrame:
     """Count each sensor's captured lines by what becomes of them on the way to the detector."""
-    texts = F.array(*map(record_field, MODEL_FEATURES))
+    texts = F.array(*(F.get("fields", MESSAGE_KEYS.index(name)) for name in MODEL_FEATURES))
     outcome = (
         F.when(F.col("fields") == F.array(F.lit("")), "blank")
         .when(F.size("fields") < len(MESSAGE_KEYS), "short")
@@ -111,40 +91,28 @@ def capture_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def has_record_width() -> Column:
-    """Tell whether a training line's ``fields`` are exactly those of a record."""
-    return F.size("fields") == len(RECORD_COLUMNS)
-
+def typed_records(csv: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Give the text columns of the training CSV their declared types, or the given ones.
 
-def typed_records(csv: DataFrame) -> DataFrame:
-    """Name, type and label the training lines that have a record's width.
-
-    An empty or unfit field is null and leaves the rest of its row intact.
+    An unfit field is null and leaves the rest of its row intact.
     """
-
-    def typed(name: str) -> Column:
-        text, kind = record_field(name), column_type(name)
-        if kind == "string":
-            return F.when(text != "", text).alias(name)
-        strictly = numbers.parse_as(text, kind)
-        return F.when(F.col("_is_plain"), text.try_cast(kind)).otherwise(strictly).alias(name)
-
-    lines = csv.where(has_record_width()).withColumn("_is_plain", F.col("line").rlike(_PLAIN_LINE))
-    records = lines.select("*", *map(typed, RECORD_COLUMNS))
-    return with_label(records.drop("line", "fields", "_is_plain"))
+    types = types or {name: column_type(name) for name in RECORD_COLUMNS}
+    return csv.withColumns({name: numbers.parse_as(name, kind) for name, kind in types.items()})
 
 
-def rejected_lines(csv: DataFrame) -> DataFrame:
-    """Return the training lines that :func:`typed_records` leaves out, with their width."""
-    return csv.where(~has_record_width()).withColumn("field_count", F.size("fields")).drop("fields")
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Return the training lines that do not have a record's width, with their ``field_count``."""
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+    counted = lines.withColumn("field_count", commas + 1)
+    return counted.where(F.col("field_count") != len(RECORD_COLUMNS))
 
 
 def training_examples(csv: DataFrame) -> DataFrame:
     """Return the model's features, as doubles, and the label of every usable training line."""
-    features = {name: numbers.parse_finite(record_field(name)) for name in MODEL_FEATURES}
-    label = binary_label(record_field("label_name"))
-    examples = evaluate_once(csv.where(has_record_width()), **features, label=label)
-    return drop_incomplete(examples).drop("line", "fields")
+    tags = [name for name in csv.columns if name not in RECORD_COLUMNS]
+    features = F.struct(*(numbers.parse_finite(name).alias(name) for name in MODEL_FEATURES))
+    parsed = evaluate_once(with_label(csv), _features=features)
+    return drop_incomplete(parsed.select(*tags, "_features.*", "label"))
 
 
 def infer_column_types(csv: DataFrame) -> DataFrame:
@@ -155,22 +123,18 @@ def infer_column_types(csv: DataFrame) -> DataFrame:
     text = F.col("text")
     is_integer = text.rlike(numbers.INTEGER)
     width = (
-        F.when(text == "", None)
+        F.when(text.isNull(), None)
         .when(is_integer & text.try_cast("int").isNotNull(), _INFERRED_TYPES.index("int"))
         .when(is_integer & text.try_cast("bigint").isNotNull(), _INFERRED_TYPES.index("bigint"))
         .when(text.rlike(numbers.DECIMAL) | (text == "NaN"), _INFERRED_TYPES.index("double"))
         .otherwise(_INFERRED_TYPES.index("string"))
     )
     seen = (
-        csv.where(has_record_width())
-        .select(F.posexplode("fields").alias("position", "text"))
+        csv.select(F.posexplode(F.array(*RECORD_COLUMNS)).alias("position", "text"))
         .groupBy("position", "text")
-        .count()
+        .agg(F.count_if(text.isNull()).alias("null_count"))
         .groupBy("position")
-        .agg(
-            F.sum(F.when(text == "", F.col("count"))).alias("null_count"),
-            F.max(width).alias("width"),
-        )
+        .agg(F.sum("null_count").alias("null_count"), F.max(width).alias("width"))
     )
     layout = csv.sparkSession.tvf.posexplode(F.lit(list(RECORD_COLUMNS)))
     inferred = F.coalesce(F.get(F.lit(list(_INFERRED_TYPES)), "width"), F.lit("string"))
@@ -184,3 +148,9 @@ def infer_column_types(csv: DataFrame) -> DataFrame:
             inferred.alias("inferred_type"),
         )
     )
+
+
+def with_inferred_types(csv: DataFrame) -> DataFrame:
+    """Type the training CSV by its own values, at the cost of an extra pass over it."""
+    inferred = infer_column_types(csv).select("column_name", "inferred_type")
+    return typed_records(csv, dict(inferred.collect()))

@@ -1,27 +1,39 @@
-"""Finding jobs by name, and the SQL that states their results."""
+"""Declaring jobs, finding them by name, and the SQL that states their results."""
 
-import inspect
 import re
 import sys
 from collections.abc import Callable
+from functools import wraps
 from importlib import import_module, resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from wirewatch.session import WIDE_ROW_SETTINGS, default_settings
 
 AREAS = ("ingest", "detection", "store", "evaluation", "threats", "training", "steps")
 
 TableJob = Callable[..., DataFrame]
 
+_jobs: dict[str, TableJob] = {}
+
+
+def table_job(job: TableJob) -> TableJob:
+    """Offer a job on the command line, and have it tune any session for as long as it runs."""
+
+    @wraps(job)
+    def tuned(spark: SparkSession, *args, **options) -> DataFrame:
+        with default_settings(spark, WIDE_ROW_SETTINGS):
+            return job(spark, *args, **options)
+
+    _jobs[job.__name__] = tuned
+    return tuned
+
 
 def all_jobs() -> dict[str, TableJob]:
     """Return every job by its name."""
-    modules = [import_module(f"{__package__}.{area}.jobs") for area in AREAS]
-    return {
-        name: job
-        for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
-    }
+    for area in AREAS:
+        import_module(f"{__package__}.{area}.jobs")
+    return dict(_jobs)
 
 
 def expected_sql(job: TableJob) -> str | None:
@@ -30,12 +42,14 @@ def expected_sql(job: TableJob) -> str | None:
     ``{{name}}`` in a file stands for the subquery in ``shared_sql/name.sql``.
     """
     file = resources.files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
-    return _with_subqueries(file.read_text()) if file.is_file() else None
+    return with_subqueries(file.read_text()) if file.is_file() else None
+
 
+def with_subqueries(sql: str) -> str:
+    """Replace every ``{{name}}`` by its shared subquery."""
 
-def _with_subqueries(sql: str) -> str:
     def subquery(mention: re.Match) -> str:
         file = resources.files(__package__) / "shared_sql" / f"{mention[1]}.sql"
-        return f"(\n{_with_subqueries(file.read_text())})"
+        return f"(\n{with_subqueries(file.read_text())})"
 
     return re.sub(r"\{\{(\w+)\}\}", subquery, sql)

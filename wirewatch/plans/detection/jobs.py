@@ -5,10 +5,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirewatch.functions.clock import instant
 from wirewatch.functions.verdicts import verdict
 from wirewatch.models.training import DEFAULT_SEED, train_from_csv
 from wirewatch.operators.messages import oversized_traffic
 from wirewatch.plans import inputs
+from wirewatch.plans.catalog import table_job
 from wirewatch.schemas import MODEL_FEATURES, TRAFFIC_TYPES
 from wirewatch.sources.scratch import scratch_folder
 from wirewatch.sources.tables import read_table
@@ -24,6 +26,7 @@ CHANGEOVER = datetime(2026, 3, 22, tzinfo=UTC)
 _VERDICT = ("attack_probability", "prediction")
 
 
+@table_job
 def detect_intrusions_live(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -35,7 +38,7 @@ def detect_intrusions_live(
     training = inputs.line_files(spark, data_dir, "training_lines")
     model = train_from_csv(spark, training, f"{folder}/model", seed)
     detection = Detection(inputs.message_stream(spark, data_dir, folder), model, folder)
-    detection.start().finish()
+    detection.job().drain()
     return detection.with_quarantine_copies("message_id").select(
         "message_id",
         *TRAFFIC_TYPES,
@@ -45,6 +48,7 @@ def detect_intrusions_live(
     )
 
 
+@table_job
 def resume_detection_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a restart: stop the detector halfway through the topic and start it again.
 
@@ -55,14 +59,15 @@ def resume_detection_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     detection = Detection(messages, inputs.forest(spark, data_dir), folder)
 
     # The first batch runs at once and the second would be years away, so the stop comes between.
-    first_run = detection.start(interval="100000 days", report=False)
+    first_run = detection.job(report=False).start(interval="100000 days")
     first_run.wait(until=lambda: first_run.queries["predictions"].lastProgress is not None)
-    detection.start(report=False).finish()
+    detection.job(report=False).drain()
     return detection.with_quarantine_copies("message_id").select(
         *inputs.MESSAGE_TAGS, *MODEL_FEATURES, "label", *_VERDICT, "quarantine_copies"
     )
 
 
+@table_job
 def capture_to_dashboard(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -73,6 +78,7 @@ def capture_to_dashboard(
     return run_system(spark, training, capture, open_topic(folder, tags=capture.tags), folder)
 
 
+@table_job
 def score_connection_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored records with the current forest, showing features, votes and verdicts."""
     scored = inputs.forest(spark, data_dir).score(inputs.records(spark, data_dir))
@@ -87,6 +93,7 @@ def score_connection_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@table_job
 def score_oversized_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the transfers that are too large for the detector's 32-bit fields."""
     oversized = oversized_traffic(read_table(spark, data_dir, "traffic_messages"))
@@ -94,6 +101,7 @@ def score_oversized_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*inputs.MESSAGE_TAGS, *MODEL_FEATURES, *_VERDICT)
 
 
+@table_job
 def explain_blocked_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each feature pushed each blocked message towards its verdict."""
     traffic = inputs.traffic(spark, data_dir).select("message_id", *MODEL_FEATURES)
@@ -101,15 +109,17 @@ def explain_blocked_connections(spark: SparkSession, data_dir: str) -> DataFrame
     return explained.where(verdict(F.col("attack_probability")) == 1).drop(*MODEL_FEATURES)
 
 
+@table_job
 def stream_running_accuracy(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Report the current forest's accuracy over the whole stream after every batch."""
     folder = inputs.output_folder(spark, output)
     messages = inputs.message_stream(spark, data_dir, folder)
-    return track_accuracy(score_messages(messages, inputs.forest(spark, data_dir)), folder).finish()
+    return track_accuracy(score_messages(messages, inputs.forest(spark, data_dir)), folder).drain()
 
 
+@table_job
 def replay_topic_from_time(
     spark: SparkSession, data_dir: str, output: str | None = None, start: Start = REPLAY_FROM
 ) -> DataFrame:
@@ -119,17 +129,19 @@ def replay_topic_from_time(
     scored = score_messages(messages, inputs.forest(spark, data_dir)).select(
         "message_id", "topic_partition", "topic_offset", "sent_at", *MODEL_FEATURES, *_VERDICT
     )
-    return raise_alerts(scored, folder).finish().drop("prediction")
+    return raise_alerts(scored, folder).drain().drop("prediction")
 
 
+@table_job
 def stream_drop_retries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each connection once although senders retry, keeping mere look-alikes apart."""
     folder = inputs.output_folder(spark, output)
     messages = inputs.message_stream(spark, data_dir, folder)
     job = routing.score_without_retries(messages, inputs.forest(spark, data_dir), folder)
-    return job.finish().select("sensor_id", "sent_at", *MODEL_FEATURES, *_VERDICT)
+    return job.drain().select("sensor_id", "sent_at", *MODEL_FEATURES, *_VERDICT)
 
 
+@table_job
 def stream_swap_forest(
     spark: SparkSession,
     data_dir: str,
@@ -143,24 +155,24 @@ def stream_swap_forest(
     messages = inputs.message_stream(spark, data_dir, folder)
     models = {name: inputs.forest(spark, data_dir, name) for name in (old, new)}
     job = routing.score_with_changeover(messages, models, old, new, changeover, folder)
-    return job.finish().select("message_id", "model_name", *_VERDICT)
+    return job.drain().select("message_id", "model_name", *_VERDICT)
 
 
+@table_job
 def stream_detection_latency(
-    spark: SparkSession, data_dir: str, deliveries: int = 3, longest_wait: timedelta = LONGEST_WAIT
+    spark: SparkSession, data_dir: str, batches: int = 3, longest_wait: timedelta = LONGEST_WAIT
 ) -> DataFrame:
-    """Load-test the detector: relay the topic to it and measure how long attacks wait.
+    """Measure how long attacks wait for quarantine while the detector works off the topic.
 
-    Returns a row for each batch committed to quarantine, with the waits of its attacks since they
-    reached the topic. ``behind`` is set, and a warning logged, if one exceeds ``longest_wait``.
+    Returns a row for each batch committed to quarantine, with the waits of its attacks. Messages
+    that were recorded earlier count as arriving when the job starts. ``behind`` is set, and a
+    warning logged, if a wait exceeds ``longest_wait``.
     """
     folder = scratch_folder(spark)
-    recorded = inputs.message_stream(spark, data_dir, folder, deliveries)
-    live = open_topic(folder, tags=inputs.MESSAGE_TAGS)
-    messages = live.subscribe(spark, folder, "earliest")
-    with Detection(messages, inputs.forest(spark, data_dir), folder).start(report=False) as job:
-        monitor = LatencyMonitor(job, longest_wait)
-        routing.relay(recorded, live, folder).finish()
-        job.catch_up()
-        monitor.poll()
+    model = inputs.forest(spark, data_dir)
+    recorded = inputs.message_stream(spark, data_dir, folder, batches)
+    arrival = F.greatest("arrived_at", instant(datetime.now(UTC)))
+    job = Detection(recorded.withColumn("arrived_at", arrival), model, folder).job(report=False)
+    monitor = LatencyMonitor(job, longest_wait)
+    job.drain(watch=monitor.poll)
     return monitor.reports.read()

@@ -5,49 +5,58 @@ from pyspark.sql import DataFrame, SparkSession
 from wirewatch.models import selection
 from wirewatch.operators import evaluation, profiling
 from wirewatch.plans import inputs
+from wirewatch.plans.catalog import table_job
 from wirewatch.sources.tables import read_table, stream_table
 from wirewatch.streaming import monitors
 
 
+@table_job
 def confusion_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break hits, misses and false alarms down by protocol, with an overall line."""
     return evaluation.confusion(read_table(spark, data_dir, "stored_predictions"), "protocol_type")
 
 
+@table_job
 def accuracy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the running accuracy as it stood after every past batch."""
     return evaluation.accuracy_after_each_batch(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
 def stream_sliding_accuracy(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Track accuracy and blocking over sliding hours, which a running total would hide."""
     scored = stream_table(spark, data_dir, "stored_predictions")
-    return monitors.sliding_accuracy(scored, inputs.output_folder(spark, output)).finish()
+    return monitors.sliding_accuracy(scored, inputs.output_folder(spark, output)).drain()
 
 
+@table_job
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade detection against false alarms at every possible blocking threshold."""
     return evaluation.roc(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
 def threshold_for_alarm_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each sensor's threshold so that it blocks at most 1, 5 or 10% of normal traffic."""
     return evaluation.budget_thresholds(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether attack probabilities match how often connections really are attacks."""
     return evaluation.calibration(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
 def detection_rate_by_attack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which kinds of attack the current forest catches, and which training has never seen."""
     scored = inputs.forest(spark, data_dir).score(inputs.records(spark, data_dir, "test"))
     return evaluation.detection_by_name(scored, inputs.records(spark, data_dir, "train"))
 
 
+@table_job
 def compare_saved_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the candidate forest in the shadow of the current one, and compare them day by day."""
     return selection.compare_by_day(
@@ -57,6 +66,7 @@ def compare_saved_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@table_job
 def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each day how far live traffic has moved from the training records."""
     return profiling.daily_drift(inputs.examples(spark, data_dir), inputs.traffic(spark, data_dir))

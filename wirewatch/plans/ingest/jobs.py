@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wirewatch.operators import messages, records, topic_health
 from wirewatch.plans import inputs
+from wirewatch.plans.catalog import table_job
 from wirewatch.schemas import FEATURES, MESSAGE_KEYS, TRAFFIC_TYPES, column_type
 from wirewatch.sources.tables import read_table
 from wirewatch.sources.topics import DEFAULT_TOPIC, open_topic
@@ -12,6 +13,7 @@ from wirewatch.sources.versions import ReplacedTable
 from wirewatch.streaming import routing
 
 
+@table_job
 def publish_traffic_feed(
     spark: SparkSession, data_dir: str, output: str | None = None, topic_name: str = DEFAULT_TOPIC
 ) -> DataFrame:
@@ -28,52 +30,62 @@ def publish_traffic_feed(
     return published.select("line_id", F.col("value").cast("string").alias("message"), *shown)
 
 
+@table_job
 def capture_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each sensor's captured lines that would never reach the detector, by cause."""
     return records.capture_outcomes(read_table(spark, data_dir, "capture_lines"))
 
 
+@table_job
 def infer_training_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the training CSV's column types, which shows where a stray value spoils a number."""
     return records.infer_column_types(inputs.training_csv(spark, data_dir))
 
 
+@table_job
 def load_training_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the training CSV into a typed, labelled table, and set lines of another width aside."""
     folder = inputs.output_folder(spark, output)
-    csv = inputs.training_csv(spark, data_dir)
-    ReplacedTable(spark, f"{folder}/rejected_lines").replace(records.rejected_lines(csv))
-    return ReplacedTable(spark, f"{folder}/records").replace(records.typed_records(csv))
+    files = inputs.line_files(spark, data_dir, "training_lines")
+    rejected = records.rejected_lines(files.read(spark))
+    ReplacedTable(spark, f"{folder}/rejected_lines").replace(rejected)
+    loaded = records.with_label(records.typed_records(files.read_csv(spark)))
+    return ReplacedTable(spark, f"{folder}/records").replace(loaded)
 
 
+@table_job
 def decode_traffic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message into the detector's five fields, and say whether it can be scored."""
     decoded = messages.decode_messages(read_table(spark, data_dir, "traffic_messages"))
     return decoded.select("message_id", *TRAFFIC_TYPES, messages.is_scorable().alias("scorable"))
 
 
+@table_job
 def archive_full_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream all 42 fields of the live messages into a typed table stored by day."""
     folder = inputs.output_folder(spark, output)
     job = routing.archive_messages(inputs.message_stream(spark, data_dir, folder), folder)
-    return job.finish().select(*inputs.MESSAGE_TAGS, "sent_date", *MESSAGE_KEYS)
+    return job.drain().select(*inputs.MESSAGE_TAGS, "sent_date", *MESSAGE_KEYS)
 
 
+@table_job
 def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the messages that the detector drops into a table, each with the reason."""
     folder = inputs.output_folder(spark, output)
     job = routing.keep_dead_letters(inputs.message_stream(spark, data_dir, folder), folder)
     size = F.length("value").alias("value_bytes")
-    return job.finish().select(*inputs.MESSAGE_TAGS, "reason", size)
+    return job.drain().select(*inputs.MESSAGE_TAGS, "reason", size)
 
 
+@table_job
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lost offsets, which a subscription passes over in silence."""
     return topic_health.offset_gaps(read_table(spark, data_dir, "traffic_messages"))
 
 
+@table_job
 def message_lateness_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far out of order each sensor's messages arrive."""
     return topic_health.lateness_by_sensor(read_table(spark, data_dir, "traffic_messages"))

@@ -11,10 +11,9 @@ from wirewatch.models.registry import load_model, save_model
 from wirewatch.operators import dashboard, evaluation, messages, records, store
 from wirewatch.operators.frames import count_of
 from wirewatch.plans import inputs
-from wirewatch.schemas import MODEL_FEATURES, RECORD_COLUMNS, TRAFFIC_TYPES
-from wirewatch.sources.lines import LineFiles, scan_csv
+from wirewatch.plans.catalog import table_job
+from wirewatch.schemas import MODEL_FEATURES, TRAFFIC_TYPES
 from wirewatch.sources.predictions import scan_readable
-from wirewatch.sources.scratch import scratch_folder
 from wirewatch.sources.tables import read_table, stream_table
 from wirewatch.sources.topics import open_topic
 from wirewatch.streaming.detection import Detection, raise_alerts, score_messages, track_accuracy
@@ -28,45 +27,44 @@ def _split_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.split_lines(read_table(spark, data_dir, "capture_lines").drop("sensor_id"))
 
 
-def _regular_csv(spark: SparkSession, data_dir: str) -> str:
-    """Return CSV files of the training lines that have a record's width."""
-    lines = read_table(spark, data_dir, "training_lines").select("line")
-    regular = lines.where(F.size(F.split("line", ",", -1)) == len(RECORD_COLUMNS))
-    return LineFiles.export(regular, f"{scratch_folder(spark)}/training").path
-
-
 def _scored_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     stream = inputs.message_stream(spark, data_dir, folder)
     return score_messages(stream, inputs.forest(spark, data_dir))
 
 
+@table_job
 def scan_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the captured records from text files, exactly as they were written."""
     return inputs.line_files(spark, data_dir, "capture_lines").read(spark)
 
 
+@table_job
 def split_record_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip each captured line and split it into its fields."""
     return _split_capture(spark, data_dir)
 
 
+@table_job
 def filter_short_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the captured lines that have enough fields to be published."""
     kept = records.drop_short_lines(_split_capture(spark, data_dir))
     return kept.select("line_id", F.size("fields").alias("field_count"))
 
 
+@table_job
 def project_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first 42 fields of those lines and discard the rest."""
     return records.name_message_fields(records.drop_short_lines(_split_capture(spark, data_dir)))
 
 
+@table_job
 def cast_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the model's three features of those lines into integers, or into null."""
     typed = records.cast_model_features(project_record_fields(spark, data_dir))
     return typed.select("line_id", *MODEL_FEATURES)
 
 
+@table_job
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the JSON message that each captured line becomes."""
     captured = records.captured_records(read_table(spark, data_dir, "capture_lines"))
@@ -74,6 +72,7 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.encode_messages(captured).select("line_id", text)
 
 
+@table_job
 def publish_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the archived messages to another topic, and give a digest of each as it arrived."""
     topic = open_topic(inputs.output_folder(spark, output), tags=inputs.MESSAGE_TAGS)
@@ -81,6 +80,7 @@ def publish_messages(spark: SparkSession, data_dir: str, output: str | None = No
     return topic.read(spark).select(*topic.tags, F.sha2("value", 256).alias("digest"))
 
 
+@table_job
 def subscribe_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Subscribe to the topic from its start, and log each message that is delivered."""
     folder = inputs.output_folder(spark, output)
@@ -88,15 +88,17 @@ def subscribe_messages(spark: SparkSession, data_dir: str, output: str | None =
     deliveries = inputs.message_stream(spark, data_dir, folder).select(
         "message_id", "topic_partition", "topic_offset", "sent_at", size
     )
-    return append_to_table(deliveries, folder, "deliveries").finish()
+    return append_to_table(deliveries, folder, "deliveries").drain()
 
 
+@table_job
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the detector's five fields out of each message."""
     decoded = messages.decode_messages(read_table(spark, data_dir, "traffic_messages"))
     return decoded.select("message_id", *TRAFFIC_TYPES)
 
 
+@table_job
 def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp the scorable messages as one batch, processed when the last message was sent."""
     clock = read_table(spark, data_dir, "traffic_messages").agg(F.max("sent_at")).scalar()
@@ -104,34 +106,39 @@ def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return stamped.select("message_id", "sent_at", "timestamp")
 
 
+@table_job
 def scan_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the training CSV with the column types that Spark infers."""
-    return scan_csv(spark, _regular_csv(spark, data_dir))
+    """Read the training CSV with column types that are inferred from its values."""
+    return records.with_inferred_types(inputs.training_csv(spark, data_dir))
 
 
+@table_job
 def name_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the training CSV as text and name its 43 columns by position."""
-    as_text = ", ".join(f"_c{place} string" for place in range(len(RECORD_COLUMNS)))
-    return records.name_columns(scan_csv(spark, _regular_csv(spark, data_dir), as_text))
+    return inputs.training_csv(spark, data_dir)
 
 
+@table_job
 def binarize_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the label, normal (0) or attack (1), that each record's name gives."""
     return inputs.records(spark, data_dir).select("record_id", "label_name", "label")
 
 
+@table_job
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the records that have all three of the model's features."""
     complete = records.drop_incomplete(inputs.records(spark, data_dir))
     return complete.select("record_id", *TRAFFIC_TYPES)
 
 
+@table_job
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the feature vector that MLlib is given for each complete record."""
     assembled = training.feature_assembler().transform(inputs.records(spark, data_dir))
     return assembled.select("record_id", vector_to_array(F.col("features")).alias("features"))
 
 
+@table_job
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the standard forest on the training records and score the test records with it."""
     model = training.fit_forest(inputs.examples(spark, data_dir))
@@ -139,6 +146,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", "label", "attack_probability", "prediction")
 
 
+@table_job
 def persist_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a fitted forest, and score the test records with it before and after a reload."""
     path = f"{inputs.output_folder(spark, output)}/model"
@@ -149,6 +157,7 @@ def persist_model(spark: SparkSession, data_dir: str, output: str | None = None)
     return judged.drop(*MODEL_FEATURES)
 
 
+@table_job
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the messages in batch with the current forest, showing all three vectors."""
     scored = inputs.forest(spark, data_dir).score(inputs.traffic(spark, data_dir))
@@ -156,32 +165,36 @@ def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("message_id", *vectors, "prediction")
 
 
+@table_job
 def sink_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append every scored message to a Parquet table."""
     folder = inputs.output_folder(spark, output)
     scored = _scored_stream(spark, data_dir, folder)
-    return append_to_table(scored, folder, "predictions").finish().select(*_SCORED)
+    return append_to_table(scored, folder, "predictions").drain().select(*_SCORED)
 
 
+@table_job
 def sink_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the predicted attacks, and nothing else, to a Parquet table."""
     folder = inputs.output_folder(spark, output)
     attacks = dashboard.blocked(_scored_stream(spark, data_dir, folder))
-    return append_to_table(attacks, folder, "quarantine").finish().select(*_SCORED)
+    return append_to_table(attacks, folder, "quarantine").drain().select(*_SCORED)
 
 
+@table_job
 def sink_console(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Print the stored predictions' alerts as a stream, and return the alerts that were raised."""
     stored = stream_table(spark, data_dir, "stored_predictions").select(*_STORED)
-    return raise_alerts(stored, inputs.output_folder(spark, output)).finish()
+    return raise_alerts(stored, inputs.output_folder(spark, output)).drain()
 
 
+@table_job
 def stream_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run all four outputs of the detector with the current forest, and give what they ended on."""
     folder = inputs.output_folder(spark, output)
     stream = inputs.message_stream(spark, data_dir, folder)
     detection = Detection(stream, inputs.forest(spark, data_dir), folder)
-    predictions = detection.start().finish()
+    predictions = detection.job().drain()
     return detection.accuracy().select(
         count_of(predictions).alias("predictions"),
         count_of(detection.quarantine()).alias("quarantined"),
@@ -190,24 +203,28 @@ def stream_detection(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+@table_job
 def flag_correct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each stored prediction as right (1) or wrong (0)."""
     stored = read_table(spark, data_dir, "stored_predictions").select(*_STORED)
     return evaluation.with_correct_flag(stored)
 
 
+@table_job
 def running_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the stored predictions and report their accuracy so far after every batch."""
     stored = stream_table(spark, data_dir, "stored_predictions")
-    return track_accuracy(stored, inputs.output_folder(spark, output)).finish()
+    return track_accuracy(stored, inputs.output_folder(spark, output)).drain()
 
 
+@table_job
 def scan_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the prediction folder with Spark's Parquet source, which skips the bad files."""
     folder = f"{inputs.store_root(spark, data_dir)}/{store.PREDICTIONS_PREFIX}"
     return scan_readable(spark, folder).select(*_STORED, attack_score().alias("attack_score"))
 
 
+@table_job
 def union_prediction_files(
     spark: SparkSession, data_dir: str, max_files: int | None = None
 ) -> DataFrame:
@@ -216,22 +233,26 @@ def union_prediction_files(
     return store.all_columns(files, max_files).drop(*VECTOR_COLUMNS)
 
 
+@table_job
 def filter_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored predictions that were blocked."""
     return dashboard.blocked(read_table(spark, data_dir, "stored_predictions")).select(*_STORED)
 
 
+@table_job
 def threat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored predictions and the blocked ones, and give the threat status."""
     return dashboard.summarise_threats(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
 def latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten latest blocked connections."""
     latest = dashboard.latest_blocked(read_table(spark, data_dir, "stored_predictions"))
     return latest.select("position", "timestamp", *dashboard.INCIDENT_HEADINGS)
 
 
+@table_job
 def project_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all blocked connections under the dashboard's headings."""
     return dashboard.incident_log(filter_attacks(spark, data_dir))

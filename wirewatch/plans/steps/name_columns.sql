@@ -1 +1 @@
-SELECT * EXCLUDE (line_id) FROM {{training_texts}}
+SELECT * FROM {{training_texts}}

@@ -6,20 +6,24 @@ from wirewatch.functions.vectors import attack_score
 from wirewatch.models import selection
 from wirewatch.operators import dashboard, quarantine, store
 from wirewatch.plans import inputs
+from wirewatch.plans.catalog import table_job
 from wirewatch.sources.tables import read_table
 from wirewatch.sources.versions import ReplacedTable
 
 
+@table_job
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the threat status, the counters and the ten latest incidents, despite bad files."""
     return store.dashboard_snapshot(inputs.store_folder(spark, data_dir))
 
 
+@table_job
 def scan_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all readable prediction files into one flat table, whatever columns each has."""
     return store.flat_rows(inputs.store_folder(spark, data_dir))
 
 
+@table_job
 def preview_first_store_files(
     spark: SparkSession, data_dir: str, max_files: int = store.PREVIEW_FILES
 ) -> DataFrame:
@@ -27,16 +31,19 @@ def preview_first_store_files(
     return store.preview(inputs.store_folder(spark, data_dir), max_files)
 
 
+@table_job
 def audit_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the health of the prediction folder: good and bad files, rows and repeats."""
     return store.audit(inputs.store_folder(spark, data_dir))
 
 
+@table_job
 def find_uncommitted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that a crash left uncommitted, and committed ones that are gone or damaged."""
     return store.file_problems(inputs.store_archive(spark, data_dir))
 
 
+@table_job
 def compact_prediction_store(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -45,6 +52,7 @@ def compact_prediction_store(
     return store.daily_totals(store.compact(inputs.store_archive(spark, data_dir), table))
 
 
+@table_job
 def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge stored predictions that are equal in every column, vectors included."""
     distinct = dashboard.distinct_rows(read_table(spark, data_dir, "stored_predictions"))
@@ -52,6 +60,7 @@ def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.select(*quarantine.MATCH_COLUMNS, "timestamp", "prediction", score, "copies")
 
 
+@table_job
 def reconcile_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where the quarantine and the blocked predictions disagree."""
     return quarantine.count_differences(
@@ -60,6 +69,7 @@ def reconcile_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@table_job
 def backfill_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a quarantine that also holds the blocked rows it missed, and return those rows."""
     added = quarantine.backfill(
@@ -71,6 +81,7 @@ def backfill_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     return added.select(*quarantine.MATCH_COLUMNS, "timestamp", score)
 
 
+@table_job
 def rescore_stored_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wirewatch.models.clusters import cluster_connections
 from wirewatch.operators import dashboard, hunting, sketches
 from wirewatch.plans import inputs
+from wirewatch.plans.catalog import table_job
 from wirewatch.schemas import TRAFFIC_TYPES
 from wirewatch.sources.tables import read_table, stream_table
 from wirewatch.sources.versions import ReplacedTable
@@ -12,48 +13,57 @@ from wirewatch.streaming import monitors
 from wirewatch.streaming.detection import score_messages
 
 
+@table_job
 def sensor_threat_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the counters and the threat status for every sensor and day, idle days included."""
     return dashboard.threat_board(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
 def latest_incidents_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sensor its own log of the ten latest blocked connections."""
     latest = dashboard.latest_blocked_by_sensor(read_table(spark, data_dir, "stored_predictions"))
     return latest.select("sensor_id", "position", "timestamp", *dashboard.INCIDENT_HEADINGS)
 
 
+@table_job
 def attack_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the hours in which a sensor blocked far more than over the day before."""
     return hunting.spikes(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
 def top_blocked_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's ten most blocked connection shapes, with their reach and false alarms."""
     return hunting.top_signatures(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
 def cross_sensor_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find coordinated attacks: one shape quarantined at several sensors in the same hours."""
     return hunting.campaigns(read_table(spark, data_dir, "quarantine_log"))
 
 
+@table_job
 def passed_traffic_near_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the connections let through within a minute of a block at the same sensor."""
     near = hunting.passed_near_blocks(read_table(spark, data_dir, "stored_predictions"))
     return near.select("sensor_id", "timestamp", *TRAFFIC_TYPES, "blocks_nearby", "nearest_ms")
 
 
+@table_job
 def cluster_quarantined_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the quarantined connections into eight families of similar behaviour for triage."""
     return cluster_connections(read_table(spark, data_dir, "quarantine_log"))
 
 
+@table_job
 def approx_traffic_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme durations and sizes of passed and blocked traffic per day."""
     return sketches.daily_quantiles(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
 def approx_distinct_signatures(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -63,14 +73,16 @@ def approx_distinct_signatures(
     return sketches.distinct_signatures(table.replace(daily))
 
 
+@table_job
 def approx_heavy_signatures(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Spot floods: the shapes that make up 0.2% of the scored stream or more, in fixed memory."""
     scored = stream_table(spark, data_dir, "stored_predictions")
-    return monitors.floods(scored, inputs.output_folder(spark, output)).finish()
+    return monitors.floods(scored, inputs.output_folder(spark, output)).drain()
 
 
+@table_job
 def stream_upsert_hourly_counters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -79,33 +91,37 @@ def stream_upsert_hourly_counters(
     # A job that may be resumed must follow the topic itself, never a divided copy of it.
     messages = inputs.message_stream(spark, data_dir, folder, batches=None if output else 3)
     scored = score_messages(messages, inputs.forest(spark, data_dir))
-    return monitors.hourly_counters(scored, folder).finish()
+    return monitors.hourly_counters(scored, folder).drain()
 
 
+@table_job
 def stream_throttle_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Raise at most one alert per sensor every five minutes, counting those held back."""
     quarantine = stream_table(spark, data_dir, "quarantine_log")
-    return monitors.throttled_alerts(quarantine, inputs.output_folder(spark, output)).finish()
+    return monitors.throttled_alerts(quarantine, inputs.output_folder(spark, output)).drain()
 
 
+@table_job
 def stream_attack_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Group each sensor's blocked connections into incidents as they arrive."""
     quarantine = stream_table(spark, data_dir, "quarantine_log")
-    return monitors.attack_bursts(quarantine, inputs.output_folder(spark, output)).finish()
+    return monitors.attack_bursts(quarantine, inputs.output_folder(spark, output)).drain()
 
 
+@table_job
 def stream_silent_sensors(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Notice sensors that send nothing for over six hours, so silence is not taken for safety."""
     folder = inputs.output_folder(spark, output)
-    return monitors.silent_sensors(inputs.message_stream(spark, data_dir, folder), folder).finish()
+    return monitors.silent_sensors(inputs.message_stream(spark, data_dir, folder), folder).drain()
 
 
+@table_job
 def stream_new_signatures(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -114,4 +130,4 @@ def stream_new_signatures(
     messages = inputs.message_stream(spark, data_dir, folder)
     scored = score_messages(messages, inputs.forest(spark, data_dir))
     past = read_table(spark, data_dir, "quarantine_log")
-    return monitors.new_signatures(scored, past, folder).finish()
+    return monitors.new_signatures(scored, past, folder).drain()

@@ -15,6 +15,7 @@ from wirewatch.operators import profiling
 from wirewatch.operators.correlation import pairwise_correlations
 from wirewatch.operators.records import training_examples
 from wirewatch.plans import inputs
+from wirewatch.plans.catalog import table_job
 from wirewatch.schemas import MODEL_FEATURES, NUMERIC_FEATURES
 from wirewatch.sources.tables import read_table
 
@@ -27,22 +28,26 @@ def _model_path(spark: SparkSession, output: str | None) -> str:
     return f"{inputs.output_folder(spark, output)}/model"
 
 
+@table_job
 def attack_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where labelled attacks concentrate, by protocol, service and flag, with subtotals."""
     return profiling.attack_mix(inputs.records(spark, data_dir))
 
 
+@table_job
 def feature_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare normal and attack records on all 38 numeric features."""
     return profiling.numeric_profile(inputs.records(spark, data_dir), by=["dataset", "label"])
 
 
+@table_job
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find numeric features that repeat each other or that track the label."""
     records = inputs.records(spark, data_dir, "train")
     return pairwise_correlations(records, [*NUMERIC_FEATURES, "label"])
 
 
+@table_job
 def train_and_save_forest(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -52,6 +57,7 @@ def train_and_save_forest(
     return model.score(training_examples(files.read_csv(spark))).select("line_id", *_OUTCOME)
 
 
+@table_job
 def refresh_forest_leaves(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -60,6 +66,7 @@ def refresh_forest_leaves(
     return selection.refresh_leaves(forest, traffic, _model_path(spark, output))
 
 
+@table_job
 def fit_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test records with a linear detector, as the baseline that a forest must beat."""
     model = training.fit_logistic(inputs.examples(spark, data_dir))
@@ -67,11 +74,13 @@ def fit_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", "label", "attack_probability")
 
 
+@table_job
 def grow_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a few readable blocking rules, as one reproducible decision tree."""
     return grow_tree(inputs.examples(spark, data_dir))
 
 
+@table_job
 def cross_validate_forest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -79,6 +88,7 @@ def cross_validate_forest(
     return selection.cross_validate(inputs.examples(spark, data_dir), _model_path(spark, output))
 
 
+@table_job
 def train_all_feature_forest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -88,6 +98,7 @@ def train_all_feature_forest(
     return model.score(inputs.records(spark, data_dir, "test")).select("record_id", *_OUTCOME)
 
 
+@table_job
 def train_boosted_detector(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -97,6 +108,7 @@ def train_boosted_detector(
     return model.score(inputs.traffic(spark, data_dir)).select("message_id", *_OUTCOME)
 
 
+@table_job
 def classify_attack_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which kind of attack each test record is, not just whether it is one."""
     namer = all_features.AttackNamer.fit(inputs.records(spark, data_dir, "train"))
@@ -105,11 +117,13 @@ def classify_attack_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("record_id", "label_name", known, "predicted_name", "confidence")
 
 
+@table_job
 def rank_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all 41 features by their worth to a forest, to see which the live model should add."""
     return all_features.rank_features(inputs.records(spark, data_dir, "train"))
 
 
+@table_job
 def score_novel_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag test records unlike normal traffic, to catch attacks that no label covers."""
     model = NoveltyModel.fit(inputs.records(spark, data_dir, "train").where(F.col("label") == 0))
@@ -117,6 +131,7 @@ def score_novel_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", "label", "novelty", "flagged")
 
 
+@table_job
 def retrain_and_promote(
     spark: SparkSession,
     data_dir: str,
@@ -139,6 +154,7 @@ def retrain_and_promote(
     return judged.select("message_id", "label", "current_prediction", "new_prediction", "promoted")
 
 
+@table_job
 def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test nightly retraining against the model that really ran."""
     return selection.walk_forward(read_table(spark, data_dir, "stored_predictions"))

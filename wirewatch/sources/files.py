@@ -1,6 +1,7 @@
 """Small operations on any file system that the session's Hadoop configuration can reach."""
 
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,14 @@ def as_pattern(path: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
+class Address(NamedTuple):
+    """The parts of a full address. ``authority`` is the bucket or host, if there is one."""
+
+    scheme: str
+    authority: str
+    path: str
+
+
 class Location:
     """A file or folder on shared storage, such as ``s3a://bucket/predictions``."""
 
@@ -28,10 +37,10 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def uri_parts(self) -> tuple[str, str, str]:
-        """Return scheme, authority and absolute path, with the session's defaults filled in."""
+    def address(self) -> Address:
+        """Return the full address, with the session's defaults filled in."""
         uri = self._fs.makeQualified(self._path).toUri()
-        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+        return Address(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
 
     def child_names(self) -> list[str]:
         """Return the sorted names in a folder; a missing folder has none."""

@@ -11,9 +11,8 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wirewatch.operators.frames import evaluate_once
+from wirewatch.schemas import RECORD_COLUMNS, column_type, ddl
 
 # Tagged files spell these characters out, so that any text survives as one line.
 _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
@@ -54,12 +53,17 @@ class LineFiles:
         return self._untag(spark.readStream.text(self.path))
 
     def read_csv(self, spark: SparkSession) -> DataFrame:
-        """Read the files as headerless CSV, giving each line with its untrimmed ``fields``.
+        """Read the files as headerless CSV, and name the 43 columns by position.
 
-        Spark's CSV source skips blank lines and pads or cuts the others to one width, which would
-        hide the very lines that have to be set aside.
+        Lines of another width are left out. Fields come as untrimmed text, empty ones as null,
+        because the source's own conversion would cost a line its place for one stray value.
         """
-        return evaluate_once(self.read(spark), fields=F.split("line", ",", -1))
+        types = dict.fromkeys(self.tags, "bigint") | dict.fromkeys(RECORD_COLUMNS, "string")
+        # With pruning the parser would not count the fields that a query does not use.
+        reader = spark.read.options(mode="DROPMALFORMED", columnPruning=False)
+        records = reader.csv(self.path, schema=ddl(types), header=False, quote="")
+        escaped = [name for name in RECORD_COLUMNS if self.tags and column_type(name) == "string"]
+        return records.withColumns({name: _replaced(F.col(name), _UNESCAPES) for name in escaped})
 
     def _untag(self, text: DataFrame) -> DataFrame:
         if not self.tags:
@@ -70,12 +74,3 @@ class LineFiles:
         return text.select(F.split("value", ",", len(self.tags) + 1).alias("parts")).select(
             *tags, F.coalesce(line, F.lit("")).alias("line")
         )
-
-
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read headerless CSV files whose lines all have one width.
-
-    Without a schema the columns are named ``_c0``, ``_c1`` and so on, and an extra pass infers
-    their types.
-    """
-    return spark.read.csv(path, schema=schema, header=False, inferSchema=schema is None, quote="")

@@ -9,6 +9,8 @@ bytes have arrived and are not Parquet; a storage error fails the task, and Spar
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from urllib.parse import urlencode
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from wirewatch.session import task_count
-from wirewatch.sources.files import Location
+from wirewatch.sources.files import Address, Location
 from wirewatch.sources.scratch import materialize
+from wirewatch.sources.tables import local_table
 
 _LISTING = "object_name string, size bigint"
 _ROW_ORIGIN = "object_name string, row_index bigint"
@@ -31,6 +34,17 @@ _MAX_COLUMNS = 10_000
 Contents = Iterator[tuple[str, pa.Buffer]]
 
 
+def arrow_uri(address: Address, s3_endpoint: str | None = None) -> str:
+    """Spell the file system of a Hadoop address as Arrow knows it."""
+    if address.scheme != "s3a":
+        return f"{address.scheme}://{address.authority}/"
+    if not s3_endpoint:
+        return f"s3://{address.authority}/"
+    scheme, _, host = s3_endpoint.rpartition("://")
+    options = urlencode({"scheme": scheme or "https", "endpoint_override": host})
+    return f"s3://{address.authority}/?{options}"
+
+
 @dataclass(frozen=True)
 class _Folder:
     """A folder's address in a form that a task can open."""
@@ -40,13 +54,29 @@ class _Folder:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "_Folder":
-        scheme, authority, path = Location(spark, root).uri_parts()
-        return cls(f"{'s3' if scheme == 's3a' else scheme}://{authority}/", path)
+        address = Location(spark, root).address()
+        endpoint = spark.conf.get("spark.hadoop.fs.s3a.endpoint", None)
+        return cls(arrow_uri(address, endpoint), address.path)
 
     def open(self) -> tuple[arrow_fs.FileSystem, str]:
         file_system, base = arrow_fs.FileSystem.from_uri(self.file_system)
         return file_system, base.rstrip("/") + self.path.rstrip("/")
 
+    def expand(self, listing: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
+        """Replace the folders of a listing, which have no size, by their entries.
+
+        With ``deep`` they are replaced by their files at any depth, so that no folder remains.
+        """
+        file_system, base = self.open()
+        for batch in listing:
+            yield batch.drop_null()
+            for name in batch["object_name"].filter(batch["size"].is_null()).to_pylist():
+                path = f"{base}/{name}".rstrip("/")
+                under = arrow_fs.FileSelector(path, allow_not_found=True, recursive=deep)
+                found = [at for at in file_system.get_file_info(under) if at.is_file or not deep]
+                columns = [[at.path[len(base) + 1 :] for at in found], [at.size for at in found]]
+                yield from pa.table(columns, schema=batch.schema).to_batches(_ROWS_PER_BATCH)
+
 
 @dataclass(frozen=True)
 class Objects:
@@ -58,20 +88,14 @@ class Objects:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str, prefix: str = "") -> "Objects":
-        """List the files in subfolder ``prefix`` at any depth, named relative to ``root``."""
-        folder = _Folder.at(spark, root)
+        """List the files in subfolder ``prefix`` at any depth, named relative to ``root``.
 
-        def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, base = folder.open()
-            under = arrow_fs.FileSelector(
-                f"{base}/{prefix}".rstrip("/"), allow_not_found=True, recursive=True
-            )
-            files = [info for info in file_system.get_file_info(under) if info.is_file]
-            names = pa.array((info.path[len(base) + 1 :] for info in files), pa.string())
-            sizes = pa.array((info.size for info in files), pa.int64())
-            yield from pa.table({"object_name": names, "size": sizes}).to_batches(_ROWS_PER_BATCH)
-
-        return cls(spark.range(1, numPartitions=1).mapInArrow(list_files, _LISTING), folder)
+        A folder's own names come from one request. The folders within it are listed side by side.
+        """
+        folder = _Folder.at(spark, root)
+        start = local_table(spark, [(prefix, None)], _LISTING)
+        entries = _spread(start.mapInArrow(partial(folder.expand, deep=False), _LISTING))
+        return cls(entries.mapInArrow(partial(folder.expand, deep=True), _LISTING), folder)
 
     @classmethod
     def in_table(cls, archive: DataFrame) -> "Objects":
@@ -164,11 +188,7 @@ class Objects:
     ) -> DataFrame:
         """Spread the files over the cluster and turn each task's files into rows."""
         folder = self.folder
-        if folder is None:
-            files = self.listing.select("object_name", "content")
-        else:
-            tasks = task_count(self.listing.sparkSession)
-            files = self.listing.select("object_name").repartition(tasks, "object_name")
+        files = _spread(self.listing.drop("size"))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             contents = _carried(batches) if folder is None else _fetched(batches, folder)
@@ -198,10 +218,15 @@ def restore_folder(archive: DataFrame, root: str) -> None:
                 stream.write(content)
         return iter(())
 
-    files = archive.select("object_name", "content")
+    files = _spread(archive.select("object_name", "content"))
     files.mapInArrow(write, "object_name string").write.format("noop").mode("append").save()
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Deal files out evenly. The work lies in their number, which Spark's sizing cannot see."""
+    return files.repartition(task_count(files.sparkSession), "object_name")
+
+
 def _carried(batches: Iterable[pa.RecordBatch]) -> Contents:
     for batch in batches:
         for name, content in zip(batch["object_name"], batch["content"]):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wirewatch.models.detector import Detector
+from wirewatch.models.detector import VECTOR_COLUMNS, Detector
 from wirewatch.operators.dashboard import blocked
 from wirewatch.operators.evaluation import overall_accuracy
 from wirewatch.operators.messages import scorable_traffic, stamp_ingest_time
@@ -38,7 +38,8 @@ def score_messages(
 
 
 def _accuracy_sink(scored: DataFrame, reports: BatchTable) -> DataStreamWriter:
-    return batch_sink(overall_accuracy(scored), reports, "complete", partial(print_rows, "Accuracy"))
+    show = partial(print_rows, "Accuracy")
+    return batch_sink(overall_accuracy(scored), reports, "complete", show)
 
 
 def _last_accuracy(reports: BatchTable) -> DataFrame:
@@ -64,22 +65,17 @@ class Detection:
         self._scored = score_messages(messages, model, types)
         self._reports = BatchTable(self.spark, f"{folder}/accuracy", _ACCURACY)
 
-    def start(self, interval: str | None = None, report: bool = True) -> Job:
-        """Start or resume the two tables and, if ``report``, the alerts and the accuracy."""
+    def job(self, report: bool = True) -> Job:
+        """Return the job that writes both tables and, if ``report``, prints alerts and accuracy."""
         Location(self.spark, self.predictions_path).make_folder()
         stored = stream_parquet(self.spark, self.predictions_path, self._scored.schema)
-        outputs = {
-            "predictions": parquet_sink(self._scored, self.predictions_path),
-            "quarantine": parquet_sink(observe_arrivals(blocked(stored)), self.quarantine_path),
-        }
+        attacks = blocked(stored)
+        followers = {"quarantine": parquet_sink(observe_arrivals(attacks), self.quarantine_path)}
         if report:
-            outputs["alerts"] = console_sink(blocked(stored), "Alerts")
-            outputs["accuracy"] = _accuracy_sink(stored, self._reports)
-
-        job = Job(self.spark, self.folder, self.predictions)
-        for name, writer in outputs.items():
-            job.start(name, writer, interval if name == "predictions" else None)
-        return job
+            followers["alerts"] = console_sink(attacks.drop(*VECTOR_COLUMNS), "Alerts")
+            followers["accuracy"] = _accuracy_sink(stored, self._reports)
+        outputs = {"predictions": parquet_sink(self._scored, self.predictions_path)}
+        return Job(self.spark, self.folder, outputs, self.predictions, followers)
 
     def predictions(self) -> DataFrame:
         """Return every scored row that has been committed."""
@@ -105,8 +101,8 @@ def track_accuracy(scored: DataFrame, folder: str) -> Job:
     The same ``folder`` keeps the totals across a restart; a new one starts from zero.
     """
     reports = BatchTable(scored.sparkSession, f"{folder}/accuracy", _ACCURACY)
-    job = Job(scored.sparkSession, folder, partial(_last_accuracy, reports))
-    return job.start("accuracy", _accuracy_sink(scored, reports))
+    outputs = {"accuracy": _accuracy_sink(scored, reports)}
+    return Job(scored.sparkSession, folder, outputs, partial(_last_accuracy, reports))
 
 
 def raise_alerts(scored: DataFrame, folder: str) -> Job:
@@ -114,4 +110,4 @@ def raise_alerts(scored: DataFrame, folder: str) -> Job:
     alerts = blocked(scored)
     table = BatchTable(scored.sparkSession, f"{folder}/alerts", alerts.schema)
     writer = batch_sink(alerts, table, "append", partial(print_rows, "Alerts"))
-    return Job(scored.sparkSession, folder, table.read).start("alerts", writer)
+    return Job(scored.sparkSession, folder, {"alerts": writer}, table.read)

@@ -1,7 +1,7 @@
 """Running several streaming queries as one job."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -9,69 +9,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wirewatch.session import default_settings, task_count
+from wirewatch.sources.files import Location
 
 _POLL_SECONDS = 0.05
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State that grows with the traffic lives on the executors' disks, not on their heaps.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a mounted disk, the default manager starts several processes for each file that it renames.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
 @dataclass
 class Job:
-    """Streaming queries that write to one folder and end together.
+    """Streaming outputs that keep their checkpoints in one folder and end together.
 
-    ``result`` reads what the job has committed so far, while it runs or afterwards. Used in a
-    ``with`` block, the job stops at the end of the block.
+    ``followers`` are outputs that read what the ``outputs`` commit. ``result`` reads what has been
+    committed so far, while the job runs or afterwards. Use :meth:`start` and :meth:`wait` to run
+    it for good, or :meth:`drain` to run it on a schedule. In a ``with`` block, the job stops at
+    the end of the block.
     """
 
     spark: SparkSession
     folder: str
+    outputs: Mapping[str, DataStreamWriter]
     result: Callable[[], DataFrame]
-    queries: dict[str, StreamingQuery] = field(default_factory=dict)
-
-    def start(
-        self,
-        name: str,
-        writer: DataStreamWriter,
-        interval: str | None = None,
-        large_state: bool = False,
-    ) -> Self:
-        """Start an output with a checkpoint of its own. If that fails, the others are stopped.
-
-        Without an ``interval`` each batch begins as soon as the one before has ended.
-        """
-        settings = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        try:
-            if interval:
-                writer = writer.trigger(processingTime=interval)
-            with default_settings(self.spark, settings | (_LARGE_STATE if large_state else {})):
-                self.queries[name] = writer.start()
-        except BaseException:
-            self.stop()
-            raise
-        return self
-
-    def catch_up(self) -> Self:
-        """Wait until every output, in the order of their start, has handled all its input."""
-        for query in self.queries.values():
-            # The first wait may be ended by a look at the input that began before this call.
-            query.processAllAvailable()
-            query.processAllAvailable()
-        return self
+    followers: Mapping[str, DataStreamWriter] = field(default_factory=dict)
+    large_state: bool = False
+    queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
 
-    def finish(self) -> DataFrame:
-        """Handle the input that is there, stop, and return the result."""
-        with self:
-            self.catch_up()
-        return self.result()
+    def start(self, interval: str | None = None) -> Self:
+        """Start or resume. Without an ``interval`` each batch begins as soon as there is input."""
+        return self._start(processingTime=interval or "0 seconds")
 
-    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
+    def wait(self, until: Callable[[], bool | None] = lambda: False) -> None:
         """Run until any output ends or ``until`` holds, then stop them all.
 
         The error of an output that failed is raised here. Other queries of the session are left
@@ -80,9 +62,25 @@ class Job:
         with self:
             while all(query.isActive for query in self.queries.values()) and not until():
                 time.sleep(_POLL_SECONDS)
-            for query in self.queries.values():
-                if error := query.exception():
-                    raise error
+            self._raise_failure()
+
+    def drain(self, watch: Callable[[], None] = lambda: None) -> DataFrame:
+        """Handle the input that is there now, stop, and return the result.
+
+        ``watch`` is called over and over meanwhile, and once more when all is committed.
+        """
+        with self._start(availableNow=True):
+            while any(self.queries[name].isActive for name in self.outputs):
+                self._raise_failure()
+                watch()
+                time.sleep(_POLL_SECONDS)
+            self._raise_failure()
+            for name in self.followers:
+                # The first wait may be ended by a look at the input that began before this call.
+                self.queries[name].processAllAvailable()
+                self.queries[name].processAllAvailable()
+            watch()
+        return self.result()
 
     def stop(self) -> None:
         """Stop all outputs. A batch that is under way is done again on the next start."""
@@ -94,3 +92,33 @@ class Job:
 
     def __exit__(self, *error: object) -> None:
         self.stop()
+
+    def _start(self, **trigger: str | bool) -> Self:
+        """Give each output a checkpoint of its own. If one cannot start, the others are stopped."""
+        writers = {name: writer.trigger(**trigger) for name, writer in self.outputs.items()}
+        try:
+            with default_settings(self.spark, self._settings()):
+                for name, writer in {**writers, **self.followers}.items():
+                    checkpoint = f"{self.folder}/checkpoints/{name}"
+                    self.queries[name] = writer.start(checkpointLocation=checkpoint)
+        except BaseException:
+            self.stop()
+            raise
+        return self
+
+    def _settings(self) -> dict[str, str]:
+        settings = {
+            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+            # Every look at an idle source is a request to the store or the broker.
+            "spark.sql.streaming.pollingDelay": "50ms",
+        }
+        if self.large_state:
+            settings |= _LARGE_STATE
+        if Location(self.spark, self.folder).address().scheme == "file":
+            settings |= _MOUNTED_CHECKPOINTS
+        return settings
+
+    def _raise_failure(self) -> None:
+        for query in self.queries.values():
+            if error := query.exception():
+                raise error

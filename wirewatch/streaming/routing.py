@@ -30,8 +30,8 @@ def append_to_table(
 ) -> Job:
     """Append a stream to the Parquet table ``name`` under ``folder``, exactly once."""
     spark, path = stream.sparkSession, f"{folder}/{name}"
-    job = Job(spark, folder, partial(read_committed, spark, path, stream.schema))
-    return job.start(name, parquet_sink(stream, path, partition_by))
+    outputs = {name: parquet_sink(stream, path, partition_by)}
+    return Job(spark, folder, outputs, partial(read_committed, spark, path, stream.schema))
 
 
 def aggregate_with_news(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -54,7 +54,7 @@ def relay(messages: DataFrame, topic: Topic, folder: str) -> Job:
     """Publish a stream of messages. A batch that a stop interrupts is sent again."""
     spark = messages.sparkSession
     writer = messages.writeStream.foreachBatch(lambda batch, _: topic.publish(batch))
-    return Job(spark, folder, partial(topic.read, spark)).start("feed", writer)
+    return Job(spark, folder, {"feed": writer}, partial(topic.read, spark))
 
 
 def archive_messages(messages: DataFrame, folder: str) -> Job:
@@ -111,5 +111,5 @@ def score_without_retries(
     scored = model.score(stamp_ingest_time(connections.where("is_new").drop("is_new", "digest")))
 
     table = BatchTable(messages.sparkSession, f"{folder}/predictions", scored.schema)
-    job = Job(messages.sparkSession, folder, table.read)
-    return job.start("predictions", batch_sink(scored, table, "update"), large_state=True)
+    outputs = {"predictions": batch_sink(scored, table, "update")}
+    return Job(messages.sparkSession, folder, outputs, table.read, large_state=True)

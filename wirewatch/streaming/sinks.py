@@ -1,7 +1,8 @@
-"""Outputs for streams. Each function returns a writer for :meth:`Job.start`."""
+"""Outputs for streams. Each function returns a writer that a :class:`Job` can start."""
 
 import threading
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +37,9 @@ def print_rows(title: str, rows: DataFrame, batch_id: int, shown: int = ROWS_PRI
         rows.show(shown, truncate=False)
 
 
-def console_sink(
-    stream: DataFrame, title: str, mode: str = "append", shown: int = ROWS_PRINTED
-) -> DataStreamWriter:
+def console_sink(stream: DataFrame, title: str, shown: int = ROWS_PRINTED) -> DataStreamWriter:
     """Print each batch. Spark's own console sink would first collect all of the batch's rows."""
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            print_rows(title, batch, batch_id, shown)
-
-    return stream.writeStream.outputMode(mode).foreachBatch(show)
+    return stream.writeStream.foreachBatch(partial(print_rows, title, shown=shown))
 
 
 def _exactly_once(

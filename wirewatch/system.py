@@ -29,7 +29,7 @@ def run_system(
     publish_lines(lines, topic)
     model = train_from_csv(spark, training, f"{folder}/model", seed)
     detection = Detection(topic.subscribe(spark, folder, "earliest"), model, folder)
-    predictions = detection.start(report=False).finish()
+    predictions = detection.job(report=False).drain()
 
     is_attack = F.col("label") == 1
     summary = summarise_threats(

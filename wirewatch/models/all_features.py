@@ -6,7 +6,7 @@ Missing, rare and unseen categories share one category.
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +17,7 @@ from wirewatch.models.detector import FittedDetector
 from wirewatch.models.training import DEFAULT_SEED, TREES, two_classes
 from wirewatch.operators.profiling import feature_values
 from wirewatch.schemas import FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
+from wirewatch.session import cached
 from wirewatch.sources.tables import local_table
 
 MAX_CATEGORIES = 127
@@ -62,10 +63,15 @@ def _preparation(training: DataFrame) -> list[Transformer]:
     ]
 
 
-def _forest(trees: int, max_depth: int, seed: int) -> RandomForestClassifier:
-    return RandomForestClassifier(
+def _fit_stages(training: DataFrame, trees: int, max_depth: int, seed: int) -> list[Transformer]:
+    """Return the preparation and a fitted forest. MLlib reads its input three times."""
+    preparation = _preparation(training)
+    forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, maxBins=MAX_CATEGORIES + 1, seed=seed
     )
+    prepared = PipelineModel(preparation).transform(training)
+    with cached(prepared.select("features", "label")) as vectors:
+        return [*preparation, forest.fit(vectors)]
 
 
 def fit_wide_forest(
@@ -73,8 +79,7 @@ def fit_wide_forest(
 ) -> FittedDetector:
     """Fit feature preparation and a binary forest as one model."""
     training = labelled.select(*FEATURES, two_classes())
-    stages = [*_preparation(training), _forest(trees, max_depth, seed)]
-    return FittedDetector(Pipeline(stages=stages).fit(training))
+    return FittedDetector(PipelineModel(_fit_stages(training, trees, max_depth, seed)))
 
 
 def rank_features(labelled: DataFrame, trees: int = 30, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -109,8 +114,7 @@ class AttackNamer:
             raise ValueError(f"the records must have from 1 to {MAX_CLASSES} different names")
         training = StringIndexerModel.from_labels(names, "label_name", "label").transform(named)
         naming = IndexToString(inputCol="prediction", outputCol="predicted_name", labels=names)
-        stages = [*_preparation(named), _forest(trees, max_depth, seed), naming]
-        return cls(Pipeline(stages=stages).fit(training))
+        return cls(PipelineModel([*_fit_stages(training, trees, max_depth, seed), naming]))
 
     @property
     def names(self) -> list[str]:

@@ -2,8 +2,8 @@
 
 MLlib's trees see each feature through 32 bins, yet pass over every row for every level. Here one
 aggregation first merges the examples that have the same label and whose features agree to within
-3%. Every example still counts, as weight, but the number of points follows the variety of the
-traffic and no longer its volume.
+a tenth. Every example still counts, as weight, but the number of points follows the variety of
+the traffic and no longer its volume.
 """
 
 from pyspark.sql import DataFrame
@@ -12,23 +12,27 @@ from pyspark.sql import functions as F
 from wirewatch.schemas import MODEL_FEATURES
 from wirewatch.sources.scratch import materialize
 
-_RESOLUTION = 0.03
+_RESOLUTION = 0.1
+_CELL = {name: f"{name}_cell" for name in MODEL_FEATURES}
 
 # No point weighs more than one part in this many.
 _PARTS = 20_000
 
 
 def example_cells(examples: DataFrame, *keys: str) -> DataFrame:
-    """Count the ``examples`` in each cell, apart for each of ``keys``, and store the counts."""
+    """Count the examples in each cell, apart for each of ``keys``.
+
+    A row stands for one example, or for as many as its column ``copies`` says.
+    """
+    copies = F.col("copies") if "copies" in examples.columns else F.lit(1)
     # The inverse hyperbolic sine is a logarithm that also takes zero and negative numbers.
-    cell = F.struct(*(F.floor(F.asinh(name) / _RESOLUTION).alias(name) for name in MODEL_FEATURES))
-    sums = (F.sum(F.col(name).cast("double")).alias(name) for name in MODEL_FEATURES)
-    cells = examples.groupBy(*keys, "label", cell.alias("cell"))
-    return materialize(cells.agg(F.count("*").alias("examples"), *sums))
+    cell = (F.floor(F.asinh(name) / _RESOLUTION).alias(_CELL[name]) for name in MODEL_FEATURES)
+    sums = (F.sum(F.col(name).cast("double") * copies).alias(name) for name in MODEL_FEATURES)
+    return examples.groupBy(*keys, "label", *cell).agg(F.sum(copies).alias("examples"), *sums)
 
 
 def weighted_points(cells: DataFrame) -> DataFrame:
-    """Turn some or all cells into examples that lie at the cells' means and have a ``weight``.
+    """Turn some or all cells into stored examples that lie at the cells' means, with a ``weight``.
 
     Bagging draws whole points, and would hide a flood that is a single point from a third of the
     trees. A heavy cell is therefore shared out among several equal points.
@@ -36,8 +40,8 @@ def weighted_points(cells: DataFrame) -> DataFrame:
     count = F.col("examples")
     means = ((F.sum(name) / F.sum(count)).alias(name) for name in MODEL_FEATURES)
     share = count / cells.agg(F.sum(count)).scalar()
-    return (
-        cells.groupBy("label", "cell")
+    return materialize(
+        cells.groupBy("label", *_CELL.values())
         .agg(F.sum(count).alias("examples"), *means)
         .withColumn("points", F.least(count, F.ceil(share * _PARTS)).cast("int"))
         .select(
@@ -50,4 +54,4 @@ def weighted_points(cells: DataFrame) -> DataFrame:
 
 def condensed(examples: DataFrame) -> DataFrame:
     """Return all examples as stored weighted points."""
-    return materialize(weighted_points(example_cells(examples)))
+    return weighted_points(materialize(example_cells(examples)))

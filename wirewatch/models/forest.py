@@ -219,6 +219,12 @@ class FittedForest(FittedDetector):
 
     FOLDER = "forest"
 
+    def predict_assembled(self, records: DataFrame, name: str) -> DataFrame:
+        """Add only the prediction, as column ``name``, to rows that have their feature vector."""
+        forest = self.pipeline.stages[-1]
+        only = {forest.predictionCol: name, forest.rawPredictionCol: "", forest.probabilityCol: ""}
+        return forest.transform(records, only)
+
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> SavedForest:
         last_stage = Location(spark, f"{folder}/stages").child_names()[-1]

@@ -7,10 +7,10 @@ level at once, and only those few splits are collected.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirewatch.functions.numbers import quotient
+from wirewatch.functions.numbers import quotient, ratio
 from wirewatch.operators.frames import evaluate_once
 from wirewatch.operators.profiling import feature_values
 from wirewatch.operators.running import integer_span, running
@@ -91,7 +91,20 @@ def _best_splits(points: DataFrame) -> DataFrame:
         span=integer_span("value"),
     )
     split = F.struct("impurity", "place", "value", "records_so_far", "attacks_so_far")
-    return with_impurity_order(candidates).groupBy("node").agg(F.min(split))
+    return with_impurity_order(_contenders(candidates)).groupBy("node").agg(F.min(split))
+
+
+def _contenders(candidates: DataFrame) -> DataFrame:
+    """Rule out the splits that a nearby one beats by far more than any rounding error."""
+    left, left_attacks = F.col("records_so_far"), F.col("attacks_so_far")
+    right, right_attacks = F.col("records_overall") - left, F.col("attacks_overall") - left_attacks
+    nearby = Window.partitionBy("node", "place", integer_span("value"))
+    return (
+        candidates.withColumn("merit", left_attacks**2 / left + ratio(right_attacks**2, right))
+        .withColumn("best", F.max("merit").over(nearby))
+        .where(F.col("merit") >= F.col("best") * (1 - 1e-12))
+        .drop("merit", "best")
+    )
 
 
 def with_impurity_order(candidates: DataFrame) -> DataFrame:

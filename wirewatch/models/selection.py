@@ -7,27 +7,28 @@ from itertools import accumulate, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirewatch.functions.clock import DAY, instant, period_number, period_start, utc_day
+from wirewatch.functions.clock import DAY, instant, period_number, utc_day
 from wirewatch.functions.verdicts import is_blocked, is_correct, is_labelled
 from wirewatch.models.condensing import condensed, example_cells, weighted_points
 from wirewatch.models.detector import Detector
-from wirewatch.models.forest import SavedForest
+from wirewatch.models.forest import FittedForest, SavedForest
 from wirewatch.models.registry import load_model, save_model
-from wirewatch.models.training import DEFAULT_SEED, fit_forest
+from wirewatch.models.training import DEFAULT_SEED, feature_assembler, fit_forest
+from wirewatch.operators.dashboard import distinct_rows
 from wirewatch.schemas import MODEL_FEATURES
-from wirewatch.session import cached, concurrently
+from wirewatch.session import concurrently
 from wirewatch.sources.scratch import materialize
 from wirewatch.sources.tables import local_table
 
 
-def count_correct(models: Sequence[Detector], examples: DataFrame) -> list[int]:
-    """Count, in one pass, the examples whose label each of the models predicts."""
-    judged = examples.select(*MODEL_FEATURES, "label")
+def count_correct(forests: Sequence[FittedForest], examples: DataFrame) -> list[int]:
+    """Count, in one pass, the ``copies`` of examples whose label each of the forests predicts."""
+    judged = feature_assembler().transform(examples)
     hits = []
-    for place, model in enumerate(models):
-        judged = model.judge(judged, f"model{place}")
-        hits.append(F.count_if(is_correct(f"model{place}_prediction")))
-    return list(judged.agg(*hits).first())
+    for place, forest in enumerate(forests):
+        judged = forest.predict_assembled(judged, f"prediction{place}")
+        hits.append(F.sum(F.when(is_correct(f"prediction{place}"), F.col("copies"))))
+    return [count or 0 for count in judged.agg(*hits).first()]
 
 
 def compare_by_day(traffic: DataFrame, current: Detector, candidate: Detector) -> DataFrame:
@@ -97,14 +98,14 @@ def cross_validate(
     spark = examples.sparkSession
     settings = sorted(product(tree_counts, depths))
     fold = F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(folds)).alias("fold")
-    divided = examples.select(*MODEL_FEATURES, "label", fold)
-    cells = example_cells(divided, "fold")
+    divided = materialize(distinct_rows(examples.select(*MODEL_FEATURES, "label", fold)), "fold")
+    cells = materialize(example_cells(divided, "fold"))
 
     def held_out_hits(held_out: int) -> list[int]:
         is_held_out = F.col("fold") == held_out
-        with cached(weighted_points(cells.where(~is_held_out))) as points:
-            models = concurrently(spark, lambda size: fit_forest(points, *size, seed), settings)
-        return count_correct(models, divided.where(is_held_out))
+        points = weighted_points(cells.where(~is_held_out))
+        forests = concurrently(spark, lambda size: fit_forest(points, *size, seed), settings)
+        return count_correct(forests, divided.where(is_held_out))
 
     hits_by_fold = concurrently(spark, held_out_hits, range(folds))
     correct = dict(zip(settings, map(sum, zip(*hits_by_fold))))
@@ -154,21 +155,24 @@ def retrain_and_promote(
 def walk_forward(predictions: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Compare each day's stored verdicts with those of a forest fitted on all earlier days.
 
-    The rows are condensed once, day by day, so a longer history adds no pass over them. Each
-    forest is tested on the exact rows of its day.
+    The table is read once, into counts of equal examples that are stored by day, so a longer
+    history adds no pass over it. Each forest is tested on the exact examples of its day.
     """
     spark = predictions.sparkSession
-    day, time = F.col("day"), F.col("timestamp")
-    labelled = predictions.where(is_labelled()).withColumn("day", period_number(time, DAY))
-    cells = example_cells(labelled, "day")
-    per_day = labelled.groupBy(day).agg(F.count("*").alias("rows"), F.count_if(is_correct()))
+    day = F.col("day")
+    examples = materialize(
+        predictions.where(is_labelled())
+        .groupBy(period_number("timestamp", DAY).alias("day"), *MODEL_FEATURES, "label")
+        .agg(F.count("*").alias("copies"), F.count_if(is_correct()).alias("stored_correct")),
+        "day",
+    )
+    cells = materialize(example_cells(examples, "day"))
+    per_day = examples.groupBy(day).agg(F.sum("copies").alias("rows"), F.sum("stored_correct"))
     days = sorted(per_day.collect())
 
     def retrained_hits(today: int) -> int:
-        model = fit_forest(weighted_points(cells.where(day < today)), seed=seed)
-        # A plain range of times lets Parquet skip the row groups of other days.
-        begin, end = (period_start(F.lit(number), DAY) for number in (today, today + 1))
-        return count_correct([model], labelled.where((time >= begin) & (time < end)))[0]
+        forest = fit_forest(weighted_points(cells.where(day < today)), seed=seed)
+        return count_correct([forest], examples.where(day == today))[0]
 
     hits = concurrently(spark, retrained_hits, [row.day for row in days[1:]])
     earlier_rows = accumulate(row.rows for row in days)

@@ -100,9 +100,10 @@ def train_from_csv(
     With ``condense`` the lines are read once and never cached, which suits very large files.
     """
     csv = files.read_csv(spark)
-    if csv.isEmpty():
-        raise ValueError(f"no line in {files.path} has {len(RECORD_COLUMNS)} fields")
     examples = training_examples(csv).select(*MODEL_FEATURES, "label")
+    if examples.isEmpty():
+        lack = f"{len(RECORD_COLUMNS)} fields" if csv.isEmpty() else "numbers as its features"
+        raise ValueError(f"there is no usable line in {files.path}: none has {lack}")
     with cached(condensed(examples) if condense else examples) as examples:
         save_model(spark, fit_forest(examples, seed=seed), model_path)
     return load_model(spark, model_path)

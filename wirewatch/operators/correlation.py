@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirewatch.functions.numbers import ratio
+from wirewatch.sources.scratch import materialize
 from wirewatch.sources.tables import local_table
 
 _MOMENTS = (
@@ -96,7 +97,7 @@ def pairwise_correlations(records: DataFrame, variables: Sequence[str]) -> DataF
     ``correlation`` is null where either column is constant on the pair's rows.
     """
     names = sorted(variables)
-    moments = records.select(*names).mapInArrow(_task_moments, _MOMENTS)
+    moments = materialize(records.select(*names).mapInArrow(_task_moments, _MOMENTS))
     without_rows = [(a, b, 0) for b in range(len(names)) for a in range(b)]
     moments = moments.unionByName(
         local_table(records.sparkSession, without_rows, "a bigint, b bigint, pairs bigint"),

@@ -94,6 +94,29 @@ def confusion(scored: DataFrame, by: str) -> DataFrame:
     )
 
 
+def false_alarms_by_sensor(predictions: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Compare each sensor's false alarm rate with that of all sensors together.
+
+    A sensor is ``noisy`` if even the lower end of its Wilson interval lies above the common rate,
+    so a quiet sensor is not blamed for one unlucky connection.
+    """
+    sensors = (
+        predictions.where((F.col("label") == 0) & F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id")
+        .agg(F.count("*").alias("normals"), F.count_if(is_blocked()).alias("false_alarms"))
+    )
+    normals, alarms = F.col("normals"), F.col("false_alarms")
+    pull = deviations**2
+    margin = deviations * F.sqrt(alarms * (1 - alarms / normals) + pull / 4)
+    rates = {
+        "false_alarm_rate": alarms / normals,
+        "lowest_likely_rate": (alarms + pull / 2 - margin) / (normals + pull),
+        "common_rate": sensors.agg(F.sum(alarms) / F.sum(normals)).scalar(),
+    }
+    is_noisy = F.col("lowest_likely_rate") > F.col("common_rate")
+    return sensors.withColumns(rates).withColumn("noisy", is_noisy)
+
+
 def _labelled_scores(predictions: DataFrame) -> DataFrame:
     return predictions.where(is_labelled()).withColumn("score", attack_score())
 

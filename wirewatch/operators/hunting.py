@@ -18,7 +18,7 @@ from wirewatch.functions.clock import (
     utc_day,
 )
 from wirewatch.functions.numbers import floor_div, quotient, ratio
-from wirewatch.functions.verdicts import is_blocked
+from wirewatch.functions.verdicts import is_blocked, is_labelled
 from wirewatch.operators.dashboard import blocked
 from wirewatch.schemas import SIGNATURE
 
@@ -83,6 +83,40 @@ def top_signatures(predictions: DataFrame, shown: int = 10) -> DataFrame:
     )
 
 
+def override_rules(predictions: DataFrame, min_gain: int = 3, min_percent: int = 90) -> DataFrame:
+    """Suggest shapes to always ``block`` or ``allow``, where the model keeps getting them wrong.
+
+    At least ``min_percent`` of a shape's labels must agree with the rule, and the rule must have
+    ``fixed`` at least ``min_gain`` more verdicts than it would have ``broken``.
+    """
+    is_attack = F.col("label") == 1
+    shapes = (
+        predictions.where(is_labelled())
+        .groupBy(*SIGNATURE)
+        .agg(
+            F.count("*").alias("connections"),
+            F.count_if(is_attack).alias("attacks"),
+            F.count_if(is_attack & ~is_blocked()).alias("misses"),
+            F.count_if(~is_attack & is_blocked()).alias("false_alarms"),
+        )
+    )
+    connections, attacks = F.col("connections"), F.col("attacks")
+    blocks = 2 * attacks > connections
+    return (
+        shapes.where(100 * F.greatest(attacks, connections - attacks) >= min_percent * connections)
+        .select(
+            *SIGNATURE,
+            F.when(blocks, "block").otherwise("allow").alias("action"),
+            "connections",
+            F.when(blocks, F.col("misses")).otherwise(F.col("false_alarms")).alias("fixed"),
+            F.when(blocks, connections - attacks - F.col("false_alarms"))
+            .otherwise(attacks - F.col("misses"))
+            .alias("broken"),
+        )
+        .where(F.col("fixed") - F.col("broken") >= min_gain)
+    )
+
+
 def campaigns(quarantine: DataFrame, min_sensors: int = 3) -> DataFrame:
     """Find runs of consecutive hours in each of which one shape hit several sensors."""
     sightings = (

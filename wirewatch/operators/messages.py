@@ -43,6 +43,11 @@ def encode_messages(records: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> D
     return records.withColumn("value", F.to_json(F.struct(*keys)).cast("binary")).drop(*keys)
 
 
+def message_digest() -> Column:
+    """Return 32 bytes that stand for a message's ``value`` wherever messages are compared."""
+    return F.unhex(F.sha2("value", 256))
+
+
 def _with_object(messages: DataFrame, column: str, keys: Iterable[str]) -> DataFrame:
     """Parse a column of bytes once and add it as the struct ``_object``, null unless it is one.
 

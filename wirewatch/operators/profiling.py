@@ -38,6 +38,33 @@ def attack_mix(records: DataFrame, levels: Sequence[str] = TEXT_FEATURES) -> Dat
     )
 
 
+def label_conflicts(examples: DataFrame, extras: Sequence[str] = TEXT_FEATURES) -> DataFrame:
+    """Bound the accuracy of any model on the live features, alone and with each of ``extras``.
+
+    Records that agree in all of a model's inputs get one verdict, so the minority among them is
+    judged wrongly whatever the model is. ``added_feature`` is null for the live features alone.
+    """
+    counts = examples.groupBy(*MODEL_FEATURES, *extras).agg(
+        F.count("*").alias("records"), F.sum("label").alias("attacks")
+    )
+    choices = ["NULL, NULL", *(f"'{name}', {name}" for name in extras)]
+    choice = F.expr(f"stack({len(choices)}, {', '.join(choices)}) AS (added_feature, value)")
+    errors = F.least("attacks", F.col("records") - F.col("attacks"))
+    return (
+        counts.select("*", choice)
+        .groupBy("added_feature", "value", *MODEL_FEATURES)
+        .agg(F.sum("records").alias("records"), F.sum("attacks").alias("attacks"))
+        .groupBy("added_feature")
+        .agg(
+            F.sum("records").alias("records"),
+            F.count("*").alias("shapes"),
+            F.count_if(errors > 0).alias("conflicting_shapes"),
+            F.sum(errors).alias("unavoidable_errors"),
+        )
+        .withColumn("best_accuracy", 1 - ratio("unavoidable_errors", "records"))
+    )
+
+
 def feature_values(features: Sequence[str]) -> Column:
     """Turn columns into rows of ``place`` and ``value``; places group faster than names."""
     return F.posexplode(F.array(*features)).alias("place", "value")

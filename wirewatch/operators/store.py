@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wirewatch import schemas
 from wirewatch.functions.clock import utc_day
+from wirewatch.functions.numbers import quotient
 from wirewatch.functions.vectors import vector_values
 from wirewatch.functions.verdicts import is_blocked
 from wirewatch.operators import dashboard
@@ -149,8 +150,7 @@ def compact(store: Objects, output: ReplacedTable, logged_root: str = "") -> Dat
     committed = committed_files(store, logged_root)
     rows = all_columns(store.only(store.listing.join(committed, "object_name", "left_semi")))
     by_day = rows.drop("object_name", "row_index").withColumn("day", utc_day("timestamp"))
-    # Rebalancing gives a quiet day one file and splits a heavy day over many tasks.
-    return output.replace(by_day.hint("rebalance", "day"), partition_by=["day"])
+    return output.replace(by_day, partition_by=["day"])
 
 
 def daily_totals(compacted: DataFrame) -> DataFrame:
@@ -163,3 +163,29 @@ def daily_totals(compacted: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
     )
+
+
+def replayed_batches(predictions: DataFrame) -> DataFrame:
+    """Find the batches that were stored more than once, and the rows that they have too many.
+
+    Look-alike connections repeat here and there, but a replay repeats every row of its batch the
+    same number of times. A batch with only one kind of row could be either, and is not reported.
+    """
+    times = F.col("times_written")
+    connections = predictions.select("sensor_id", "timestamp", *schemas.TRAFFIC_TYPES)
+    batches = (
+        dashboard.distinct_rows(connections)
+        .groupBy(F.col("timestamp").alias("batch_time"))
+        .agg(
+            F.count("*").alias("kinds"),
+            F.sum("copies").alias("stored_rows"),
+            F.min("copies").alias("times_written"),
+            # A batch of n rows cannot have more than sqrt(2n) different counts.
+            F.collect_set("copies").alias("counts"),
+        )
+    )
+    is_replayed = (times > 1) & F.forall("counts", lambda copies: copies % times == 0)
+    surplus = F.col("stored_rows") - quotient(F.col("stored_rows"), times)
+    return batches.where(is_replayed & (F.col("kinds") > 1)).select(
+        "batch_time", "times_written", "stored_rows", surplus.alias("surplus_rows")
+    )

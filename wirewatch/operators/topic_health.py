@@ -1,14 +1,15 @@
-"""What a topic loses and how far out of order it delivers.
+"""What a topic loses, what it repeats, and how far out of order it delivers.
 
-A topic has few partitions and one may hold much of the traffic, so both reports work on spans of
-consecutive offsets instead of whole partitions.
+A topic has few partitions and one may hold much of the traffic, so the reports on order work on
+spans of consecutive offsets instead of whole partitions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirewatch.functions.clock import HOUR, MILLISECOND, MINUTE
-from wirewatch.functions.numbers import quotient
+from wirewatch.functions.numbers import quotient, ratio
+from wirewatch.operators.messages import message_digest
 from wirewatch.operators.running import running
 
 _SPAN_BITS = 14
@@ -78,3 +79,20 @@ def lateness_by_sensor(messages: DataFrame) -> DataFrame:
         F.count_if(lateness > HOUR).alias("over_hour"),
         quotient(F.max(lateness), MILLISECOND).alias("max_lateness_ms"),
     )
+
+
+def retries_by_sensor(messages: DataFrame) -> DataFrame:
+    """Count, per sensor, the messages that repeat an earlier one's time and bytes.
+
+    Only a digest of each message is shuffled, after the copies within a task have been merged.
+    """
+    sendings = messages.groupBy("sensor_id", "sent_at", message_digest()).count()
+    return (
+        sendings.groupBy("sensor_id")
+        .agg(
+            F.sum("count").alias("messages"),
+            F.sum(F.col("count") - 1).alias("retries"),
+            F.max("count").alias("most_copies"),
+        )
+        .withColumn("retry_share", ratio("retries", "messages"))
+    )

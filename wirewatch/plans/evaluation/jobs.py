@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wirewatch.models import selection
-from wirewatch.operators import evaluation, profiling
+from wirewatch.operators import episodes, evaluation, profiling
 from wirewatch.plans import inputs
 from wirewatch.plans.catalog import table_job
 from wirewatch.sources.tables import read_table, stream_table
@@ -16,6 +16,18 @@ def confusion_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion(read_table(spark, data_dir, "stored_predictions"), "protocol_type")
 
 
+@table_job
+def find_noisy_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sensors that block normal traffic more often than chance can explain."""
+    return evaluation.false_alarms_by_sensor(read_table(spark, data_dir, "stored_predictions"))
+
+
+@table_job
+def time_to_first_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each burst of real attacks ran before the detector blocked any of it."""
+    return episodes.reaction_times(read_table(spark, data_dir, "stored_predictions"))
+
+
 @table_job
 def accuracy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the running accuracy as it stood after every past batch."""

@@ -89,3 +89,9 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_lateness_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far out of order each sensor's messages arrive."""
     return topic_health.lateness_by_sensor(read_table(spark, data_dir, "traffic_messages"))
+
+
+@table_job
+def message_retries_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sensors send messages again, which inflates their counters and their alerts."""
+    return topic_health.retries_by_sensor(read_table(spark, data_dir, "traffic_messages"))

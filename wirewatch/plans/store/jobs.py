@@ -60,6 +60,12 @@ def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.select(*quarantine.MATCH_COLUMNS, "timestamp", "prediction", score, "copies")
 
 
+@table_job
+def find_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find whole batches that were stored twice, as opposed to connections that look alike."""
+    return store.replayed_batches(read_table(spark, data_dir, "stored_predictions"))
+
+
 @table_job
 def reconcile_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where the quarantine and the blocked predictions disagree."""

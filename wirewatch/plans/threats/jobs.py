@@ -38,6 +38,12 @@ def top_blocked_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return hunting.top_signatures(read_table(spark, data_dir, "stored_predictions"))
 
 
+@table_job
+def suggest_override_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest block and allow rules for the shapes that the model gets wrong again and again."""
+    return hunting.override_rules(read_table(spark, data_dir, "stored_predictions"))
+
+
 @table_job
 def cross_sensor_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find coordinated attacks: one shape quarantined at several sensors in the same hours."""

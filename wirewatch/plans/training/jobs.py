@@ -47,6 +47,12 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_correlations(records, [*NUMERIC_FEATURES, "label"])
 
 
+@table_job
+def measure_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the accuracy that no model on the live features can pass, and what would raise it."""
+    return profiling.label_conflicts(inputs.examples(spark, data_dir))
+
+
 @table_job
 def train_and_save_forest(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED

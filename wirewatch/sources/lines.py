@@ -6,26 +6,22 @@ number and a sensor, which readers hand on as columns beside the record.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirewatch.schemas import RECORD_COLUMNS, column_type, ddl
+from wirewatch.schemas import RECORD_COLUMNS, ddl
 
-# Tagged files spell these characters out, so that any text survives as one line.
-_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
-_UNESCAPES = tuple((escaped, plain) for plain, escaped in reversed(_ESCAPES))
-
-
-def _replaced(text: Column, swaps: Sequence[tuple[str, str]]) -> Column:
-    """Apply replacements in order. Hardly a line needs one, so a cheap look comes first."""
-    swapped = text
-    for old, new in swaps:
-        swapped = F.replace(swapped, F.lit(old), F.lit(new))
-    beginnings = sorted({old[0] for old, _ in swaps})
-    return F.when(reduce(or_, map(text.contains, beginnings)), swapped).otherwise(text)
+# Tagged files spell line breaks out, so that any text survives as one line. Hardly a line needs
+# that, so a cheap look comes first.
+_ESCAPED = r"""
+    if(contains({0}, '%') OR contains({0}, '\n') OR contains({0}, '\r'),
+       replace(replace(replace({0}, '%', '%25'), '\n', '%0A'), '\r', '%0D'), {0})
+"""
+_UNESCAPED = r"""
+    if(contains({0}, '%'),
+       replace(replace(replace({0}, '%0D', '\r'), '%0A', '\n'), '%25', '%'), {0})
+"""
 
 
 @dataclass(frozen=True)
@@ -39,7 +35,7 @@ class LineFiles:
     def export(cls, lines: DataFrame, path: str) -> "LineFiles":
         """Write a table of lines as text files. Its other columns become the tags."""
         tags = tuple(name for name in lines.columns if name != "line")
-        line = _replaced(F.col("line"), _ESCAPES) if tags else F.col("line")
+        line = F.expr(_ESCAPED.format("line")) if tags else F.col("line")
         tag_texts = [F.coalesce(F.col(tag).cast("string"), F.lit("")) for tag in tags]
         lines.select(F.concat_ws(",", *tag_texts, line)).write.text(path)
         return cls(path, tags)
@@ -62,14 +58,14 @@ class LineFiles:
         # With pruning the parser would not count the fields that a query does not use.
         reader = spark.read.options(mode="DROPMALFORMED", columnPruning=False)
         records = reader.csv(self.path, schema=ddl(types), header=False, quote="")
-        escaped = [name for name in RECORD_COLUMNS if self.tags and column_type(name) == "string"]
-        return records.withColumns({name: _replaced(F.col(name), _UNESCAPES) for name in escaped})
+        escaped = RECORD_COLUMNS if self.tags else ()
+        return records.withColumns({name: F.expr(_UNESCAPED.format(name)) for name in escaped})
 
     def _untag(self, text: DataFrame) -> DataFrame:
         if not self.tags:
             return text.select(F.col("value").alias("line"))
         parts = F.col("parts")
-        line = _replaced(F.get(parts, len(self.tags)), _UNESCAPES)
+        line = F.expr(_UNESCAPED.format(f"get(parts, {len(self.tags)})"))
         tags = [F.get(parts, i).try_cast("bigint").alias(tag) for i, tag in enumerate(self.tags)]
         return text.select(F.split("value", ",", len(self.tags) + 1).alias("parts")).select(
             *tags, F.coalesce(line, F.lit("")).alias("line")

@@ -29,7 +29,8 @@ def scan_readable(
     """Read the ``.parquet`` files under a folder, committed or not, skipping unreadable ones.
 
     This serves a folder whose commit log is damaged or names another bucket. Spark does not
-    consult the log of a folder that is named by a pattern.
+    consult the log of a folder that is named by a pattern. It matches columns regardless of case,
+    and takes a file in which one has another type for unreadable.
     """
     if not Location(spark, path).exists():
         return local_table(spark, [], schema)

@@ -33,9 +33,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once for several readers, on storage that outlives any executor."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path, *partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new folder. A quiet partition gets one file, and a heavy one many writers."""
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.partitionBy(*partition_by).parquet(path)

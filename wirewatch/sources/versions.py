@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from wirewatch.functions.clock import DAY, period_number
 from wirewatch.sources.files import Location
+from wirewatch.sources.scratch import write_parquet
 from wirewatch.sources.tables import local_table, read_folders
 
 
@@ -62,7 +63,7 @@ class ReplacedTable(Versions):
     def replace(self, rows: DataFrame, partition_by: Collection[str] = ()) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
         with self.commit() as folder:
-            rows.write.partitionBy(*partition_by).parquet(folder)
+            write_parquet(rows, folder, *partition_by)
             Location(self.spark, f"{folder}/_schema.json").write_text(rows.schema.json())
         return self.spark.read.schema(rows.schema).parquet(folder)
 
@@ -130,7 +131,7 @@ class DailyTable(Versions):
         """Put ``rows`` in the place of the given days. They may also bring new days."""
         before = self.days()
         with self.commit(batch_id) as folder:
-            rows.withColumn("epoch_day", self.day).write.partitionBy("epoch_day").parquet(folder)
+            write_parquet(rows.withColumn("epoch_day", self.day), folder, "epoch_day")
             written = {
                 int(name.partition("=")[2]): f"{folder.rpartition('/')[2]}/{name}"
                 for name in Location(self.spark, folder).child_names()

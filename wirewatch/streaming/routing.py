@@ -12,6 +12,7 @@ from wirewatch.models.detector import Detector
 from wirewatch.operators.messages import (
     encode_messages,
     full_records,
+    message_digest,
     rejected_messages,
     scorable_traffic,
     stamp_ingest_time,
@@ -104,7 +105,7 @@ def score_without_retries(
     The state holds a digest of each connection for good, so a retry is recognised however late it
     comes. ``remember_for``, such as ``"7 days"``, bounds the state and turns older messages away.
     """
-    traffic = scorable_traffic(messages.withColumn("digest", F.unhex(F.sha2("value", 256))))
+    traffic = scorable_traffic(messages.withColumn("digest", message_digest()))
     if remember_for:
         traffic = traffic.withWatermark("sent_at", remember_for)
     connections = aggregate_with_news(traffic, ["sensor_id", "sent_at", "digest", *TRAFFIC_TYPES])

@@ -1 +1,5 @@
-"""Helpers for the tests: building small inputs, slow but plain answers, and comparing tables."""
+"""Helpers that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

@@ -3,11 +3,13 @@
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wirewatch.plans.catalog import TableJob, expected_sql, with_subqueries
 from wirewatch.schemas import TABLES
 from wirewatch.sources.tables import table_path
 
@@ -50,8 +52,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
         for name in TABLES:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
-        return database.sql(sql).to_arrow_table()
+            path = Path(table_path(data_dir, name))
+            if path.exists():
+                files = path if path.is_file() else path / "*.parquet"
+                database.read_parquet(str(files)).create_view(name)
+        return database.sql(with_subqueries(sql)).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, job: TableJob, data_dir: str) -> None:
+    """Check a job's result against the SQL that states it."""
+    actual, expected = result.toArrow(), run_sql(expected_sql(job), data_dir)
+    assert_same_types(actual, expected)
+    assert_same_rows(actual, expected)
 
 
 def _types(table: pa.Table) -> dict[str, str]:

@@ -37,7 +37,7 @@ LINES = (
     record_line(duration="1.5", src_bytes="1e3", dst_bytes=".5", serror_rate="1e-2"),
     record_line(src_bytes=INT_MAX, dst_bytes=-INT_MAX - 1),
     record_line(src_bytes=INT_MAX + 1, hot=INT_MAX + 1),
-    record_line(dst_bytes=2**63, urgent=2**63),
+    record_line(duration=2**40, dst_bytes=2**63, urgent=2**63),
     record_line(src_bytes="NaN", rerror_rate="NaN", same_srv_rate="Infinity"),
     record_line(dst_bytes="1e999", diff_srv_rate="1e999", srv_rerror_rate="1.5d"),
     record_line(src_bytes="١٢", land="0x1", count="?"),

@@ -54,6 +54,27 @@ def test_the_whole_system_in_one_command(run, home):
     assert "lines_read|4" in printed and "quarantined|1" in printed
 
 
+def test_taps_and_monitors_run_beside_the_detector(run, home):
+    attack, damaged = record_line(src_bytes=9000), record_line(src_bytes="abc")
+    (home / "live.txt").write_text(f"7,{attack}\n7,{attack}\n8,{damaged}")
+    topic = f"--transport {home}/broker --tags sensor_id"
+    run(f"system --training {home}/train.txt --capture {home}/live.txt {topic} --output {home}/out")
+
+    letters = run(f"tap dead-letters {topic} --output {home}/letters --start earliest --drain")
+    assert letters.count("|missing_feature|") == 1
+    bursts = run(f"monitor bursts --store {home}/out --output {home}/bursts --drain")
+    assert re.search(r"\|7\|.*\|2\|18000\|", bursts)
+    counters = run(f"monitor counters --store {home}/out --output {home}/counters --drain")
+    assert re.search(r"\|7\|[^|]*\|2\|2\|0\|", counters)
+
+
+def test_a_jobs_parameters_can_be_set(run, small_dir):
+    printed = run(f"run stream_swap_forest --tables {small_dir} --set changeover=2020-01-01")
+    assert "|candidate|" in printed and "|current|" not in printed
+    with pytest.raises(SystemExit, match="no parameter colour"):
+        run(f"run stream_swap_forest --tables {small_dir} --set colour=red")
+
+
 def test_any_job_can_be_run_and_saved(run, spark, small_dir, tmp_path):
     run(f"run threat_summary --tables {small_dir} --save {tmp_path}/summary")
     assert spark.read.parquet(f"{tmp_path}/summary").first().status == "attack_detected"

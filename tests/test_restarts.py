@@ -1,13 +1,18 @@
 """Streaming jobs give the same result in any order of arrival, and after a crash."""
 
+import os
 import random
+import shutil
 from pathlib import Path
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
-from tests.support.tables import read_rows, write_table
+from tests.support.compare import assert_matches_sql, tuples_of
+from tests.support.tables import at, message_bytes, prediction, read_rows, write_table
+from wirewatch.plans import inputs
 from wirewatch.plans.catalog import all_jobs
+from wirewatch.sources.tables import stream_table
+from wirewatch.streaming.routing import score_without_retries
 
 # Each job and the table that it streams.
 STREAMED = {
@@ -54,3 +59,25 @@ def test_late_rows_and_a_repeated_batch_change_nothing(spark, odd_dir, tmp_path,
             crash_before_last_commit(output)
         write_table(tables, streamed, rows)
         assert_matches_sql(job(spark, tables, str(output)), job, tables)
+
+
+def test_a_file_that_arrives_with_an_old_time_is_not_skipped(spark, small_dir, tmp_path):
+    job, output = all_jobs()["running_accuracy"], f"{tmp_path}/output"
+    write_table(tmp_path, "stored_predictions", [prediction()])
+    job(spark, str(tmp_path), output)
+    (first,) = tmp_path.glob("stored_predictions.parquet/*")
+    os.utime(shutil.copy(first, first.with_name("restored.parquet")), (1e9, 1e9))
+    assert job(spark, str(tmp_path), output).first().scored == 2
+
+
+def test_retries_can_be_forgotten_after_a_while(spark, small_dir, tmp_path):
+    def scored_after(*days: int) -> list[tuple]:
+        sent = [{"sent_at": at(days=day), "value": message_bytes()} for day in days]
+        write_table(tmp_path, "traffic_messages", sent)
+        messages = stream_table(spark, str(tmp_path), "traffic_messages")
+        job = score_without_retries(messages, forest, f"{tmp_path}/output", remember_for="2 days")
+        return tuples_of(job.drain(), "sent_at")
+
+    forest = inputs.forest(spark, small_dir)
+    assert scored_after(0, 10, 10) == [(at(days=0),), (at(days=10),)]
+    assert scored_after(0, 1, 9, 10) == [(at(days=0),), (at(days=9),), (at(days=10),)]

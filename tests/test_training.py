@@ -218,9 +218,11 @@ def test_attacks_are_more_novel_than_normal_records(spark, sample_dir, tested):
     assert flagged[label == 0].mean() < 0.15
 
 
-def test_clusters_are_tight_and_centred(spark, sample_dir):
-    rows = rows_of(cluster_quarantined_traffic(spark, sample_dir))
-    counts = Counter(map(by_hand.features_of, read_rows(sample_dir, "quarantine_log")))
+@pytest.mark.parametrize("tables", ["small_dir", "sample_dir"])
+def test_clusters_are_tight_and_centred(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = rows_of(cluster_quarantined_traffic(spark, data_dir))
+    counts = Counter(map(by_hand.features_of, read_rows(data_dir, "quarantine_log")))
     assert {by_hand.features_of(row): row["connections"] for row in rows} == counts
 
     points = np.log1p(np.maximum([by_hand.features_of(row) for row in rows], 0))
@@ -242,6 +244,11 @@ def test_few_points_get_a_cluster_each(spark, sizes, expected):
     assert tuples_of(cluster_connections(rows), "src_bytes", "cluster") == expected
 
 
+def test_points_that_lie_very_close_still_fill_all_clusters(spark):
+    rows = frame(spark, "quarantine_log", [prediction(src_bytes=10**6 + n) for n in range(5)])
+    assert set(tuples_of(cluster_connections(rows, k=3), "cluster")) == {(0,), (1,), (2,)}
+
+
 def test_a_challenger_is_promoted_only_if_it_is_strictly_better(spark, sample_dir, tmp_path):
     serving = f"{tmp_path}/model"
     save_model(spark, SavedForest([Node(0, 0, -1, 0.0, -1, -1, 1.0, 0.0)]), serving)
@@ -261,7 +268,7 @@ def test_a_challenger_is_promoted_only_if_it_is_strictly_better(spark, sample_di
 
 
 def test_back_test_never_learns_from_the_day_that_it_predicts(spark, tmp_path):
-    # Large transfers are attacks for two days. Then the rule turns round, in far more rows.
+    # Large transfers are attacks for two days. Then the rule is reversed, in far more rows.
     rows = [
         prediction(timestamp=at(days=day, hours=23), src_bytes=1000 * large, label=large ^ turned)
         for day, turned, copies in [(0, 0, 20), (1, 0, 10), (5, 1, 200), (6, 1, 5)]

@@ -15,31 +15,48 @@ from wirewatch.operators import dashboard, store
 from wirewatch.operators.messages import WIDE_TRAFFIC_TYPES, encode_messages
 from wirewatch.operators.records import captured_records
 from wirewatch.plans.catalog import all_jobs
-from wirewatch.schemas import TRAFFIC_TYPES
+from wirewatch.schemas import PREDICTIONS, TRAFFIC_TYPES
 from wirewatch.session import build_session
 from wirewatch.sources.files import Location
 from wirewatch.sources.lines import LineFiles
 from wirewatch.sources.objects import Objects
 from wirewatch.sources.predictions import read_committed
-from wirewatch.sources.tables import local_table
+from wirewatch.sources.tables import stream_parquet
 from wirewatch.sources.topics import DEFAULT_TOPIC, Start, Topic, open_topic
 from wirewatch.sources.versions import ReplacedTable
+from wirewatch.streaming import monitors, routing
 from wirewatch.streaming.detection import Detection
+from wirewatch.streaming.job import Job
 from wirewatch.streaming.latency import LONGEST_WAIT, LatencyMonitor
-from wirewatch.streaming.routing import publish_lines, relay
 from wirewatch.system import run_system
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# The jobs that can run beside the detector on its topic.
+_TOPIC_JOBS = {
+    "archive": routing.archive_messages,
+    "dead-letters": routing.keep_dead_letters,
+    "silences": monitors.silent_sensors,
+}
+
+# The jobs that can follow the detector's output, and the table that each of them reads.
+_MONITORS = {
+    "counters": (monitors.hourly_counters, "predictions"),
+    "accuracy": (monitors.sliding_accuracy, "predictions"),
+    "floods": (monitors.floods, "predictions"),
+    "bursts": (monitors.attack_bursts, "quarantine"),
+    "alerts": (monitors.throttled_alerts, "quarantine"),
+}
+
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish captured lines to the traffic topic as JSON messages."""
     capture, topic = LineFiles(args.capture, args.tags), _topic(args)
     if args.follow:
         messages = encode_messages(captured_records(capture.stream(spark), args.strict))
-        relay(messages, topic, args.follow).start().wait()
+        routing.relay(messages, topic, args.follow).start().wait()
     else:
-        publish_lines(capture.read(spark), topic, args.strict)
+        routing.publish_lines(capture.read(spark), topic, args.strict)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,11 +73,33 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = _topic(args).subscribe(spark, args.output, args.start)
     types = WIDE_TRAFFIC_TYPES if args.wide else TRAFFIC_TYPES
     job = Detection(messages, model, args.output, types).job()
-    monitor = LatencyMonitor(job, timedelta(seconds=args.longest_wait))
+    latency = LatencyMonitor(job, timedelta(seconds=args.longest_wait))
     if args.drain:
-        job.drain(watch=monitor.poll)
+        job.drain(watch=latency.poll)
     else:
-        job.start(args.interval).wait(until=monitor.poll)
+        job.start(args.interval).wait(until=latency.poll)
+
+
+def tap(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the topic to archive its messages, keep its dead letters or notice silent sensors."""
+    if args.kind == "silences" and "sensor_id" not in args.tags:
+        raise SystemExit("silences are per sensor; name sensor_id among the --tags")
+    messages = _topic(args).subscribe(spark, args.output, args.start)
+    _keep_up(_TOPIC_JOBS[args.kind](messages, args.output), args)
+
+
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the detector's output to keep counters, accuracy, floods, bursts or alerts current."""
+    make_job, table = _MONITORS[args.kind]
+    rows = stream_parquet(spark, f"{args.store}/{table}", f"{PREDICTIONS}, sent_at timestamp")
+    _keep_up(make_job(rows, args.output), args)
+
+
+def _keep_up(job: Job, args: argparse.Namespace) -> None:
+    if args.drain:
+        job.drain().show(truncate=False)
+    else:
+        job.start(args.interval).wait()
 
 
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,12 +107,11 @@ def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     while True:
         if args.committed:
             rows = read_committed(spark, f"{args.store}/{store.PREDICTIONS_PREFIX}")
-            snapshot = dashboard.snapshot(rows)
+            page = dashboard.snapshot(rows)
         else:
             files = _store(spark, args)
             files = store.first_files(files, args.max_files) if args.max_files else files
-            snapshot = store.dashboard_snapshot(files)
-        page = local_table(spark, snapshot.orderBy("position").collect(), snapshot.schema)
+            page = store.dashboard_snapshot(files)
         page.select("status", "traffic_scanned", "blocked_threats").limit(1).show()
         dashboard.incident_log(page.where(F.col("position") > 0)).show(truncate=False)
         if args.refresh is None:
@@ -104,9 +142,16 @@ def whole_system(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs over a folder of tables."""
     job = all_jobs()[args.job]
-    if args.output and "output" not in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if args.output and "output" not in parameters:
         raise SystemExit(f"{args.job} keeps no tables; use --save to store its result")
-    result = job(spark, args.tables, **({"output": args.output} if args.output else {}))
+    options = {"output": args.output} if args.output else {}
+    for setting in args.set:
+        name, _, text = setting.partition("=")
+        if name not in list(parameters)[2:]:
+            raise SystemExit(f"{args.job} has no parameter {name}, only {list(parameters)[2:]}")
+        options[name] = _READERS.get(parameters[name].annotation, str)(text)
+    result = job(spark, args.tables, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -135,11 +180,20 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
+# How the text after --set is read, by the type of the job's parameter.
+_READERS = {
+    int: int,
+    int | None: int,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
+    Start: start_position,
+}
+
 _OPTIONS = {
     "capture": {"help": "text files of captured records"},
     "training": {"help": "headerless CSV files of labelled records"},
     "transport": {"help": "kafka://host:port, or a folder that stands in for the broker"},
-    "output": {"help": "folder for tables, models and checkpoints"},
+    "output": {"help": "this command's own folder for tables, models and checkpoints"},
     "model": {"help": "folder of the saved model"},
     "store": {"help": "the detector's output folder"},
     "tables": {"help": "folder of the input tables"},
@@ -152,7 +206,7 @@ _OPTIONS = {
     "start": {"type": start_position, "default": "latest", "help": "latest, earliest or a time"},
     "interval": {"help": "time between batches, such as '10 seconds'"},
     "wide": {"action": "store_true", "help": "also score transfers beyond 32 bits"},
-    "drain": {"action": "store_true", "help": "stop once the topic is drained"},
+    "drain": {"action": "store_true", "help": "handle the input that is there, then stop"},
     "longest-wait": {
         "type": float,
         "default": LONGEST_WAIT.total_seconds(),
@@ -162,6 +216,7 @@ _OPTIONS = {
     "committed": {"action": "store_true", "help": "read only the files in the commit log"},
     "max-files": {"type": int, "help": "read only the first files"},
     "refresh": {"type": float, "metavar": "SECONDS", "help": "print again and again"},
+    "set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "the job's parameters"},
     "save": {"metavar": "FOLDER", "help": "write the result to a new Parquet folder"},
 }
 
@@ -184,13 +239,17 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", train, "training model", "seed condense")
     live_options = "topic tags training model seed start interval wide drain longest-wait"
     add("detect", detect, "transport output", live_options)
+    tapping = add("tap", tap, "transport output", "topic tags start interval drain")
+    tapping.add_argument("kind", choices=_TOPIC_JOBS)
+    monitoring = add("monitor", monitor, "store output", "interval drain")
+    monitoring.add_argument("kind", choices=_MONITORS)
     add("dashboard", show_dashboard, "store", "committed max-files refresh")
     add("check", check_store, "store")
     add("compact", compact, "store output")
     add("system", whole_system, "training capture transport output", "topic tags seed")
 
     jobs = all_jobs()
-    run = add("run", run_job, "tables", "output save")
+    run = add("run", run_job, "tables", "output set save")
     run.add_argument("job", choices=jobs, metavar="job")
     run.formatter_class = argparse.RawDescriptionHelpFormatter
     run.epilog = "jobs:\n" + "\n".join(f"  {name}: {_summary(job)}" for name, job in jobs.items())

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,13 @@ from wirewatch.functions.numbers import log_scale
 from wirewatch.models.training import DEFAULT_SEED
 from wirewatch.operators.frames import evaluate_once
 from wirewatch.schemas import MODEL_FEATURES
+from wirewatch.session import concurrently
 from wirewatch.sources.scratch import materialize
 
 Centre = list[float]
 
+_STARTS = 4
+_CELL_WIDTH = 0.1
 _MAX_STEPS = 300
 
 
@@ -31,19 +34,9 @@ def cluster_connections(
         .agg(F.count("*").alias("connections"))
         .withColumn("point", F.array(*(log_scale(F.col(name)) for name in MODEL_FEATURES)))
     )
-    centres = [list(row.point) for row in points.select("point").distinct().take(k + 1)]
+    centres = _first_points(points, k + 1)
     if len(centres) > k:
-        means = KMeans(
-            k=k,
-            featuresCol="point",
-            weightCol="connections",
-            tol=tolerance / 2,
-            maxIter=_MAX_STEPS,
-            seed=seed,
-        )
-        model = means.fit(points.withColumn("point", array_to_vector(F.col("point"))))
-        fitted = [centre.tolist() for centre in model.clusterCenters()]
-        centres = settle_centres(points, fitted, k, tolerance)
+        centres = settle_centres(points, _rough_centres(points, k, tolerance, seed), k, tolerance)
 
     centres = sorted(centres) or [[0.0] * len(MODEL_FEATURES)]
     coordinates = (
@@ -53,18 +46,38 @@ def cluster_connections(
     return _assign(points, centres).select(*MODEL_FEATURES, "connections", "cluster", *coordinates)
 
 
+def _rough_centres(points: DataFrame, k: int, tolerance: float, seed: int) -> list[Centre]:
+    """Fit k-means from several starts, as any one may end badly, and keep the tightest result.
+
+    The fits run on the means of small cells, whose number does not grow with the traffic.
+    """
+    cells = materialize(
+        points.groupBy(*(F.floor(axis / _CELL_WIDTH) for axis in _axes()))
+        .agg(_mean_point().alias("point"), F.sum("connections").alias("weight"))
+        .select("point", "weight")
+    )
+    if len(few := _first_points(cells, k + 1)) <= k:
+        return few
+
+    def fit(start: int) -> KMeansModel:
+        means = KMeans(k=k, weightCol="weight", tol=tolerance, maxIter=_MAX_STEPS, seed=start)
+        return means.fit(cells.withColumn("features", array_to_vector(F.col("point"))))
+
+    models = concurrently(points.sparkSession, fit, range(seed, seed + _STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def settle_centres(
     points: DataFrame, centres: list[Centre], k: int, tolerance: float
 ) -> list[Centre]:
     """Take further steps of Lloyd's algorithm until ``k`` clusters have rows and stand still.
 
-    MLlib may leave a cluster empty. Such a one starts again at the point that fits worst. As a
-    rule the first step only confirms MLlib's centres.
+    A cluster that is missing or empty starts again at the point that fits worst. As a rule the
+    first step only confirms the centres.
     """
-    weight = F.col("connections")
-    mean = F.array(*(F.sum(_axis(a) * weight) / F.sum(weight) for a in range(len(MODEL_FEATURES))))
     for _ in range(_MAX_STEPS):
-        means = dict(_assign(points, centres).groupBy("cluster").agg(mean).collect())
+        means = dict(_assign(points, centres).groupBy("cluster").agg(_mean_point()).collect())
         moved = max(math.dist(centres[cluster], mean) for cluster, mean in means.items())
         if len(means) == k and moved <= tolerance:
             return centres
@@ -74,8 +87,17 @@ def settle_centres(
     raise RuntimeError(f"k-means did not settle in {_MAX_STEPS} steps")
 
 
-def _axis(axis: int) -> Column:
-    return F.col("point")[axis]
+def _first_points(points: DataFrame, count: int) -> list[Centre]:
+    return [row.point for row in points.select("point").distinct().take(count)]
+
+
+def _axes() -> list[Column]:
+    return [F.col("point")[axis] for axis in range(len(MODEL_FEATURES))]
+
+
+def _mean_point() -> Column:
+    weight = F.col("connections")
+    return F.array(*(F.sum(axis * weight) / F.sum(weight) for axis in _axes()))
 
 
 def _assign(points: DataFrame, centres: list[Centre]) -> DataFrame:

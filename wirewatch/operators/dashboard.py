@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wirewatch.functions.clock import utc_day
 from wirewatch.functions.verdicts import is_blocked, threat_status
+from wirewatch.schemas import ddl
 from wirewatch.sources.scratch import materialize
+from wirewatch.sources.tables import local_table
 
 INCIDENTS_SHOWN = 10
 
@@ -84,18 +86,21 @@ def incident_log(incidents: DataFrame) -> DataFrame:
 
 
 def snapshot(scored: DataFrame, shown: int = INCIDENTS_SHOWN) -> DataFrame:
-    """Return the latest incidents, each with the counters and the status.
+    """Take the latest incidents now, and return each with the counters and the status.
 
-    With nothing blocked there is a single row, at position 0, to carry them.
+    With nothing blocked there is a single row, at position 0, to carry them. The rows are counted
+    on their way to the top-k, so one pass without a shuffle gives both. That pass is a final
+    stage, in which Spark counts a repeated task only once.
     """
-    summary = summarise_threats(scored)
-    incidents = latest_blocked(scored, shown).agg(
-        F.collect_list(F.struct("position", *INCIDENT_HEADINGS))
-    )
-    return (
-        summary.withColumn("incidents", incidents.scalar())
-        .select(*summary.columns, F.inline_outer("incidents"))
-        .select(F.zeroifnull("position").alias("position"), *summary.columns, *INCIDENT_HEADINGS)
+    counted = Observation()
+    latest = blocked(scored.observe(counted, *_counters())).orderBy(*_latest_first())
+    incidents = latest.select(*INCIDENT_HEADINGS).limit(shown)
+    rows = [(position, *row) for position, row in enumerate(incidents.collect(), 1)]
+    schema = ddl({"position": "int", **dict(incidents.dtypes)})
+    page = local_table(scored.sparkSession, rows or [(0, *[None] * len(INCIDENT_HEADINGS))], schema)
+    counters = {name: F.lit(count).cast("bigint") for name, count in counted.get.items()}
+    return _with_status(page.withColumns(counters)).select(
+        "position", *counters, "status", *INCIDENT_HEADINGS
     )
 
 

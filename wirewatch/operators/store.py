@@ -67,7 +67,7 @@ def all_columns(store: Objects, max_files: int | None = None) -> DataFrame:
 def dashboard_snapshot(store: Objects, shown: int = dashboard.INCIDENTS_SHOWN) -> DataFrame:
     """Return the dashboard's data, opening each file once for counters and incidents alike."""
     rows = prediction_files(store).parquet_rows(_columns("timestamp", *dashboard.INCIDENT_HEADINGS))
-    return dashboard.snapshot(materialize(rows), shown)
+    return dashboard.snapshot(rows, shown)
 
 
 def preview(store: Objects, max_files: int = PREVIEW_FILES) -> DataFrame:
@@ -147,7 +147,7 @@ def file_problems(store: Objects, logged_root: str = "") -> DataFrame:
 
 def compact(store: Objects, output: ReplacedTable, logged_root: str = "") -> DataFrame:
     """Rewrite the committed prediction files, with all their columns, as a table stored by day."""
-    committed = committed_files(store, logged_root)
+    committed = materialize(committed_files(store, logged_root))
     rows = all_columns(store.only(store.listing.join(committed, "object_name", "left_semi")))
     by_day = rows.drop("object_name", "row_index").withColumn("day", utc_day("timestamp"))
     return output.replace(by_day, partition_by=["day"])

@@ -8,7 +8,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wirewatch.session import WIDE_ROW_SETTINGS, default_settings
+from wirewatch.session import TUNING, default_settings
 
 AREAS = ("ingest", "detection", "store", "evaluation", "threats", "training", "steps")
 
@@ -22,7 +22,7 @@ def table_job(job: TableJob) -> TableJob:
 
     @wraps(job)
     def tuned(spark: SparkSession, *args, **options) -> DataFrame:
-        with default_settings(spark, WIDE_ROW_SETTINGS):
+        with default_settings(spark, TUNING):
             return job(spark, *args, **options)
 
     _jobs[job.__name__] = tuned

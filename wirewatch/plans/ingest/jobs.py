@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wirewatch.operators import messages, records, topic_health
 from wirewatch.plans import inputs
 from wirewatch.plans.catalog import table_job
-from wirewatch.schemas import FEATURES, MESSAGE_KEYS, TRAFFIC_TYPES, column_type
+from wirewatch.schemas import FEATURES, MESSAGE_KEYS, TRAFFIC_TYPES
 from wirewatch.sources.tables import read_table
 from wirewatch.sources.topics import DEFAULT_TOPIC, open_topic
 from wirewatch.sources.versions import ReplacedTable
@@ -25,7 +25,7 @@ def publish_traffic_feed(
     topic = open_topic(inputs.output_folder(spark, output), topic_name, capture.tags)
     routing.publish_lines(capture.read(spark), topic)
 
-    shown = {name: column_type(name) for name in (*FEATURES[:6], "label")}
+    shown = dict.fromkeys(FEATURES[:6], "string") | messages.WIDE_TRAFFIC_TYPES
     published = messages.decode_messages(topic.read(spark), shown)
     return published.select("line_id", F.col("value").cast("string").alias("message"), *shown)
 

@@ -7,6 +7,7 @@ from wirewatch.models.forest import SavedForest
 from wirewatch.operators.messages import scorable_traffic
 from wirewatch.operators.records import drop_incomplete, with_label
 from wirewatch.operators.store import PREDICTIONS_PREFIX
+from wirewatch.schemas import TABLES
 from wirewatch.sources.lines import LineFiles
 from wirewatch.sources.objects import Objects, restore_folder
 from wirewatch.sources.scratch import scratch_folder
@@ -57,7 +58,7 @@ def topic(spark: SparkSession, data_dir: str, batches: int | None = None) -> Fol
     path = table_path(data_dir, "traffic_messages")
     if batches is None:
         return FolderTopic(path, MESSAGE_TAGS)
-    path, files_per_batch = divide_table(spark, path, batches)
+    path, files_per_batch = divide_table(spark, path, TABLES["traffic_messages"], batches)
     return FolderTopic(path, MESSAGE_TAGS, files_per_batch)
 
 

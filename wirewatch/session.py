@@ -7,16 +7,20 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# The JVM never compiles a method beyond 8,000 bytes. A stage over all the fields of a record
-# generates one, and runs several times faster when Spark keeps its operators apart instead.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+TUNING = {
+    # The JVM never compiles a method beyond 8,000 bytes. A stage over all the fields of a record
+    # generates one, and runs several times faster when Spark keeps its operators apart instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Records compress twentyfold, so a few megabytes are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Noting the Python line behind every column doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **WIDE_ROW_SETTINGS,
+    **TUNING,
 }
 
 
@@ -32,13 +36,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks to use where adaptive execution cannot choose.
 
-    That is one for each core, or the configured number of shuffle partitions if it is higher.
+    That is one for each core, or the number of shuffle partitions if it is higher. On a cluster
+    Spark's default for that number counts too, as most executors may be yet to come.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 1), spark.sparkContext.defaultParallelism)
+    key = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(key, "1") if is_single_machine(spark) else spark.conf.get(key)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

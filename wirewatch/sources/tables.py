@@ -15,6 +15,9 @@ from wirewatch.sources.scratch import scratch_folder
 
 _BATCH_BYTES_PER_TASK = 256 << 20
 
+# Small row groups let all cores share a batch of few files. Messages hardly ever repeat.
+_DIVIDED_FILES = {"parquet.block.size": 1 << 20, "parquet.enable.dictionary": False}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a named table lies in a data folder."""
@@ -38,7 +41,8 @@ def stream_parquet(
 
     A backlog is taken in batches of ``files_per_batch``, or else of a size that suits the cluster.
     """
-    reader = spark.readStream.schema(schema)
+    # By default the source ignores a new file whose time is a week older than one that it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -47,17 +51,18 @@ def stream_parquet(
     return reader.parquet(as_pattern(path) if Location(spark, path).is_file() else path)
 
 
-def divide_table(spark: SparkSession, path: str, batches: int) -> tuple[str, int]:
+def divide_table(spark: SparkSession, path: str, schema: str, batches: int) -> tuple[str, int]:
     """Return a path and the number of files per batch that replay a table in several batches.
 
     A table with enough files is replayed in place. Any other is first copied to smaller files.
     """
-    table = spark.read.parquet(path)
+    reader = spark.read.schema(schema)
+    table = reader.parquet(path)
     if len(table.inputFiles()) < batches:
         path = f"{scratch_folder(spark)}/divided"
-        rows_per_file = math.ceil(table.count() / (batches * task_count(spark)))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
+        rows_per_file = math.ceil(table.count() / batches)
+        table.write.options(maxRecordsPerFile=rows_per_file, **_DIVIDED_FILES).parquet(path)
+        table = reader.parquet(path)
     return path, math.ceil(len(table.inputFiles()) / batches)
 
 

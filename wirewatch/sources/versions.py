@@ -30,7 +30,7 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._last_written: int | None = None
+        self._last_written: tuple[int, str] | None = None
 
     def folders(self) -> dict[int, str]:
         """Map each committed number to its folder, oldest first."""
@@ -39,13 +39,15 @@ class Versions:
 
     def latest(self) -> str | None:
         """Return the newest committed folder, if there is one."""
-        return next(reversed(self.folders().values()), None)
+        return self._newest()[1]
 
     def last_number(self) -> int:
         """Return the highest committed number, or -1."""
-        if self._last_written is None:
-            return max(self.folders(), default=-1)
-        return self._last_written
+        return self._newest()[0]
+
+    def _newest(self) -> tuple[int, str | None]:
+        """The writer remembers its last commit, so a batch never lists the ones before it."""
+        return self._last_written or max(self.folders().items(), default=(-1, None))
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
@@ -54,7 +56,7 @@ class Versions:
         name = f"{number:010d}-{uuid.uuid4().hex}"
         yield f"{self.root}/{name}"
         Location(self.spark, f"{self.root}/_commits/{name}").write_text("")
-        self._last_written = number
+        self._last_written = number, f"{self.root}/{name}"
 
 
 class ReplacedTable(Versions):
@@ -95,7 +97,7 @@ class BatchTable(Versions):
 
     def read_last(self) -> DataFrame:
         """Return the rows of the newest batch."""
-        return read_folders(self.spark, list(self.folders().values())[-1:], self.schema)
+        return read_folders(self.spark, filter(None, [self.latest()]), self.schema)
 
 
 class DailyTable(Versions):

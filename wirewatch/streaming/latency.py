@@ -50,15 +50,20 @@ class LatencyMonitor:
         self.reports = BatchTable(detector.spark, f"{detector.folder}/latency", _REPORT)
         self._started = datetime.now(UTC)
         self._stalled: set[str] = set()
+        self._reported = self.reports.last_number()
+        self._newest_seen: str | None = None
 
     def poll(self) -> None:
         """Report the batches that have ended since the last call, and warn of stalled outputs."""
-        reported = self.reports.last_number()
-        for progress in self.detector.queries["quarantine"].recentProgress:
-            arrivals = progress.observedMetrics.get(_METRICS)
-            if progress.batchId > reported and arrivals and arrivals.attacks:
-                self._report(progress)
-                reported = progress.batchId
+        quarantine = self.detector.queries["quarantine"]
+        newest = quarantine.lastProgress
+        if newest and newest.timestamp != self._newest_seen:
+            self._newest_seen = newest.timestamp
+            for progress in quarantine.recentProgress:
+                arrivals = progress.observedMetrics.get(_METRICS)
+                if progress.batchId > self._reported and arrivals and arrivals.attacks:
+                    self._report(progress)
+                    self._reported = progress.batchId
 
         stalled = set(filter(self._is_stalled, ("predictions", "quarantine")))
         for name in stalled - self._stalled:

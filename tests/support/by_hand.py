@@ -57,8 +57,8 @@ def training_example(line: str) -> dict | None:
     record = dict(zip(RECORD_COLUMNS, fields))
     if not all(re.fullmatch("[-+.0-9eE]+", text) for text in features_of(record)):
         return None
-    example = {name: float(record[name]) for name in MODEL_FEATURES}
-    return example | {"label": label_of(record)} if all(map(math.isfinite, example.values())) else None
+    example = {name: float(record[name]) for name in MODEL_FEATURES} | {"label": label_of(record)}
+    return example if all(map(math.isfinite, example.values())) else None
 
 
 def label_of(record: dict) -> int:

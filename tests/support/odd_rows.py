@@ -170,6 +170,7 @@ def _objects() -> list[dict]:
         prediction(0.1, timestamp=at(days=30), sensor_id=None),
     ]
     table = arrow_table("stored_predictions", rows)
+    foreign = pa.table({"Label": ["a", "b"], "day": [1, 1]})
     whole = parquet_bytes(table)
     files = {
         "predictions/0 first.parquet": whole,
@@ -177,7 +178,7 @@ def _objects() -> list[dict]:
         "predictions/_temporary/0/deep.parquet": whole,
         "predictions/day=1/[odd] é%20.parquet": parquet_bytes(table.select(range(10, -1, -1))),
         "predictions/bare.parquet": parquet_bytes(table.select(["sensor_id"])),
-        "predictions/foreign.parquet": parquet_bytes(pa.table({"Label": ["a", "b"], "day": [1, 1]})),
+        "predictions/foreign.parquet": parquet_bytes(foreign),
         "predictions/timeless.parquet": parquet_bytes(table.drop_columns("timestamp")),
         "predictions/no-rows.parquet": parquet_bytes(table.slice(0, 0)),
         "predictions/empty.parquet": b"",
@@ -188,7 +189,9 @@ def _objects() -> list[dict]:
     }
     sizes = {name: len(content) for name, content in files.items() if "hidden" not in name}
     sizes |= {"predictions/cut.parquet": len(whole), "predictions/gone.parquet": 5}
-    entries = [{"path": f"s3a://old/{n}", "size": size, "action": "add"} for n, size in sizes.items()]
+    entries = [
+        {"path": f"s3a://old/{name}", "size": size, "action": "add"} for name, size in sizes.items()
+    ]
     entries.append({"path": "s3a://old/predictions/bare.parquet", "size": 1, "action": "add"})
     entries.append({"path": "s3a://old/predictions/.hidden.parquet", "action": "delete"})
     log = "\n".join(["v1", *map(json.dumps, entries), '{"path": "s3a://old/predictions/ha'])

@@ -52,6 +52,18 @@ def test_counters_of_the_whole_system_add_up(spark, sample_dir):
     assert 0.7 <= run.live_accuracy == pytest.approx(1 - wrong / len(scanned))
 
 
+def test_the_rehearsed_stop_leaves_messages_to_come(spark, small_dir, monkeypatch):
+    drain, stored_at_the_stop = Job.drain, []
+
+    def look_and_drain(job: Job):
+        stored_at_the_stop.append(job.result().count())
+        return drain(job)
+
+    monkeypatch.setattr(Job, "drain", look_and_drain)
+    stored_in_the_end = jobs.resume_detection_after_stop(spark, small_dir).count()
+    assert 0 < stored_at_the_stop[0] < stored_in_the_end
+
+
 def test_a_running_detector_reports_each_batch_in_full(spark, tmp_path, capsys):
     protocol = "a_protocol_name_that_is_too_long_for_a_truncated_table"
     send(tmp_path, message_bytes(), message_bytes(src_bytes=500, protocol_type=protocol))
@@ -105,7 +117,7 @@ def test_a_new_signature_is_announced_once(spark, tmp_path, capsys):
     assert announced(2222, 4444) == [4444]
 
 
-@pytest.mark.parametrize("longest_wait, behind", [(timedelta(0), True), (timedelta(hours=1), False)])
+@pytest.mark.parametrize("longest_wait, behind", [(timedelta(0), True), (timedelta(days=1), False)])
 def test_latency_covers_every_attack(spark, small_dir, caplog, longest_wait, behind):
     began = time.time()
     rows = rows_of(jobs.stream_detection_latency(spark, small_dir, 2, longest_wait))

@@ -9,9 +9,11 @@ from wirewatch.models import training
 from wirewatch.models.condensing import condensed
 from wirewatch.models.forest import Node, SavedForest
 from wirewatch.models.registry import load_model, save_model
+from wirewatch.operators import dashboard
 from wirewatch.plans import inputs
 from wirewatch.plans.training.jobs import refresh_forest_leaves
 from wirewatch.schemas import MODEL_FEATURES
+from wirewatch.sources.tables import read_table
 
 # One stump on src_bytes and one bare leaf, with tree numbers that neither start at 0 nor follow on.
 FOREST = SavedForest(
@@ -71,6 +73,13 @@ def test_a_reloaded_forest_scores_like_the_fitted_one(spark, odd_dir, tmp_path):
         assert_same_rows(reloaded.judge(records, "m"), fitted.judge(records, "m"), tolerance=1e-12)
 
 
+def test_a_fresh_model_still_scores_after_a_dashboard_refresh(spark, small_dir):
+    # A fitted model carries its session into tasks, and a batch Observation would make that fail.
+    dashboard.snapshot(read_table(spark, small_dir, "stored_predictions"))
+    examples = inputs.examples(spark, small_dir)
+    assert len(training.fit_forest(examples).score(examples).collect()) == examples.count()
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_two_examples_of_one_class_still_fit(spark, tmp_path, label):
     examples = connections(spark, 1, 2).withColumn("label", F.lit(label))

@@ -14,7 +14,10 @@ from wirewatch.sources.versions import ReplacedTable
 
 def test_any_text_survives_export(spark, tmp_path):
     lines = [*odd_rows.LINES, "two\nlines", "%25%0A%", "\r\n"]
-    rows = [{"line_id": n, "sensor_id": n % 2 or None, "line": line} for n, line in enumerate(lines)]
+    rows = [
+        {"line_id": place, "sensor_id": place % 2 or None, "line": line}
+        for place, line in enumerate(lines)
+    ]
     files = LineFiles.export(frame(spark, "capture_lines", rows), f"{tmp_path}/lines")
     assert_same_rows(files.read(spark), rows)
 

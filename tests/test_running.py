@@ -23,7 +23,8 @@ def test_running_sums_cross_spans_and_include_ties(spark):
         for n in range(300)
     ]
     table = spark.createDataFrame(pa.Table.from_pylist(rows))
-    summed = rows_of(running(table, ["n"], keys=["key"], order=["place"], span=F.expr("place >> 3")))
+    span = F.shiftright("place", 3)
+    summed = rows_of(running(table, ["n"], keys=["key"], order=["place"], span=span))
     assert len(summed) == len(rows)
     for row in summed:
         peers = [other for other in rows if other["key"] == row["key"]]

@@ -125,8 +125,9 @@ def test_audit_counts_files_and_distinct_rows(spark, odd_dir, objects, files, al
 def test_compaction_copies_committed_rows_once_however_often_it_runs(
     spark, odd_dir, files, tmp_path
 ):
-    problems = dict(tuples_of(jobs.find_uncommitted_files(spark, odd_dir), "object_name", "problem"))
-    committed = [row for name in files if problems.get(name) != "uncommitted" for row in files[name]]
+    problems = tuples_of(jobs.find_uncommitted_files(spark, odd_dir), "object_name", "problem")
+    names = [name for name in files if (name, "uncommitted") not in problems]
+    committed = [row for name in names for row in files[name]]
     by_day = defaultdict(list)
     for row in committed:
         by_day[row["timestamp"] and row["timestamp"].date()].append(row)
@@ -174,7 +175,7 @@ def test_restoring_stays_inside_a_new_folder(spark, tmp_path):
     [
         (Address("hdfs", "node:8020", "/a"), "ignored", "hdfs://node:8020/"),
         (Address("s3a", "b", "/a"), None, "s3://b/"),
-        (Address("s3a", "b", "/"), "http://s:9000", "s3://b/?scheme=http&endpoint_override=s%3A9000"),
+        (Address("s3a", "b", "/"), "http://s:81", "s3://b/?scheme=http&endpoint_override=s%3A81"),
     ],
 )
 def test_tasks_are_given_the_store_that_the_session_uses(address, endpoint, uri):

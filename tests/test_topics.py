@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.compare import rows_of, tuples_of
 from tests.support.tables import frame
+from wirewatch.plans.ingest.jobs import archive_full_messages
 from wirewatch.sources.topics import KafkaTopic, open_topic
 from wirewatch.streaming.routing import append_to_table
 
@@ -36,6 +37,12 @@ def test_a_subscription_starts_at_the_latest_offsets_only_once(spark, tmp_path):
     assert received() == [(b"stopped",), (b"while",)]
 
 
+def test_a_mistyped_data_folder_is_not_taken_for_an_idle_topic(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="traffic_messages"):
+        archive_full_messages(spark, str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
 def test_kafka_subscriptions_pass_over_lost_offsets():
     topic = open_topic("kafka://one:9092,two:9092")
     options = topic.read_options("latest")

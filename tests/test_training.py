@@ -34,7 +34,7 @@ def tested(records) -> dict[int, dict]:
     """The test records by their number, with whether training has seen their name."""
     names = {row["label_name"] for row in records if row["dataset"] == "train"} - {None}
     return {
-        row["record_id"]: row | {"label": by_hand.label_of(row), "known": row["label_name"] in names}
+        row["record_id"]: dict(row, label=by_hand.label_of(row), known=row["label_name"] in names)
         for row in records
         if row["dataset"] == "test"
     }
@@ -226,7 +226,7 @@ def test_clusters_are_tight_and_centred(spark, request, tables):
     assert {by_hand.features_of(row): row["connections"] for row in rows} == counts
 
     points = np.log1p(np.maximum([by_hand.features_of(row) for row in rows], 0))
-    weights, clusters = (np.array([row[name] for row in rows]) for name in ("connections", "cluster"))
+    weights, clusters = np.array([(row["connections"], row["cluster"]) for row in rows]).T
     own = np.array([[row[f"centre_{name}"] for name in MODEL_FEATURES] for row in rows])
     squares = ((points - own) ** 2).sum(axis=1)
     for cluster in range(8):
@@ -274,7 +274,8 @@ def test_back_test_never_learns_from_the_day_that_it_predicts(spark, tmp_path):
         for day, turned, copies in [(0, 0, 20), (1, 0, 10), (5, 1, 200), (6, 1, 5)]
         for large in (0, 1) * copies
     ]
-    write_table(tmp_path, "stored_predictions", [*rows, prediction(timestamp=at(days=3), label=None)])
+    unlabelled = prediction(timestamp=at(days=3), label=None)
+    write_table(tmp_path, "stored_predictions", [*rows, unlabelled])
     days = [(START + timedelta(days=day)).date() for day in (1, 5, 6)]
     expected = [(days[0], 40, 20, 10, 20), (days[1], 60, 400, 200, 0), (days[2], 460, 10, 5, 10)]
     assert tuples_of(jobs.walk_forward_retraining(spark, str(tmp_path))) == expected

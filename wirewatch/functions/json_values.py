@@ -32,10 +32,17 @@ def has_layout(text: Column, layout: Mapping[str, str]) -> Column:
     return text.rlike(rf"\A\{{(?:{'|'.join(spellings)})\}}\z")
 
 
-def outer_values(text: Column, leading: int) -> Column:
-    """Return the texts of the ``leading`` values and the last of an object that has a layout."""
+def outer_members(text: Column, leading: int) -> Column:
+    """Return the ``leading`` members and the last one of an object that has a layout, as text."""
     head, tail = F.substring_index(text, ",", leading), F.substring_index(text, ",", -1)
-    return F.regexp_extract_all(F.concat_ws(",", head, tail), F.lit(r': ?"?([^",}]*)'))
+    return F.split(F.concat_ws(",", head, tail), ",")
+
+
+def member_value(member: str, quoted: bool) -> str:
+    """Given SQL for one of those members, return SQL for the text of its value."""
+    if quoted:
+        return f"""substring_index(substring_index({member}, '"', -2), '"', 1)"""
+    return f"substring_index(substring_index({member}, ':', -1), '}}', 1)"
 
 
 def parse_to_end(value: Column, types: Mapping[str, str]) -> Column:

@@ -36,6 +36,12 @@ def parse_as(text: str, kind: str) -> Column:
     return parse_finite(text) if kind == "double" else parse_integer(text, kind)
 
 
+def cast_plain(text: str, kind: str) -> Column:
+    """Like :func:`parse_as`, but faster, for text whose spelling has been checked already."""
+    value = f"try_cast({text} AS {kind})"
+    return F.expr(f"nullif({value}, double('inf'))" if kind == "double" else value)
+
+
 def without_nan(number: Column) -> Column:
     """Return a number as a double, with NaN turned into null."""
     return F.nanvl(number.cast("double"), F.lit(None).cast("double"))

@@ -51,7 +51,8 @@ class NoveltyModel:
         """Learn from normal records, and flag what is stranger than ``percentile`` of them."""
         normal = normal.select(*FEATURES)
         categories = frequent_values(normal, TEXT_FEATURES)
-        histograms = normal.select(F.posexplode(_bins(categories))).groupBy("pos", "col").count()
+        binned = normal.select(_bins(categories).alias("bins"))
+        histograms = binned.select(F.posexplode("bins")).groupBy("pos", "col").count()
         counts = [[0] * _BINS for _ in FEATURES]
         for feature, place, count in histograms.collect():
             counts[feature][place] = count

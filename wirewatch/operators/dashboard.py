@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirewatch.functions.clock import utc_day
@@ -88,19 +88,17 @@ def incident_log(incidents: DataFrame) -> DataFrame:
 def snapshot(scored: DataFrame, shown: int = INCIDENTS_SHOWN) -> DataFrame:
     """Take the latest incidents now, and return each with the counters and the status.
 
-    With nothing blocked there is a single row, at position 0, to carry them. The rows are counted
-    on their way to the top-k, so one pass without a shuffle gives both. That pass is a final
-    stage, in which Spark counts a repeated task only once.
+    With nothing blocked there is a single row, at position 0, to carry them.
     """
-    counted = Observation()
-    latest = blocked(scored.observe(counted, *_counters())).orderBy(*_latest_first())
-    incidents = latest.select(*INCIDENT_HEADINGS).limit(shown)
-    rows = [(position, *row) for position, row in enumerate(incidents.collect(), 1)]
-    schema = ddl({"position": "int", **dict(incidents.dtypes)})
-    page = local_table(scored.sparkSession, rows or [(0, *[None] * len(INCIDENT_HEADINGS))], schema)
-    counters = {name: F.lit(count).cast("bigint") for name, count in counted.get.items()}
-    return _with_status(page.withColumns(counters)).select(
-        "position", *counters, "status", *INCIDENT_HEADINGS
+    summary = summarise_threats(scored)
+    latest = latest_blocked(scored, shown).select("position", *INCIDENT_HEADINGS)
+    counters = summary.first()
+    incidents = latest.collect() or [(0, *[None] * len(INCIDENT_HEADINGS))]
+    position, *details = latest.dtypes
+    return local_table(
+        scored.sparkSession,
+        ((place, *counters, *incident) for place, *incident in incidents),
+        ddl(dict([position, *summary.dtypes, *details])),
     )
 
 

@@ -15,10 +15,13 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
     Catalyst copies the expression of an ordinary column into every filter that mentions it. It
-    does not look through a generator, so the columns come out of one that yields a single row.
+    does not look through a generator, so the columns pass through one that yields a single row.
+    They are computed before it, as only a projection is sure to be compiled.
     """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    computed = rows.withColumns({f"_once_{name}": column for name, column in columns.items()})
+    fields = ", ".join(f"_once_{name} AS {name}" for name in columns)
+    passed = computed.selectExpr("*", f"inline(array(struct({fields})))")
+    return passed.drop(*(f"_once_{name}" for name in columns))
 
 
 def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Records to JSON messages and back. No message, however damaged, makes these operators fail.
 
 Decoding is the main cost of every job that reads the topic. Nearly all messages are spelled just
-as a publisher writes them, and those are recognised and taken apart in a fraction of the time
+as a publisher writes them, and those are recognised and taken apart in about half of the time
 that a strict JSON parse needs. Only the others go through the parser; both ways give the same
 values.
 """
@@ -72,16 +72,19 @@ def decode_messages(messages: DataFrame, types: Mapping[str, str] = TRAFFIC_TYPE
     text = F.col("value").cast("string")
     leading = 1 + max((FEATURES.index(name) for name in types if name != "label"), default=0)
     usual_keys = (*FEATURES[:leading], "label")
+    members = json_values.outer_members(text, leading)
     is_usual = json_values.has_layout(text, _USUAL_LAYOUT)
-    split = evaluate_once(messages, _usual=F.when(is_usual, json_values.outer_values(text, leading)))
+    split = evaluate_once(messages, _usual=F.when(is_usual, members))
     odd = split.withColumn("_odd", F.when(F.isnull("_usual"), F.col("value")))
 
     def field(name: str, kind: str) -> Column:
-        usual = f"_usual[{usual_keys.index(name)}]"
-        if name in INTEGER_KEYS:
+        is_text = name not in INTEGER_KEYS
+        usual = json_values.member_value(f"_usual[{usual_keys.index(name)}]", quoted=is_text)
+        if is_text:
+            parsed = numbers.parse_as(f"_object.{name}", kind)
+        else:
             parsed = json_values.json_integer(_sent(name), kind)
-            return F.coalesce(F.expr(f"try_cast({usual} AS {kind})"), parsed)
-        return numbers.parse_as(f"coalesce({usual}, _object.{name})", kind)
+        return F.coalesce(numbers.cast_plain(usual, kind), parsed)
 
     fields = {name: field(name, kind) for name, kind in types.items()}
     decoded = evaluate_once(_with_object(odd, "_odd", types), **fields)

@@ -9,6 +9,7 @@ from wirewatch.functions.numbers import quotient
 from wirewatch.functions.vectors import vector_values
 from wirewatch.functions.verdicts import is_blocked
 from wirewatch.operators import dashboard
+from wirewatch.session import cached
 from wirewatch.sources.objects import Objects
 from wirewatch.sources.scratch import materialize
 from wirewatch.sources.versions import ReplacedTable
@@ -67,7 +68,8 @@ def all_columns(store: Objects, max_files: int | None = None) -> DataFrame:
 def dashboard_snapshot(store: Objects, shown: int = dashboard.INCIDENTS_SHOWN) -> DataFrame:
     """Return the dashboard's data, opening each file once for counters and incidents alike."""
     rows = prediction_files(store).parquet_rows(_columns("timestamp", *dashboard.INCIDENT_HEADINGS))
-    return dashboard.snapshot(rows, shown)
+    with cached(rows.drop("object_name", "row_index")) as narrow:
+        return dashboard.snapshot(narrow, shown)
 
 
 def preview(store: Objects, max_files: int = PREVIEW_FILES) -> DataFrame:

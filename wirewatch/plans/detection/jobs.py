@@ -5,7 +5,6 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirewatch.functions.clock import instant
 from wirewatch.functions.verdicts import verdict
 from wirewatch.models.training import DEFAULT_SEED, train_from_csv
 from wirewatch.operators.messages import oversized_traffic
@@ -123,7 +122,7 @@ def stream_running_accuracy(
 def replay_topic_from_time(
     spark: SparkSession, data_dir: str, output: str | None = None, start: Start = REPLAY_FROM
 ) -> DataFrame:
-    """Subscribe to the topic from a chosen position, and raise alerts for the attacks from there."""
+    """Subscribe to the topic at a chosen position, and raise alerts for the attacks from there."""
     folder = inputs.output_folder(spark, output)
     messages = inputs.topic(spark, data_dir).subscribe(spark, folder, start)
     scored = score_messages(messages, inputs.forest(spark, data_dir)).select(
@@ -150,7 +149,7 @@ def stream_swap_forest(
     new: str = "candidate",
     changeover: datetime = CHANGEOVER,
 ) -> DataFrame:
-    """Roll a new forest into the detector at a set time, recording which one judged each message."""
+    """Roll a new forest into the detector at a set time, recording which scored each message."""
     folder = inputs.output_folder(spark, output)
     messages = inputs.message_stream(spark, data_dir, folder)
     models = {name: inputs.forest(spark, data_dir, name) for name in (old, new)}
@@ -169,10 +168,8 @@ def stream_detection_latency(
     warning logged, if a wait exceeds ``longest_wait``.
     """
     folder = scratch_folder(spark)
-    model = inputs.forest(spark, data_dir)
-    recorded = inputs.message_stream(spark, data_dir, folder, batches)
-    arrival = F.greatest("arrived_at", instant(datetime.now(UTC)))
-    job = Detection(recorded.withColumn("arrived_at", arrival), model, folder).job(report=False)
-    monitor = LatencyMonitor(job, longest_wait)
+    messages = inputs.message_stream(spark, data_dir, folder, batches)
+    job = Detection(messages, inputs.forest(spark, data_dir), folder).job(report=False)
+    monitor = LatencyMonitor(job, longest_wait, count_downtime=False)
     job.drain(watch=monitor.poll)
     return monitor.reports.read()

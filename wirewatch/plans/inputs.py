@@ -8,6 +8,7 @@ from wirewatch.operators.messages import scorable_traffic
 from wirewatch.operators.records import drop_incomplete, with_label
 from wirewatch.operators.store import PREDICTIONS_PREFIX
 from wirewatch.schemas import TABLES
+from wirewatch.sources.files import Location
 from wirewatch.sources.lines import LineFiles
 from wirewatch.sources.objects import Objects, restore_folder
 from wirewatch.sources.scratch import scratch_folder
@@ -56,6 +57,8 @@ def traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic(spark: SparkSession, data_dir: str, batches: int | None = None) -> FolderTopic:
     """Return the traffic topic. It delivers batches that suit the cluster, or as many as asked."""
     path = table_path(data_dir, "traffic_messages")
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there is no table {path}")
     if batches is None:
         return FolderTopic(path, MESSAGE_TAGS)
     path, files_per_batch = divide_table(spark, path, TABLES["traffic_messages"], batches)

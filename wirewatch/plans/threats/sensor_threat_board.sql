@@ -9,7 +9,8 @@ SELECT
     date AS day,
     count(prediction) AS traffic_scanned,
     count(*) FILTER (prediction = 1) AS blocked_threats,
-    coalesce(sum(src_bytes::BIGINT + dst_bytes) FILTER (prediction = 1), 0)::BIGINT AS blocked_bytes,
+    coalesce(sum(src_bytes::BIGINT + dst_bytes) FILTER (prediction = 1), 0)::BIGINT
+        AS blocked_bytes,
     CASE max(prediction) WHEN 1 THEN 'attack_detected' WHEN 0 THEN 'secure' ELSE 'waiting' END
         AS status
 FROM calendar

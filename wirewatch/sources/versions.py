@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wirewatch.functions.clock import DAY, period_number
 from wirewatch.sources.files import Location
 from wirewatch.sources.scratch import write_parquet
-from wirewatch.sources.tables import local_table, read_folders
+from wirewatch.sources.tables import read_folders
 
 
 class Versions:

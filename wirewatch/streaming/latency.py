@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from wirewatch.functions.clock import MILLISECOND, epoch_micros
 from wirewatch.sources.tables import local_table
 from wirewatch.sources.versions import BatchTable
 from wirewatch.streaming.job import Job
@@ -42,11 +43,18 @@ def observe_arrivals(attacks: DataFrame) -> DataFrame:
 
 
 class LatencyMonitor:
-    """Watches a running detector, stores a report on each batch, and warns of long waits."""
+    """Watches a running detector, stores a report on each batch, and warns of long waits.
 
-    def __init__(self, detector: Job, longest_wait: timedelta = LONGEST_WAIT):
+    Without ``count_downtime``, messages that were there before the monitor wait only from its
+    start, which measures how fast the detector works off a backlog.
+    """
+
+    def __init__(
+        self, detector: Job, longest_wait: timedelta = LONGEST_WAIT, count_downtime: bool = True
+    ):
         self.detector = detector
         self.longest_wait = longest_wait
+        self.count_downtime = count_downtime
         self.reports = BatchTable(detector.spark, f"{detector.folder}/latency", _REPORT)
         self._started = datetime.now(UTC)
         self._stalled: set[str] = set()
@@ -73,7 +81,9 @@ class LatencyMonitor:
     def _report(self, progress: StreamingQueryProgress) -> None:
         attacks, *arrivals = progress.observedMetrics[_METRICS]
         committed_at = _ended(progress)
-        waits = [int(committed_at.timestamp() * 1000) - arrival for arrival in arrivals]
+        if not self.count_downtime:
+            arrivals = [max(arrival, _epoch_ms(self._started)) for arrival in arrivals]
+        waits = [_epoch_ms(committed_at) - arrival for arrival in arrivals]
         behind = timedelta(milliseconds=max(waits)) > self.longest_wait
         if behind:
             log.warning("The detector is behind: an attack waited %d ms for quarantine", max(waits))
@@ -88,6 +98,10 @@ class LatencyMonitor:
         return query.status["isDataAvailable"] and datetime.now(UTC) - since > self.longest_wait
 
 
+def _epoch_ms(moment: datetime) -> int:
+    return epoch_micros(moment) // MILLISECOND
+
+
 def _ended(progress: StreamingQueryProgress) -> datetime:
     length = timedelta(milliseconds=progress.durationMs["triggerExecution"])
     return datetime.fromisoformat(progress.timestamp) + length

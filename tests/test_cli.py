@@ -1,11 +1,13 @@
 """The commands, on plain files, in the order in which an operator would run them."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tests.support.tables import record_line
 from wirewatch.cli import build_parser
+from wirewatch.plans.catalog import all_jobs
 
 
 @pytest.fixture
@@ -46,6 +48,8 @@ def test_publish_train_detect_and_look(run, home):
     health = run(f"check --store {home}/out")
     assert "uncommitted" not in health and "missing" not in health
     assert "|3|1|9020|0|" in run(f"compact --store {home}/out --output {home}/compacted")
+    assert run(f"show --table {home}/compacted").count("|tcp|") == 3
+    assert "|3|3|1.0|" in run(f"show --table {home}/out/accuracy")
 
 
 def test_the_whole_system_in_one_command(run, home):
@@ -67,6 +71,9 @@ def test_taps_and_monitors_run_beside_the_detector(run, home):
     counters = run(f"monitor counters --store {home}/out --output {home}/counters --drain")
     assert re.search(r"\|7\|[^|]*\|2\|2\|0\|", counters)
 
+    assert run(f"show --table {home}/counters/counters") == counters
+    assert run(f"show --table {home}/letters/dead_letters") == letters
+
 
 def test_a_jobs_parameters_can_be_set(run, small_dir):
     printed = run(f"run stream_swap_forest --tables {small_dir} --set changeover=2020-01-01")
@@ -80,3 +87,8 @@ def test_any_job_can_be_run_and_saved(run, spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/summary").first().status == "attack_detected"
     with pytest.raises(SystemExit, match="keeps no tables"):
         run(f"run threat_summary --tables {small_dir} --output {tmp_path}")
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"| `{name}` |" not in documented] == []

@@ -13,7 +13,7 @@ from wirewatch.sources.versions import ReplacedTable
 
 
 def test_any_text_survives_export(spark, tmp_path):
-    lines = [*odd_rows.LINES, "two\nlines", "%25%0A%", "\r\n"]
+    lines = [*odd_rows.LINES, "two\nlines", "%25%0A% +é", "\r\n"]
     rows = [
         {"line_id": place, "sensor_id": place % 2 or None, "line": line}
         for place, line in enumerate(lines)

@@ -23,7 +23,7 @@ from wirewatch.sources.objects import Objects
 from wirewatch.sources.predictions import read_committed
 from wirewatch.sources.tables import stream_parquet
 from wirewatch.sources.topics import DEFAULT_TOPIC, Start, Topic, open_topic
-from wirewatch.sources.versions import ReplacedTable
+from wirewatch.sources.versions import ReplacedTable, read_output
 from wirewatch.streaming import monitors, routing
 from wirewatch.streaming.detection import Detection
 from wirewatch.streaming.job import Job
@@ -102,6 +102,11 @@ def _keep_up(job: Job, args: argparse.Namespace) -> None:
         job.start(args.interval).wait()
 
 
+def show_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the first rows of a table that a command or a job keeps."""
+    read_output(spark, args.table).show(truncate=False)
+
+
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the threat status, the counters and the latest incidents."""
     while True:
@@ -196,6 +201,7 @@ _OPTIONS = {
     "output": {"help": "this command's own folder for tables, models and checkpoints"},
     "model": {"help": "folder of the saved model"},
     "store": {"help": "the detector's output folder"},
+    "table": {"help": "folder of the table, within an --output"},
     "tables": {"help": "folder of the input tables"},
     "topic": {"default": DEFAULT_TOPIC, "help": "name of the topic (default: %(default)s)"},
     "tags": {"nargs": "+", "default": [], "help": "names of integers that precede each record"},
@@ -243,6 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     tapping.add_argument("kind", choices=_TOPIC_JOBS)
     monitoring = add("monitor", monitor, "store output", "interval drain")
     monitoring.add_argument("kind", choices=_MONITORS)
+    add("show", show_table, "table")
     add("dashboard", show_dashboard, "store", "committed max-files refresh")
     add("check", check_store, "store")
     add("compact", compact, "store output")

@@ -22,20 +22,26 @@ _BINS = 130
 
 def _bins(categories: dict[str, list[str]]) -> Column:
     """Return the bin of each feature, as an array."""
-    texts = (
-        F.coalesce(F.array_position(F.lit(known).cast("array<string>"), F.col(name)) + 1, F.lit(0))
-        for name, known in categories.items()
-    )
 
-    def number_bin(name: str) -> str:
-        if column_type(name) == "double":
-            scaled = f"greatest(least(`{name}`, 1D), 0D) * 10"
-        else:
-            scaled = f"log2(greatest(`{name}`, -1) + 2D)"
-        return f"if(`{name}` IS NULL OR isnan(`{name}`), 0, 1 + int({scaled}))"
+    def text_bin(name: str) -> Column:
+        known = F.lit(categories[name]).cast("array<string>")
+        return F.zeroifnull(F.array_position(known, F.col(name)) + 1).cast("int")
+
+    def rate_bin(rate: Column) -> Column:
+        tenths = F.greatest(F.least(rate, F.lit(1.0)), F.lit(0.0)) * 10
+        return F.when(rate.isNull() | F.isnan(rate), 0).otherwise(1 + tenths.cast("int"))
 
-    numbers = (F.expr(number_bin(name)) for name in NUMERIC_FEATURES)
-    return F.array(*(text.cast("int") for text in texts), *numbers)
+    def count_bin(count: Column) -> Column:
+        doublings = F.log2(F.greatest(count, F.lit(-1)) + 2.0)
+        return F.when(count.isNull(), 0).otherwise(1 + doublings.cast("int"))
+
+    rates = [name for name in NUMERIC_FEATURES if column_type(name) == "double"]
+    counts = [name for name in NUMERIC_FEATURES if name not in rates]
+    return F.concat(
+        F.array(*map(text_bin, categories)),
+        F.transform(F.array(*rates), rate_bin),
+        F.transform(F.array(*counts), count_bin),
+    )
 
 
 @dataclass(frozen=True)

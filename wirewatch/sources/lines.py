@@ -6,22 +6,24 @@ number and a sensor, which readers hand on as columns beside the record.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirewatch.schemas import RECORD_COLUMNS, ddl
 
-# Tagged files spell line breaks out, so that any text survives as one line. Hardly a line needs
-# that, so a cheap look comes first.
-_ESCAPED = r"""
-    if(contains({0}, '%') OR contains({0}, '\n') OR contains({0}, '\r'),
-       replace(replace(replace({0}, '%', '%25'), '\n', '%0A'), '\r', '%0D'), {0})
-"""
-_UNESCAPED = r"""
-    if(contains({0}, '%'),
-       replace(replace(replace({0}, '%0D', '\r'), '%0A', '\n'), '%25', '%'), {0})
-"""
+# Percent-encoding, as in URLs, of line breaks and of the two characters that it gives a meaning.
+_ESCAPES = {"%": "%25", "+": "%2B", "\n": "%0A", "\r": "%0D"}
+
+
+def _escaped(text: Column) -> Column:
+    """Spell line breaks out. Hardly a line needs that, so a cheap look comes first."""
+    escaped = text
+    for character, code in _ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(code))
+    return F.when(reduce(or_, map(text.contains, _ESCAPES)), escaped).otherwise(text)
 
 
 @dataclass(frozen=True)
@@ -30,15 +32,15 @@ class LineFiles:
 
     path: str
     tags: Sequence[str] = ()
+    is_escaped: bool = False
 
     @classmethod
     def export(cls, lines: DataFrame, path: str) -> "LineFiles":
-        """Write a table of lines as text files. Its other columns become the tags."""
+        """Write a table of lines as text files, whatever they hold. Other columns become tags."""
         tags = tuple(name for name in lines.columns if name != "line")
-        line = F.expr(_ESCAPED.format("line")) if tags else F.col("line")
         tag_texts = [F.coalesce(F.col(tag).cast("string"), F.lit("")) for tag in tags]
-        lines.select(F.concat_ws(",", *tag_texts, line)).write.text(path)
-        return cls(path, tags)
+        lines.select(F.concat_ws(",", *tag_texts, _escaped(F.col("line")))).write.text(path)
+        return cls(path, tags, is_escaped=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the tags and the text of every line, as column ``line``."""
@@ -58,15 +60,16 @@ class LineFiles:
         # With pruning the parser would not count the fields that a query does not use.
         reader = spark.read.options(mode="DROPMALFORMED", columnPruning=False)
         records = reader.csv(self.path, schema=ddl(types), header=False, quote="")
-        escaped = RECORD_COLUMNS if self.tags else ()
-        return records.withColumns({name: F.expr(_UNESCAPED.format(name)) for name in escaped})
+        return self._unescape(records, RECORD_COLUMNS)
 
     def _untag(self, text: DataFrame) -> DataFrame:
-        if not self.tags:
-            return text.select(F.col("value").alias("line"))
-        parts = F.col("parts")
-        line = F.expr(_UNESCAPED.format(f"get(parts, {len(self.tags)})"))
-        tags = [F.get(parts, i).try_cast("bigint").alias(tag) for i, tag in enumerate(self.tags)]
-        return text.select(F.split("value", ",", len(self.tags) + 1).alias("parts")).select(
-            *tags, F.coalesce(line, F.lit("")).alias("line")
-        )
+        parts = text.select(F.split("value", ",", len(self.tags) + 1).alias("parts"))
+        tags = [F.get("parts", i).try_cast("bigint").alias(tag) for i, tag in enumerate(self.tags)]
+        line = F.coalesce(F.get("parts", len(self.tags)), F.lit("")).alias("line")
+        return self._unescape(parts.select(*tags, line), ["line"])
+
+    def _unescape(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        if not self.is_escaped:
+            return rows
+        decoded = "if(contains({0}, '%'), url_decode({0}), {0})"
+        return rows.withColumns({name: F.expr(decoded.format(name)) for name in columns})

@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from wirewatch.session import task_count
 from wirewatch.sources.files import Address, Location
 from wirewatch.sources.scratch import materialize
-from wirewatch.sources.tables import local_table
+from wirewatch.sources.tables import as_struct, local_table
 
 _LISTING = "object_name string, size bigint"
 _ROW_ORIGIN = "object_name string, row_index bigint"
@@ -132,7 +132,7 @@ class Objects:
 
         Only the columns of ``schema`` are decoded, and those that a file lacks are null.
         """
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = as_struct(schema)
         result = StructType([*StructType.fromDDL(_ROW_ORIGIN), *schema])
         stored_names = [field.metadata.get("stored_as", field.name) for field in schema]
         target = to_arrow_schema(result)

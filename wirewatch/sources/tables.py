@@ -66,11 +66,16 @@ def divide_table(spark: SparkSession, path: str, schema: str, batches: int) -> t
     return path, math.ceil(len(table.inputFiles()) / batches)
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """Parse a schema, if it is still text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """Turn a few tuples, such as the nodes of a model, into a DataFrame without Python tasks."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_struct(schema)
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 

@@ -21,7 +21,10 @@ from pyspark.sql.types import StructType
 from wirewatch.functions.clock import DAY, period_number
 from wirewatch.sources.files import Location
 from wirewatch.sources.scratch import write_parquet
-from wirewatch.sources.tables import read_folders
+from wirewatch.sources.tables import as_struct, read_folders
+
+# Lies in a version of a table and says how to read it.
+_NOTE = "_table.json"
 
 
 class Versions:
@@ -66,7 +69,7 @@ class ReplacedTable(Versions):
         """Make ``rows`` the table's content and return them as stored."""
         with self.commit() as folder:
             write_parquet(rows, folder, *partition_by)
-            Location(self.spark, f"{folder}/_schema.json").write_text(rows.schema.json())
+            _write_note(self.spark, folder, rows.schema)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self) -> DataFrame:
@@ -74,8 +77,7 @@ class ReplacedTable(Versions):
         folder = self.latest()
         if folder is None:
             raise FileNotFoundError(f"no table has been written to {self.root}")
-        schema = json.loads(Location(self.spark, f"{folder}/_schema.json").read_text())
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(folder)
+        return self.spark.read.schema(_read_note(self.spark, folder)["schema"]).parquet(folder)
 
 
 class BatchTable(Versions):
@@ -112,7 +114,8 @@ class DailyTable(Versions):
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, time: str):
         super().__init__(spark, root)
-        self.schema = schema
+        self.schema = as_struct(schema)
+        self.time = time
         self.day = period_number(time, DAY)
         self._made_here: set[str] = set()
         self._replaced: deque[set[str]] = deque()
@@ -120,9 +123,7 @@ class DailyTable(Versions):
     def days(self) -> dict[int, str]:
         """Map each stored day to its folder, relative to the root."""
         version = self.latest()
-        if version is None:
-            return {}
-        return dict(json.loads(Location(self.spark, f"{version}/_days.json").read_text()))
+        return dict(_read_note(self.spark, version)["days"]) if version else {}
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """Return the rows of the given days, or of all."""
@@ -142,8 +143,8 @@ class DailyTable(Versions):
             kept = {day: name for day, name in before.items() if day not in days}
             if clashes := kept.keys() & written.keys():
                 raise ValueError(f"rows fall on days that were not reopened: {sorted(clashes)}")
-            listing = json.dumps(sorted((kept | written).items()))
-            Location(self.spark, f"{folder}/_days.json").write_text(listing)
+            listing = sorted((kept | written).items())
+            _write_note(self.spark, folder, self.schema, time=self.time, days=listing)
         self._made_here.update(written.values())
         self._retire(set(before.values()) - set(kept.values()))
 
@@ -154,3 +155,26 @@ class DailyTable(Versions):
         if len(self._replaced) > self.GRACE_BATCHES:
             for name in self._replaced.popleft():
                 Location(self.spark, f"{self.root}/{name}").remove()
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """Read what has been committed to any table that a job writes, also while the job runs."""
+    version = Versions(spark, path).latest()
+    if version is None:
+        return spark.read.parquet(path)
+    if not Location(spark, f"{version}/{_NOTE}").exists():
+        return BatchTable(spark, path, spark.read.parquet(version).schema).read()
+    note = _read_note(spark, version)
+    if "days" in note:
+        return DailyTable(spark, path, note["schema"], note["time"]).read()
+    return ReplacedTable(spark, path).read()
+
+
+def _write_note(spark: SparkSession, version: str, schema: StructType, **details: object) -> None:
+    note = {"schema": schema.jsonValue(), **details}
+    Location(spark, f"{version}/{_NOTE}").write_text(json.dumps(note))
+
+
+def _read_note(spark: SparkSession, version: str) -> dict:
+    note = json.loads(Location(spark, f"{version}/{_NOTE}").read_text())
+    return note | {"schema": StructType.fromJson(note["schema"])}

@@ -59,6 +59,7 @@ def test_the_whole_system_in_one_command(run, home):
 
 
 def test_taps_and_monitors_run_beside_the_detector(run, home):
+    # The damaged record is made up for the test.
     attack, damaged = record_line(src_bytes=9000), record_line(src_bytes="abc")
     (home / "live.txt").write_text(f"7,{attack}\n7,{attack}\n8,{damaged}")
     topic = f"--transport {home}/broker --tags sensor_id"

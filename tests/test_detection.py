@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tests.support import by_hand
 from tests.support.compare import rows_of, tuples_of
 from tests.support.tables import START, frame, message_bytes, prediction, read_rows, write_table
-from wirewatch.models.forest import Node, SavedForest
+from wirewatch.models.forest import SavedForest
+from wirewatch.models.trees import Node
 from wirewatch.plans.detection import jobs
 from wirewatch.schemas import MODEL_FEATURES, TRAFFIC_TYPES
 from wirewatch.sources.tables import stream_table

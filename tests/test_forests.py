@@ -3,14 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, tuples_of
 from tests.support.tables import frame
-from wirewatch.models import training
+from wirewatch.models import training, trees
 from wirewatch.models.condensing import condensed
-from wirewatch.models.forest import Node, SavedForest
+from wirewatch.models.forest import SavedForest
 from wirewatch.models.registry import load_model, save_model
+from wirewatch.models.trees import Node
 from wirewatch.operators import dashboard
 from wirewatch.plans import inputs
+from wirewatch.plans.detection.jobs import explain_blocked_connections, score_connection_records
 from wirewatch.plans.training.jobs import refresh_forest_leaves
 from wirewatch.schemas import MODEL_FEATURES
 from wirewatch.sources.tables import read_table
@@ -42,6 +44,12 @@ def test_only_tested_features_have_an_effect(spark):
     assert tuples_of(explained) == [(0.875, 0.625, 0.0, 0.25, 0.0)]
 
 
+@pytest.mark.parametrize("job", [score_connection_records, explain_blocked_connections])
+def test_trees_too_large_to_write_out_give_the_same_results(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(trees, "NODES_PER_METHOD", 0)
+    assert_matches_sql(job(spark, odd_dir), job, odd_dir)
+
+
 def test_saving_replaces_the_model_unless_it_breaks_off(spark, tmp_path):
     class Interrupted(SavedForest):
         def write(self, spark, folder):

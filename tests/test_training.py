@@ -12,9 +12,10 @@ from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.tables import START, at, frame, prediction, read_rows, write_table
 from wirewatch.models import training
 from wirewatch.models.clusters import cluster_connections
-from wirewatch.models.forest import Node, SavedForest
+from wirewatch.models.forest import SavedForest
 from wirewatch.models.registry import load_model, save_model
 from wirewatch.models.rule_tree import grow_tree, with_impurity_order
+from wirewatch.models.trees import Node
 from wirewatch.operators.records import with_label
 from wirewatch.plans import inputs
 from wirewatch.plans.steps.jobs import persist_model, train_forest

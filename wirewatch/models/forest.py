@@ -1,18 +1,18 @@
 """Forests kept as a table of nodes, applied as plain Spark SQL expressions.
 
-A forest is a few hundred comparisons. Written out as nested conditions it runs inside the scan's
-generated code, with no join, shuffle or Python.
+The usual forest is a few hundred comparisons. Written out as nested conditions it runs inside the
+scan's generated code, with no join, shuffle or Python.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirewatch.functions.numbers import add_up
 from wirewatch.models.detector import Detector, FittedDetector, score_columns
+from wirewatch.models.trees import NODES_PER_METHOD, LeafValue, Node, Tree, walk, written_nodes
 from wirewatch.operators.frames import evaluate_once
 from wirewatch.operators.records import drop_incomplete
 from wirewatch.schemas import FOREST_NODE, MODEL_FEATURES
@@ -21,10 +21,6 @@ from wirewatch.sources.tables import local_table
 
 MAX_NODES = 200_000
 
-# The JVM does not compile a method beyond 8,000 bytes, and a whole forest in one method runs
-# several times slower for that. Trees are therefore evaluated in groups of this many nodes.
-_NODES_PER_METHOD = 200
-
 # What is needed of the Parquet table in which MLlib saves a forest.
 _MLLIB_NODES = """
     treeID int,
@@ -35,46 +31,6 @@ _MLLIB_NODES = """
 """
 
 
-class Node(NamedTuple):
-    """A split sends a record left if its feature is at most the threshold."""
-
-    tree: int
-    node: int
-    feature: int
-    threshold: float
-    left_child: int
-    right_child: int
-    normal_weight: float
-    attack_weight: float
-
-    @property
-    def is_leaf(self) -> bool:
-        return self.feature < 0
-
-    @property
-    def attack_share(self) -> float:
-        return self.attack_weight / (self.normal_weight + self.attack_weight)
-
-
-Tree = dict[int, Node]
-
-# Spells in SQL what a tree yields for a record, given its path from the root to a leaf.
-LeafValue = Callable[[list[Node]], str]
-
-
-def _double(value: float) -> str:
-    return f"{value!r}D" if abs(value) < float("inf") else f"double('{value}')"
-
-
-def _descend(tree: Tree, path: list[Node], leaf_value: LeafValue) -> str:
-    node = path[-1]
-    if node.is_leaf:
-        return leaf_value(path)
-    left = _descend(tree, [*path, tree[node.left_child]], leaf_value)
-    right = _descend(tree, [*path, tree[node.right_child]], leaf_value)
-    return f"CASE WHEN _x{node.feature} <= {_double(node.threshold)} THEN {left} ELSE {right} END"
-
-
 class SavedForest(Detector):
     """A forest over duration, source bytes and destination bytes.
 
@@ -113,7 +69,7 @@ class SavedForest(Detector):
         local_table(spark, self.nodes, FOREST_NODE).coalesce(1).write.parquet(folder)
 
     def score(self, records: DataFrame) -> DataFrame:
-        walked, shares = self._walk(records, lambda path: _double(path[-1].attack_share))
+        walked, shares = self._walk(records, lambda path: path[-1].attack_share)
         features = F.array(*(F.col(name).cast("double") for name in MODEL_FEATURES))
         trees, votes = len(self.trees), F.col("_votes")
         return walked.withColumn("_votes", add_up(shares)).select(
@@ -126,11 +82,11 @@ class SavedForest(Detector):
         Every step down a tree credits the change in attack share to the feature that was tested.
         """
 
-        def share_and_credits(path: list[Node]) -> str:
+        def share_and_credits(path: list[Node]) -> list[float]:
             credits = [0.0] * len(MODEL_FEATURES)
             for parent, child in pairwise(path):
                 credits[parent.feature] += child.attack_share - parent.attack_share
-            return f"array({', '.join(map(_double, [path[-1].attack_share, *credits]))})"
+            return [path[-1].attack_share, *credits]
 
         walked, leaves = self._walk(records, share_and_credits)
         probability, *effects = (
@@ -147,9 +103,10 @@ class SavedForest(Detector):
 
     def count_arrivals(self, labelled: DataFrame) -> dict[tuple[int, int], tuple[int, int]]:
         """Count the normal and attack rows that reach each leaf, by tree and node."""
-        walked, leaves = self._walk(labelled, lambda path: str(path[-1].node))
+        walked, leaves = self._walk(labelled, lambda path: path[-1].node)
+        reached = F.array(*(leaf.cast("int") for leaf in leaves))
         arrivals = (
-            walked.select("label", F.posexplode(F.array(*leaves)).alias("place", "node"))
+            walked.select("label", F.posexplode(reached).alias("place", "node"))
             .groupBy("place", "node")
             .agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1))
         )
@@ -193,7 +150,7 @@ class SavedForest(Detector):
         names = []
         for group in self._tree_groups():
             yields = {
-                f"_tree{len(names) + place}": F.expr(_descend(tree, [tree[0]], leaf_value))
+                f"_tree{len(names) + place}": walk(tree, list(inputs), leaf_value)
                 for place, tree in enumerate(group)
             }
             walked = evaluate_once(walked, **yields)
@@ -201,9 +158,10 @@ class SavedForest(Detector):
         return walked, [F.col(name) for name in names]
 
     def _tree_groups(self) -> Iterator[list[Tree]]:
+        """Divide the trees so that each group fits one generated method."""
         group: list[Tree] = []
         for tree in self.trees.values():
-            if group and sum(map(len, [*group, tree])) > _NODES_PER_METHOD:
+            if group and sum(map(written_nodes, [*group, tree])) > NODES_PER_METHOD:
                 yield group
                 group = []
             group.append(tree)

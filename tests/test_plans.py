@@ -55,6 +55,15 @@ def test_reports_on_offsets_read_no_message(plan_of, name):
     assert "value:binary" not in plan_of(name)
 
 
+@pytest.mark.parametrize(
+    "name", ["cross_sensor_campaigns", "accuracy_history", "topic_offset_gaps"]
+)
+def test_branches_of_a_plan_share_one_scan(spark, plan_of, name):
+    # An adaptive plan shows what it reuses only after it has run.
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert operators(plan_of(name)).count("Scan") == 1
+
+
 @pytest.mark.parametrize("name", ["latest_incidents_by_sensor", "top_blocked_signatures"])
 def test_rankings_are_cut_short_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(name))

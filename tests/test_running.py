@@ -14,6 +14,7 @@ from wirewatch.operators import episodes
 from wirewatch.operators.frames import repeat_rows
 from wirewatch.operators.running import exact_percentile, running
 from wirewatch.plans.catalog import all_jobs
+from wirewatch.session import default_settings
 
 
 def test_running_sums_cross_spans_and_include_ties(spark):
@@ -32,6 +33,15 @@ def test_running_sums_cross_spans_and_include_ties(spark):
         assert row["n_so_far"] == sum(o["n"] for o in peers if o["place"] <= row["place"])
 
 
+def test_one_key_with_all_the_rows_is_summed_by_many_tasks(spark):
+    rows = spark.range(100_000).selectExpr("'hot' AS key", "id", "1 AS n")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        summed = running(rows, ["n"], keys=["key"], order=["id"], span=F.shiftright("id", 10))
+        right = summed.where("n_so_far = id + 1").groupBy(F.spark_partition_id()).count()
+        rows_per_task = [row["count"] for row in right.collect()]
+    assert sum(rows_per_task) == 100_000 and max(rows_per_task) < 25_000
+
+
 @pytest.mark.parametrize("percent, expected", [(50, 0.0), (95, 35.0), (100, 40.0)])
 def test_percentile_is_exact_where_values_crowd(spark, percent, expected):
     values = spark.createDataFrame(pa.table({"value": [0.0] * 60 + [*map(float, range(1, 41))]}))

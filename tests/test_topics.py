@@ -44,16 +44,17 @@ def test_a_mistyped_data_folder_is_not_taken_for_an_idle_topic(spark, tmp_path):
 
 
 def test_kafka_subscriptions_pass_over_lost_offsets():
-    topic = open_topic("kafka://one:9092,two:9092")
-    options = topic.read_options("latest")
+    topic = open_topic("kafka://one:9092,two:9092", batch_size=500)
+    options = topic.read_options("latest", tasks=64)
     assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
     assert (options["subscribe"], options["startingOffsets"]) == ("network_traffic", "latest")
     assert options["failOnDataLoss"] == "false"
+    assert (options["minPartitions"], options["maxOffsetsPerTrigger"]) == ("64", "500")
 
-    from_time = topic.read_options(datetime(1970, 1, 1, 0, 0, 2, tzinfo=UTC))
+    from_time = topic.read_options(datetime(1970, 1, 1, 0, 0, 2, tzinfo=UTC), tasks=1)
     assert from_time["startingTimestamp"] == "2000" and "startingOffsets" not in from_time
     with pytest.raises(ValueError, match="newest"):
-        topic.read_options("newest")
+        topic.read_options("newest", tasks=1)
 
 
 def test_tags_travel_in_kafka_headers(spark):

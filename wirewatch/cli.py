@@ -164,7 +164,7 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _topic(args: argparse.Namespace) -> Topic:
-    return open_topic(args.transport, args.topic, tuple(args.tags))
+    return open_topic(args.transport, args.topic, tuple(args.tags), args.batch_size)
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Objects:
@@ -211,6 +211,7 @@ _OPTIONS = {
     "follow": {"metavar": "FOLDER", "help": "go on as files arrive, keeping the progress here"},
     "start": {"type": start_position, "default": "latest", "help": "latest, earliest or a time"},
     "interval": {"help": "time between batches, such as '10 seconds'"},
+    "batch-size": {"type": int, "help": "most messages in a batch, or most files of a folder"},
     "wide": {"action": "store_true", "help": "also score transfers beyond 32 bits"},
     "drain": {"action": "store_true", "help": "handle the input that is there, then stop"},
     "longest-wait": {
@@ -234,7 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(name: str, run: Command, required: str, optional: str = "") -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(run), description=_summary(run))
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, batch_size=None)
         for option in required.split():
             command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
         for option in optional.split():
@@ -243,9 +244,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("publish", publish, "capture transport", "topic tags strict follow")
     add("train", train, "training model", "seed condense")
-    live_options = "topic tags training model seed start interval wide drain longest-wait"
-    add("detect", detect, "transport output", live_options)
-    tapping = add("tap", tap, "transport output", "topic tags start interval drain")
+    subscribing = "topic tags start interval batch-size drain"
+    scoring = "training model seed wide longest-wait"
+    add("detect", detect, "transport output", f"{subscribing} {scoring}")
+    tapping = add("tap", tap, "transport output", subscribing)
     tapping.add_argument("kind", choices=_TOPIC_JOBS)
     monitoring = add("monitor", monitor, "store output", "interval drain")
     monitoring.add_argument("kind", choices=_MONITORS)

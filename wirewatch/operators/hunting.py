@@ -124,6 +124,8 @@ def campaigns(quarantine: DataFrame, min_sensors: int = 3) -> DataFrame:
         .groupBy(*SIGNATURE, period_number("timestamp", HOUR).alias("hour"), "sensor_id")
         .count()
         .select(F.struct(*SIGNATURE).alias("signature"), "hour", "sensor_id", "count")
+        # The join would add this to one side only, and then the two could not share a shuffle.
+        .where(F.col("hour").isNotNull())
     )
     # Hour minus rank is the same all along a run of consecutive hours.
     rank = F.row_number().over(Window.partitionBy("signature").orderBy("hour"))
@@ -153,7 +155,8 @@ def passed_near_blocks(
 
     Each gets ``blocks_nearby`` and the distance to the closest, ``nearest_ms``. No pairs are
     formed: both come from running values along the sensor's distinct times, in short stretches
-    that borrow the blocks just beyond their ends.
+    that borrow the blocks just beyond their ends. The final join gives each row one partner, and
+    adaptive execution splits it where one batch of one sensor is very large.
     """
     reach = micros(within)
     stretch = 10 * max(reach, MILLISECOND)

@@ -40,10 +40,13 @@ def missed_rows(predictions: DataFrame, quarantine: DataFrame) -> DataFrame:
     Equal rows are counted rather than ranked one by one, and a kind is ranked hour by hour, so a
     flood of one kind does not end up in one task.
     """
-    differences = count_differences(predictions, quarantine).select(*MATCH_COLUMNS, "difference")
-    # Once they are stored Spark knows their size, and shuffles no prediction if they are few.
-    shortfalls = materialize(differences.where(F.col("difference") > 0))
-    candidates = distinct_rows(join_null_safe(blocked(predictions), shortfalls, MATCH_COLUMNS))
+    shortfalls = count_differences(predictions, quarantine).where(F.col("difference") > 0)
+    # The join comes last, as Spark splits a skewed join only if nothing needs its partitioning.
+    candidates = join_null_safe(
+        distinct_rows(blocked(predictions)),
+        shortfalls.select(*MATCH_COLUMNS, "difference"),
+        MATCH_COLUMNS,
+    )
     tie_breakers = [n for n in predictions.columns if n not in (*MATCH_COLUMNS, "timestamp")]
     ranked = running(
         materialize(candidates),

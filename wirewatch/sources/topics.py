@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wirewatch import schemas
 from wirewatch.functions.clock import MILLISECOND, epoch_micros, instant
 from wirewatch.operators.frames import broadcast_if_small
+from wirewatch.session import task_count
 from wirewatch.sources.files import Location
 from wirewatch.sources.tables import local_table, stream_parquet
 from wirewatch.sources.versions import ReplacedTable
@@ -65,21 +66,23 @@ class KafkaTopic:
         self.to_records(messages).write.format("kafka").options(**options).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        records = spark.read.format("kafka").options(**self.read_options("earliest")).load()
-        return self.from_records(records)
+        options = self.read_options("earliest", task_count(spark))
+        return self.from_records(spark.read.format("kafka").options(**options).load())
 
     def subscribe(self, spark: SparkSession, job_folder: str, start: Start = "latest") -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.read_options(start)).load()
+        options = self.read_options(start, task_count(spark))
+        records = spark.readStream.format("kafka").options(**options).load()
         return self.from_records(records).withColumn("arrived_at", F.col("sent_at"))
 
-    def read_options(self, start: Start) -> dict[str, str]:
-        """Return the connector's options for a subscription."""
+    def read_options(self, start: Start, tasks: int) -> dict[str, str]:
+        """Return the connector's options. A busy partition is shared among several ``tasks``."""
         _check_start(start)
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "failOnDataLoss": "false",
             "includeHeaders": "true",
+            "minPartitions": str(tasks),
         }
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(epoch_micros(start) // MILLISECOND)
@@ -188,8 +191,16 @@ class FolderTopic:
         )
 
 
-def open_topic(transport: str, name: str = DEFAULT_TOPIC, tags: tuple[str, ...] = ()) -> Topic:
-    """Open a topic on ``kafka://host:port[,host:port]``, or else under the folder ``transport``."""
+def open_topic(
+    transport: str,
+    name: str = DEFAULT_TOPIC,
+    tags: tuple[str, ...] = (),
+    batch_size: int | None = None,
+) -> Topic:
+    """Open a topic on ``kafka://host:port[,host:port]``, or else under the folder ``transport``.
+
+    Subscribers take a backlog in batches of ``batch_size`` messages, or files if it is a folder.
+    """
     if transport.startswith("kafka://"):
-        return KafkaTopic(transport.removeprefix("kafka://"), name, tags)
-    return FolderTopic(f"{transport.rstrip('/')}/{name}", tags)
+        return KafkaTopic(transport.removeprefix("kafka://"), name, tags, batch_size)
+    return FolderTopic(f"{transport.rstrip('/')}/{name}", tags, batch_size)

@@ -58,7 +58,8 @@ class NoveltyModel:
         normal = normal.select(*FEATURES)
         categories = frequent_values(normal, TEXT_FEATURES)
         binned = normal.select(_bins(categories).alias("bins"))
-        histograms = binned.select(F.posexplode("bins")).groupBy("pos", "col").count()
+        # A plain explode would add a filter for empty arrays, which computes the bins again.
+        histograms = binned.select(F.posexplode_outer("bins")).groupBy("pos", "col").count()
         counts = [[0] * _BINS for _ in FEATURES]
         for feature, place, count in histograms.collect():
             counts[feature][place] = count

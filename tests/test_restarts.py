@@ -61,6 +61,15 @@ def test_late_rows_and_a_repeated_batch_change_nothing(spark, odd_dir, tmp_path,
         assert_matches_sql(job(spark, tables, str(output)), job, tables)
 
 
+def test_a_stop_while_the_first_offset_is_written_does_not_block_a_restart(spark, tmp_path):
+    offsets = tmp_path / "output/checkpoints/accuracy/offsets"
+    offsets.mkdir(parents=True)
+    (offsets / ".0.unfinished.tmp").touch()
+    write_table(tmp_path, "stored_predictions", [prediction()])
+    result = all_jobs()["running_accuracy"](spark, str(tmp_path), f"{tmp_path}/output")
+    assert result.first().scored == 1
+
+
 def test_a_file_that_arrives_with_an_old_time_is_not_skipped(spark, small_dir, tmp_path):
     job, output = all_jobs()["running_accuracy"], f"{tmp_path}/output"
     write_table(tmp_path, "stored_predictions", [prediction()])

@@ -99,8 +99,8 @@ class Job:
         try:
             with default_settings(self.spark, self._settings()):
                 for name, writer in {**writers, **self.followers}.items():
-                    checkpoint = f"{self.folder}/checkpoints/{name}"
-                    self.queries[name] = writer.start(checkpointLocation=checkpoint)
+                    self.queries[name] = writer.start(checkpointLocation=self._checkpoint(name))
+                    self._await_recovery(name)
         except BaseException:
             self.stop()
             raise
@@ -116,8 +116,24 @@ class Job:
             settings |= _LARGE_STATE
         if Location(self.spark, self.folder).address().scheme == "file":
             settings |= _MOUNTED_CHECKPOINTS
+        if any(map(self._stopped_in_first_offset, [*self.outputs, *self.followers])):
+            settings["spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart"] = "false"
         return settings
 
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.folder}/checkpoints/{name}"
+
+    def _stopped_in_first_offset(self, name: str) -> bool:
+        """Tell whether an output left only temporary files, which Spark takes for foreign data."""
+        files = Location(self.spark, f"{self._checkpoint(name)}/offsets").child_names()
+        return bool(files) and all(file.startswith(".") for file in files)
+
+    def _await_recovery(self, name: str) -> None:
+        """Keep the settings until such an output is past the check, which follows its start."""
+        query = self.queries[name]
+        while self._stopped_in_first_offset(name) and query.isActive and not query.lastProgress:
+            time.sleep(_POLL_SECONDS)
+
     def _raise_failure(self) -> None:
         for query in self.queries.values():
             if error := query.exception():

@@ -16,9 +16,11 @@ So work grows with the square of a group only for documents that narrowly fail t
 
 import math
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from wirewatch.llm.arrays import Ragged, scramble, tally, word_shingles
 from wirewatch.llm.components import connected_components
 from wirewatch.llm.frames import Columns, filter_by_keys, map_slices, settle, texts_of, whole_text
+from wirewatch.operators.frames import broadcast_if_small
 
 _UNIVERSE = 1 << 21
 _ROWS_PER_BAND = 5
@@ -213,14 +216,15 @@ class _Linker:
         if pending.isEmpty():
             return links
         meetings = self._meetings(settle(self._viable(pending)))
-        return links.union(self._verify(meetings.withColumn("leads", F.lit(False))))
+        return links.union(settle(self._verify(meetings.withColumn("leads", F.lit(False)))))
 
     def _deal(self, docs: DataFrame, *keys: str) -> DataFrame:
         """Deal the documents of each key into as many cells as their number and size need."""
         load = F.sum(F.greatest("size", F.lit(self._least_load)))
         counts = docs.groupBy(*keys).agg(F.ceil(load / _CELL_SHINGLES).alias("cells"))
+        crowded = broadcast_if_small(settle(counts.where("cells > 1")))
         cell = F.xxhash64(*keys, F.pmod(F.xxhash64("doc_id"), "cells"))
-        return docs.join(counts, list(keys)).select("doc_id", *keys, cell.alias("cell"))
+        return docs.join(crowded, list(keys), "left").select("doc_id", *keys, cell.alias("cell"))
 
     def _verify(self, guests: DataFrame) -> DataFrame:
         threshold = self._threshold
@@ -245,23 +249,48 @@ class _Linker:
         group = F.when(F.col("joined"), F.col("hub")).otherwise(F.col("doc_id"))
         is_open = (F.min("cell") != F.max("cell")) & (F.min(group) != F.max(group))
         buckets = placed.groupBy("bucket").agg(is_open.alias("open"), F.min("size").alias("least"))
-        return placed.join(buckets.where("open"), "bucket").drop("cell", "crowd", "open")
+        return placed.join(buckets.where("open"), "bucket").drop("crowd", "open")
 
     def _viable(self, pending: DataFrame) -> DataFrame:
         """Keep the members that have enough in common with anyone to match their bucket's least."""
-        sets = self._sets.join(pending.select("doc_id"), "doc_id", "semi")
-        own_counts = (
-            sets.select("doc_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-            .where("holders = 1")
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("own"))
-        )
+        own_counts = self._own_counts(pending.select("doc_id", "size", "cell").distinct())
         common = F.col("size") - F.coalesce("own", F.lit(0))
         may_link = _is_enough(common, F.col("size") + F.col("least"), self._threshold)
         return pending.join(own_counts, "doc_id", "left").where(may_link)
 
+    def _own_counts(self, docs: DataFrame) -> DataFrame:
+        """Count the shingles that each of the documents has to itself.
+
+        A cell passes each of its shingles on once, packed by ranges of hashes of a cell's size.
+        """
+        parts = math.ceil(docs.agg(F.sum("size")).first()[0] / _CELL_SHINGLES)
+
+        def pack_by_range(cell: pa.Table) -> pa.Table:
+            sets = Ragged.of_lists(cell["shingles"].combine_chunks())
+            shingles, places, counts = np.unique(sets.values, return_index=True, return_counts=True)
+            holders = cell["doc_id"].to_numpy()[sets.owners[places]]
+            numbers, starts = np.unique((shingles >> 32) * parts >> 32, return_index=True)
+            packed = partial(pa.ListArray.from_arrays, np.append(starts, len(shingles)))
+            columns = [numbers, packed(shingles), packed(pa.array(holders, mask=counts > 1))]
+            return pa.table(columns, ["part", "shingles", "sole_holders"])
+
+        def count_own(part: pa.Table) -> pa.Table:
+            shingles = pc.list_flatten(part["shingles"]).to_numpy()
+            _, places, cells = np.unique(shingles, return_index=True, return_counts=True)
+            holders = pc.list_flatten(part["sole_holders"]).take(places[cells == 1])
+            return pa.table(list(tally(holders.drop_null().to_numpy())), ["doc_id", "own"])
+
+        packs = "part long, shingles array<long>, sole_holders array<long>"
+        return (
+            self._sets.join(docs, "doc_id")
+            .groupBy("cell")
+            .applyInArrow(pack_by_range, packs)
+            .groupBy("part")
+            .applyInArrow(count_own, "doc_id long, own long")
+            .groupBy("doc_id")
+            .agg(F.sum("own").alias("own"))
+        )
+
     def _meetings(self, viable: DataFrame) -> DataFrame:
         """Deal the documents anew, and have each meet the cells that it shares buckets with."""
         docs = viable.select("doc_id", "size", "hub", "joined").distinct()

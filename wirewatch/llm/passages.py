@@ -69,7 +69,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
     repeats = settle(_find_repeats(texts.where(F.col("doc_id").isNotNull()), search))
     cuts = repeats.groupBy("doc_id", "version")
-    cuts = cuts.agg(F.collect_list(F.array("start", "stop")).alias("cuts"))
+    cuts = cuts.agg(F.collect_set(F.array("start", "stop")).alias("cuts"))
     sources = repeats.select(F.col("source").alias("doc_id"), F.lit(True).alias("is_source"))
     # One row per id, so that the texts are shuffled once.
     versions = F.map_from_entries(F.collect_list(F.struct("version", "cuts"))).alias("versions")
@@ -118,9 +118,7 @@ def compact_windows(hashes: Ragged, span: int) -> np.ndarray:
 def _find_repeats(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Return the ``source`` of the passages that begin from word ``start`` up to word ``stop``."""
     stretches = settle(_overlaps(_shared_windows(texts, search), search))
-    involved = stretches.select(F.explode(F.array("doc_id", "source"))).dropna().distinct()
-    tokens = settle(_tokens(filter_by_keys(texts, F.col("doc_id"), involved).distinct(), search))
-    checked = settle(_verify(stretches, tokens, search))
+    checked = settle(_verify(stretches, texts, search))
 
     unexplained = checked.where(F.col("source").isNull()).drop("source")
     holders = unexplained.groupBy("content")
@@ -187,35 +185,35 @@ def _overlaps(windows: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _tokens(texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _with_excerpts(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Give each stretch that has a source an ``excerpt``: that source's tokens around it."""
+
     def tokenize(batch: pa.RecordBatch) -> Columns:
         tokens = word_shingles(batch["text"], search.shingle_words)
-        return {"tokens": [row.tobytes() for row in tokens.rows()]}
-
-    return map_slices(texts, tokenize, "doc_id long, version long, tokens binary")
+        return {"source": batch["doc_id"], "tokens": [row.tobytes() for row in tokens.rows()]}
 
+    sources = filter_by_keys(texts, F.col("doc_id"), stretches.select("source").distinct())
+    sources = map_slices(sources.distinct(), tokenize, "source long, tokens binary")
+    first = F.greatest(F.col("start") + F.col("shift") - search.span - _DRIFT, F.lit(0))
+    stop = F.col("stop") + F.col("shift") + 2 * search.span + _DRIFT
+    excerpt = F.col("tokens").substr(first * _TOKEN_BYTES + 1, (stop - first) * _TOKEN_BYTES)
+    return stretches.join(sources, "source").select(*stretches.columns, excerpt.alias("excerpt"))
 
-def _excerpt(first: Column, stop: Column) -> Column:
-    first = F.greatest(first, F.lit(0))
-    return F.col("tokens").substr(first * _TOKEN_BYTES + 1, (stop - first) * _TOKEN_BYTES)
 
-
-def _verify(stretches: DataFrame, tokens: DataFrame, search: PassageSearch) -> DataFrame:
+def _verify(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Return the confirmed stretches, and a ``content`` hash for each passage left unexplained."""
-    start, stop = F.col("start") + F.col("shift"), F.col("stop") + F.col("shift")
-    excerpt = _excerpt(start - search.span - _DRIFT, stop + 2 * search.span + _DRIFT)
-    sourced = stretches.join(tokens.select(F.col("doc_id").alias("source"), "tokens"), "source")
     claims = (
-        sourced.select(*stretches.columns, excerpt.alias("excerpt"))
+        _with_excerpts(stretches, texts, search)
         .unionByName(stretches.where(F.col("source").isNull()), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source", "start", "stop", "excerpt")).alias("claims"))
     )
 
     def verify(batch: pa.RecordBatch) -> Columns:
+        tokens = word_shingles(batch["text"], search.shingle_words)
         parts = [np.empty((5, 0), np.int64)]
-        for row, (own, claims) in enumerate(zip(batch["tokens"], batch["claims"].to_pylist())):
-            for found in _check(np.frombuffer(own.as_py(), np.uint64), claims, search):
+        for row, (own, claims) in enumerate(zip(tokens.rows(), batch["claims"].to_pylist())):
+            for found in _check(own, claims, search):
                 parts.append(np.array(np.broadcast_arrays(row, *found)))
         rows, starts, stops, confirmed, values = np.hstack(parts)
         return {
@@ -228,7 +226,8 @@ def _verify(stretches: DataFrame, tokens: DataFrame, search: PassageSearch) -> D
         }
 
     schema = "doc_id long, version long, start int, stop int, source long, content long"
-    return map_slices(tokens.join(claims, "doc_id"), verify, schema, by="tokens")
+    suspects = filter_by_keys(texts, F.col("doc_id"), stretches.select("doc_id").distinct())
+    return map_slices(suspects.join(claims, "doc_id"), verify, schema)
 
 
 def _check(tokens: np.ndarray, claims: list[dict], search: PassageSearch) -> Iterator[tuple]:

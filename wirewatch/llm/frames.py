@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,6 +19,7 @@ SLICE_BYTES = 1 << 20
 LEAST_ROW_BYTES = 256
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -49,6 +50,16 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str = "se
     return rows.join(wanted, key == wanted["wanted_key"], how)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session pass texts to Python 4 MiB at a time, unless its user has chosen a size.
+
+    Several copies of a batch lie outside the heap, and Spark's default would let each reach 64 MiB.
+    The setting stays, as it is read only when a lazy result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each of about ``limit`` bytes plus its first text."""
     weights = np.maximum(pc.binary_length(texts).to_numpy(), LEAST_ROW_BYTES)
@@ -69,6 +80,7 @@ def map_slices(
 
     Columns of ``schema`` that ``work`` does not return are taken from its input.
     """
+    use_small_batches(rows.sparkSession)
     target = to_arrow_schema(as_struct(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +90,7 @@ def map_slices(
                 made = work(given)
                 columns = [made[name] if name in made else given[name] for name in target.names]
                 yield pa.record_batch(columns, schema=target)
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = work.__name__
     return rows.mapInArrow(run, schema)

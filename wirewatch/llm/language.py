@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirewatch.llm.arrays import Ragged, tally
-from wirewatch.llm.frames import slices, whole_text
+from wirewatch.llm.frames import slices, use_small_batches, whole_text
 
 UNDETERMINED = "und"
 
@@ -57,6 +57,7 @@ def train_language_model(
     examples = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     if examples.select("lang").distinct().count() > max_languages:
         raise ValueError(f"there are over {max_languages} languages; raise max_languages")
+    use_small_batches(docs.sparkSession)
     totals = (
         examples.mapInArrow(_count_ngrams, "lang string, feature long, count long")
         .groupBy("lang", "feature")
@@ -100,6 +101,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

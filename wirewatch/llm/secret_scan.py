@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirewatch.llm.frames import Columns, map_slices, texts_of, whole_text
+from wirewatch.llm.frames import Columns, map_slices, texts_of, use_small_batches, whole_text
 
 
 class Shape(NamedTuple):
@@ -178,6 +178,7 @@ def mask_secrets(
     def mask(texts: pa.Array) -> pa.Array:
         return pa.array(scanner.apply(texts, lambda text: scanner.mask(text, marker)), pa.string())
 
+    use_small_batches(docs.sparkSession)
     masked = mask(whole_text())
     changes = {"text": F.coalesce(masked, "text")}
     if "n_chars" in docs.columns:

@@ -1,13 +1,16 @@
 """Scoring with forests, and saving and loading them."""
 
+import shutil
+
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, tuples_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, tuples_of
 from tests.support.tables import frame
 from wirewatch.models import training, trees
-from wirewatch.models.condensing import condensed
 from wirewatch.models.forest import SavedForest
+from wirewatch.models.portable import publish_forest
 from wirewatch.models.registry import load_model, save_model
 from wirewatch.models.trees import Node
 from wirewatch.operators import dashboard
@@ -45,11 +48,26 @@ def test_only_tested_features_have_an_effect(spark):
 
 
 @pytest.mark.parametrize("job", [score_connection_records, explain_blocked_connections])
-def test_trees_too_large_to_write_out_give_the_same_results(spark, odd_dir, monkeypatch, job):
-    monkeypatch.setattr(trees, "NODES_PER_METHOD", 0)
+def test_trees_split_into_subtrees_give_the_same_results(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(trees, "NODES_PER_METHOD", 30)
     assert_matches_sql(job(spark, odd_dir), job, odd_dir)
 
 
+def test_a_deep_tree_is_scored_without_python(spark, capsys):
+    def grown(node: int, low: int, high: int) -> list[Node]:
+        if low == high:
+            return [Node(0, node, -1, 0.0, -1, -1, 256.0 - low, float(low))]
+        middle, left, right = (low + high) // 2, 2 * node + 1, 2 * node + 2
+        below = grown(left, low, middle) + grown(right, middle + 1, high)
+        return [Node(0, node, 1, float(middle), left, right, 1.0, 1.0), *below]
+
+    scored = SavedForest(grown(0, 0, 255)).score(connections(spark, *range(256)))
+    expected = [(size, size / 256) for size in range(256)]
+    assert tuples_of(scored, "src_bytes", "attack_probability") == expected
+    scored.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_saving_replaces_the_model_unless_it_breaks_off(spark, tmp_path):
     class Interrupted(SavedForest):
         def write(self, spark, folder):
@@ -103,19 +121,10 @@ def test_refreshing_saves_the_shares_that_it_reports(spark, small_dir, tmp_path)
     assert tuples_of(report, "tree", "node", "new_share") == leaves
 
 
-def test_condensing_keeps_every_example_and_shares_a_flood_out(spark):
-    examples = spark.range(300_000).selectExpr(
-        "int(id % 2) - 1 AS duration",
-        "if(id % 3 = 0, 0, int(id)) AS src_bytes",
-        "0 AS dst_bytes",
-        "int(id % 3 = 0) AS label",
-    )
-    points = condensed(examples)
-
-    def totals(rows, weight):
-        sums = (F.sum(F.col(name) * weight).alias(name) for name in MODEL_FEATURES)
-        return rows.groupBy("label").agg(F.sum(weight).alias("examples"), *sums)
-
-    assert_same_rows(totals(points, F.col("weight")), totals(examples, F.lit(1.0)))
-    weights = [row["weight"] for row in rows_of(points)]
-    assert len(weights) < 30_000 and max(weights) < 30
+def test_a_published_forest_replaces_the_last_and_opens_from_a_copy(spark, tmp_path):
+    publish_forest(spark, SavedForest(FOREST.nodes[-1:]), f"{tmp_path}/served")
+    publish_forest(spark, FOREST, f"{tmp_path}/served")
+    copied = shutil.copytree(tmp_path / "served", tmp_path / "elsewhere")
+    scored = PipelineModel.load(str(copied)).transform(connections(spark, 100, 101)).collect()
+    verdicts = sorted((row.src_bytes, row.probability[1], row.prediction) for row in scored)
+    assert verdicts == [(100, 0.5, 0.0), (101, 0.875, 1.0)]

@@ -9,10 +9,20 @@ import pytest
 
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.tables import START, at, frame, prediction, read_rows, write_table
+from tests.support.tables import (
+    START,
+    at,
+    frame,
+    message_bytes,
+    prediction,
+    read_rows,
+    write_table,
+)
 from wirewatch.models import training
+from wirewatch.models.all_features import fit_wide_forest
 from wirewatch.models.clusters import cluster_connections
 from wirewatch.models.forest import SavedForest
+from wirewatch.models.novelty import NoveltyModel
 from wirewatch.models.registry import load_model, save_model
 from wirewatch.models.rule_tree import grow_tree, with_impurity_order
 from wirewatch.models.trees import Node
@@ -282,6 +292,41 @@ def test_back_test_never_learns_from_the_day_that_it_predicts(spark, tmp_path):
     assert tuples_of(jobs.walk_forward_retraining(spark, str(tmp_path))) == expected
 
 
+def test_every_training_job_tells_close_values_apart(spark, small_dir, tmp_path):
+    shapes = [{"src_bytes": size, "label": int(size == 1032)} for size in (1022, 1032, 1042)] * 40
+    plain = {"dataset": "train", "duration": 0, "dst_bytes": 0}
+    days = [jobs.HOLDOUT_FROM - timedelta(days=1), jobs.HOLDOUT_FROM]
+    tables = {
+        "connection_records": [
+            plain | shape | {"record_id": n, "label_name": "worm" if shape["label"] else "normal"}
+            for n, shape in enumerate(shapes)
+        ],
+        "traffic_messages": [{"sent_at": days[1], "value": message_bytes(**s)} for s in shapes],
+        "stored_predictions": [prediction(timestamp=day, **s) for day in days for s in shapes],
+        "saved_forests": read_rows(small_dir, "saved_forests"),
+    }
+    for name, rows in tables.items():
+        write_table(tmp_path, name, rows)
+    folder = str(tmp_path)
+    assert tuples_of(jobs.cross_validate_forest(spark, folder), "accuracy") == [(1.0,)] * 4
+    assert by_hand.accuracy(rows_of(jobs.train_boosted_detector(spark, folder))) == 1
+    assert by_hand.accuracy(rows_of(jobs.retrain_and_promote(spark, folder)), "new_prediction") == 1
+    assert jobs.walk_forward_retraining(spark, folder).first().retrained_correct == len(shapes)
+
+
+def test_a_rare_service_among_hundreds_is_learned(spark):
+    def table(*services: str):
+        rows = [{"service": s, "label_name": "worm" if s == "rare" else "normal"} for s in services]
+        return with_label(frame(spark, "connection_records", rows))
+
+    known = table(*[f"service{number}" for number in range(300)] * 9, *["rare"] * 8)
+    probes = table("rare", "service99", "unseen")
+    verdicts = tuples_of(fit_wide_forest(known).score(probes), "service", "attack_probability")
+    assert verdicts[0][1] > verdicts[1][1]
+    novelties = tuples_of(NoveltyModel.fit(known).score(probes), "service", "novelty")
+    assert novelties[1][1] < novelties[0][1] < novelties[2][1]
+
+
 def test_nightly_retraining_is_mostly_right(spark, sample_dir):
     rows = rows_of(jobs.walk_forward_retraining(spark, sample_dir))
     assert sum(r["retrained_correct"] for r in rows) >= 0.65 * sum(r["test_rows"] for r in rows)

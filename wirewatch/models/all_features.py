@@ -1,7 +1,7 @@
 """Forests on all 41 features of a record, the text ones as unordered categories.
 
 No record is dropped. A missing number is set below every real one, where a tree can split it off.
-Missing, rare and unseen categories share one category.
+Every category of the training records is learned; missing and unseen ones share one more.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirewatch.models.detector import FittedDetector
@@ -20,34 +20,21 @@ from wirewatch.schemas import FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, TEXT_F
 from wirewatch.session import cached
 from wirewatch.sources.tables import local_table
 
-MAX_CATEGORIES = 127
-MAX_CLASSES = 1_000
-
 _MISSING_NUMBER = -1e12
+_NUMBER_BINS = 128
 
 
-def frequent_values(
-    records: DataFrame, columns: Sequence[str], most: int = MAX_CATEGORIES
-) -> dict[str, list[str]]:
-    """Return the most frequent texts of each column, so that junk cannot inflate a model."""
-    by_frequency = Window.partitionBy("place").orderBy(F.desc("count"), "value")
-    ranked = (
-        records.select(feature_values(columns))
-        .where(F.col("value").isNotNull())
-        .groupBy("place", "value")
-        .count()
-        .select("place", F.row_number().over(by_frequency).alias("rank"), "value")
-        .where(F.col("rank") <= most)
-    )
+def distinct_values(records: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Return all texts of each column, the most frequent first. They become part of a model."""
+    counted = records.select(feature_values(columns)).dropna().groupBy("place", "value").count()
     values: dict[str, list[str]] = {name: [] for name in columns}
-    for place, _, value in sorted(ranked.collect()):
+    for place, value, _ in sorted(counted.collect(), key=lambda row: (-row["count"], row.value)):
         values[columns[place]].append(value)
     return values
 
 
-def _preparation(training: DataFrame) -> list[Transformer]:
+def _preparation(categories: dict[str, list[str]]) -> list[Transformer]:
     """Return the stages that turn a record into a vector in the order of ``FEATURES``."""
-    categories = frequent_values(training, TEXT_FEATURES)
     filled = ", ".join(
         f"coalesce(nanvl(double(`{name}`), NULL), {_MISSING_NUMBER}D) AS _{name}"
         for name in NUMERIC_FEATURES
@@ -65,10 +52,10 @@ def _preparation(training: DataFrame) -> list[Transformer]:
 
 def _fit_stages(training: DataFrame, trees: int, max_depth: int, seed: int) -> list[Transformer]:
     """Return the preparation and a fitted forest. MLlib reads its input three times."""
-    preparation = _preparation(training)
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=max_depth, maxBins=MAX_CATEGORIES + 1, seed=seed
-    )
+    categories = distinct_values(training, TEXT_FEATURES)
+    preparation = _preparation(categories)
+    bins = max(_NUMBER_BINS, *(len(known) + 1 for known in categories.values()))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=bins, seed=seed)
     prepared = PipelineModel(preparation).transform(training)
     with cached(prepared.select("features", "label")) as vectors:
         return [*preparation, forest.fit(vectors)]
@@ -109,9 +96,9 @@ class AttackNamer:
     ) -> "AttackNamer":
         """Learn from the records that have a ``label_name``. Each distinct name is a class."""
         named = records.where(F.col("label_name").isNotNull()).select(*FEATURES, "label_name")
-        names = frequent_values(named, ["label_name"], MAX_CLASSES + 1)["label_name"]
-        if not 0 < len(names) <= MAX_CLASSES:
-            raise ValueError(f"the records must have from 1 to {MAX_CLASSES} different names")
+        names = distinct_values(named, ["label_name"])["label_name"]
+        if not names:
+            raise ValueError("no record has a name to learn")
         training = StringIndexerModel.from_labels(names, "label_name", "label").transform(named)
         naming = IndexToString(inputCol="prediction", outputCol="predicted_name", labels=names)
         return cls(PipelineModel([*_fit_stages(training, trees, max_depth, seed), naming]))

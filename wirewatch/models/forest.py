@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wirewatch.functions.numbers import add_up
 from wirewatch.models.detector import Detector, FittedDetector, score_columns
-from wirewatch.models.trees import NODES_PER_METHOD, LeafValue, Node, Tree, walk, written_nodes
+from wirewatch.models.trees import NODES_PER_METHOD, LeafValue, Node, Subtree, Tree, subtrees
 from wirewatch.operators.frames import evaluate_once
 from wirewatch.operators.records import drop_incomplete
 from wirewatch.schemas import FOREST_NODE, MODEL_FEATURES
@@ -147,25 +147,27 @@ class SavedForest(Detector):
             for place, name in enumerate(MODEL_FEATURES)
         }
         walked = evaluate_once(drop_incomplete(records), **inputs)
-        names = []
-        for group in self._tree_groups():
-            yields = {
-                f"_tree{len(names) + place}": walk(tree, list(inputs), leaf_value)
-                for place, tree in enumerate(group)
-            }
-            walked = evaluate_once(walked, **yields)
-            names.extend(yields)
+        names = [f"_tree{place}" for place in range(len(self.trees))]
+        pieces = (
+            piece
+            for name, tree in zip(names, self.trees.values())
+            for piece in subtrees(tree, name, list(inputs), leaf_value)
+        )
+        for group in _method_groups(pieces):
+            walked = evaluate_once(walked, **{piece.name: F.expr(piece.sql) for piece in group})
         return walked, [F.col(name) for name in names]
 
-    def _tree_groups(self) -> Iterator[list[Tree]]:
-        """Divide the trees so that each group fits one generated method."""
-        group: list[Tree] = []
-        for tree in self.trees.values():
-            if group and sum(map(written_nodes, [*group, tree])) > NODES_PER_METHOD:
-                yield group
-                group = []
-            group.append(tree)
-        yield group
+
+def _method_groups(pieces: Iterable[Subtree]) -> Iterator[list[Subtree]]:
+    """Divide subtrees so that each group fits one generated method and reads only earlier ones."""
+    group: list[Subtree] = []
+    for piece in pieces:
+        is_full = sum(each.nodes for each in [*group, piece]) > NODES_PER_METHOD
+        if group and (is_full or any(each.name in piece.below for each in group)):
+            yield group
+            group = []
+        group.append(piece)
+    yield group
 
 
 class FittedForest(FittedDetector):

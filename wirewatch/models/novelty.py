@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirewatch.models.all_features import frequent_values
+from wirewatch.models.all_features import distinct_values
 from wirewatch.operators.frames import evaluate_once
 from wirewatch.operators.running import exact_percentile
 from wirewatch.schemas import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, column_type
 
 # Bin 0 holds missing values. Rates take ten equal bins, counts one for each doubling, and text
-# one for each frequent value and one for all others.
-_BINS = 130
+# one for each value that normal traffic has and one for all others.
+_NUMBER_BINS = 66
 
 
 def _bins(categories: dict[str, list[str]]) -> Column:
@@ -56,11 +56,12 @@ class NoveltyModel:
     def fit(cls, normal: DataFrame, percentile: int = 95) -> "NoveltyModel":
         """Learn from normal records, and flag what is stranger than ``percentile`` of them."""
         normal = normal.select(*FEATURES)
-        categories = frequent_values(normal, TEXT_FEATURES)
+        categories = distinct_values(normal, TEXT_FEATURES)
         binned = normal.select(_bins(categories).alias("bins"))
         # A plain explode would add a filter for empty arrays, which computes the bins again.
         histograms = binned.select(F.posexplode_outer("bins")).groupBy("pos", "col").count()
-        counts = [[0] * _BINS for _ in FEATURES]
+        counts = [[0] * (len(known) + 2) for known in categories.values()]
+        counts += [[0] * _NUMBER_BINS for _ in NUMERIC_FEATURES]
         for feature, place, count in histograms.collect():
             counts[feature][place] = count
         total = sum(counts[0])

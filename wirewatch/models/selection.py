@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wirewatch.functions.clock import DAY, instant, period_number, utc_day
 from wirewatch.functions.verdicts import is_blocked, is_correct, is_labelled
-from wirewatch.models.condensing import condensed, example_cells, weighted_points
 from wirewatch.models.detector import Detector
 from wirewatch.models.forest import FittedForest, SavedForest
 from wirewatch.models.registry import load_model, save_model
@@ -22,8 +21,8 @@ from wirewatch.sources.tables import local_table
 
 
 def count_correct(forests: Sequence[FittedForest], examples: DataFrame) -> list[int]:
-    """Count, in one pass, the ``copies`` of examples whose label each of the forests predicts."""
-    judged = feature_assembler().transform(examples)
+    """Count the examples whose label each of the forests predicts. Equal ones are scored once."""
+    judged = feature_assembler().transform(distinct_rows(examples, [*MODEL_FEATURES, "label"]))
     hits = []
     for place, forest in enumerate(forests):
         judged = forest.predict_assembled(judged, f"prediction{place}")
@@ -98,20 +97,19 @@ def cross_validate(
     spark = examples.sparkSession
     settings = sorted(product(tree_counts, depths))
     fold = F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(folds)).alias("fold")
-    divided = materialize(distinct_rows(examples.select(*MODEL_FEATURES, "label", fold)), "fold")
-    cells = materialize(example_cells(divided, "fold"))
+    divided = materialize(examples.select(*MODEL_FEATURES, "label", fold), "fold")
 
     def held_out_hits(held_out: int) -> list[int]:
         is_held_out = F.col("fold") == held_out
-        points = weighted_points(cells.where(~is_held_out))
-        forests = concurrently(spark, lambda size: fit_forest(points, *size, seed), settings)
+        others = divided.where(~is_held_out)
+        forests = concurrently(spark, lambda size: fit_forest(others, *size, seed), settings)
         return count_correct(forests, divided.where(is_held_out))
 
     hits_by_fold = concurrently(spark, held_out_hits, range(folds))
     correct = dict(zip(settings, map(sum, zip(*hits_by_fold))))
     chosen = max(settings, key=correct.get)
-    save_model(spark, fit_forest(weighted_points(cells), *chosen, seed), model_path)
-    (records,) = cells.agg(F.sum("examples")).first()
+    save_model(spark, fit_forest(divided, *chosen, seed), model_path)
+    records = divided.count()
     return local_table(
         spark,
         ((*s, records, correct[s], correct[s] / records, s == chosen) for s in settings),
@@ -137,7 +135,7 @@ def retrain_and_promote(
     is_held_out = F.col("sent_at") >= instant(holdout_from)
     columns = (*MODEL_FEATURES, "label")
     examples = labelled.where(~is_held_out).select(*columns).union(records.select(*columns))
-    fitted = fit_forest(condensed(examples), seed=seed)
+    fitted = fit_forest(examples, seed=seed)
     save_model(spark, fitted, challenger_path)
 
     serving, challenger = load_model(spark, serving_path), load_model(spark, challenger_path)
@@ -155,23 +153,18 @@ def retrain_and_promote(
 def walk_forward(predictions: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Compare each day's stored verdicts with those of a forest fitted on all earlier days.
 
-    The table is read once, into counts of equal examples that are stored by day, so a longer
-    history adds no pass over it. Each forest is tested on the exact examples of its day.
+    The table is read once, into narrow examples that are stored by day.
     """
     spark = predictions.sparkSession
     day = F.col("day")
-    examples = materialize(
-        predictions.where(is_labelled())
-        .groupBy(period_number("timestamp", DAY).alias("day"), *MODEL_FEATURES, "label")
-        .agg(F.count("*").alias("copies"), F.count_if(is_correct()).alias("stored_correct")),
-        "day",
-    )
-    cells = materialize(example_cells(examples, "day"))
-    per_day = examples.groupBy(day).agg(F.sum("copies").alias("rows"), F.sum("stored_correct"))
+    dated = predictions.where(is_labelled()).withColumn("day", period_number("timestamp", DAY))
+    examples = dated.select(day, *MODEL_FEATURES, "label", is_correct().alias("stored_correct"))
+    examples = materialize(examples, "day")
+    per_day = examples.groupBy(day).agg(F.count("*").alias("rows"), F.count_if("stored_correct"))
     days = sorted(per_day.collect())
 
     def retrained_hits(today: int) -> int:
-        forest = fit_forest(weighted_points(cells.where(day < today)), seed=seed)
+        forest = fit_forest(examples.where(day < today), seed=seed)
         return count_correct([forest], examples.where(day == today))[0]
 
     hits = concurrently(spark, retrained_hits, [row.day for row in days[1:]])

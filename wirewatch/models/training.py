@@ -1,7 +1,6 @@
 """Fitting detectors on the three features that live messages are scored by.
 
-All functions take *examples*: rows with those features and a ``label`` of 0 or 1. Trees also
-heed a ``weight``, such as :mod:`wirewatch.models.condensing` gives.
+All functions take *examples*: rows with those features and a ``label`` of 0 or 1.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,6 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirewatch.models.condensing import condensed
 from wirewatch.models.detector import Detector, FittedDetector
 from wirewatch.models.forest import FittedForest
 from wirewatch.models.registry import load_model, save_model
@@ -42,9 +40,6 @@ def feature_assembler(columns: Sequence[str] = MODEL_FEATURES) -> VectorAssemble
 
 def _fit_trees(classifier: Estimator, examples: DataFrame) -> PipelineModel:
     columns = [*MODEL_FEATURES, two_classes()]
-    if "weight" in examples.columns:
-        classifier.setWeightCol("weight")
-        columns.append("weight")
     return Pipeline(stages=[feature_assembler(), classifier]).fit(examples.select(columns))
 
 
@@ -89,21 +84,14 @@ def fit_logistic(examples: DataFrame, penalty: float = 0.0005) -> FittedDetector
 
 
 def train_from_csv(
-    spark: SparkSession,
-    files: LineFiles,
-    model_path: str,
-    seed: int = DEFAULT_SEED,
-    condense: bool = False,
+    spark: SparkSession, files: LineFiles, model_path: str, seed: int = DEFAULT_SEED
 ) -> Detector:
-    """Fit the standard forest on every usable line of the training CSV, save it, and load it.
-
-    With ``condense`` the lines are read once and never cached, which suits very large files.
-    """
+    """Fit the standard forest on every usable line of the training CSV, save it, and load it."""
     csv = files.read_csv(spark)
     examples = training_examples(csv).select(*MODEL_FEATURES, "label")
     if examples.isEmpty():
         lack = f"{len(RECORD_COLUMNS)} fields" if csv.isEmpty() else "numbers as its features"
         raise ValueError(f"there is no usable line in {files.path}: none has {lack}")
-    with cached(condensed(examples) if condense else examples) as examples:
+    with cached(examples):
         save_model(spark, fit_forest(examples, seed=seed), model_path)
     return load_model(spark, model_path)

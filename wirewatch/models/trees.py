@@ -1,14 +1,9 @@
-"""Single decision trees as columns: SQL conditions, or an Arrow function for a very large tree."""
+"""Single decision trees as SQL conditions."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The JVM does not compile a method beyond 8,000 bytes, and conditions for more nodes than this
 # would come close to that.
 NODES_PER_METHOD = 200
@@ -41,62 +36,43 @@ Tree = dict[int, Node]
 LeafValue = Callable[[list[Node]], float | list[float]]
 
 
-def written_nodes(tree: Tree) -> int:
-    """Return how many nodes :func:`walk` writes out as conditions: all of them, or none."""
-    return len(tree) if len(tree) <= NODES_PER_METHOD else 0
+class Subtree(NamedTuple):
+    """The conditions for column ``name``. They may read the columns of the subtrees ``below``."""
+
+    name: str
+    sql: str
+    nodes: int
+    below: tuple[str, ...] = ()
+
 
+def subtrees(tree: Tree, name: str, inputs: Sequence[str], leaf_value: LeafValue) -> list[Subtree]:
+    """Write a tree out in pieces that each fit a method, lowest first; the last yields ``name``.
 
-def walk(tree: Tree, inputs: Sequence[str], leaf_value: LeafValue) -> Column:
-    """Return what a tree yields for each row. ``inputs`` names the columns of its features."""
-    if written_nodes(tree):
-        return F.expr(_conditions(tree, [tree[0]], inputs, leaf_value))
-    return _lookups(tree, inputs, leaf_value)
+    ``inputs`` names the columns of the tree's features.
+    """
+    pieces = []
 
+    def set_apart(piece: Subtree) -> Subtree:
+        pieces.append(piece)
+        return Subtree(piece.name, piece.name, 1, (piece.name,))
 
-def _conditions(tree: Tree, path: list[Node], inputs: Sequence[str], leaf_value: LeafValue) -> str:
-    """Write the tree below ``path`` out as nested conditions."""
-    node = path[-1]
-    if node.is_leaf:
-        return _literal(leaf_value(path))
-    left, right = (
-        _conditions(tree, [*path, tree[child]], inputs, leaf_value)
-        for child in (node.left_child, node.right_child)
-    )
-    goes_left = f"{inputs[node.feature]} <= {_literal(node.threshold)}"
-    return f"CASE WHEN {goes_left} THEN {left} ELSE {right} END"
+    def write(path: list[Node]) -> Subtree:
+        node = path[-1]
+        own_name = f"{name}_{node.node}" if len(path) > 1 else name
+        if node.is_leaf:
+            return Subtree(own_name, _literal(leaf_value(path)), 1)
+        left, right = (write([*path, tree[child]]) for child in (node.left_child, node.right_child))
+        if left.nodes + right.nodes >= NODES_PER_METHOD:
+            left, right = set_apart(left), set_apart(right)
+        goes_left = f"{inputs[node.feature]} <= {_literal(node.threshold)}"
+        sql = f"CASE WHEN {goes_left} THEN {left.sql} ELSE {right.sql} END"
+        return Subtree(own_name, sql, 1 + left.nodes + right.nodes, left.below + right.below)
+
+    set_apart(write([tree[0]]))
+    return pieces
 
 
 def _literal(value: float | list[float]) -> str:
     if isinstance(value, list):
         return f"array({', '.join(map(_literal, value))})"
     return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
-
-
-def _lookups(tree: Tree, inputs: Sequence[str], leaf_value: LeafValue) -> Column:
-    """Move whole batches of rows down arrays of the nodes, in which a leaf leads to itself."""
-    paths = list(_paths(tree, [tree[0]]))
-    nodes, depth = [path[-1] for path in paths], max(map(len, paths)) - 1
-    places = {node.node: place for place, node in enumerate(nodes)}
-    left = np.array([places.get(node.left_child, own) for own, node in enumerate(nodes)])
-    right = np.array([places.get(node.right_child, own) for own, node in enumerate(nodes)])
-    features = np.array([node.feature for node in nodes])
-    thresholds = np.array([node.threshold for node in nodes])
-    values = np.array([leaf_value(path) for path in paths], dtype=float)
-    yields = pa.array(values.tolist())
-
-    def descend(*columns: pa.Array) -> pa.Array:
-        rows = np.column_stack(columns)
-        each, at = np.arange(len(rows)), np.zeros(len(rows), dtype=int)
-        for _ in range(depth):
-            at = np.where(rows[each, features[at]] <= thresholds[at], left[at], right[at])
-        return yields.take(at)
-
-    return F.arrow_udf(descend, "double" if values.ndim == 1 else "array<double>")(*inputs)
-
-
-def _paths(tree: Tree, path: list[Node]) -> Iterator[list[Node]]:
-    """Yield ``path`` and the path to every node below it."""
-    yield path
-    if not path[-1].is_leaf:
-        for child in (path[-1].left_child, path[-1].right_child):
-            yield from _paths(tree, [*path, tree[child]])

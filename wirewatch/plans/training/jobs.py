@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirewatch.models import all_features, selection, training
-from wirewatch.models.condensing import condensed
+from wirewatch.models.detector import FittedDetector
 from wirewatch.models.novelty import NoveltyModel
+from wirewatch.models.portable import publish_forest
 from wirewatch.models.registry import has_model, save_model
 from wirewatch.models.rule_tree import grow_tree
 from wirewatch.models.training import DEFAULT_SEED
@@ -17,7 +18,7 @@ from wirewatch.operators.records import training_examples
 from wirewatch.plans import inputs
 from wirewatch.plans.catalog import table_job
 from wirewatch.schemas import MODEL_FEATURES, NUMERIC_FEATURES
-from wirewatch.sources.tables import read_table
+from wirewatch.sources.tables import local_table, read_table
 
 HOLDOUT_FROM = datetime(2026, 3, 24, tzinfo=UTC)
 
@@ -63,6 +64,27 @@ def train_and_save_forest(
     return model.score(training_examples(files.read_csv(spark))).select("line_id", *_OUTCOME)
 
 
+@table_job
+def publish_portable_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish each saved forest in turn at one location that any Spark application can open.
+
+    The location is ``output``. After each publication it is opened with MLlib alone, and the
+    records are scored with what it holds.
+    """
+    location = inputs.output_folder(spark, output)
+    forests = read_table(spark, data_dir, "saved_forests").orderBy("saved_at", "model_name")
+    records = inputs.records(spark, data_dir).select("record_id", *MODEL_FEATURES)
+    columns = "model_name string, record_id bigint, attack_probability double, prediction double"
+    scores = local_table(spark, [], columns)
+    for (name,) in forests.select("model_name").collect():
+        publish_forest(spark, inputs.forest(spark, data_dir, name), location)
+        scored = FittedDetector.read(spark, location).score(records)
+        scores = scores.union(scored.select(F.lit(name), *scores.columns[1:]))
+    return scores
+
+
 @table_job
 def refresh_forest_leaves(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -109,7 +131,7 @@ def train_boosted_detector(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train and save boosted trees as a challenger to the forest, and score the live messages."""
-    model = training.fit_boosted_trees(condensed(inputs.examples(spark, data_dir)))
+    model = training.fit_boosted_trees(inputs.examples(spark, data_dir))
     save_model(spark, model, _model_path(spark, output))
     return model.score(inputs.traffic(spark, data_dir)).select("message_id", *_OUTCOME)
 

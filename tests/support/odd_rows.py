@@ -170,7 +170,8 @@ def _objects() -> list[dict]:
         prediction(0.1, timestamp=at(days=30), sensor_id=None),
     ]
     table = arrow_table("stored_predictions", rows)
-    foreign = pa.table({"Label": ["a", "b"], "day": [1, 1]})
+    ports = pa.array([80, 65535], "uint16")
+    foreign = pa.table({"Label": ["a", "b"], "day": [1, 1], "port": ports})
     whole = parquet_bytes(table)
     files = {
         "predictions/0 first.parquet": whole,
@@ -196,6 +197,7 @@ def _objects() -> list[dict]:
     entries.append({"path": "s3a://old/predictions/.hidden.parquet", "action": "delete"})
     log = "\n".join(["v1", *map(json.dumps, entries), '{"path": "s3a://old/predictions/ha'])
     files["predictions/_spark_metadata/99999"] = log.encode()
+    files["predictions/"] = b""
     return [
         {"object_name": name, "modified_at": START, "content": content}
         for name, content in files.items()

@@ -1,9 +1,11 @@
 """The commands, on plain files, in the order in which an operator would run them."""
 
 import re
+import shlex
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.support.tables import record_line
 from wirewatch.cli import build_parser
@@ -15,7 +17,7 @@ def run(spark, capsys):
     """Run a command and return what it printed, without the padding of tables."""
 
     def command(line: str) -> str:
-        args = build_parser().parse_args(line.split())
+        args = build_parser().parse_args(shlex.split(line))
         args.run(spark, args)
         return re.sub(r" *\| *", "|", capsys.readouterr().out)
 
@@ -32,24 +34,28 @@ def home(tmp_path):
 
 
 def test_publish_train_detect_and_look(run, home):
-    assert "|waiting|0|0|" in run(f"dashboard --store {home}/out")
+    out = shlex.quote(f"{home}/my output")
+    assert "|waiting|0|0|" in run(f"dashboard --store {out}")
 
     run(f"publish --capture {home}/live.txt --transport {home}/broker")
-    run(f"train --training {home}/train.txt --model {home}/model --condense")
-    detect = f"detect --transport {home}/broker --output {home}/out --model {home}/model"
+    run(f"train --training {home}/train.txt --model {home}/model")
+    detect = f"detect --transport {home}/broker --output {out} --model {home}/model"
     printed = run(f"{detect} --start earliest --drain")
     assert "Alerts, batch 0: 1 rows" in printed and "|3|3|1.0|" in printed
 
     for option in ("", "--committed", "--max-files 30"):
-        page = run(f"dashboard --store {home}/out {option}")
+        page = run(f"dashboard --store {out} {option}")
         assert "|attack_detected|3|1|" in page and "|tcp|9000|0|1.0|" in page
         assert "|Protocol|Source Bytes|Dest Bytes|Status (1=Blocked)|" in page
 
-    health = run(f"check --store {home}/out")
+    health = run(f"check --store {out}")
     assert "uncommitted" not in health and "missing" not in health
-    assert "|3|1|9020|0|" in run(f"compact --store {home}/out --output {home}/compacted")
+    assert "|3|1|9020|0|" in run(f"compact --store {out} --output {home}/compacted")
     assert run(f"show --table {home}/compacted").count("|tcp|") == 3
-    assert "|3|3|1.0|" in run(f"show --table {home}/out/accuracy")
+    assert "|3|3|1.0|" in run(f"show --table {out}/accuracy")
+    assert "|1|3|" in run(f"migrate --store {out} --output {home}/moved")
+    run(f"export --model {home}/model --output {home}/published")
+    assert PipelineModel.load(f"{home}/published").stages[-1].getNumTrees == 10
 
 
 def test_the_whole_system_in_one_command(run, home):

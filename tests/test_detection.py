@@ -1,7 +1,9 @@
 """The live detector: its outputs, its life cycle and its monitoring."""
 
+import os
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +16,11 @@ from wirewatch.models.trees import Node
 from wirewatch.plans.detection import jobs
 from wirewatch.schemas import MODEL_FEATURES, TRAFFIC_TYPES
 from wirewatch.sources.tables import stream_table
+from wirewatch.sources.topics import FolderTopic
 from wirewatch.streaming import monitors
 from wirewatch.streaming.detection import Detection, score_messages
 from wirewatch.streaming.job import Job
+from wirewatch.streaming.latency import LatencyMonitor
 
 # Blocks what sends more than 100 bytes.
 FOREST = SavedForest(
@@ -62,7 +66,7 @@ def test_the_rehearsed_stop_leaves_messages_to_come(spark, small_dir, monkeypatc
 
     monkeypatch.setattr(Job, "drain", look_and_drain)
     stored_in_the_end = jobs.resume_detection_after_stop(spark, small_dir).count()
-    assert 0 < stored_at_the_stop[0] < stored_in_the_end
+    assert 0 < stored_at_the_stop[-1] < stored_in_the_end
 
 
 def test_a_running_detector_reports_each_batch_in_full(spark, tmp_path, capsys):
@@ -87,10 +91,53 @@ def test_a_running_detector_reports_each_batch_in_full(spark, tmp_path, capsys):
     # A further start without new messages changes nothing.
     stored = detection.job().drain()
     assert stored.count() == 4 and stored.select("timestamp").distinct().count() == 2
-    assert tuples_of(detection.quarantine()) == tuples_of(stored.where("prediction = 1"))
+    attacks = stored.where("prediction = 1")
+    assert detection.quarantine().columns == attacks.columns
+    # Each output stamps its own processing time.
+    quarantined = detection.quarantine().drop("timestamp")
+    assert tuples_of(quarantined) == tuples_of(attacks.drop("timestamp"))
     assert tuples_of(detection.accuracy()) == [(4, 3, 0.75)]
 
 
+def test_every_alert_is_stored_however_many_are_shown(spark, tmp_path, capsys):
+    send(tmp_path, *(message_bytes(src_bytes=size) for size in range(1, 251)))
+    messages = stream_table(spark, str(tmp_path), "traffic_messages")
+    detection = Detection(messages, FOREST, f"{tmp_path}/output")
+    detection.job(shown=120).drain()
+    assert capsys.readouterr().out.count("|tcp ") == 120
+    assert tuples_of(detection.alerts.read(), "src_bytes") == list(zip(range(101, 251)))
+
+
+def test_all_outputs_read_the_topic_and_obey_the_trigger(spark, tmp_path):
+    send(tmp_path, message_bytes(src_bytes=500))
+    messages = stream_table(spark, str(tmp_path), "traffic_messages")
+    job = Detection(messages, FOREST, f"{tmp_path}/output").job()
+    with job.start(interval="100000 days"):
+        queries = job.queries.values()
+        while any(query.isActive and not query.lastProgress for query in queries):
+            time.sleep(0.1)
+        send(tmp_path, message_bytes(src_bytes=600))
+        time.sleep(1)
+        for query in queries:
+            assert query.lastProgress.batchId == 0 and not query.status["isTriggerActive"]
+            assert "traffic_messages" in query.lastProgress.sources[0].description
+
+
+def test_waits_count_from_when_each_message_reached_the_topic(spark, tmp_path):
+    now = int(time.time())
+    topic = FolderTopic(f"{tmp_path}/traffic_messages.parquet")
+    for age in (500, 30):
+        send(tmp_path, message_bytes(src_bytes=500))
+        os.utime(max(Path(topic.path).iterdir(), key=os.path.getmtime), (now - age, now - age))
+    job = Detection(topic.subscribe(spark, "", "earliest"), FOREST, f"{tmp_path}/out").job(False)
+    monitor = LatencyMonitor(job)
+    job.drain(watch=monitor.poll)
+    (row,) = rows_of(monitor.reports.read())
+    handling = round(1000 * (row["committed_at"].timestamp() - now))
+    assert 0 < handling < 1000 * (time.time() - now) and row["behind"]
+    assert (row["min_wait_ms"], row["max_wait_ms"]) == (30_000 + handling, 500_000 + handling)
+
+
 @pytest.mark.parametrize("run", [Job.drain, lambda job: job.start().wait()], ids=["drain", "wait"])
 def test_a_failing_output_ends_the_job(spark, small_dir, tmp_path, run):
     def fail(batch, batch_id):
@@ -98,7 +145,7 @@ def test_a_failing_output_ends_the_job(spark, small_dir, tmp_path, run):
 
     stream = stream_table(spark, small_dir, "quarantine_log")
     sound, failing = stream.writeStream.format("noop"), stream.writeStream.foreachBatch(fail)
-    job = Job(spark, str(tmp_path), {"sound": sound}, lambda: None, {"failing": failing})
+    job = Job(spark, str(tmp_path), {"sound": sound, "failing": failing}, lambda: None)
     with pytest.raises(StreamingQueryException, match="disk full"):
         run(job)
     assert spark.streams.active == []

@@ -7,7 +7,7 @@ from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.tables import frame, read_rows, record_line, write_table
 from wirewatch.models.training import train_from_csv
 from wirewatch.plans.ingest.jobs import load_training_csv
-from wirewatch.plans.steps.jobs import scan_training_csv
+from wirewatch.plans.steps.jobs import name_columns, scan_training_csv
 from wirewatch.sources.lines import LineFiles
 from wirewatch.sources.versions import ReplacedTable
 
@@ -38,6 +38,21 @@ def test_each_line_is_either_loaded_or_set_aside(spark, odd_dir, tmp_path):
     assert tuples_of(loaded.union(rejected)) == tuples_of(lines, "line_id")
 
 
+def test_no_line_ends_the_load_or_is_changed_by_it(spark, tmp_path):
+    lines = ["0," * 30_000, record_line(service="\0a\0", flag="\\")]
+    write_table(tmp_path, "training_lines", [{"line_id": 1, "line": line} for line in lines])
+    loaded = load_training_csv(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples_of(loaded, "service", "flag") == [("\0a\0", "\\")]
+    rejected = ReplacedTable(spark, f"{tmp_path}/out/rejected_lines").read()
+    assert tuples_of(rejected, "field_count") == [(30_001,)]
+
+
+def test_columns_of_another_width_cannot_be_named(spark, tmp_path):
+    write_table(tmp_path, "training_lines", [{"line_id": 1, "line": "0," * 41 + "normal"}])
+    with pytest.raises(ValueError, match="43 fields"):
+        name_columns(spark, str(tmp_path))
+
+
 def test_one_stray_value_widens_an_inferred_column(spark, tmp_path):
     lines = [record_line(), record_line(src_bytes=2**31, hot="0.5", land="?", urgent="")]
     rows = [{"line_id": place, "line": line} for place, line in enumerate(lines)]

@@ -9,10 +9,10 @@ from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.tables import at, frame, prediction
 from wirewatch.operators import quarantine
 from wirewatch.plans.store.jobs import dedupe_predictions
-from wirewatch.session import default_settings
+from wirewatch.session import TUNING, default_settings
 from wirewatch.sources.scratch import materialize, shared_folder
 from wirewatch.sources.tables import read_table
-from wirewatch.sources.versions import DailyTable, ReplacedTable
+from wirewatch.sources.versions import BatchTable, PartedTable, ReplacedTable, read_output
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -24,23 +24,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples_of(ReplacedTable(spark, str(tmp_path)).read()) == [(0,), (1,)]
 
 
-def test_a_batch_rewrites_only_its_days_and_clears_up_only_after_itself(
-    spark, tmp_path, monkeypatch
-):
+def test_a_batch_rewrites_only_its_days_and_clears_up_only_after_itself(spark, tmp_path):
     def rows(sensor_id: int, *days: int):
         stored = [prediction(sensor_id=sensor_id, timestamp=at(days=day)) for day in days]
         return frame(spark, "stored_predictions", stored).select("sensor_id", "timestamp")
 
-    def opened() -> DailyTable:
-        return DailyTable(spark, str(tmp_path), rows(0).schema, "timestamp")
+    def opened() -> PartedTable:
+        return PartedTable(spark, str(tmp_path), rows(0).schema, "timestamp", grace_batches=0)
 
-    monkeypatch.setattr(DailyTable, "GRACE_BATCHES", 0)
     opened().replace([], rows(0, 0, 1), batch_id=0)
-    of_earlier_run = opened().days()
+    of_earlier_run = opened().parts()
 
     table, (_, second) = opened(), sorted(of_earlier_run)
     table.replace([second], rows(1, 1), batch_id=1)
-    of_this_run = table.days()[second]
+    of_this_run = table.parts()[second]
     table.replace([second], rows(2, 1), batch_id=2)
     assert tuples_of(table.read()) == [(0, at(days=0)), (2, at(days=1))]
     assert (tmp_path / of_earlier_run[second]).exists() and not (tmp_path / of_this_run).exists()
@@ -48,6 +45,18 @@ def test_a_batch_rewrites_only_its_days_and_clears_up_only_after_itself(
         table.replace([second], rows(3, 0), batch_id=3)
 
 
+def test_old_batches_are_folded_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "FOLD", 3)
+    batches = range(995, 1005)
+    for batch in batches:
+        rows = spark.range(batch, batch + 1, numPartitions=1)
+        stored = BatchTable(spark, str(tmp_path), "id long").append(rows, batch)
+        assert tuples_of(stored) == [(batch,)]
+    table = read_output(spark, str(tmp_path))
+    assert tuples_of(table) == list(zip(batches))
+    assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == 2
+
+
 def test_backfill_keeps_the_quarantine_and_a_rerun_adds_nothing(spark, odd_dir, tmp_path):
     predictions = read_table(spark, odd_dir, "stored_predictions")
     before = read_table(spark, odd_dir, "quarantine_log")
@@ -69,6 +78,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_the_tuning_holds_until_a_result_is_computed(spark, small_dir):
+    untuned = spark.newSession()
+    for key in TUNING:
+        untuned.conf.unset(key)
+    dedupe_predictions(untuned, small_dir)
+    assert {key: untuned.conf.get(key) for key in TUNING} == TUNING
+
+
 def test_jobs_leave_the_users_settings_alone(spark, small_dir):
     before = spark.conf.getAll
     defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}

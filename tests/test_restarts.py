@@ -12,6 +12,7 @@ from tests.support.tables import at, message_bytes, prediction, read_rows, write
 from wirewatch.plans import inputs
 from wirewatch.plans.catalog import all_jobs
 from wirewatch.sources.tables import stream_table
+from wirewatch.streaming import monitors
 from wirewatch.streaming.routing import score_without_retries
 
 # Each job and the table that it streams.
@@ -61,6 +62,19 @@ def test_late_rows_and_a_repeated_batch_change_nothing(spark, odd_dir, tmp_path,
         assert_matches_sql(job(spark, tables, str(output)), job, tables)
 
 
+@pytest.mark.parametrize("monitor", [monitors.attack_bursts, monitors.throttled_alerts])
+def test_a_late_row_rewrites_one_part(spark, tmp_path, monitor):
+    def files_after(rows: list[dict]) -> set[str]:
+        write_table(tmp_path, "quarantine_log", rows)
+        stream = stream_table(spark, str(tmp_path), "quarantine_log")
+        return set(monitor(stream, f"{tmp_path}/output").drain().inputFiles())
+
+    history = [prediction(sensor_id=n // 3, timestamp=at(days=n % 3, hours=9)) for n in range(30)]
+    before = files_after(history)
+    after = files_after([prediction(sensor_id=4, timestamp=at(hours=9, minutes=-1))])
+    assert len(before) > 9 and len(before - after) == len(after - before) == 1
+
+
 def test_a_stop_while_the_first_offset_is_written_does_not_block_a_restart(spark, tmp_path):
     offsets = tmp_path / "output/checkpoints/accuracy/offsets"
     offsets.mkdir(parents=True)

@@ -8,14 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.tables import read_rows
+from tests.support.tables import at, frame, prediction, read_rows
 from wirewatch.operators import store
+from wirewatch.operators.retention import RetainedPredictions
 from wirewatch.plans import inputs
 from wirewatch.plans.steps.jobs import scan_predictions, union_prediction_files
 from wirewatch.plans.store import jobs
 from wirewatch.schemas import PREDICTION_TYPES, TRAFFIC_TYPES
-from wirewatch.sources.files import Address
-from wirewatch.sources.objects import arrow_uri, restore_folder
+from wirewatch.sources import versions
+from wirewatch.sources.objects import ArchivedStore, FolderStore
+from wirewatch.sources.transfer import s3_options, write_files
 from wirewatch.sources.versions import ReplacedTable
 
 PLAIN = ("sensor_id", *TRAFFIC_TYPES, "timestamp", "prediction")
@@ -65,25 +67,22 @@ def blocked(rows: list[dict]) -> list[dict]:
 
 def test_scan_gives_every_row_with_its_place(spark, odd_dir, files):
     expected = [
-        flat(row) | {"object_name": name, "row_index": at, "features": written_out(row["features"])}
+        flat(row) | {"object_name": name, "row_index": n, "features": written_out(row["features"])}
         for name, rows in files.items()
-        for at, row in enumerate(rows)
+        for n, row in enumerate(rows)
     ]
     assert_same_rows(jobs.scan_prediction_store(spark, odd_dir), expected)
 
 
-def test_parquet_source_skips_hidden_files_and_those_with_clashing_types(spark, odd_dir, files):
-    shown = [name for name in files if "/." not in name and "/_" not in name]
-    # To Spark, the text column Label of this file is the integer column label.
-    shown.remove("predictions/foreign.parquet")
-    expected = [flat(row) for name in shown for row in files[name]]
-    assert_same_rows(scan_predictions(spark, odd_dir), expected)
+def test_no_readable_file_is_skipped(spark, odd_dir, all_rows):
+    assert_same_rows(scan_predictions(spark, odd_dir), map(flat, all_rows))
 
 
 def test_union_keeps_columns_that_only_some_files_have(spark, odd_dir, all_rows):
     combined = rows_of(union_prediction_files(spark, odd_dir))
     assert tuples_of(combined, *PLAIN) == tuples_of(all_rows, *PLAIN)
     assert sorted(row["Label_"] for row in combined if row["Label_"]) == ["a", "b"]
+    assert sorted(row["port"] for row in combined if row["port"]) == [80, 65535]
 
 
 def test_snapshot_shows_counters_and_latest_incidents(spark, odd_dir, all_rows):
@@ -146,11 +145,77 @@ def test_compaction_copies_committed_rows_once_however_often_it_runs(
     assert len(list(Path(table.latest()).glob("day=*/*.parquet"))) == len(by_day)
 
 
-def test_a_folder_has_the_same_problems_as_its_archive(spark, odd_dir):
-    in_folder = store.file_problems(inputs.store_folder(spark, odd_dir))
-    in_archive = jobs.find_uncommitted_files(spark, odd_dir)
-    listed = "startswith(object_name, 'predictions/')"
-    assert_same_rows(in_folder.where(listed), in_archive.where(listed))
+def test_a_folder_reads_like_its_archive(spark, odd_dir, objects, tmp_path):
+    root = tmp_path / "a store+[1]"
+    for name, content in objects.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        if not name.endswith("/"):
+            (root / name).write_bytes(content)
+    folder = FolderStore(spark, str(root), store.PREDICTIONS_PREFIX)
+    assert_same_rows(store.flat_rows(folder), jobs.scan_prediction_store(spark, odd_dir))
+    ((found, *counts),) = tuples_of(jobs.audit_prediction_store(spark, odd_dir))
+    # A folder has no object that marks it.
+    assert tuples_of(store.audit(folder)) == [(found - 1, *counts)]
+
+
+def test_any_object_name_can_be_read(spark, objects):
+    stems = ["../up", "a", "a.parquet/b", "x:y//z", "é" * 400, "line\nbreak"]
+    names = sorted(f"predictions/{stem}.parquet" for stem in stems)
+    contents = [objects["predictions/bare.parquet"]] * len(names)
+    archive = spark.createDataFrame(pa.table({"object_name": names, "content": contents}))
+    rows = store.flat_rows(ArchivedStore(archive)).where("row_index = 0")
+    assert tuples_of(rows, "object_name") == list(zip(names))
+
+
+def test_the_dashboard_reads_no_vector_and_the_preview_stages_few_files(spark, odd_dir, capsys):
+    rows = store.dashboard_rows(store.first_files(inputs.store_archive(spark, odd_dir), 4))
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Arrow" not in plan and "probability" not in plan
+    assert len(rows.inputFiles()) == 4
+
+
+def test_migration_commits_exact_copies_of_the_committed_readable_files(
+    spark, odd_dir, objects, files, tmp_path
+):
+    def is_readable(name: str) -> bool:
+        try:
+            return bool(pq.read_metadata(pa.BufferReader(objects[name])))
+        except (pa.ArrowInvalid, OSError):
+            return False
+
+    problems = tuples_of(jobs.find_uncommitted_files(spark, odd_dir), "object_name", "problem")
+    names = [name for name in files if (name, "uncommitted") not in problems and is_readable(name)]
+    expected = [(n, len(objects[n]), len(files[n]), len(blocked(files[n]))) for n in names]
+    new, newer = tmp_path / "new store", tmp_path / "newer"
+    for _ in range(2):
+        assert tuples_of(jobs.migrate_prediction_store(spark, odd_dir, str(new))) == expected
+    assert all((new / name).read_bytes() == objects[name] for name in names)
+    assert "s3a:" not in (new / "predictions/_spark_metadata/0").read_text()
+
+    (new / "predictions/stray.parquet").write_bytes(objects["predictions/bare.parquet"])
+    as_output = spark.read.schema("prediction double").parquet(f"{new}/predictions")
+    assert as_output.count() == sum(row[2] for row in expected)
+    assert tuples_of(jobs.migrate_prediction_store(spark, "", str(newer), str(new))) == expected
+
+
+def test_expiry_that_breaks_off_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    def fail(*given, **options):
+        raise InterruptedError
+
+    rows = [prediction(timestamp=at(hours=hours)) for hours in (1, 25, 30, 30, 50)]
+    table = RetainedPredictions(spark, str(tmp_path))
+    table.load_once(frame(spark, "stored_predictions", rows))
+    first_day, _, last_day = (folder for _, folder in sorted(table.rows.parts().items()))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(versions, "_write_note", fail)
+        table.expire(at(hours=30))
+    for each in (table, RetainedPredictions(spark, str(tmp_path))):
+        each.expire(at(hours=30))
+        counters = tuples_of(each.counters(), "kept_rows", "expired_rows", "blocked_threats")
+        assert counters == [(0, 1, 1), (1, 0, 1), (2, 1, 3)]
+    assert_same_rows(table.rows.read(), rows[2:])
+    assert not (tmp_path / first_day).exists() and last_day in table.rows.parts().values()
 
 
 def test_a_missing_folder_is_no_data(spark, empty_dir):
@@ -161,22 +226,28 @@ def test_a_missing_folder_is_no_data(spark, empty_dir):
         assert job(spark, empty_dir).isEmpty()
 
 
-def test_restoring_stays_inside_a_new_folder(spark, tmp_path):
+def test_copies_stay_inside_their_folder(spark, tmp_path):
     archive = spark.createDataFrame(pa.table({"object_name": ["../outside"], "content": [b"x"]}))
-    with pytest.raises(FileExistsError):
-        restore_folder(archive, str(tmp_path))
     with pytest.raises(Exception, match="leads out of the folder"):
-        restore_folder(archive, f"{tmp_path}/store")
+        write_files(archive, f"{tmp_path}/store").collect()
     assert not (tmp_path / "outside").exists()
 
 
-@pytest.mark.parametrize(
-    "address, endpoint, uri",
-    [
-        (Address("hdfs", "node:8020", "/a"), "ignored", "hdfs://node:8020/"),
-        (Address("s3a", "b", "/a"), None, "s3://b/"),
-        (Address("s3a", "b", "/"), "http://s:81", "s3://b/?scheme=http&endpoint_override=s%3A81"),
-    ],
-)
-def test_tasks_are_given_the_store_that_the_session_uses(address, endpoint, uri):
-    assert arrow_uri(address, endpoint) == uri
+def test_tasks_are_given_the_storage_settings_of_the_session():
+    # The keys are made up for the test.
+    settings = {
+        "fs.s3a.endpoint": "store:9000",
+        "fs.s3a.access.key": "anyone",
+        "fs.s3a.bucket.new.access.key": "owner",
+        "fs.s3a.secret.key": "open sesame",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.connection.ssl.enabled": "false",
+    }
+    assert s3_options(settings.get, "new") == {
+        "endpoint_override": "store:9000",
+        "access_key": "owner",
+        "secret_key": "open sesame",
+        "scheme": "http",
+        "force_virtual_addressing": False,
+    }
+    assert s3_options({}.get, "new") == {"scheme": "https", "force_virtual_addressing": True}

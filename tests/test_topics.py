@@ -37,6 +37,15 @@ def test_a_subscription_starts_at_the_latest_offsets_only_once(spark, tmp_path):
     assert received() == [(b"stopped",), (b"while",)]
 
 
+def test_the_start_offsets_reach_the_scan(spark, tmp_path, capsys):
+    topic, folder = open_topic(str(tmp_path)), f"{tmp_path}/job"
+    topic.publish(messages(spark, b"one", b"two").coalesce(1))
+    job = append_to_table(topic.subscribe(spark, folder), folder, "received")
+    job.drain()
+    job.queries["received"].explain()
+    assert "GreaterThanOrEqual(topic_offset,2)" in capsys.readouterr().out
+
+
 def test_a_mistyped_data_folder_is_not_taken_for_an_idle_topic(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="traffic_messages"):
         archive_full_messages(spark, str(tmp_path))

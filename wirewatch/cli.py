@@ -9,17 +9,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from wirewatch.models.forest import SavedForest
+from wirewatch.models.portable import publish_forest
 from wirewatch.models.registry import load_model
 from wirewatch.models.training import DEFAULT_SEED, train_from_csv
-from wirewatch.operators import dashboard, store
+from wirewatch.operators import dashboard, migration, store
 from wirewatch.operators.messages import WIDE_TRAFFIC_TYPES, encode_messages
 from wirewatch.operators.records import captured_records
 from wirewatch.plans.catalog import all_jobs
 from wirewatch.schemas import PREDICTIONS, TRAFFIC_TYPES
 from wirewatch.session import build_session
-from wirewatch.sources.files import Location
 from wirewatch.sources.lines import LineFiles
-from wirewatch.sources.objects import Objects
+from wirewatch.sources.objects import FolderStore
 from wirewatch.sources.predictions import read_committed
 from wirewatch.sources.tables import stream_parquet
 from wirewatch.sources.topics import DEFAULT_TOPIC, Start, Topic, open_topic
@@ -28,6 +29,7 @@ from wirewatch.streaming import monitors, routing
 from wirewatch.streaming.detection import Detection
 from wirewatch.streaming.job import Job
 from wirewatch.streaming.latency import LONGEST_WAIT, LatencyMonitor
+from wirewatch.streaming.sinks import ROWS_PRINTED
 from wirewatch.system import run_system
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -61,7 +63,15 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the forest from the training CSV and save it."""
-    train_from_csv(spark, LineFiles(args.training), args.model, args.seed, args.condense)
+    train_from_csv(spark, LineFiles(args.training), args.model, args.seed)
+
+
+def export_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the saved forest as a plain MLlib pipeline at a fixed location."""
+    model = load_model(spark, args.model)
+    if not isinstance(model, SavedForest):
+        raise SystemExit(f"{args.model} serves no forest on the three live features")
+    publish_forest(spark, model, args.output)
 
 
 def detect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,7 +82,7 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     model = load_model(spark, model_path)
     messages = _topic(args).subscribe(spark, args.output, args.start)
     types = WIDE_TRAFFIC_TYPES if args.wide else TRAFFIC_TYPES
-    job = Detection(messages, model, args.output, types).job()
+    job = Detection(messages, model, args.output, types).job(shown=args.shown)
     latency = LatencyMonitor(job, timedelta(seconds=args.longest_wait))
     if args.drain:
         job.drain(watch=latency.poll)
@@ -91,7 +101,8 @@ def tap(spark: SparkSession, args: argparse.Namespace) -> None:
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the detector's output to keep counters, accuracy, floods, bursts or alerts current."""
     make_job, table = _MONITORS[args.kind]
-    rows = stream_parquet(spark, f"{args.store}/{table}", f"{PREDICTIONS}, sent_at timestamp")
+    columns = f"{PREDICTIONS}, sent_at timestamp, day date"
+    rows = stream_parquet(spark, f"{args.store}/{table}", columns)
     _keep_up(make_job(rows, args.output), args)
 
 
@@ -126,18 +137,24 @@ def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def check_store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the health of the prediction folder, and the files that disagree with its log."""
-    files = _store(spark, args).frozen()
+    files = _store(spark, args)
     store.audit(files).show()
-    store.file_problems(files, _logged_root(spark, args)).show(truncate=False)
+    store.file_problems(files).show(truncate=False)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the committed prediction files as a table of few files per day."""
     table = ReplacedTable(spark, args.output)
-    compacted = store.compact(_store(spark, args), table, _logged_root(spark, args))
+    compacted = store.compact(_store(spark, args), table)
     store.daily_totals(compacted).orderBy(F.desc("day")).show(truncate=False)
 
 
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the committed prediction files to another store, and commit them there."""
+    copies = migration.migrate(_store(spark, args), args.output)
+    copies.agg(F.count("*").alias("files"), F.sum("rows_loaded").alias("rows")).show()
+
+
 def whole_system(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish, train, detect until the topic is drained, and print the counters."""
     training, capture = LineFiles(args.training), LineFiles(args.capture, args.tags)
@@ -167,13 +184,8 @@ def _topic(args: argparse.Namespace) -> Topic:
     return open_topic(args.transport, args.topic, tuple(args.tags), args.batch_size)
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> Objects:
-    return Objects.in_folder(spark, args.store, store.PREDICTIONS_PREFIX)
-
-
-def _logged_root(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Return the store's folder within its bucket, with which the logged paths begin."""
-    return Location(spark, args.store).address().path
+def _store(spark: SparkSession, args: argparse.Namespace) -> FolderStore:
+    return FolderStore(spark, args.store, store.PREDICTIONS_PREFIX)
 
 
 def start_position(text: str) -> Start:
@@ -190,6 +202,7 @@ _READERS = {
     int: int,
     int | None: int,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
     Start: start_position,
 }
@@ -206,12 +219,12 @@ _OPTIONS = {
     "topic": {"default": DEFAULT_TOPIC, "help": "name of the topic (default: %(default)s)"},
     "tags": {"nargs": "+", "default": [], "help": "names of integers that precede each record"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "random seed of the forest"},
-    "condense": {"action": "store_true", "help": "merge like examples first, for huge files"},
+    "shown": {"type": int, "default": ROWS_PRINTED, "help": "alerts to print per batch"},
     "strict": {"action": "store_true", "help": "fail on a bad number instead of sending null"},
     "follow": {"metavar": "FOLDER", "help": "go on as files arrive, keeping the progress here"},
     "start": {"type": start_position, "default": "latest", "help": "latest, earliest or a time"},
     "interval": {"help": "time between batches, such as '10 seconds'"},
-    "batch-size": {"type": int, "help": "most messages in a batch, or most files of a folder"},
+    "batch-size": {"type": int, "help": "most messages in a batch, or most bytes of a folder"},
     "wide": {"action": "store_true", "help": "also score transfers beyond 32 bits"},
     "drain": {"action": "store_true", "help": "handle the input that is there, then stop"},
     "longest-wait": {
@@ -243,9 +256,10 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("publish", publish, "capture transport", "topic tags strict follow")
-    add("train", train, "training model", "seed condense")
+    add("train", train, "training model", "seed")
+    add("export", export_model, "model output")
     subscribing = "topic tags start interval batch-size drain"
-    scoring = "training model seed wide longest-wait"
+    scoring = "training model seed wide longest-wait shown"
     add("detect", detect, "transport output", f"{subscribing} {scoring}")
     tapping = add("tap", tap, "transport output", subscribing)
     tapping.add_argument("kind", choices=_TOPIC_JOBS)
@@ -255,6 +269,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("dashboard", show_dashboard, "store", "committed max-files refresh")
     add("check", check_store, "store")
     add("compact", compact, "store output")
+    add("migrate", migrate, "store output")
     add("system", whole_system, "training capture transport output", "topic tags seed")
 
     jobs = all_jobs()

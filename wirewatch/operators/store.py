@@ -10,7 +10,7 @@ from wirewatch.functions.vectors import vector_values
 from wirewatch.functions.verdicts import is_blocked
 from wirewatch.operators import dashboard
 from wirewatch.session import cached
-from wirewatch.sources.objects import Objects
+from wirewatch.sources.objects import Store
 from wirewatch.sources.scratch import materialize
 from wirewatch.sources.versions import ReplacedTable
 
@@ -18,7 +18,8 @@ PREDICTIONS_PREFIX = "predictions/"
 COMMIT_LOG_PREFIX = f"{PREDICTIONS_PREFIX}_spark_metadata/"
 PREVIEW_FILES = 30
 
-_SCHEME_AND_BUCKET = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?/"
+# Euclid's algorithm needs no more steps for any two 64-bit numbers.
+_EUCLID_STEPS = 92
 
 
 def _is_prediction_file() -> Column:
@@ -26,25 +27,27 @@ def _is_prediction_file() -> Column:
     return name.startswith(PREDICTIONS_PREFIX) & name.endswith(".parquet")
 
 
-def prediction_files(store: Objects) -> Objects:
+def prediction_files(store: Store) -> Store:
     """Keep the ``.parquet`` files of the prediction folder, at any depth, committed or not."""
     return store.where(_is_prediction_file())
 
 
-def first_files(store: Objects, max_files: int = PREVIEW_FILES) -> Objects:
+def first_files(store: Store, max_files: int = PREVIEW_FILES) -> Store:
     """Keep the first prediction files in the order of their names."""
-    return store.only(prediction_files(store).listing.orderBy("object_name").limit(max_files))
+    names = prediction_files(store).listing().select("object_name").orderBy("object_name")
+    return store.where(F.col("object_name").isin([name for (name,) in names.take(max_files)]))
 
 
 def _columns(*names: str) -> str:
     return schemas.ddl({name: schemas.PREDICTION_TYPES[name] for name in names})
 
 
-def flat_rows(store: Objects) -> DataFrame:
+def flat_rows(store: Store) -> DataFrame:
     """Return every stored row with its file and place, and with its vectors unpacked."""
     return (
         prediction_files(store)
-        .parquet_rows(_columns(*(n for n in schemas.PREDICTION_TYPES if n != "raw_prediction")))
+        .parquet_files()
+        .rows(_columns(*(n for n in schemas.PREDICTION_TYPES if n != "raw_prediction")))
         .select(
             "object_name",
             "row_index",
@@ -58,36 +61,44 @@ def flat_rows(store: Objects) -> DataFrame:
     )
 
 
-def all_columns(store: Objects, max_files: int | None = None) -> DataFrame:
+def all_columns(store: Store, max_files: int | None = None) -> DataFrame:
     """Combine the prediction files, or the first few, by name of every column that any has."""
     files = prediction_files(store) if max_files is None else first_files(store, max_files)
-    files = files.frozen()
-    return files.parquet_rows(files.parquet_schema(schemas.PREDICTIONS, reserved=["day"]))
+    return files.parquet_files().all_columns(schemas.PREDICTIONS, reserved=["day"])
 
 
-def dashboard_snapshot(store: Objects, shown: int = dashboard.INCIDENTS_SHOWN) -> DataFrame:
+def dashboard_rows(store: Store) -> DataFrame:
+    """Read just the five columns that the dashboard needs."""
+    shown = _columns("timestamp", *dashboard.INCIDENT_HEADINGS)
+    return prediction_files(store).parquet_files().rows(shown).drop("object_name", "row_index")
+
+
+def dashboard_snapshot(store: Store, shown: int = dashboard.INCIDENTS_SHOWN) -> DataFrame:
     """Return the dashboard's data, opening each file once for counters and incidents alike."""
-    rows = prediction_files(store).parquet_rows(_columns("timestamp", *dashboard.INCIDENT_HEADINGS))
-    with cached(rows.drop("object_name", "row_index")) as narrow:
-        return dashboard.snapshot(narrow, shown)
+    with cached(dashboard_rows(store)) as rows:
+        return dashboard.snapshot(rows, shown)
+
+
+def rows_by_file(files: Store, listing: DataFrame) -> DataFrame:
+    """Add ``rows_loaded`` and ``blocked`` to a listing of the files; a bad one has none."""
+    rows = files.parquet_files().rows(_columns("prediction"))
+    listed = (F.max(name).alias(name) for name in listing.columns if name != "object_name")
+    counts = F.count("row_index").alias("rows_loaded"), F.count_if(is_blocked()).alias("blocked")
+    both = rows.unionByName(listing, allowMissingColumns=True)
+    return both.groupBy("object_name").agg(*listed, *counts)
 
 
-def preview(store: Objects, max_files: int = PREVIEW_FILES) -> DataFrame:
+def preview(store: Store, max_files: int = PREVIEW_FILES) -> DataFrame:
     """Count the rows of each of the first prediction files, and open no other file."""
-    taken = first_files(store, max_files).frozen()
-    rows = taken.parquet_rows(_columns("prediction"))
-    return (
-        rows.unionByName(taken.listing.select("object_name"), allowMissingColumns=True)
-        .groupBy("object_name")
-        .agg(F.count("row_index").alias("rows_loaded"), F.count_if(is_blocked()).alias("blocked"))
-        .select(F.row_number().over(Window.orderBy("object_name")).alias("position"), "*")
-    )
+    taken = first_files(store, max_files)
+    counted = rows_by_file(taken, taken.listing().select("object_name"))
+    return counted.select(F.row_number().over(Window.orderBy("object_name")).alias("position"), "*")
 
 
-def audit(store: Objects) -> DataFrame:
+def audit(store: Store) -> DataFrame:
     """Count the prediction folder's objects, its good and bad files, and its rows and repeats."""
-    folder = store.where(F.col("object_name").startswith(PREDICTIONS_PREFIX)).frozen()
-    listed = folder.listing.agg(
+    folder = store.where(F.col("object_name").startswith(PREDICTIONS_PREFIX))
+    listed = folder.listing().agg(
         F.count("*").alias("objects_found"),
         F.count_if(_is_prediction_file()).alias("files_tried"),
     )
@@ -112,29 +123,28 @@ def audit(store: Objects) -> DataFrame:
     )
 
 
-def committed_files(store: Objects, logged_root: str = "") -> DataFrame:
-    """Return ``object_name`` and ``logged_bytes`` of each file that a commit log adds.
-
-    Logs hold full addresses. ``logged_root`` is the folder within the bucket that was the store's
-    root when they were written.
-    """
-    logs = store.where(F.col("object_name").startswith(COMMIT_LOG_PREFIX))
+def committed_files(store: Store) -> DataFrame:
+    """Return ``object_name`` and ``logged_bytes`` of each file that a commit log adds."""
+    logs = store.where(F.col("object_name").startswith(COMMIT_LOG_PREFIX)).contents()
     entry = F.from_json("line", "path string, size bigint, action string")
-    added = logs.text_lines().select(F.inline(F.array(entry))).where(F.col("action") == "add")
-    name = F.regexp_replace("path", _SCHEME_AND_BUCKET, "")
-    if root := logged_root.strip("/"):
-        name = F.regexp_replace(name, rf"\A\Q{root}/\E", "")
     return (
-        added.where(F.col("path").isNotNull())
-        .groupBy(name.alias("object_name"))
+        logs.select(F.explode(F.split(F.col("content").cast("string"), "\n")).alias("line"))
+        .select(F.inline(F.array(entry)))
+        .where((F.col("action") == "add") & F.col("path").isNotNull())
+        .groupBy(store.name_of_logged(F.col("path")).alias("object_name"))
         .agg(F.max("size").alias("logged_bytes"))
     )
 
 
-def file_problems(store: Objects, logged_root: str = "") -> DataFrame:
+def committed_predictions(store: Store) -> Store:
+    """Keep the prediction files that a commit log adds."""
+    return prediction_files(store).among(materialize(committed_files(store)))
+
+
+def file_problems(store: Store) -> DataFrame:
     """List files that are ``uncommitted``, and committed ones that are missing or damaged."""
-    logged = committed_files(store, logged_root).withColumn("committed", F.lit(True))
-    stored = store.listing.select("object_name", F.col("size").alias("stored_bytes"))
+    logged = committed_files(store).withColumn("committed", F.lit(True))
+    stored = store.listing().select("object_name", F.col("size").alias("stored_bytes"))
     problem = (
         F.when(F.col("committed").isNull() & _is_prediction_file(), "uncommitted")
         .when(F.col("stored_bytes").isNull(), "missing")
@@ -147,10 +157,9 @@ def file_problems(store: Objects, logged_root: str = "") -> DataFrame:
     )
 
 
-def compact(store: Objects, output: ReplacedTable, logged_root: str = "") -> DataFrame:
+def compact(store: Store, output: ReplacedTable) -> DataFrame:
     """Rewrite the committed prediction files, with all their columns, as a table stored by day."""
-    committed = materialize(committed_files(store, logged_root))
-    rows = all_columns(store.only(store.listing.join(committed, "object_name", "left_semi")))
+    rows = all_columns(committed_predictions(store))
     by_day = rows.drop("object_name", "row_index").withColumn("day", utc_day("timestamp"))
     return output.replace(by_day, partition_by=["day"])
 
@@ -167,6 +176,18 @@ def daily_totals(compacted: DataFrame) -> DataFrame:
     )
 
 
+def _common_divisor(numbers: Column) -> Column:
+    """Return the greatest common divisor of an array of positive numbers."""
+
+    def step(pair: Column, _: Column) -> Column:
+        return F.when(pair[1] == 0, pair).otherwise(F.array(pair[1], pair[0] % pair[1]))
+
+    def of_two(one: Column, other: Column) -> Column:
+        return F.aggregate(F.array_repeat(F.lit(0), _EUCLID_STEPS), F.array(one, other), step)[0]
+
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), of_two)
+
+
 def replayed_batches(predictions: DataFrame) -> DataFrame:
     """Find the batches that were stored more than once, and the rows that they have too many.
 
@@ -181,13 +202,11 @@ def replayed_batches(predictions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("kinds"),
             F.sum("copies").alias("stored_rows"),
-            F.min("copies").alias("times_written"),
             # A batch of n rows cannot have more than sqrt(2n) different counts.
-            F.collect_set("copies").alias("counts"),
+            _common_divisor(F.collect_set("copies")).alias("times_written"),
         )
     )
-    is_replayed = (times > 1) & F.forall("counts", lambda copies: copies % times == 0)
     surplus = F.col("stored_rows") - quotient(F.col("stored_rows"), times)
-    return batches.where(is_replayed & (F.col("kinds") > 1)).select(
+    return batches.where((times > 1) & (F.col("kinds") > 1)).select(
         "batch_time", "times_written", "stored_rows", surplus.alias("surplus_rows")
     )

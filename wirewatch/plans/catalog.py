@@ -8,7 +8,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wirewatch.session import TUNING, default_settings
+from wirewatch.session import TUNING, set_defaults
 
 AREAS = ("ingest", "detection", "store", "evaluation", "threats", "training", "steps")
 
@@ -18,12 +18,15 @@ _jobs: dict[str, TableJob] = {}
 
 
 def table_job(job: TableJob) -> TableJob:
-    """Offer a job on the command line, and have it tune any session for as long as it runs."""
+    """Offer a job on the command line, and have it tune any session that it is given.
+
+    The tuning stays, since a job's result is computed only after the job has returned it.
+    """
 
     @wraps(job)
     def tuned(spark: SparkSession, *args, **options) -> DataFrame:
-        with default_settings(spark, TUNING):
-            return job(spark, *args, **options)
+        set_defaults(spark, TUNING)
+        return job(spark, *args, **options)
 
     _jobs[job.__name__] = tuned
     return tuned

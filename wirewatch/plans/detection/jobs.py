@@ -17,6 +17,7 @@ from wirewatch.sources.topics import Start, open_topic
 from wirewatch.streaming import routing
 from wirewatch.streaming.detection import Detection, raise_alerts, score_messages, track_accuracy
 from wirewatch.streaming.latency import LONGEST_WAIT, LatencyMonitor
+from wirewatch.streaming.sinks import ROWS_PRINTED
 from wirewatch.system import run_system
 
 REPLAY_FROM = datetime(2026, 3, 23, tzinfo=UTC)
@@ -27,17 +28,22 @@ _VERDICT = ("attack_probability", "prediction")
 
 @table_job
 def detect_intrusions_live(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    shown: int = ROWS_PRINTED,
 ) -> DataFrame:
     """Train a forest, score the live stream, quarantine attacks, and print alerts and accuracy.
 
-    Returns the stored predictions, with whether each is quarantined and the last accuracy.
+    Returns the stored predictions, with whether each is quarantined and the last accuracy. All
+    alerts are stored, and the first ``shown`` of each batch are printed.
     """
     folder = inputs.output_folder(spark, output)
     training = inputs.line_files(spark, data_dir, "training_lines")
     model = train_from_csv(spark, training, f"{folder}/model", seed)
     detection = Detection(inputs.message_stream(spark, data_dir, folder), model, folder)
-    detection.job().drain()
+    detection.job(shown=shown).drain()
     return detection.with_quarantine_copies("message_id").select(
         "message_id",
         *TRAFFIC_TYPES,
@@ -49,12 +55,13 @@ def detect_intrusions_live(
 
 @table_job
 def resume_detection_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a restart: stop the detector halfway through the topic and start it again.
+    """Rehearse a restart: stop the detector partway through the topic and start it again.
 
     Returns the stored predictions, each with its number of copies in the quarantine.
     """
     folder = scratch_folder(spark)
-    messages = inputs.message_stream(spark, data_dir, folder, batches=2)
+    feed, messages = inputs.replay(spark, data_dir, folder, batches=3)
+    feed.drain()
     detection = Detection(messages, inputs.forest(spark, data_dir), folder)
 
     # The first batch runs at once and the second would be years away, so the stop comes between.
@@ -120,7 +127,11 @@ def stream_running_accuracy(
 
 @table_job
 def replay_topic_from_time(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: Start = REPLAY_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: Start = REPLAY_FROM,
+    shown: int = ROWS_PRINTED,
 ) -> DataFrame:
     """Subscribe to the topic at a chosen position, and raise alerts for the attacks from there."""
     folder = inputs.output_folder(spark, output)
@@ -128,7 +139,7 @@ def replay_topic_from_time(
     scored = score_messages(messages, inputs.forest(spark, data_dir)).select(
         "message_id", "topic_partition", "topic_offset", "sent_at", *MODEL_FEATURES, *_VERDICT
     )
-    return raise_alerts(scored, folder).drain().drop("prediction")
+    return raise_alerts(scored, folder, shown).drain().drop("prediction")
 
 
 @table_job
@@ -161,15 +172,17 @@ def stream_swap_forest(
 def stream_detection_latency(
     spark: SparkSession, data_dir: str, batches: int = 3, longest_wait: timedelta = LONGEST_WAIT
 ) -> DataFrame:
-    """Measure how long attacks wait for quarantine while the detector works off the topic.
+    """Publish the recorded messages to a running detector, and time their way into quarantine.
 
-    Returns a row for each batch committed to quarantine, with the waits of its attacks. Messages
-    that were recorded earlier count as arriving when the job starts. ``behind`` is set, and a
-    warning logged, if a wait exceeds ``longest_wait``.
+    Returns a row for each batch committed to quarantine, with its attacks' waits since each really
+    reached the topic. ``behind`` is set, and a warning logged, if one exceeds ``longest_wait``.
     """
     folder = scratch_folder(spark)
-    messages = inputs.message_stream(spark, data_dir, folder, batches)
+    feed, messages = inputs.replay(spark, data_dir, folder, batches)
     job = Detection(messages, inputs.forest(spark, data_dir), folder).job(report=False)
-    monitor = LatencyMonitor(job, longest_wait, count_downtime=False)
-    job.drain(watch=monitor.poll)
+    monitor = LatencyMonitor(job, longest_wait)
+    with job.start():
+        feed.drain(watch=monitor.poll)
+        job.catch_up()
+        monitor.poll()
     return monitor.reports.read()

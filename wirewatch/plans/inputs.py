@@ -1,22 +1,30 @@
 """The tables of a data folder, in the forms that the jobs take."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirewatch.models.forest import SavedForest
 from wirewatch.operators.messages import scorable_traffic
 from wirewatch.operators.records import drop_incomplete, with_label
-from wirewatch.operators.store import PREDICTIONS_PREFIX
-from wirewatch.schemas import TABLES
 from wirewatch.sources.files import Location
 from wirewatch.sources.lines import LineFiles
-from wirewatch.sources.objects import Objects, restore_folder
+from wirewatch.sources.objects import ArchivedStore
 from wirewatch.sources.scratch import scratch_folder
-from wirewatch.sources.tables import divide_table, read_table, table_path
+from wirewatch.sources.tables import cluster_batch_bytes, read_table, stream_table, table_path
 from wirewatch.sources.topics import FolderTopic
+from wirewatch.streaming.job import Job
+from wirewatch.streaming.sinks import parquet_sink
 
 MESSAGE_TAGS = ("message_id", "sensor_id")
 
+_REPLAY_FILE_BYTES = 128 << 20
+
+# Small row groups let all cores share a batch of few files. Messages hardly ever repeat.
+_REPLAY_LAYOUT = {"parquet.block.size": 1 << 20, "parquet.enable.dictionary": False}
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Return the folder that a job writes to."""
@@ -54,36 +62,37 @@ def traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorable_traffic(read_table(spark, data_dir, "traffic_messages"))
 
 
-def topic(spark: SparkSession, data_dir: str, batches: int | None = None) -> FolderTopic:
-    """Return the traffic topic. It delivers batches that suit the cluster, or as many as asked."""
+def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """Return the recorded traffic topic."""
     path = table_path(data_dir, "traffic_messages")
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"there is no table {path}")
-    if batches is None:
-        return FolderTopic(path, MESSAGE_TAGS)
-    path, files_per_batch = divide_table(spark, path, TABLES["traffic_messages"], batches)
-    return FolderTopic(path, MESSAGE_TAGS, files_per_batch)
+    return FolderTopic(path, MESSAGE_TAGS)
 
 
-def message_stream(
-    spark: SparkSession, data_dir: str, folder: str, batches: int | None = None
-) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Subscribe the job in ``folder`` to the traffic topic from its start."""
-    return topic(spark, data_dir, batches).subscribe(spark, folder, "earliest")
+    return topic(spark, data_dir).subscribe(spark, folder, "earliest")
 
 
-def store_root(spark: SparkSession, data_dir: str) -> str:
-    """Return the archived object store as the folder of files that it was."""
-    root = f"{scratch_folder(spark)}/store"
-    restore_folder(read_table(spark, data_dir, "store_objects"), root)
-    return root
+def replay(spark: SparkSession, data_dir: str, folder: str, batches: int) -> tuple[Job, DataFrame]:
+    """Return a job that publishes the recorded messages anew, and a subscription to what it sends.
 
+    A stream takes whole files, so this is how a job gets several batches from a table of any
+    layout. A batch is bounded in bytes: by the table's size over ``batches``, and by the cluster's.
+    """
+    recorded = topic(spark, data_dir)
+    size, rows = max(Location(spark, recorded.path).size(), 1), recorded.read(spark).count()
+    batch_bytes = min(math.ceil(size / batches), cluster_batch_bytes(spark))
+    live = FolderTopic(f"{folder}/replay", MESSAGE_TAGS, batch_bytes)
 
-def store_folder(spark: SparkSession, data_dir: str) -> Objects:
-    """List the prediction folder of the restored object store."""
-    return Objects.in_folder(spark, store_root(spark, data_dir), PREDICTIONS_PREFIX)
+    rows_per_file = math.ceil(rows * min(batch_bytes, _REPLAY_FILE_BYTES) / size)
+    writer = parquet_sink(stream_table(spark, data_dir, "traffic_messages"), live.path)
+    outputs = {"replay": writer.options(maxRecordsPerFile=rows_per_file, **_REPLAY_LAYOUT)}
+    feed = Job(spark, folder, outputs, partial(live.read, spark))
+    return feed, live.subscribe(spark, folder, "earliest")
 
 
-def store_archive(spark: SparkSession, data_dir: str) -> Objects:
-    """Return the object store's files straight from their archive table."""
-    return Objects.in_table(read_table(spark, data_dir, "store_objects"))
+def store_archive(spark: SparkSession, data_dir: str) -> ArchivedStore:
+    """Return the object store that the table of its files archives."""
+    return ArchivedStore(read_table(spark, data_dir, "store_objects"))

@@ -4,7 +4,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirewatch.functions.vectors import attack_score
 from wirewatch.models import training
 from wirewatch.models.detector import VECTOR_COLUMNS
 from wirewatch.models.registry import load_model, save_model
@@ -13,11 +12,11 @@ from wirewatch.operators.frames import count_of
 from wirewatch.plans import inputs
 from wirewatch.plans.catalog import table_job
 from wirewatch.schemas import MODEL_FEATURES, TRAFFIC_TYPES
-from wirewatch.sources.predictions import scan_readable
 from wirewatch.sources.tables import read_table, stream_table
 from wirewatch.sources.topics import open_topic
 from wirewatch.streaming.detection import Detection, raise_alerts, score_messages, track_accuracy
 from wirewatch.streaming.routing import append_to_table
+from wirewatch.streaming.sinks import ROWS_PRINTED
 
 _SCORED = ("message_id", *TRAFFIC_TYPES, "attack_probability", "prediction")
 _STORED = ("sensor_id", *TRAFFIC_TYPES, "timestamp", "prediction")
@@ -114,8 +113,8 @@ def scan_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @table_job
 def name_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the training CSV as text and name its 43 columns by position."""
-    return inputs.training_csv(spark, data_dir)
+    """Read the training CSV as text and name its 43 columns by position; no other width fits."""
+    return inputs.line_files(spark, data_dir, "training_lines").read_checked_csv(spark)
 
 
 @table_job
@@ -182,10 +181,12 @@ def sink_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 @table_job
-def sink_console(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sink_console(
+    spark: SparkSession, data_dir: str, output: str | None = None, shown: int = ROWS_PRINTED
+) -> DataFrame:
     """Print the stored predictions' alerts as a stream, and return the alerts that were raised."""
     stored = stream_table(spark, data_dir, "stored_predictions").select(*_STORED)
-    return raise_alerts(stored, inputs.output_folder(spark, output)).drain()
+    return raise_alerts(stored, inputs.output_folder(spark, output), shown).drain()
 
 
 @table_job
@@ -219,9 +220,8 @@ def running_accuracy(spark: SparkSession, data_dir: str, output: str | None = No
 
 @table_job
 def scan_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the prediction folder with Spark's Parquet source, which skips the bad files."""
-    folder = f"{inputs.store_root(spark, data_dir)}/{store.PREDICTIONS_PREFIX}"
-    return scan_readable(spark, folder).select(*_STORED, attack_score().alias("attack_score"))
+    """Read every readable file of the prediction folder, and skip the empty and broken ones."""
+    return store.flat_rows(inputs.store_archive(spark, data_dir)).select(*_STORED, "attack_score")
 
 
 @table_job
@@ -229,7 +229,7 @@ def union_prediction_files(
     spark: SparkSession, data_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Combine all prediction files, or the first ``max_files``, keeping every plain column."""
-    files = inputs.store_folder(spark, data_dir)
+    files = inputs.store_archive(spark, data_dir)
     return store.all_columns(files, max_files).drop(*VECTOR_COLUMNS)
 
 

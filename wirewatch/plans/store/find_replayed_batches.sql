@@ -1,17 +1,17 @@
 WITH kinds AS (
-    SELECT
-        "timestamp" AS batch_time,
-        count(*) AS copies,
-        min(count(*)) OVER (PARTITION BY "timestamp") AS times_written
+    SELECT "timestamp" AS batch_time, count(*) AS copies
     FROM {{predictions}}
     GROUP BY "timestamp", sensor_id, duration, protocol_type, src_bytes, dst_bytes, label
+),
+batches AS (
+    SELECT
+        batch_time,
+        list_reduce(list(copies), lambda one, other: gcd(one, other)) AS times_written,
+        sum(copies)::BIGINT AS stored_rows
+    FROM kinds
+    GROUP BY batch_time
+    HAVING count(*) > 1
 )
-SELECT
-    batch_time,
-    times_written,
-    sum(copies)::BIGINT AS stored_rows,
-    sum(copies - copies // times_written)::BIGINT AS surplus_rows
-FROM kinds
+SELECT *, stored_rows - stored_rows // times_written AS surplus_rows
+FROM batches
 WHERE times_written > 1
-GROUP BY batch_time, times_written
-HAVING count(*) > 1 AND bool_and(copies % times_written = 0)

@@ -1,26 +1,32 @@
 """Jobs behind the dashboard, and for the upkeep of stored predictions and the quarantine."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wirewatch.functions.vectors import attack_score
 from wirewatch.models import selection
-from wirewatch.operators import dashboard, quarantine, store
+from wirewatch.operators import dashboard, migration, quarantine, store
+from wirewatch.operators.retention import RetainedPredictions
 from wirewatch.plans import inputs
 from wirewatch.plans.catalog import table_job
+from wirewatch.sources.objects import FolderStore
 from wirewatch.sources.tables import read_table
 from wirewatch.sources.versions import ReplacedTable
 
+CUTOFFS = (datetime(2026, 3, 5, 12, tzinfo=UTC), datetime(2026, 3, 9, 12, tzinfo=UTC))
+
 
 @table_job
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the threat status, the counters and the ten latest incidents, despite bad files."""
-    return store.dashboard_snapshot(inputs.store_folder(spark, data_dir))
+    return store.dashboard_snapshot(inputs.store_archive(spark, data_dir))
 
 
 @table_job
 def scan_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all readable prediction files into one flat table, whatever columns each has."""
-    return store.flat_rows(inputs.store_folder(spark, data_dir))
+    return store.flat_rows(inputs.store_archive(spark, data_dir))
 
 
 @table_job
@@ -28,13 +34,13 @@ def preview_first_store_files(
     spark: SparkSession, data_dir: str, max_files: int = store.PREVIEW_FILES
 ) -> DataFrame:
     """Take a quick look at the first prediction files, however large the store is."""
-    return store.preview(inputs.store_folder(spark, data_dir), max_files)
+    return store.preview(inputs.store_archive(spark, data_dir), max_files)
 
 
 @table_job
 def audit_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the health of the prediction folder: good and bad files, rows and repeats."""
-    return store.audit(inputs.store_folder(spark, data_dir))
+    return store.audit(inputs.store_archive(spark, data_dir))
 
 
 @table_job
@@ -52,6 +58,37 @@ def compact_prediction_store(
     return store.daily_totals(store.compact(inputs.store_archive(spark, data_dir), table))
 
 
+@table_job
+def migrate_prediction_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
+    """Copy the committed prediction files to a new store as a stream output, and check it there.
+
+    The old store is the folder ``source``, or else the archived one; the new one is ``output``.
+    """
+    if source:
+        old = FolderStore(spark, source, store.PREDICTIONS_PREFIX)
+    else:
+        old = inputs.store_archive(spark, data_dir)
+    return migration.migrate(old, inputs.output_folder(spark, output))
+
+
+@table_job
+def expire_old_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime | None = None
+) -> DataFrame:
+    """Remove old rows from a stored copy of the predictions, but keep their totals.
+
+    Without a ``cutoff`` it runs once for each of :data:`CUTOFFS`. Returns the counters by day and
+    sensor, over kept and removed rows.
+    """
+    table = RetainedPredictions(spark, f"{inputs.output_folder(spark, output)}/retained")
+    table.load_once(read_table(spark, data_dir, "stored_predictions"))
+    for each in [cutoff] if cutoff else CUTOFFS:
+        table.expire(each)
+    return table.counters()
+
+
 @table_job
 def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge stored predictions that are equal in every column, vectors included."""

@@ -11,6 +11,7 @@ from wirewatch.sources.tables import read_table, stream_table
 from wirewatch.sources.versions import ReplacedTable
 from wirewatch.streaming import monitors
 from wirewatch.streaming.detection import score_messages
+from wirewatch.streaming.sinks import ROWS_PRINTED
 
 
 @table_job
@@ -94,8 +95,8 @@ def stream_upsert_hourly_counters(
 ) -> DataFrame:
     """Keep the dashboard's counters per sensor and hour up to date in a table."""
     folder = inputs.output_folder(spark, output)
-    # A job that may be resumed must follow the topic itself, never a divided copy of it.
-    messages = inputs.message_stream(spark, data_dir, folder, batches=None if output else 3)
+    feed, messages = inputs.replay(spark, data_dir, folder, batches=3)
+    feed.drain()
     scored = score_messages(messages, inputs.forest(spark, data_dir))
     return monitors.hourly_counters(scored, folder).drain()
 
@@ -129,11 +130,11 @@ def stream_silent_sensors(
 
 @table_job
 def stream_new_signatures(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, shown: int = ROWS_PRINTED
 ) -> DataFrame:
     """Report blocked shapes in live traffic that the past quarantine has never held."""
     folder = inputs.output_folder(spark, output)
     messages = inputs.message_stream(spark, data_dir, folder)
     scored = score_messages(messages, inputs.forest(spark, data_dir))
     past = read_table(spark, data_dir, "quarantine_log")
-    return monitors.new_signatures(scored, past, folder).drain()
+    return monitors.new_signatures(scored, past, folder, shown).drain()

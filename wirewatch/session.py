@@ -52,12 +52,28 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the user has chosen."""
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the user has not chosen, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
+    return unset
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a twin of a session, whose DataFrames keep other settings for as long as they live."""
+    twin = spark.newSession()
+    inherited = twin.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value and (spark.conf.isModifiable(key) or key.startswith("fs.")):
+            twin.conf.set(key, value)
+    return twin
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the user has chosen."""
+    unset = set_defaults(spark, defaults)
     try:
         yield
     finally:

@@ -1,14 +1,29 @@
 """Small operations on any file system that the session's Hadoop configuration can reach."""
 
+import re
+from collections.abc import Iterable
 from contextlib import closing
+from itertools import batched, chain
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_LINES_PER_WRITE = 10_000
+
+
+def storage_setting(spark: SparkSession, key: str) -> str | None:
+    """Return a Hadoop setting as Spark's own readers see it."""
+    return spark.conf.get(key, None) or spark._jsc.hadoopConfiguration().get(key)
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters of a path that mean something in a glob pattern."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path)
+
 
 def as_pattern(path: str) -> str:
     """Return a glob pattern that matches just ``path``."""
-    folder, slash, name = path.rstrip("/").rpartition("/")
+    folder, slash, name = literal_path(path).rstrip("/").rpartition("/")
     return f"{folder}{slash}{{{name}}}"
 
 
@@ -26,7 +41,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -34,6 +50,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """Return the bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -42,6 +62,18 @@ class Location:
         uri = self._fs.makeQualified(self._path).toUri()
         return Address(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
 
+    def uri(self) -> str:
+        """Return the full address, percent-encoded."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
+    def has_matches(self) -> bool:
+        """Tell whether this location, read as a glob pattern, matches anything."""
+        return bool(self._fs.globStatus(self._path))
+
+    def matches(self) -> list[str]:
+        """Return what this location matches, read as a glob pattern."""
+        return [found.getPath().toString() for found in self._fs.globStatus(self._path) or ()]
+
     def child_names(self) -> list[str]:
         """Return the sorted names in a folder; a missing folder has none."""
         if not self.exists():
@@ -52,11 +84,31 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, text: str) -> None:
-        """Write a new file. An existing one is an error."""
-        with closing(self._fs.create(self._path, False)) as stream:
+    def write_text(self, text: str, replace: bool = False) -> None:
+        """Write a file. An existing one is an error, unless it is to be replaced."""
+        with closing(self._fs.create(self._path, replace)) as stream:
             stream.write(text.encode())
 
+    def write_lines(self, *sections: Iterable[str]) -> None:
+        """Write a new file, without holding all of its lines."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            for lines in batched(chain(*sections), _LINES_PER_WRITE):
+                stream.write("".join(f"{line}\n" for line in lines).encode())
+
+    def copy_to(self, path: str) -> None:
+        """Copy a file, also to another file system."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        target = hadoop.Path(path)
+        target_fs = target.getFileSystem(self._settings)
+        hadoop.FileUtil.copy(self._fs, self._path, target_fs, target, False, self._settings)
+
+    def rename_to(self, path: str) -> None:
+        """Give a file that this run made its final name."""
+        target = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._path, target):
+            raise OSError(f"cannot create {path}")
+
     def remove(self) -> None:
         """Remove a folder that this run made."""
         self._fs.delete(self._path, True)

@@ -12,7 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirewatch.schemas import RECORD_COLUMNS, ddl
+from wirewatch.operators.frames import evaluate_once
+from wirewatch.schemas import RECORD_COLUMNS
 
 # Percent-encoding, as in URLs, of line breaks and of the two characters that it gives a meaning.
 _ESCAPES = {"%": "%25", "+": "%2B", "\n": "%0A", "\r": "%0D"}
@@ -53,23 +54,26 @@ class LineFiles:
     def read_csv(self, spark: SparkSession) -> DataFrame:
         """Read the files as headerless CSV, and name the 43 columns by position.
 
-        Lines of another width are left out. Fields come as untrimmed text, empty ones as null,
-        because the source's own conversion would cost a line its place for one stray value.
+        Lines of another width are left out. Fields come as untrimmed text, empty ones as null.
+        No field is quoted, so every comma splits. Spark's CSV parser is not used, as it fails on
+        a line of too many fields and always treats some character as a quote.
         """
-        types = dict.fromkeys(self.tags, "bigint") | dict.fromkeys(RECORD_COLUMNS, "string")
-        # With pruning the parser would not count the fields that a query does not use.
-        reader = spark.read.options(mode="DROPMALFORMED", columnPruning=False)
-        records = reader.csv(self.path, schema=ddl(types), header=False, quote="")
-        return self._unescape(records, RECORD_COLUMNS)
+        width = len(RECORD_COLUMNS)
+        split = evaluate_once(self.read(spark), fields=F.split("line", ",", width + 1))
+        named = (f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(RECORD_COLUMNS))
+        return split.where(F.size("fields") == width).selectExpr(*self.tags, *named)
+
+    def read_checked_csv(self, spark: SparkSession) -> DataFrame:
+        """Like :meth:`read_csv`, but it is an error if there are lines and all are left out."""
+        records = self.read_csv(spark)
+        if records.isEmpty() and not self.read(spark).isEmpty():
+            raise ValueError(f"no line in {self.path} has {len(RECORD_COLUMNS)} fields")
+        return records
 
     def _untag(self, text: DataFrame) -> DataFrame:
         parts = text.select(F.split("value", ",", len(self.tags) + 1).alias("parts"))
         tags = [F.get("parts", i).try_cast("bigint").alias(tag) for i, tag in enumerate(self.tags)]
-        line = F.coalesce(F.get("parts", len(self.tags)), F.lit("")).alias("line")
-        return self._unescape(parts.select(*tags, line), ["line"])
-
-    def _unescape(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        if not self.is_escaped:
-            return rows
-        decoded = "if(contains({0}, '%'), url_decode({0}), {0})"
-        return rows.withColumns({name: F.expr(decoded.format(name)) for name in columns})
+        line = F.coalesce(F.get("parts", len(self.tags)), F.lit(""))
+        if self.is_escaped:
+            line = F.when(line.contains("%"), F.url_decode(line)).otherwise(line)
+        return parts.select(*tags, line.alias("line"))

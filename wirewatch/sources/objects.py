@@ -1,275 +1,267 @@
 """The object store as it really is: every file, whether committed, hidden, empty or broken.
 
-Spark's file sources cannot give this view. They hide commit logs and all names that start with
-``_`` or ``.``, drop zero-byte files, and with ``ignoreCorruptFiles`` also swallow a failed read of
-a good file. Here the listing is a DataFrame, so it is filtered, joined and spread like any
-other, and each task opens its share of the files with Arrow. A file is skipped only when its
-bytes have arrived and are not Parquet; a storage error fails the task, and Spark retries it.
+A store is a folder, or a table that archives one. Either way its rows are read by Spark's Parquet
+source, with the session's storage settings, column pruning and splitting of large files. That
+source hides names that start with ``_`` or ``.``, so such files, and all archived ones, are first
+*staged*: written to the shared folder under an encoded name.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import partial
-from urllib.parse import urlencode
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.fs as arrow_fs
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
+from copy import copy
+from functools import cached_property
+from itertools import count
+from typing import Self
+from urllib.parse import quote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from wirewatch.session import task_count
-from wirewatch.sources.files import Address, Location
-from wirewatch.sources.scratch import materialize
+from wirewatch.operators.frames import broadcast_if_small
+from wirewatch.session import session_with
+from wirewatch.sources.files import Location, as_pattern, literal_path
+from wirewatch.sources.scratch import scratch_folder
 from wirewatch.sources.tables import as_struct, local_table
+from wirewatch.sources.transfer import write_files
+
+_SCHEME_AND_BUCKET = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?/"
+_COMMIT_LOG = "_spark_metadata"
+_LONGEST_SEGMENT = 200
+_MAX_BROADCAST_NAMES = 200_000
+
+EXACT_READING = {
+    # A foreign column Label must not be taken for label.
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+}
+
+
+class Store(ABC):
+    """A set of stored files, each named by its ``object_name``."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._narrow: Callable[[DataFrame], DataFrame] = lambda objects: objects
+
+    def where(self, condition: Column) -> Self:
+        """Keep the files whose ``object_name`` meets a condition."""
+        return self._narrowed(lambda objects: objects.where(condition))
+
+    def among(self, names: DataFrame) -> Self:
+        """Keep the files whose ``object_name`` is in a table."""
+        names = broadcast_if_small(names.select("object_name"), _MAX_BROADCAST_NAMES)
+        return self._narrowed(lambda objects: objects.join(names, "object_name", "semi"))
+
+    def _narrowed(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        narrowed = copy(self)
+        narrowed._narrow = lambda objects: step(self._narrow(objects))
+        return narrowed
+
+    @abstractmethod
+    def listing(self) -> DataFrame:
+        """Return ``object_name`` and ``size`` of every file."""
+
+    @abstractmethod
+    def contents(self) -> DataFrame:
+        """Return ``object_name`` and ``content`` of the files; empty ones may be left out."""
+
+    @abstractmethod
+    def name_of_logged(self, path: Column) -> Column:
+        """Return the object name that a path in one of the store's commit logs means."""
+
+    @abstractmethod
+    def parquet_files(self) -> "ParquetFiles":
+        """Open the ``.parquet`` files."""
+
+
+class ArchivedStore(Store):
+    """The files kept in a table of ``object_name`` and ``content``. Logs hold exact names."""
+
+    def __init__(self, archive: DataFrame):
+        super().__init__(archive.sparkSession)
+        self._archive = archive.select("object_name", "content")
+
+    def listing(self) -> DataFrame:
+        return self.contents().selectExpr("object_name", "bigint(length(content)) AS size")
+
+    def contents(self) -> DataFrame:
+        return self._narrow(self._archive)
+
+    def name_of_logged(self, path: Column) -> Column:
+        return F.regexp_replace(path, _SCHEME_AND_BUCKET, "")
+
+    def parquet_files(self) -> "ParquetFiles":
+        """Stage the wanted files, and no others, without a shuffle."""
+        staging = _Staging(self.spark)
+        wanted = self.contents().where(F.col("object_name").endswith(".parquet"))
+        write_files(wanted, staging.root, staging.encode).write.save(format="noop", mode="append")
+        return ParquetFiles(self.spark, [staging.root], staging.decode, lambda rows: rows)
+
+
+class FolderStore(Store):
+    """The files in subfolder ``prefix`` at any depth, named relative to ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        super().__init__(spark)
+        self._root = Location(spark, root).address().path.strip("/")
+        self._folders: list[str] = []
+        self._unstaged_logs: list[str] = []
+        self._staging = _Staging(spark)
+        top = f"{root.rstrip('/')}/{prefix}".rstrip("/")
+        if Location(spark, top).exists():
+            self._folders.append(top)
+            self._uncover(top)
+
+    def _uncover(self, top: str) -> None:
+        """Name hidden folders outright, which makes Spark read them, and stage hidden files."""
+        for depth in count():
+            level = literal_path(top) + "/*" * depth
+            if not Location(self.spark, f"{level}/*").has_matches():
+                return
+            for path in Location(self.spark, f"{level}/[._]*").matches():
+                hidden = Location(self.spark, path)
+                if hidden.is_file():
+                    self._stage(hidden)
+                elif path.endswith(f"/{_COMMIT_LOG}"):
+                    self._unstaged_logs.append(path)
+                else:
+                    self._folders.append(path)
+
+    def _stage(self, file: Location) -> None:
+        if self._staging.root not in self._folders:
+            self._folders.append(self._staging.root)
+        name = file.address().path.lstrip("/").removeprefix(self._root).lstrip("/")
+        file.copy_to(f"{self._staging.root}/{self._staging.encode(name)}")
+
+    def listing(self) -> DataFrame:
+        files = self._binary_files()
+        # The source has no row for a file without bytes, but its index knows of it.
+        indexed = local_table(self.spark, zip(files.inputFiles()), "uri string")
+        sizes = indexed.withColumn("size", F.lit(0)).union(files.select("uri", "length"))
+        named = sizes.groupBy(self._name_of(F.col("uri")).alias("object_name"))
+        return self._narrow(named.agg(F.max("size").alias("size")))
+
+    def contents(self) -> DataFrame:
+        name = self._name_of(F.col("uri")).alias("object_name")
+        return self._narrow(self._binary_files().select(name, "content"))
+
+    def name_of_logged(self, path: Column) -> Column:
+        name = F.regexp_replace(_unescaped(path), _SCHEME_AND_BUCKET, "")
+        return F.regexp_replace(name, rf"\A\Q{self._root}/\E", "")
+
+    def parquet_files(self) -> "ParquetFiles":
+        return ParquetFiles(self.spark, self._folders, self._name_of, self._narrow)
+
+    def _name_of(self, uri: Column) -> Column:
+        return F.coalesce(self._staging.decode(uri), self.name_of_logged(uri))
+
+    def _binary_files(self) -> DataFrame:
+        """Open all files. Spark reads no commit log in place, so now those are staged too."""
+        while self._unstaged_logs:
+            pattern = f"{literal_path(self._unstaged_logs.pop())}/[!._]*"
+            for path in Location(self.spark, pattern).matches():
+                self._stage(Location(self.spark, path))
+        if not self._folders:
+            return local_table(self.spark, [], "uri string, length bigint, content binary")
+        files = _load(self.spark.read.format("binaryFile"), self._folders)
+        return files.select(F.col("_metadata.file_path").alias("uri"), "length", "content")
+
+
+class ParquetFiles:
+    """The ``.parquet`` files under some folders. Empty and unreadable ones have no rows."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folders: list[str],
+        name_of: Callable[[Column], Column],
+        narrow: Callable[[DataFrame], DataFrame],
+    ):
+        self._spark = session_with(spark, EXACT_READING)
+        self._folders = folders
+        self._name_of = name_of
+        self._narrow = narrow
+
+    def rows(self, schema: StructType | str) -> DataFrame:
+        """Return ``object_name``, ``row_index`` and the given columns, null if a file lacks one."""
+        schema = as_struct(schema)
+        return self._rows(schema, schema.names)
 
-_LISTING = "object_name string, size bigint"
-_ROW_ORIGIN = "object_name string, row_index bigint"
-_ROWS_PER_BATCH = 10_000
-_MAX_COLUMNS = 10_000
-
-Contents = Iterator[tuple[str, pa.Buffer]]
-
-
-def arrow_uri(address: Address, s3_endpoint: str | None = None) -> str:
-    """Spell the file system of a Hadoop address as Arrow knows it."""
-    if address.scheme != "s3a":
-        return f"{address.scheme}://{address.authority}/"
-    if not s3_endpoint:
-        return f"s3://{address.authority}/"
-    scheme, _, host = s3_endpoint.rpartition("://")
-    options = urlencode({"scheme": scheme or "https", "endpoint_override": host})
-    return f"s3://{address.authority}/?{options}"
-
-
-@dataclass(frozen=True)
-class _Folder:
-    """A folder's address in a form that a task can open."""
-
-    file_system: str
-    path: str
-
-    @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "_Folder":
-        address = Location(spark, root).address()
-        endpoint = spark.conf.get("spark.hadoop.fs.s3a.endpoint", None)
-        return cls(arrow_uri(address, endpoint), address.path)
-
-    def open(self) -> tuple[arrow_fs.FileSystem, str]:
-        file_system, base = arrow_fs.FileSystem.from_uri(self.file_system)
-        return file_system, base.rstrip("/") + self.path.rstrip("/")
-
-    def expand(self, listing: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
-        """Replace the folders of a listing, which have no size, by their entries.
-
-        With ``deep`` they are replaced by their files at any depth, so that no folder remains.
-        """
-        file_system, base = self.open()
-        for batch in listing:
-            yield batch.drop_null()
-            for name in batch["object_name"].filter(batch["size"].is_null()).to_pylist():
-                path = f"{base}/{name}".rstrip("/")
-                under = arrow_fs.FileSelector(path, allow_not_found=True, recursive=deep)
-                found = [at for at in file_system.get_file_info(under) if at.is_file or not deep]
-                columns = [[at.path[len(base) + 1 :] for at in found], [at.size for at in found]]
-                yield from pa.table(columns, schema=batch.schema).to_batches(_ROWS_PER_BATCH)
-
-
-@dataclass(frozen=True)
-class Objects:
-    """A set of stored files. ``listing`` has their ``object_name`` and ``size``."""
-
-    listing: DataFrame
-    folder: _Folder | None = None
-    is_frozen: bool = False
-
-    @classmethod
-    def in_folder(cls, spark: SparkSession, root: str, prefix: str = "") -> "Objects":
-        """List the files in subfolder ``prefix`` at any depth, named relative to ``root``.
-
-        A folder's own names come from one request. The folders within it are listed side by side.
-        """
-        folder = _Folder.at(spark, root)
-        start = local_table(spark, [(prefix, None)], _LISTING)
-        entries = _spread(start.mapInArrow(partial(folder.expand, deep=False), _LISTING))
-        return cls(entries.mapInArrow(partial(folder.expand, deep=True), _LISTING), folder)
-
-    @classmethod
-    def in_table(cls, archive: DataFrame) -> "Objects":
-        """Use the files kept in a table of ``object_name`` and ``content``."""
-        size = F.length("content").cast("bigint").alias("size")
-        return cls(archive.select("object_name", size, "content"), is_frozen=True)
-
-    def where(self, condition: Column) -> "Objects":
-        """Keep the files that meet a condition on the listing."""
-        return self.only(self.listing.where(condition))
-
-    def only(self, listing: DataFrame) -> "Objects":
-        """Keep the files of a listing that was derived from this one."""
-        return replace(self, listing=listing)
-
-    def frozen(self) -> "Objects":
-        """Fix the listing of a folder, so that several passes see the same files."""
-        if self.is_frozen:
-            return self
-        return replace(self, listing=materialize(self.listing), is_frozen=True)
-
-    def text_lines(self) -> DataFrame:
-        """Return ``object_name`` and ``line`` for every line of every file."""
-
-        def split(contents: Contents) -> Iterator[pa.Table]:
-            for name, content in contents:
-                lines = content.to_pybytes().decode(errors="replace").split("\n")
-                yield pa.table({"object_name": pa.repeat(name, len(lines)), "line": lines})
-
-        return self._map_contents(split, "object_name string, line string")
-
-    def parquet_rows(self, schema: StructType | str) -> DataFrame:
-        """Return the rows of all readable files, each with ``object_name`` and ``row_index``.
+    def all_columns(self, known: str, reserved: Iterable[str] = ()) -> DataFrame:
+        """Like :meth:`rows`, with the ``known`` columns and then every other that a file has.
 
-        Only the columns of ``schema`` are decoded, and those that a file lacks are null.
-        """
-        schema = as_struct(schema)
-        result = StructType([*StructType.fromDDL(_ROW_ORIGIN), *schema])
-        stored_names = [field.metadata.get("stored_as", field.name) for field in schema]
-        target = to_arrow_schema(result)
-
-        def decode(contents: Contents) -> Iterator[pa.Table]:
-            for name, content in contents:
-                if stored := _read_parquet(content, stored_names):
-                    size = stored.num_rows
-                    found = dict(zip(stored.column_names, stored.columns))
-                    columns = [
-                        found[column] if column in found else pa.nulls(size, kind)
-                        for column, kind in zip(stored_names, target.types[2:])
-                    ]
-                    origin = [pa.repeat(name, size), np.arange(size)]
-                    yield pa.Table.from_arrays(origin + columns, schema=target)
-
-        return self._map_contents(decode, result)
-
-    def parquet_schema(self, known: str, reserved: Iterable[str] = ()) -> StructType:
-        """Return the ``known`` columns, followed by every other column that a readable file has.
-
-        Spark ignores the case of names, so a column that clashes with another or with a
+        Most sessions ignore the case of names, so a column that would clash with another or with a
         ``reserved`` name gets underscores at its end.
         """
         schema = StructType.fromDDL(known)
-        known_names = set(schema.names)
-
-        def describe(contents: Contents) -> Iterator[pa.Table]:
-            others = {
-                field.name: from_arrow_type(field.type, prefer_timestamp_ntz=False).simpleString()
-                for _, content in contents
-                for field in _parquet_fields(content)
-                if field.name not in known_names
-            }
-            if others:
-                yield pa.table({"name": list(others), "kind": list(others.values())})
-
-        found = self._map_contents(describe, "name string, kind string").distinct()
-        others = found.orderBy("name").take(_MAX_COLUMNS + 1)
-        if len(others) > _MAX_COLUMNS:
-            raise ValueError(f"the files have more than {_MAX_COLUMNS} different columns")
-        taken = {"object_name", "row_index", *known_names, *reserved}
-        for stored_name, kind in others:
-            name = stored_name
+        others = (field for field in self._merged_schema() if field.name not in schema.names)
+        names = list(schema.names)
+        taken = {"object_name", "row_index", *names, *reserved}
+        for field in sorted(others, key=lambda field: field.name):
+            name = field.name
             while name.lower() in taken:
                 name += "_"
             taken.add(name.lower())
-            schema.add(StructField(name, DataType.fromDDL(kind), True, {"stored_as": stored_name}))
-        return schema
-
-    def _map_contents(
-        self, convert: Callable[[Contents], Iterator[pa.Table]], schema: StructType | str
-    ) -> DataFrame:
-        """Spread the files over the cluster and turn each task's files into rows."""
-        folder = self.folder
-        files = _spread(self.listing.drop("size"))
-
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            contents = _carried(batches) if folder is None else _fetched(batches, folder)
-            return _in_full_batches(convert(contents))
-
-        return files.mapInArrow(run, schema)
-
-
-def restore_folder(archive: DataFrame, root: str) -> None:
-    """Write the files kept in a table of ``object_name`` and ``content`` to a new folder."""
-    spark = archive.sparkSession
-    if Location(spark, root).exists():
-        raise FileExistsError(f"{root} exists already")
-    folder = _Folder.at(spark, root)
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = folder.open()
-        parents = set()
-        for name, content in _carried(batches):
-            if ".." in name.split("/"):
-                raise ValueError(f"object name {name!r} leads out of the folder")
-            parent = f"{base}/{name}".rpartition("/")[0]
-            if parent not in parents:
-                file_system.create_dir(parent)
-                parents.add(parent)
-            with file_system.open_output_stream(f"{base}/{name}", compression=None) as stream:
-                stream.write(content)
-        return iter(())
-
-    files = _spread(archive.select("object_name", "content"))
-    files.mapInArrow(write, "object_name string").write.format("noop").mode("append").save()
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Deal files out evenly. The work lies in their number, which Spark's sizing cannot see."""
-    return files.repartition(task_count(files.sparkSession), "object_name")
-
-
-def _carried(batches: Iterable[pa.RecordBatch]) -> Contents:
-    for batch in batches:
-        for name, content in zip(batch["object_name"], batch["content"]):
-            yield name.as_py(), content.as_buffer()
-
-
-def _fetched(batches: Iterable[pa.RecordBatch], folder: _Folder) -> Contents:
-    file_system, base = folder.open()
-    for batch in batches:
-        for name in batch["object_name"].to_pylist():
-            try:
-                with file_system.open_input_file(f"{base}/{name}") as file:
-                    content = file.read_buffer()
-            except FileNotFoundError:
-                # A running stream takes back the files of a failed task.
-                continue
-            yield name, content
-
-
-def _read_parquet(content: pa.Buffer, columns: list[str]) -> pa.Table | None:
-    try:
-        file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
-        return file.read(columns, use_threads=False)
-    except (pa.ArrowInvalid, OSError):
-        return None
-
-
-def _parquet_fields(content: pa.Buffer) -> Iterable[pa.Field]:
-    try:
-        return pq.ParquetFile(pa.BufferReader(content)).schema_arrow
-    except (pa.ArrowInvalid, OSError):
-        return ()
-
-
-def _in_full_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Join the rows of tiny files, as every batch handed to the JVM has a fixed cost."""
-    waiting: list[pa.Table] = []
-    rows = 0
-    for table in tables:
-        waiting.append(table)
-        rows += table.num_rows
-        if rows >= _ROWS_PER_BATCH:
-            yield from pa.concat_tables(waiting).combine_chunks().to_batches(2 * _ROWS_PER_BATCH)
-            waiting, rows = [], 0
-    if waiting:
-        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+            names.append(name)
+            schema.add(field)
+        return self._rows(schema, names)
+
+    def _reader(self) -> DataFrameReader:
+        options = {"ignoreCorruptFiles": True, "pathGlobFilter": "*.parquet"}
+        return self._spark.read.format("parquet").options(**options)
+
+    def _merged_schema(self) -> StructType:
+        try:
+            return _load(self._reader().option("mergeSchema", True), self._folders).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return StructType()
+
+    def _rows(self, schema: StructType, names: list[str]) -> DataFrame:
+        stored = _load(self._reader().schema(schema), self._folders)
+        origin = stored.metadataColumn("_metadata")
+        placed = stored.select(self._name_of(origin["file_path"]), origin["row_index"], "*")
+        return self._narrow(placed.toDF("object_name", "row_index", *names))
+
+
+class _Staging:
+    """A new shared folder in which any object name becomes a plain, visible file name."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._name = uuid.uuid4().hex
+
+    @cached_property
+    def root(self) -> str:
+        root = f"{scratch_folder(self._spark)}/{self._name}"
+        Location(self._spark, root).make_folder()
+        return root
+
+    @staticmethod
+    def encode(name: str) -> str:
+        """Percent-encode a name. A long one is cut into folders so that its suffix stays."""
+        spelled = quote(name, safe="")
+        ends = reversed(range(len(spelled), 0, -_LONGEST_SEGMENT))
+        return "/".join(f"n{spelled[max(end - _LONGEST_SEGMENT, 0) : end]}" for end in ends)
+
+    def decode(self, uri: Column) -> Column:
+        """Return the object name of a staged file, or null for any other."""
+        marker = f"/{self._name}/n"
+        spelled = F.replace(F.substring_index(uri, marker, -1), F.lit("/n"))
+        return F.when(uri.contains(marker), F.url_decode(F.url_decode(spelled)))
+
+
+def _load(reader: DataFrameReader, folders: list[str]) -> DataFrame:
+    """Read all files of some folders. Spark consults no commit log behind a pattern."""
+    # A running stream takes back the files of a failed task.
+    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    return reader.load([as_pattern(folder) for folder in folders])
+
+
+def _unescaped(uri: Column) -> Column:
+    """Undo the percent-encoding of a URI, in which a plus sign is no space."""
+    return F.coalesce(F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), uri)

@@ -1,40 +1,25 @@
-"""Prediction folders through Spark's Parquet source, with column pruning and filter pushdown.
+"""The committed rows of a stream's output folder.
 
-See :mod:`wirewatch.sources.objects` for the files that this source hides.
+See :mod:`wirewatch.sources.objects` for all files of such a folder, committed or not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wirewatch.schemas import PREDICTIONS
-from wirewatch.sources.files import Location, as_pattern
-from wirewatch.sources.tables import local_table
+from wirewatch.sources.files import Location
+from wirewatch.sources.tables import as_struct, local_table
 
 
 def read_committed(
-    spark: SparkSession, path: str, schema: StructType | str = PREDICTIONS
+    spark: SparkSession, path: str, schema: StructType | str = PREDICTIONS, partitioned: bool = False
 ) -> DataFrame:
     """Read the output folder of a stream. A missing folder is no data.
 
-    Spark follows the folder's commit log, and so passes over files that a crash left behind.
+    Spark follows the folder's commit log, and so passes over files that a crash left behind. Unless
+    the schema has ``partitioned`` columns, files count at any depth, whatever their folders' names.
     """
     if not Location(spark, path).exists():
         return local_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def scan_readable(
-    spark: SparkSession, path: str, schema: StructType | str = PREDICTIONS
-) -> DataFrame:
-    """Read the ``.parquet`` files under a folder, committed or not, skipping unreadable ones.
-
-    This serves a folder whose commit log is damaged or names another bucket. Spark does not
-    consult the log of a folder that is named by a pattern. It matches columns regardless of case,
-    and takes a file in which one has another type for unreadable.
-    """
-    if not Location(spark, path).exists():
-        return local_table(spark, [], schema)
-    reader = spark.read.schema(schema).options(
-        ignoreCorruptFiles=True, pathGlobFilter="*.parquet", recursiveFileLookup=True
-    )
-    return reader.parquet(as_pattern(path))
+    reader = spark.read.schema(schema).option("recursiveFileLookup", not partitioned)
+    return reader.parquet(path).select(as_struct(schema).names)

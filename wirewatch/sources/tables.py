@@ -1,6 +1,5 @@
 """Parquet tables, read whole or as a stream. A table is one file or a folder of files."""
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,13 +10,9 @@ from pyspark.sql.types import StructType
 from wirewatch import schemas
 from wirewatch.session import task_count
 from wirewatch.sources.files import Location, as_pattern
-from wirewatch.sources.scratch import scratch_folder
 
 _BATCH_BYTES_PER_TASK = 256 << 20
 
-# Small row groups let all cores share a batch of few files. Messages hardly ever repeat.
-_DIVIDED_FILES = {"parquet.block.size": 1 << 20, "parquet.enable.dictionary": False}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a named table lies in a data folder."""
@@ -34,38 +29,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def cluster_batch_bytes(spark: SparkSession) -> int:
+    """Return the size of a batch that keeps all of the cluster's tasks busy for a while."""
+    return task_count(spark) * _BATCH_BYTES_PER_TASK
+
+
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files at ``path``, those that are there and those still to come.
 
-    A backlog is taken in batches of ``files_per_batch``, or else of a size that suits the cluster.
+    A batch takes whole files up to ``batch_bytes``, or else up to a size that suits the cluster.
     """
     # By default the source ignores a new file whose time is a week older than one that it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", task_count(spark) * _BATCH_BYTES_PER_TASK)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes or cluster_batch_bytes(spark))
     # The file source takes a folder or a pattern, but not a single file.
     return reader.parquet(as_pattern(path) if Location(spark, path).is_file() else path)
 
 
-def divide_table(spark: SparkSession, path: str, schema: str, batches: int) -> tuple[str, int]:
-    """Return a path and the number of files per batch that replay a table in several batches.
-
-    A table with enough files is replayed in place. Any other is first copied to smaller files.
-    """
-    reader = spark.read.schema(schema)
-    table = reader.parquet(path)
-    if len(table.inputFiles()) < batches:
-        path = f"{scratch_folder(spark)}/divided"
-        rows_per_file = math.ceil(table.count() / batches)
-        table.write.options(maxRecordsPerFile=rows_per_file, **_DIVIDED_FILES).parquet(path)
-        table = reader.parquet(path)
-    return path, math.ceil(len(table.inputFiles()) / batches)
-
-
 def as_struct(schema: StructType | str) -> StructType:
     """Parse a schema, if it is still text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,7 +5,7 @@ Both transports deliver ``topic_partition``, ``topic_offset``, ``sent_at`` and t
 """
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,9 @@ Start = Literal["latest", "earliest"] | datetime
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
+# A filter on more partitions than this would cost the planner more than it saves the scan.
+_PRUNED_PARTITIONS = 256
+
 
 class Topic(Protocol):
     """A transport for messages."""
@@ -52,6 +55,21 @@ def _check_start(start: Start) -> None:
         raise ValueError(f"start must be 'latest', 'earliest' or a time, not {start!r}")
 
 
+def _first_start_time(spark: SparkSession, job_folder: str) -> datetime:
+    """Note when a job first started, so that all of its outputs begin at the same messages."""
+    note = Location(spark, f"{job_folder}/start_time")
+    if not note.exists():
+        note.write_text(datetime.now(UTC).isoformat())
+    return datetime.fromisoformat(note.read_text())
+
+
+def _skip_in_scan(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """State start offsets as a plain filter, so that Parquet passes over earlier row groups."""
+    furthest = offsets.dropna().orderBy(F.desc("first_offset")).take(_PRUNED_PARTITIONS)
+    tests = (f"(topic_partition != {number} OR topic_offset >= {at})" for number, at in furthest)
+    return messages.where(" AND ".join(tests) or "true")
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; tags are record headers. Needs Spark's Kafka connector on the class path."""
@@ -70,6 +88,7 @@ class KafkaTopic:
         return self.from_records(spark.read.format("kafka").options(**options).load())
 
     def subscribe(self, spark: SparkSession, job_folder: str, start: Start = "latest") -> DataFrame:
+        start = _first_start_time(spark, job_folder) if start == "latest" else start
         options = self.read_options(start, task_count(spark))
         records = spark.readStream.format("kafka").options(**options).load()
         return self.from_records(records).withColumn("arrived_at", F.col("sent_at"))
@@ -127,7 +146,7 @@ class FolderTopic:
 
     path: str
     tags: tuple[str, ...] = ()
-    files_per_batch: int | None = None
+    batch_bytes: int | None = None
 
     @property
     def schema(self) -> str:
@@ -150,7 +169,7 @@ class FolderTopic:
         location = Location(spark, self.path)
         if not location.exists():
             location.make_folder()
-        messages = stream_parquet(spark, self.path, self.schema, self.files_per_batch).withColumn(
+        messages = stream_parquet(spark, self.path, self.schema, self.batch_bytes).withColumn(
             "arrived_at", F.col("_metadata.file_modification_time")
         )
         if start == "earliest":
@@ -160,8 +179,10 @@ class FolderTopic:
         starts = ReplacedTable(spark, f"{job_folder}/start_offsets")
         if starts.latest() is None:
             starts.replace(self._first_offsets(spark, start))
+        offsets = starts.read()
         return (
-            messages.join(broadcast_if_small(starts.read()), "topic_partition", "left")
+            _skip_in_scan(messages, offsets)
+            .join(broadcast_if_small(offsets), "topic_partition", "left")
             .where(F.col("topic_offset") >= F.coalesce("first_offset", "topic_offset"))
             .select(*messages.columns)
         )
@@ -199,7 +220,7 @@ def open_topic(
 ) -> Topic:
     """Open a topic on ``kafka://host:port[,host:port]``, or else under the folder ``transport``.
 
-    Subscribers take a backlog in batches of ``batch_size`` messages, or files if it is a folder.
+    Subscribers take a backlog in batches of ``batch_size`` messages, or bytes if it is a folder.
     """
     if transport.startswith("kafka://"):
         return KafkaTopic(transport.removeprefix("kafka://"), name, tags, batch_size)

@@ -3,7 +3,7 @@
 Every write goes to a new folder and counts only when a marker names that folder::
 
     root/0000000007-<id>/...          the data of version, or micro-batch, 7
-    root/_commits/0000000007-<id>     an empty file, made last
+    root/_commits/0/0000000007-<id>   an empty file, made last; a thousand share a folder
 
 A job that stops midway leaves a folder that no reader looks at. Nothing is overwritten, so
 readers are never disturbed and a repeated micro-batch is recognised by its marker.
@@ -12,10 +12,12 @@ readers are never disturbed and a repeated micro-batch is recognised by its mark
 import json
 import uuid
 from collections import deque
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wirewatch.functions.clock import DAY, period_number
@@ -26,6 +28,11 @@ from wirewatch.sources.tables import as_struct, read_folders
 # Lies in a version of a table and says how to read it.
 _NOTE = "_table.json"
 
+_MARKERS_PER_FOLDER = 1000
+
+# The day under which rows without a time are stored. It follows every real one.
+_OPEN_DAY = 9_999_999
+
 
 class Versions:
     """The numbered, committed folders under a root that has one writer at a time."""
@@ -35,11 +42,6 @@ class Versions:
         self.root = root.rstrip("/")
         self._last_written: tuple[int, str] | None = None
 
-    def folders(self) -> dict[int, str]:
-        """Map each committed number to its folder, oldest first."""
-        markers = Location(self.spark, f"{self.root}/_commits").child_names()
-        return {int(name.partition("-")[0]): f"{self.root}/{name}" for name in markers}
-
     def latest(self) -> str | None:
         """Return the newest committed folder, if there is one."""
         return self._newest()[1]
@@ -50,7 +52,21 @@ class Versions:
 
     def _newest(self) -> tuple[int, str | None]:
         """The writer remembers its last commit, so a batch never lists the ones before it."""
-        return self._last_written or max(self.folders().items(), default=(-1, None))
+        if self._last_written:
+            return self._last_written
+        commits = f"{self.root}/_commits"
+        for group in sorted(Location(self.spark, commits).child_names(), key=int, reverse=True):
+            if markers := Location(self.spark, f"{commits}/{group}").child_names():
+                return int(markers[-1].partition("-")[0]), f"{self.root}/{markers[-1]}"
+        return -1, None
+
+    def _note(self) -> dict:
+        """Return the newest version's note. Its ``folders`` hold the rows, relative to the root."""
+        version = self.latest()
+        return _read_note(self.spark, version) if version else {"folders": {}}
+
+    def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        return read_folders(self.spark, (f"{self.root}/{name}" for name in folders), schema)
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
@@ -58,7 +74,8 @@ class Versions:
         number = self.last_number() + 1 if number is None else number
         name = f"{number:010d}-{uuid.uuid4().hex}"
         yield f"{self.root}/{name}"
-        Location(self.spark, f"{self.root}/_commits/{name}").write_text("")
+        marker = f"{self.root}/_commits/{number // _MARKERS_PER_FOLDER}/{name}"
+        Location(self.spark, marker).write_text("")
         self._last_written = number, f"{self.root}/{name}"
 
 
@@ -81,78 +98,133 @@ class ReplacedTable(Versions):
 
 
 class BatchTable(Versions):
-    """A table that grows by one folder for each micro-batch."""
+    """A table that grows by the rows of each micro-batch.
+
+    Whenever ``FOLD`` folders of one generation have gathered they are rewritten as one, so the
+    number of folders to read grows with the logarithm of the number of batches.
+    """
+
+    FOLD = 16
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
         super().__init__(spark, root)
-        self.schema = schema
+        self.schema = as_struct(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a batch and return them as stored."""
+        generations = self._note()["folders"]
         with self.commit(batch_id) as folder:
-            rows.write.parquet(folder)
-        return read_folders(self.spark, [folder], self.schema)
+            version = folder.rpartition("/")[2]
+            rows.write.parquet(f"{folder}/batch")
+            generations[f"{version}/batch"] = 0
+            for generation in sorted(set(generations.values())):
+                peers = [name for name, own in generations.items() if own == generation]
+                if len(peers) >= self.FOLD:
+                    folded = f"{version}/folded{generation}"
+                    self._read(peers, self.schema).write.parquet(f"{self.root}/{folded}")
+                    generations = {n: own for n, own in generations.items() if n not in peers}
+                    generations[folded] = generation + 1
+            _write_note(self.spark, folder, self.schema, folders=generations)
+        return self.read_last()
 
     def read(self) -> DataFrame:
         """Return the rows of all batches."""
-        return read_folders(self.spark, self.folders().values(), self.schema)
+        return self._read(self._note()["folders"], self.schema)
 
     def read_last(self) -> DataFrame:
         """Return the rows of the newest batch."""
-        return read_folders(self.spark, filter(None, [self.latest()]), self.schema)
+        folders = [f"{version}/batch"] if (version := self.latest()) else []
+        return read_folders(self.spark, folders, self.schema)
 
 
-class DailyTable(Versions):
-    """A table stored by the UTC day of one column, in which a micro-batch replaces whole days.
+class Part(NamedTuple):
+    """The rows of one UTC day, numbered from 1970, whose keys fall into one bucket."""
 
-    A batch costs as much as the days that it reopens, however long the history is. Each version
-    lists the folder that holds each day. Days are numbered from 1970.
-    """
+    day: int
+    bucket: int
+
+
+class PartedTable(Versions):
+    """A table stored by the day of ``time`` and by a hash of ``keys``, and replaced part by part.
 
-    # A replaced day stays on storage for this many batches, for readers that still use it.
-    GRACE_BATCHES = 100
+    A change costs as much as the parts that it touches, however long the history is. The number of
+    ``buckets`` is fixed by the first write. A replaced part stays on storage for ``grace_batches``,
+    for readers that still use it, and is then removed if this run wrote it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, time: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        time: str | None = None,
+        keys: Sequence[str] = (),
+        buckets: int = 8,
+        grace_batches: int = 100,
+    ):
         super().__init__(spark, root)
         self.schema = as_struct(schema)
-        self.time = time
-        self.day = period_number(time, DAY)
+        self.buckets = self._note().get("buckets", buckets)
+        self.day = F.coalesce(*([period_number(time, DAY)] if time else []), F.lit(_OPEN_DAY))
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(self.buckets)) if keys else F.lit(0)
+        self._part_number = self.day.cast("bigint") * self.buckets + self.bucket
+        self._grace_batches = grace_batches
         self._made_here: set[str] = set()
         self._replaced: deque[set[str]] = deque()
 
-    def days(self) -> dict[int, str]:
-        """Map each stored day to its folder, relative to the root."""
-        version = self.latest()
-        return dict(_read_note(self.spark, version)["days"]) if version else {}
-
-    def read(self, days: Collection[int] | None = None) -> DataFrame:
-        """Return the rows of the given days, or of all."""
-        folders = [name for day, name in self.days().items() if days is None or day in days]
-        return read_folders(self.spark, (f"{self.root}/{name}" for name in folders), self.schema)
-
-    def replace(self, days: Collection[int], rows: DataFrame, batch_id: int) -> None:
-        """Put ``rows`` in the place of the given days. They may also bring new days."""
-        before = self.days()
+    def parts(self) -> dict[Part, str]:
+        """Map each stored part to its folder, relative to the root."""
+        return {Part(*part): name for name, part in self._note()["folders"].items()}
+
+    def parts_of(self, rows: DataFrame) -> set[Part]:
+        """Return the parts that rows belong to; their number is bounded by the calendar."""
+        numbers = rows.select(self._part_number).distinct().collect()
+        return {Part(*divmod(number, self.buckets)) for (number,) in numbers}
+
+    def within(self, rows: DataFrame, parts: Collection[Part]) -> DataFrame:
+        """Keep the rows that belong to the given parts."""
+        return rows.where(self._part_number.isin([day * self.buckets + at for day, at in parts]))
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """Return the rows of the given parts, or of all."""
+        folders = [name for part, name in self.parts().items() if parts is None or part in parts]
+        return self._read(folders, self.schema)
+
+    def replace(
+        self,
+        parts: Collection[Part],
+        rows: DataFrame,
+        batch_id: int | None = None,
+        beside: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Put ``rows`` in the place of the given parts. They may also bring new parts.
+
+        The tables ``beside`` are written into the same version, and so are committed with it.
+        """
+        before = self.parts()
         with self.commit(batch_id) as folder:
-            write_parquet(rows.withColumn("epoch_day", self.day), folder, "epoch_day")
+            write_parquet(rows.withColumn("part", self._part_number), f"{folder}/rows", "part")
+            for name, table in (beside or {}).items():
+                table.write.parquet(f"{folder}/{name}")
+            version = folder.rpartition("/")[2]
             written = {
-                int(name.partition("=")[2]): f"{folder.rpartition('/')[2]}/{name}"
-                for name in Location(self.spark, folder).child_names()
-                if name.startswith("epoch_day=")
+                Part(*divmod(int(name.partition("=")[2]), self.buckets)): f"{version}/rows/{name}"
+                for name in Location(self.spark, f"{folder}/rows").child_names()
+                if name.startswith("part=")
             }
-            kept = {day: name for day, name in before.items() if day not in days}
+            kept = {part: name for part, name in before.items() if part not in parts}
             if clashes := kept.keys() & written.keys():
-                raise ValueError(f"rows fall on days that were not reopened: {sorted(clashes)}")
-            listing = sorted((kept | written).items())
-            _write_note(self.spark, folder, self.schema, time=self.time, days=listing)
+                raise ValueError(f"rows fall into parts that were not reopened: {sorted(clashes)}")
+            folders = {name: part for part, name in (kept | written).items()}
+            _write_note(self.spark, folder, self.schema, buckets=self.buckets, folders=folders)
         self._made_here.update(written.values())
         self._retire(set(before.values()) - set(kept.values()))
 
     def _retire(self, replaced: set[str]) -> None:
-        """Remove the day folders that this run wrote and replaced long enough ago."""
+        """Remove the folders that this run wrote and replaced long enough ago."""
         self._replaced.append(replaced & self._made_here)
         self._made_here -= replaced
-        if len(self._replaced) > self.GRACE_BATCHES:
+        if len(self._replaced) > self._grace_batches:
             for name in self._replaced.popleft():
                 Location(self.spark, f"{self.root}/{name}").remove()
 
@@ -162,11 +234,9 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     version = Versions(spark, path).latest()
     if version is None:
         return spark.read.parquet(path)
-    if not Location(spark, f"{version}/{_NOTE}").exists():
-        return BatchTable(spark, path, spark.read.parquet(version).schema).read()
     note = _read_note(spark, version)
-    if "days" in note:
-        return DailyTable(spark, path, note["schema"], note["time"]).read()
+    if "folders" in note:
+        return read_folders(spark, (f"{path}/{name}" for name in note["folders"]), note["schema"])
     return ReplacedTable(spark, path).read()
 
 

@@ -1,11 +1,11 @@
 """The live detector: score the topic, store predictions, quarantine attacks and report.
 
-Only the predictions output reads the topic. The other three follow the rows that it commits, so a
-message is fetched, parsed and scored once, and all outputs agree on every row and its timestamp::
+Each output reads the topic for itself, on the job's one trigger, and none reads what was stored
+before. So one that is slow holds up no other, and each stamps rows with its own processing time::
 
-    topic -> decode -> score -> predictions -+-> quarantine
-                                             +-> alerts
-                                             +-> running accuracy
+    topic -+-> decode -> score -> predictions, by day
+           +-> decode -> score -> quarantine, by day
+           +-> decode -> score -> alerts and running accuracy
 """
 
 from functools import partial
@@ -14,18 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wirewatch.functions.clock import utc_day
 from wirewatch.models.detector import VECTOR_COLUMNS, Detector
 from wirewatch.operators.dashboard import blocked
 from wirewatch.operators.evaluation import overall_accuracy
 from wirewatch.operators.messages import scorable_traffic, stamp_ingest_time
 from wirewatch.schemas import TRAFFIC_TYPES
-from wirewatch.sources.files import Location
+from wirewatch.session import cached
 from wirewatch.sources.predictions import read_committed
-from wirewatch.sources.tables import stream_parquet
 from wirewatch.sources.versions import BatchTable
 from wirewatch.streaming.job import Job
 from wirewatch.streaming.latency import observe_arrivals
-from wirewatch.streaming.sinks import batch_sink, console_sink, parquet_sink, print_rows
+from wirewatch.streaming.sinks import (
+    ROWS_PRINTED,
+    batch_sink,
+    exactly_once,
+    parquet_sink,
+    print_rows,
+)
 
 _ACCURACY = "scored bigint, correct bigint, live_accuracy double"
 
@@ -37,11 +43,6 @@ def score_messages(
     return model.score(stamp_ingest_time(scorable_traffic(messages, types)))
 
 
-def _accuracy_sink(scored: DataFrame, reports: BatchTable) -> DataStreamWriter:
-    show = partial(print_rows, "Accuracy")
-    return batch_sink(overall_accuracy(scored), reports, "complete", show)
-
-
 def _last_accuracy(reports: BatchTable) -> DataFrame:
     """Return the last report as one row, also if there has been none yet."""
     counts = (F.zeroifnull(F.max(name)).alias(name) for name in ("scored", "correct"))
@@ -64,18 +65,36 @@ class Detection:
         self.quarantine_path = f"{folder}/quarantine"
         self._scored = score_messages(messages, model, types)
         self._reports = BatchTable(self.spark, f"{folder}/accuracy", _ACCURACY)
-
-    def job(self, report: bool = True) -> Job:
-        """Return the job that writes both tables and, if ``report``, prints alerts and accuracy."""
-        Location(self.spark, self.predictions_path).make_folder()
-        stored = stream_parquet(self.spark, self.predictions_path, self._scored.schema)
-        attacks = blocked(stored)
-        followers = {"quarantine": parquet_sink(observe_arrivals(attacks), self.quarantine_path)}
+        alert_columns = self._scored.drop(*VECTOR_COLUMNS).schema
+        self.alerts = BatchTable(self.spark, f"{folder}/alerts", alert_columns)
+
+    def job(self, report: bool = True, shown: int = ROWS_PRINTED) -> Job:
+        """Return the job that writes both tables and, if ``report``, the alerts and the accuracy.
+
+        Every alert goes to the table ``alerts``; the console has the first ``shown`` of each batch.
+        """
+        by_day = self._scored.withColumn("day", utc_day("timestamp"))
+        attacks = observe_arrivals(blocked(by_day))
+        outputs = {
+            "predictions": parquet_sink(by_day, self.predictions_path, ["day"]),
+            "quarantine": parquet_sink(attacks, self.quarantine_path, ["day"]),
+        }
         if report:
-            followers["alerts"] = console_sink(attacks.drop(*VECTOR_COLUMNS), "Alerts")
-            followers["accuracy"] = _accuracy_sink(stored, self._reports)
-        outputs = {"predictions": parquet_sink(self._scored, self.predictions_path)}
-        return Job(self.spark, self.folder, outputs, self.predictions, followers)
+            plain, announce = self._scored.drop(*VECTOR_COLUMNS), partial(self._report, shown=shown)
+            outputs["reports"] = exactly_once(plain, self._reports, announce, "append")
+        return Job(self.spark, self.folder, outputs, self.predictions)
+
+    def _report(self, batch: DataFrame, batch_id: int, shown: int) -> None:
+        """Store and print a batch's alerts, and add its counts to those reported last."""
+        with cached(batch):
+            if self.alerts.last_number() < batch_id:
+                self.alerts.append(blocked(batch), batch_id)
+            both = self._reports.read_last().unionByName(overall_accuracy(batch))
+            totals = both.agg(*(F.sum(name).alias(name) for name in ("scored", "correct")))
+            totals = totals.withColumn("live_accuracy", F.try_divide("correct", "scored"))
+            accuracy = self._reports.append(totals, batch_id)
+        print_rows("Alerts", self.alerts.read_last(), batch_id, shown)
+        print_rows("Accuracy", accuracy, batch_id)
 
     def predictions(self) -> DataFrame:
         """Return every scored row that has been committed."""
@@ -101,13 +120,14 @@ def track_accuracy(scored: DataFrame, folder: str) -> Job:
     The same ``folder`` keeps the totals across a restart; a new one starts from zero.
     """
     reports = BatchTable(scored.sparkSession, f"{folder}/accuracy", _ACCURACY)
-    outputs = {"accuracy": _accuracy_sink(scored, reports)}
+    show = partial(print_rows, "Accuracy")
+    outputs = {"accuracy": batch_sink(overall_accuracy(scored), reports, "complete", show)}
     return Job(scored.sparkSession, folder, outputs, partial(_last_accuracy, reports))
 
 
-def raise_alerts(scored: DataFrame, folder: str) -> Job:
-    """Record each predicted attack once in an alerts table, and print the alerts of each batch."""
+def raise_alerts(scored: DataFrame, folder: str, shown: int = ROWS_PRINTED) -> Job:
+    """Record every predicted attack once, and print the first ``shown`` of each batch."""
     alerts = blocked(scored)
     table = BatchTable(scored.sparkSession, f"{folder}/alerts", alerts.schema)
-    writer = batch_sink(alerts, table, "append", partial(print_rows, "Alerts"))
+    writer = batch_sink(alerts, table, "append", partial(print_rows, "Alerts", shown=shown))
     return Job(scored.sparkSession, folder, {"alerts": writer}, table.read)

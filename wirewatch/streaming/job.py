@@ -12,6 +12,7 @@ from wirewatch.session import default_settings, task_count
 from wirewatch.sources.files import Location
 
 _POLL_SECONDS = 0.05
+_LONGEST_POLL_SECONDS = 1.0
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State that grows with the traffic lives on the executors' disks, not on their heaps.
@@ -35,17 +36,15 @@ _MOUNTED_CHECKPOINTS = {
 class Job:
     """Streaming outputs that keep their checkpoints in one folder and end together.
 
-    ``followers`` are outputs that read what the ``outputs`` commit. ``result`` reads what has been
-    committed so far, while the job runs or afterwards. Use :meth:`start` and :meth:`wait` to run
-    it for good, or :meth:`drain` to run it on a schedule. In a ``with`` block, the job stops at
-    the end of the block.
+    ``result`` reads what has been committed so far, while the job runs or afterwards. Use
+    :meth:`start` and :meth:`wait` to run it for good, or :meth:`drain` to run it on a schedule. In
+    a ``with`` block, the job stops at the end of the block.
     """
 
     spark: SparkSession
     folder: str
     outputs: Mapping[str, DataStreamWriter]
     result: Callable[[], DataFrame]
-    followers: Mapping[str, DataStreamWriter] = field(default_factory=dict)
     large_state: bool = False
     queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
 
@@ -59,9 +58,11 @@ class Job:
         The error of an output that failed is raised here. Other queries of the session are left
         alone.
         """
+        pause = _POLL_SECONDS
         with self:
             while all(query.isActive for query in self.queries.values()) and not until():
-                time.sleep(_POLL_SECONDS)
+                time.sleep(pause)
+                pause = min(pause * 1.1, _LONGEST_POLL_SECONDS)
             self._raise_failure()
 
     def drain(self, watch: Callable[[], None] = lambda: None) -> DataFrame:
@@ -75,13 +76,16 @@ class Job:
                 watch()
                 time.sleep(_POLL_SECONDS)
             self._raise_failure()
-            for name in self.followers:
-                # The first wait may be ended by a look at the input that began before this call.
-                self.queries[name].processAllAvailable()
-                self.queries[name].processAllAvailable()
             watch()
         return self.result()
 
+    def catch_up(self) -> None:
+        """Wait until a running job has committed all the input that is there now."""
+        for query in self.queries.values():
+            # The first wait may be ended by a look at the input that began before this call.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
     def stop(self) -> None:
         """Stop all outputs. A batch that is under way is done again on the next start."""
         for query in self.queries.values():
@@ -98,7 +102,7 @@ class Job:
         writers = {name: writer.trigger(**trigger) for name, writer in self.outputs.items()}
         try:
             with default_settings(self.spark, self._settings()):
-                for name, writer in {**writers, **self.followers}.items():
+                for name, writer in writers.items():
                     self.queries[name] = writer.start(checkpointLocation=self._checkpoint(name))
                     self._await_recovery(name)
         except BaseException:
@@ -116,7 +120,7 @@ class Job:
             settings |= _LARGE_STATE
         if Location(self.spark, self.folder).address().scheme == "file":
             settings |= _MOUNTED_CHECKPOINTS
-        if any(map(self._stopped_in_first_offset, [*self.outputs, *self.followers])):
+        if any(map(self._stopped_in_first_offset, self.outputs)):
             settings["spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart"] = "false"
         return settings
 

@@ -32,7 +32,8 @@ def append_to_table(
     """Append a stream to the Parquet table ``name`` under ``folder``, exactly once."""
     spark, path = stream.sparkSession, f"{folder}/{name}"
     outputs = {name: parquet_sink(stream, path, partition_by)}
-    return Job(spark, folder, outputs, partial(read_committed, spark, path, stream.schema))
+    committed = partial(read_committed, spark, path, stream.schema, bool(partition_by))
+    return Job(spark, folder, outputs, committed)
 
 
 def aggregate_with_news(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

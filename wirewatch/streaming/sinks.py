@@ -2,7 +2,6 @@
 
 import threading
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +11,10 @@ from wirewatch.functions.clock import DAY
 from wirewatch.functions.numbers import floor_div
 from wirewatch.operators.frames import join_null_safe
 from wirewatch.session import cached
-from wirewatch.sources.versions import BatchTable, DailyTable, Versions
+from wirewatch.sources.versions import BatchTable, PartedTable, Versions
 
-ROWS_PRINTED = 20
+# How many rows of a batch the console shows by default. Its table always has them all.
+ROWS_PRINTED = 100
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -30,19 +30,15 @@ def parquet_sink(
 
 
 def print_rows(title: str, rows: DataFrame, batch_id: int, shown: int = ROWS_PRINTED) -> None:
-    """Print how many rows a batch has, and the first of them with their values in full."""
+    """Print how many stored rows a batch has, and the first ``shown`` with their values in full."""
     count = rows.count()
+    rest = f", of which {shown} are shown here and all are stored" if count > shown else ""
     with _console:
-        print(f"{title}, batch {batch_id}: {count} rows", flush=True)
+        print(f"{title}, batch {batch_id}: {count} rows{rest}", flush=True)
         rows.show(shown, truncate=False)
 
 
-def console_sink(stream: DataFrame, title: str, shown: int = ROWS_PRINTED) -> DataStreamWriter:
-    """Print each batch. Spark's own console sink would first collect all of the batch's rows."""
-    return stream.writeStream.foreachBatch(partial(print_rows, title, shown=shown))
-
-
-def _exactly_once(
+def exactly_once(
     stream: DataFrame, table: Versions, handle: BatchHandler, mode: str
 ) -> DataStreamWriter:
     """Hand on the batches that ``table`` has not committed yet."""
@@ -70,52 +66,65 @@ def batch_sink(
         if report:
             report(stored, batch_id)
 
-    return _exactly_once(stream, table, store, mode)
+    return exactly_once(stream, table, store, mode)
+
+
+def upsert(table: PartedTable, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Insert the new keys into a table and update the others, rewriting only their parts."""
+    parts = table.parts_of(changes)
+    unchanged = join_null_safe(table.read(parts), changes.select(*keys), keys, "left_anti")
+    table.replace(parts, unchanged.unionByName(changes), batch_id)
 
 
 def upsert_sink(
     aggregates: DataFrame,
-    table: DailyTable,
+    table: PartedTable,
     keys: Sequence[str],
     report: BatchHandler | None = None,
 ) -> DataStreamWriter:
-    """Insert the new keys of a streaming aggregate into a table and update the changed ones."""
+    """Keep a table equal to a streaming aggregate."""
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
+    def apply(changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
-            days = {day for (day,) in changes.select(table.day).distinct().collect()}
-            unchanged = join_null_safe(table.read(days), changes.select(*keys), keys, "left_anti")
-            table.replace(days, unchanged.unionByName(changes), batch_id)
+            upsert(table, changes, keys, batch_id)
             if report:
                 report(changes, batch_id)
 
-    return _exactly_once(aggregates, table, upsert, "update")
+    return exactly_once(aggregates, table, apply, "update")
 
 
 def revising_sink(
     stream: DataFrame,
-    table: DailyTable,
+    table: PartedTable,
     summarise: Callable[[DataFrame], DataFrame],
     reaches_back_to: Column,
     revise: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataStreamWriter:
-    """Keep a table up to date in which a late row can change everything that follows it.
+    """Keep a table up to date in which a late row can change what follows it for its sensor.
 
     Each batch is reduced by ``summarise``. ``reaches_back_to`` is the earliest time, in
-    microseconds, that a row of that summary can bear on. The table is reopened from that day on,
-    its newest day at least, and replaced by ``revise(reopened rows, summary)``.
+    microseconds, that a row of that summary can bear on. Each sensor of the batch has its rows
+    reopened from its own such day on, and replaced by ``revise(reopened rows, summary)``. Only the
+    parts in which that changes a row are written.
 
     The table is the only state, so no watermark has to turn late rows away.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(summarise(batch)) as summary:
-            (first_day,) = summary.agg(floor_div(F.min(reaches_back_to), DAY)).first()
-            if first_day is None:
+            first_day = floor_div(F.min(reaches_back_to), DAY).alias("first_day")
+            reach = dict(summary.groupBy(table.bucket).agg(first_day).collect())
+            if not reach:
                 return
-            stored = table.days()
-            first_day = min(first_day, max(stored, default=first_day))
-            days = {day for day in stored if day >= first_day}
-            table.replace(days, revise(table.read(days), summary), batch_id)
-
-    return _exactly_once(stream, table, update, "append")
+            parts = [p for p in table.parts() if p.bucket in reach and p.day >= reach[p.bucket]]
+            sensors = summary.groupBy("sensor_id").agg(first_day)
+            stored = join_null_safe(table.read(parts), sensors, ["sensor_id"], "left")
+            is_open = F.coalesce(table.day >= F.col("first_day"), F.lit(False))
+            reopened = stored.where(is_open).drop("first_day")
+            closed = stored.where(~is_open).drop("first_day")
+            with cached(revise(reopened, summary).select(reopened.columns)) as revised:
+                both = reopened.union(revised).groupBy(reopened.columns)
+                changed = table.parts_of(both.count().where("count = 1"))
+                table.replace(changed, table.within(closed.union(revised), changed), batch_id)
+
+    return exactly_once(stream, table, update, "append")

@@ -194,7 +194,8 @@ def test_migration_commits_exact_copies_of_the_committed_readable_files(
     assert "s3a:" not in (new / "predictions/_spark_metadata/0").read_text()
 
     (new / "predictions/stray.parquet").write_bytes(objects["predictions/bare.parquet"])
-    as_output = spark.read.schema("prediction double").parquet(f"{new}/predictions")
+    reader = spark.read.schema("prediction double")
+    as_output = reader.parquet(f"{new}/predictions", recursiveFileLookup=True)
     assert as_output.count() == sum(row[2] for row in expected)
     assert tuples_of(jobs.migrate_prediction_store(spark, "", str(newer), str(new))) == expected
 

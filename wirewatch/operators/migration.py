@@ -26,6 +26,9 @@ def migrate(old: Store, root: str) -> DataFrame:
     appears last and at once: a run that stops midway is simply repeated, and a finished one is
     only checked again. Returns ``object_name``, ``stored_bytes``, ``rows_loaded`` and ``blocked``
     for each file that the new store commits.
+
+    Files keep their names. Spark shows those in subfolders only with ``recursiveFileLookup``, which
+    :func:`~wirewatch.sources.predictions.read_committed` sets.
     """
     spark, root = old.spark, root.rstrip("/")
     log = f"{root}/{store.COMMIT_LOG_PREFIX}0"

@@ -60,7 +60,7 @@ def resume_detection_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     Returns the stored predictions, each with its number of copies in the quarantine.
     """
     folder = scratch_folder(spark)
-    feed, messages = inputs.replay(spark, data_dir, folder, batches=3)
+    feed, messages = inputs.replay(spark, data_dir, folder, batches=2)
     feed.drain()
     detection = Detection(messages, inputs.forest(spark, data_dir), folder)
 

@@ -1,5 +1,6 @@
 """Jobs that score traffic, live and in batch."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,9 @@ def resume_detection_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     Returns the stored predictions, each with its number of copies in the quarantine.
     """
     folder = scratch_folder(spark)
-    feed, messages = inputs.replay(spark, data_dir, folder, batches=2)
+    feed, topic = inputs.replay(spark, data_dir, folder, batches=2)
     feed.drain()
+    messages = topic.subscribe(spark, folder, "earliest")
     detection = Detection(messages, inputs.forest(spark, data_dir), folder)
 
     # The first batch runs at once and the second would be years away, so the stop comes between.
@@ -170,7 +172,7 @@ def stream_swap_forest(
 
 @table_job
 def stream_detection_latency(
-    spark: SparkSession, data_dir: str, batches: int = 3, longest_wait: timedelta = LONGEST_WAIT
+    spark: SparkSession, data_dir: str, portions: int = 8, longest_wait: timedelta = LONGEST_WAIT
 ) -> DataFrame:
     """Publish the recorded messages to a running detector, and time their way into quarantine.
 
@@ -178,7 +180,9 @@ def stream_detection_latency(
     reached the topic. ``behind`` is set, and a warning logged, if one exceeds ``longest_wait``.
     """
     folder = scratch_folder(spark)
-    feed, messages = inputs.replay(spark, data_dir, folder, batches)
+    feed, topic = inputs.replay(spark, data_dir, folder, portions)
+    # The detector takes all portions that have arrived, not one at a time.
+    messages = replace(topic, batch_bytes=None).subscribe(spark, folder, "earliest")
     job = Detection(messages, inputs.forest(spark, data_dir), folder).job(report=False)
     monitor = LatencyMonitor(job, longest_wait)
     with job.start():

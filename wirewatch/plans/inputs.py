@@ -75,8 +75,10 @@ def message_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame
     return topic(spark, data_dir).subscribe(spark, folder, "earliest")
 
 
-def replay(spark: SparkSession, data_dir: str, folder: str, batches: int) -> tuple[Job, DataFrame]:
-    """Return a job that publishes the recorded messages anew, and a subscription to what it sends.
+def replay(
+    spark: SparkSession, data_dir: str, folder: str, batches: int
+) -> tuple[Job, FolderTopic]:
+    """Return a job that publishes the recorded messages anew, and the topic that it sends to.
 
     A stream takes whole files, so this is how a job gets several batches from a table of any
     layout. A batch is bounded in bytes: by the table's size over ``batches``, and by the cluster's.
@@ -89,8 +91,7 @@ def replay(spark: SparkSession, data_dir: str, folder: str, batches: int) -> tup
     rows_per_file = math.ceil(rows * min(batch_bytes, _REPLAY_FILE_BYTES) / size)
     writer = parquet_sink(stream_table(spark, data_dir, "traffic_messages"), live.path)
     outputs = {"replay": writer.options(maxRecordsPerFile=rows_per_file, **_REPLAY_LAYOUT)}
-    feed = Job(spark, folder, outputs, partial(live.read, spark))
-    return feed, live.subscribe(spark, folder, "earliest")
+    return Job(spark, folder, outputs, partial(live.read, spark)), live
 
 
 def store_archive(spark: SparkSession, data_dir: str) -> ArchivedStore:

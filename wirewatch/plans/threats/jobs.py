@@ -95,8 +95,9 @@ def stream_upsert_hourly_counters(
 ) -> DataFrame:
     """Keep the dashboard's counters per sensor and hour up to date in a table."""
     folder = inputs.output_folder(spark, output)
-    feed, messages = inputs.replay(spark, data_dir, folder, batches=3)
+    feed, topic = inputs.replay(spark, data_dir, folder, batches=3)
     feed.drain()
+    messages = topic.subscribe(spark, folder, "earliest")
     scored = score_messages(messages, inputs.forest(spark, data_dir))
     return monitors.hourly_counters(scored, folder).drain()
 

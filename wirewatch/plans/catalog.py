@@ -1,7 +1,6 @@
 """Declaring jobs, finding them by name, and the SQL that states their results."""
 
 import re
-import sys
 from collections.abc import Callable
 from functools import wraps
 from importlib import import_module, resources
@@ -44,7 +43,7 @@ def expected_sql(job: TableJob) -> str | None:
 
     ``{{name}}`` in a file stands for the subquery in ``shared_sql/name.sql``.
     """
-    file = resources.files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / f"{job.__name__}.sql"
     return with_subqueries(file.read_text()) if file.is_file() else None
 
 

@@ -2,7 +2,8 @@
 
 A service that logs the whole history with every request stores one dialogue as many conversations,
 each a prefix of the next. A rolling hash over the turns names every prefix, and an anti-join keeps
-the conversations that no longer one begins with.
+the conversations that no longer one begins with. All that is done on digests, so the texts
+themselves are shuffled only to be rendered.
 """
 
 from typing import NamedTuple
@@ -10,10 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirewatch.llm.frames import settle, whole_text
+from wirewatch.llm.frames import filter_by_keys, settle, whole_text
 from wirewatch.operators.running import running
 
 _HALVES = ("left_hash", "right_hash")
+_DIGEST_BYTES = 16
 _SPAN_BITS = 10
 
 
@@ -40,30 +42,54 @@ def format_chats(
     number come last. A null role is ``unknown`` and a null text is empty. Rows without a
     ``conv_id``, and other columns, are ignored.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     number = F.col("turn").cast("long")
-    content = F.concat_ws(":", F.length(role), role, whole_text())
     spoken = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.struct(number.isNull().alias("late"), number.alias("number")).alias("turn"),
-        F.unhex(F.sha2(content, 256)).alias("digest"),
-        _render(role, whole_text(), template).alias("rendered"),
+        F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
+        whole_text().alias("text"),
     )
-    placed = settle(_place(settle(spoken.drop("rendered").distinct())))
-    kept = placed.join(_maximal(placed), "conv_id")
+    spoken = spoken.withColumn("digest", _digest(F.col("role"), F.col("text")))
+    placed = settle(_place(spoken.drop("role", "text").distinct()))
+    last_part = F.floor((F.col("n_turns") - 1) / turns_per_part).cast("int")
+    kept = settle(_maximal(placed).withColumn("part", F.explode(F.sequence(F.lit(0), last_part))))
 
-    in_order = F.array_sort(F.collect_set(F.struct("place", "rendered")))["rendered"]
-    part = F.floor((F.col("place") - 1) / turns_per_part).cast("int").alias("part")
+    rendered = _render(F.col("turns"), template).alias("text")
     return (
-        spoken.join(kept, ["conv_id", "turn", "digest"])
-        .groupBy("conv_id", part, "n_turns", "n_copies")
-        .agg(F.array_join(in_order, "").alias("text"))
+        _with_parts(spoken, placed, turns_per_part)
+        .groupBy("conv_id", "part")
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+        .join(kept, ["conv_id", "part"])
+        .select("conv_id", "part", "n_turns", "n_copies", rendered)
     )
 
 
-def _render(role: Column, text: Column, template: ChatTemplate) -> Column:
+def _digest(role: Column, text: Column) -> Column:
+    content = F.concat_ws(":", F.length(role), role, text)
+    return F.substring(F.unhex(F.sha2(content, 256)), 1, _DIGEST_BYTES)
+
+
+def _with_parts(spoken: DataFrame, placed: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only conversations of several parts have to look it up."""
+    conv_id = F.col("conv_id")
+    long_ones = settle(placed.where(F.col("place") == turns_per_part + 1).select(conv_id))
+    part = F.floor((F.col("place") - 1) / turns_per_part).cast("int").alias("part")
+    parts = placed.where(F.col("n_turns") > turns_per_part).select(conv_id, "turn", "digest", part)
+    parted = filter_by_keys(spoken, conv_id, long_ones).join(parts, ["conv_id", "turn", "digest"])
+    whole = filter_by_keys(spoken, conv_id, long_ones, "anti").withColumn("part", F.lit(0))
+    return whole.unionByName(parted)
+
+
+def _render(turns: Column, template: ChatTemplate) -> Column:
+    """Spell an array of turns out, in their order."""
     opening, separator, closing = map(F.lit, template)
-    return F.concat(opening, role, separator, text, closing)
+
+    def sortable(each: Column) -> Column:
+        role, text = each["role"], each["text"]
+        rendered = F.concat(opening, role, separator, text, closing).alias("rendered")
+        return F.struct(each["turn"].alias("turn"), _digest(role, text).alias("digest"), rendered)
+
+    return F.array_join(F.sort_array(F.transform(turns, sortable))["rendered"], "")
 
 
 def _place(turns: DataFrame) -> DataFrame:
@@ -84,7 +110,7 @@ def _place(turns: DataFrame) -> DataFrame:
 
 
 def _maximal(placed: DataFrame) -> DataFrame:
-    """Return ``conv_id`` and ``n_copies`` of the conversations that are no prefix of another.
+    """Return ``conv_id``, ``n_turns`` and ``n_copies`` of those that are no prefix of another.
 
     A prefix's 128-bit hash is that of the prefix before it, XOR a hash of its last turn and place.
     """
@@ -105,5 +131,5 @@ def _maximal(placed: DataFrame) -> DataFrame:
         .groupBy(*prefix)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
         .join(rolled.where(~is_whole).select(*prefix).distinct(), prefix, "anti")
-        .select("conv_id", "n_copies")
+        .select("conv_id", F.col("place").alias("n_turns"), "n_copies")
     )

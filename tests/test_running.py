@@ -73,7 +73,9 @@ def test_throttling_follows_chains_through_many_blocks(spark, pause_seconds):
         covered[sensor, last_alert[sensor]] += 1
 
     moments = episodes.alert_moments(frame(spark, "quarantine_log", rows))
-    alerts = rows_of(episodes.throttled_alerts(moments, pause))
+    # So few rows a batch that sensors and blocks go on from one batch to the next.
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        alerts = rows_of(episodes.throttled_alerts(moments, pause))
     assert len(alerts) == len(covered)
     assert {(a["sensor_id"], a["alert_time"]): a["suppressed"] + 1 for a in alerts} == covered
 

@@ -1,5 +1,6 @@
 """Transports for messages. The Kafka connector itself needs a broker, and is not run."""
 
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -24,6 +25,20 @@ def test_publishing_continues_each_partitions_offsets(spark, tmp_path):
     assert stored == [(0, 0, 1, b"a"), (0, 1, 2, b"bb"), (0, 2, None, b"")]
 
 
+def test_a_publisher_does_not_read_the_topics_history_again(spark, tmp_path):
+    topic, message = open_topic(str(tmp_path), "feed"), messages(spark, b"a").coalesce(1)
+    topic.publish(message)
+    topic.publish(message)
+    # An old file, corrupted on purpose for the test, which would fail any scan that opened it.
+    old = tmp_path / "feed" / "old.parquet"
+    old.write_bytes(b"not a table")
+    os.utime(old, (1, 1))
+    topic.publish(message)
+    old.write_bytes(b"")
+    open_topic(str(tmp_path), "feed").publish(message)
+    assert tuples_of(topic.read(spark), "topic_offset") == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_subscription_starts_at_the_latest_offsets_only_once(spark, tmp_path):
     topic, folder = open_topic(str(tmp_path)), f"{tmp_path}/job"
 

@@ -4,7 +4,7 @@ Both transports deliver ``topic_partition``, ``topic_offset``, ``sent_at`` and t
 ``value``. Integer *tags*, such as the sensor, travel beside the message.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Literal, Protocol
 
@@ -140,6 +140,25 @@ class KafkaTopic:
         )
 
 
+class _PartitionEnds:
+    """The next offset of each partition of a folder topic, as its publisher last saw them."""
+
+    def __init__(self):
+        self._ends: dict[int, int] = {}
+        self._newest_file = 0
+
+    def refresh(self, stored: DataFrame) -> DataFrame:
+        """Return them as ``first_offset``, opening only the files written since the last look."""
+        written = F.col("_metadata.file_modification_time")
+        recent = stored.where(written >= F.timestamp_micros(F.lit(self._newest_file)))
+        latest = (F.max("topic_offset") + 1).alias("end"), F.unix_micros(F.max(written)).alias("at")
+        for number, end, time in recent.groupBy("topic_partition").agg(*latest).dropna().collect():
+            self._ends[number] = max(end, self._ends.get(number, end))
+            self._newest_file = max(self._newest_file, time)
+        schema = "topic_partition bigint, first_offset bigint"
+        return local_table(stored.sparkSession, self._ends.items(), schema)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files: the archive of a broker's topic, or a stand-in for one."""
@@ -147,6 +166,7 @@ class FolderTopic:
     path: str
     tags: tuple[str, ...] = ()
     batch_bytes: int | None = None
+    _ends: _PartitionEnds = field(default_factory=_PartitionEnds, init=False, compare=False)
 
     @property
     def schema(self) -> str:
@@ -206,7 +226,7 @@ class FolderTopic:
         )
         if not Location(spark, self.path).exists():
             return placed
-        ends = broadcast_if_small(self._first_offsets(spark, "latest"))
+        ends = broadcast_if_small(self._ends.refresh(self.read(spark)))
         return placed.join(ends, "topic_partition", "left").withColumn(
             "topic_offset", F.col("topic_offset") + F.zeroifnull("first_offset")
         )

@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wirewatch.plans.catalog import TableJob, expected_sql, with_subqueries
-from wirewatch.schemas import TABLES
-from wirewatch.sources.tables import table_path
 
 Table = DataFrame | pa.Table | Iterable[dict]
 
@@ -51,11 +49,9 @@ def assert_same_types(actual: pa.Table, expected: pa.Table) -> None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path if path.is_file() else path / "*.parquet"
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path if path.is_file() else path / "*.parquet"
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(with_subqueries(sql)).to_arrow_table()
 
 

@@ -63,6 +63,15 @@ def test_texts_without_a_letter_are_undetermined_and_go(spark, model):
     assert kept.columns == docs.columns and tuples_of(kept, "doc_id", "text") == rows[3:]
 
 
+def test_a_text_in_an_unknown_script_goes_despite_its_score(spark, model):
+    # Texts made up for the test.
+    greek = "το φως και η σκιά στο νερό " * 40
+    rows = [(1, greek), (2, "山川日月風雨花鳥" * 40), (3, f"{text('quoting', 300)} {greek[:200]}")]
+    docs = documents(spark, rows)
+    assert identify_languages(docs, model).where("doc_id = 1").first().score > 0.9
+    assert tuples_of(keep_identified(docs, model), "doc_id") == [(3,)]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = labelled(spark, [(1, "same", "bb"), (2, "same", "aa")])
     fitted = train_language_model(docs)

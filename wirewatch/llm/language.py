@@ -31,8 +31,12 @@ class LanguageModel(NamedTuple):
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def posteriors(self, texts: pa.Array) -> np.ndarray:
-        """Multiply a slice's sparse matrix of n-gram counts by the model; a column per text."""
+    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Multiply a slice's sparse matrix of n-gram counts by the model.
+
+        Returns each text's likeliest language, its posterior, and the text's *familiarity*: the
+        share of its n-grams that are more frequent in that language than in random hashes.
+        """
         ngrams = _ngrams(texts)
         cells, counts = tally(ngrams.owners.astype(np.uint32) << _FEATURE_BITS | ngrams.values)
         features = (cells & (_FEATURES - 1)).astype(np.intp)
@@ -41,8 +45,12 @@ class LanguageModel(NamedTuple):
         evidence = [np.add.reduceat(each, starts) for each in terms]
         # Every character is counted once for each length of n-gram.
         scores = np.array(evidence) / _LONGEST_NGRAM + self.log_priors[:, None]
-        odds = np.exp(scores - scores.max(axis=0))
-        return odds / odds.sum(axis=0)
+        best, posteriors = scores.argmax(axis=0), 1 / np.exp(scores - scores.max(axis=0)).sum(0)
+
+        # An n-gram that no language has shown stands in the model as 0.
+        in_best = self.log_probabilities[best[cells >> _FEATURE_BITS], features]
+        familiar = counts * ((-np.log(_FEATURES) < in_best) & (in_best < 0))
+        return best, posteriors, np.add.reduceat(familiar, starts) / np.add.reduceat(counts, starts)
 
 
 def train_language_model(
@@ -86,34 +94,42 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     are judged like any other, and other columns are ignored.
     """
     prediction = _prediction(docs.sparkSession, model).alias("prediction")
-    return docs.select("doc_id", prediction).select("doc_id", "prediction.*")
+    return docs.select("doc_id", prediction).select("doc_id", "prediction.*").drop("familiarity")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.65) -> DataFrame:
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    least_score: float = 0.65,
+    least_familiarity: float = 0.25,
+) -> DataFrame:
     """Keep, unchanged, the rows whose language is known with at least the given score.
 
+    A score only compares the known languages, so a text in a script that none of them uses can
+    have a high one. It goes because too small a share of its n-grams is usual in that language.
     A model that knows no language can reject only the texts without a letter.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    score = _prediction(docs.sparkSession, model)["score"]
-    return docs.where((score > 0) & (score >= least_score))
+    prediction = _prediction(docs.sparkSession, model)
+    score, familiarity = prediction["score"], prediction["familiarity"]
+    return docs.where((score > 0) & (score >= least_score) & (familiarity >= least_familiarity))
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiarity double")
     def predict(texts: pa.Array) -> pa.Array:
         names = pa.array([*shared.value.languages, UNDETERMINED])
-        best, scores = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+        best, measures = np.full(len(texts), len(names) - 1), np.zeros((2, len(texts)))
         for part in slices(texts) if shared.value.languages else ():
             lettered = np.flatnonzero(_has_letter(texts[part]).to_numpy(zero_copy_only=False))
-            posteriors = shared.value.posteriors(texts[part])[:, lettered]
-            best[part][lettered] = posteriors.argmax(axis=0)
-            scores[part][lettered] = posteriors.max(axis=0)
-        return pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
+            for column, values in zip([best, *measures], shared.value.classify(texts[part])):
+                column[part][lettered] = values[lettered]
+        fields = ["lang_pred", "score", "familiarity"]
+        return pa.StructArray.from_arrays([names.take(best), *measures], fields)
 
     return predict(whole_text())
 

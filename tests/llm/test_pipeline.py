@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, groups_by_all_pairs, prose, text
-from tests.support.compare import rows_of, tuples_of
+from tests.support.compare import assert_matches_sql, rows_of, tuples_of
 from wirewatch.llm import queries
 from wirewatch.llm.frames import settle
 from wirewatch.sources.tables import local_table
@@ -68,6 +68,13 @@ def test_sample_groups_equal_those_of_all_pairs(spark, small_dir):
     assert tuples_of(groups) == groups_by_all_pairs(rows, 3, "0.85")
 
 
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicate_groups, queries.benchmark_contamination, queries.maximal_chats]
+)
+def test_sample_results_match_their_sql(spark, small_dir, query):
+    assert_matches_sql(query(spark, small_dir), query, small_dir)
+
+
 def test_held_out_labels_are_not_learned(spark, tmp_path):
     held_out = {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in range(40)}
     languages = ["ru" if out else "en" for out in held_out.values()]

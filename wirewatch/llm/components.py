@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirewatch.llm.frames import settle
+from wirewatch.llm.salting import join_salted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,14 +13,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type. The smallest node of a component gets no row.
     Loops, repeated links and links with a null end change nothing.
 
-    A node's neighbours are only ever reduced to their minimum, so a hub is one row per task, and
-    a long chain takes a number of steps that grows with the logarithm of its length.
+    A node's neighbours are only ever reduced to their minimum, and a hub's edges are dealt over
+    many tasks. A long chain takes a number of steps that grows with the logarithm of its length.
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     downward = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     edges = settle(downward.distinct())
     while not _are_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
+        edges = settle(_small_star(settle(_large_star(edges))))
     return edges.withColumnRenamed("parent", "component")
 
 
@@ -31,13 +32,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's children on its lowest parent."""
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
     lifted = F.coalesce("lowest", "parent").alias("parent")
-    return edges.join(above, "parent", "left").select("node", lifted)
+    return join_salted(edges, above, "parent", "left").select("node", lifted)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its other parents, on its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    hung = edges.join(_lowest_parents(edges), "node").select(moved, "lowest")
+    hung = join_salted(edges, _lowest_parents(edges), "node").select(moved, "lowest")
     return hung.toDF("node", "parent").distinct()
 
 

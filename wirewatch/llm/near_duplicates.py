@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from wirewatch.llm.arrays import Ragged, scramble, tally, word_shingles
 from wirewatch.llm.components import connected_components
 from wirewatch.llm.frames import Columns, filter_by_keys, map_slices, settle, texts_of, whole_text
+from wirewatch.llm.salting import join_salted
 from wirewatch.operators.frames import broadcast_if_small
 
 _UNIVERSE = 1 << 21
@@ -93,9 +94,8 @@ def group_near_duplicates(
     signed = settle(_sign(texts, shingle_words, band_count(threshold, miss_rate)))
 
     worded = signed.where(F.col("size") > 0)
-    originals = worded.groupBy("digest", "size", "buckets").agg(F.min("doc_id").alias("doc_id"))
-    originals = settle(originals)
-    copies = worded.join(originals.select("digest", F.col("doc_id").alias("partner")), "digest")
+    equals = worded.groupBy("digest", "size", "buckets")
+    originals = settle(equals.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
     members = settle(_shared_buckets(originals))
     candidates = filter_by_keys(texts, F.col("doc_id"), members.select("doc_id").distinct())
@@ -103,7 +103,7 @@ def group_near_duplicates(
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
     links = _Linker(sets, exact_threshold, cell_documents).link(members)
 
-    components = connected_components(copies.select("doc_id", "partner").union(links))
+    components = connected_components(_copy_links(worded, originals).union(links))
     component = F.coalesce("component", "doc_id")
     return signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",
@@ -171,11 +171,19 @@ def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_slices(texts, shingle, "doc_id long, shingles array<long>")
 
 
+def _copy_links(signed: DataFrame, originals: DataFrame) -> DataFrame:
+    """Link each document with the first ``partner`` that has the same set."""
+    copied = originals.where("copies > 1")
+    partners = copied.select("digest", F.col("doc_id").alias("partner"))
+    docs, sizes = signed.select("digest", "doc_id"), copied.select("digest", "copies")
+    return join_salted(docs, partners, "digest", sizes=sizes).select("doc_id", "partner")
+
+
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """List the members of the buckets that have several; ``crowd`` says how many."""
     members = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return members.join(crowds, "bucket")
+    crowds = settle(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    return join_salted(members, crowds, "bucket", sizes=crowds)
 
 
 def _hubs(members: DataFrame) -> DataFrame:
@@ -187,9 +195,9 @@ def _hubs(members: DataFrame) -> DataFrame:
     central = F.max(F.struct("weight", "doc_id")).alias("central")
     centres = members.join(weights, "doc_id").groupBy("bucket").agg(central)
     best = F.max("central")["doc_id"].alias("neighbour")
-    steps = settle(members.join(centres, "bucket").groupBy("doc_id", "size").agg(best))
+    steps = settle(join_salted(members, centres, "bucket").groupBy("doc_id", "size").agg(best))
     onward = steps.select(F.col("doc_id").alias("neighbour"), F.col("neighbour").alias("hub"))
-    return steps.join(onward, "neighbour").drop("neighbour")
+    return join_salted(steps, onward, "neighbour").drop("neighbour")
 
 
 def _is_enough(overlap, sizes, threshold: Fraction):
@@ -245,11 +253,13 @@ class _Linker:
         to_hub = links.select("doc_id", F.col("partner").alias("hub"), F.lit(True).alias("joined"))
         joined = F.coalesce("joined", F.col("doc_id") == F.col("hub"))
         states = seats.join(to_hub, ["doc_id", "hub"], "left").withColumn("joined", joined)
-        placed = members.join(states, "doc_id")
+        placed = members.drop("crowd").join(states, "doc_id")
         group = F.when(F.col("joined"), F.col("hub")).otherwise(F.col("doc_id"))
         is_open = (F.min("cell") != F.max("cell")) & (F.min(group) != F.max(group))
         buckets = placed.groupBy("bucket").agg(is_open.alias("open"), F.min("size").alias("least"))
-        return placed.join(buckets.where("open"), "bucket").drop("crowd", "open")
+        sizes = members.select("bucket", "crowd").distinct()
+        still_open = buckets.where("open").drop("open")
+        return join_salted(placed, still_open, "bucket", sizes=sizes)
 
     def _viable(self, pending: DataFrame) -> DataFrame:
         """Keep the members that have enough in common with anyone to match their bucket's least."""
@@ -300,7 +310,7 @@ class _Linker:
         others = seats.drop("doc_id").distinct().toDF("bucket", "other", "other_group")
         meeting = F.xxhash64(F.least("cell", "other"), F.greatest("cell", "other"))
         return (
-            seats.join(others, "bucket")
+            join_salted(seats, others, "bucket")
             .where(F.coalesce(F.col("group") != F.col("other_group"), F.lit(True)))
             .select("doc_id", meeting.alias("cell"))
             .distinct()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wirewatch.llm.arrays import Ragged, hash_runs, scramble, word_shingles
 from wirewatch.llm.frames import Columns, filter_by_keys, map_slices, settle, texts_of
+from wirewatch.llm.salting import join_salted
 
 _TOKEN_BYTES = 8
 
@@ -123,10 +124,10 @@ def _find_repeats(texts: DataFrame, search: PassageSearch) -> DataFrame:
     unexplained = checked.where(F.col("source").isNull()).drop("source")
     holders = unexplained.groupBy("content")
     holders = holders.agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    verbatim = unexplained.join(holders.where("source < last"), "content").where("source < doc_id")
+    verbatim = join_salted(unexplained, holders.where("source < last"), "content")
     columns = ["doc_id", "version", "start", "stop", "source"]
     confirmed = checked.where(F.col("source").isNotNull())
-    return confirmed.select(columns).union(verbatim.select(columns))
+    return confirmed.select(columns).union(verbatim.where("source < doc_id").select(columns))
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -147,12 +148,14 @@ def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     # Building the windows twice costs about as much as storing them, and needs no space.
     schema = "min_hash long, doc_id long, place int, start int, stop int"
     windows = map_slices(texts.select("doc_id", "text"), index, schema)
-    firsts = (
+    first = F.min(F.struct("doc_id", "place")).alias("first")
+    shared = settle(
         windows.groupBy("min_hash")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+        .agg(first, F.max("doc_id").alias("last"), F.count("*").alias("windows"))
         .where("first.doc_id < last")
+        .drop("last")
     )
-    return windows.join(firsts.drop("last"), "min_hash")
+    return join_salted(windows, shared.drop("windows"), "min_hash", sizes=shared.drop("first"))
 
 
 def _overlaps(windows: DataFrame, search: PassageSearch) -> DataFrame:
@@ -197,7 +200,8 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame, search: PassageSearch
     first = F.greatest(F.col("start") + F.col("shift") - search.span - _DRIFT, F.lit(0))
     stop = F.col("stop") + F.col("shift") + 2 * search.span + _DRIFT
     excerpt = F.col("tokens").substr(first * _TOKEN_BYTES + 1, (stop - first) * _TOKEN_BYTES)
-    return stretches.join(sources, "source").select(*stretches.columns, excerpt.alias("excerpt"))
+    beside_source = join_salted(stretches.where(F.col("source").isNotNull()), sources, "source")
+    return beside_source.select(*stretches.columns, excerpt.alias("excerpt"))
 
 
 def _verify(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:

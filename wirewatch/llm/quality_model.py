@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wirewatch.llm.arrays import Words, byte_counts
 from wirewatch.llm.frames import Columns, map_slices, settle, texts_of
+from wirewatch.llm.salting import join_salted
 from wirewatch.operators.frames import broadcast_if_small
 
 # Kinds of bytes whose share of a text the classifier looks at.
@@ -106,7 +107,7 @@ def with_site_priors(rows: DataFrame) -> DataFrame:
     host_prior = _shrink(
         F.col("host_good") - F.col("good"), F.col("host_n") - F.col("n"), corpus_rate, host_strength
     )
-    sites = paths.join(hosts.toDF("host", "host_n", "host_good"), "host")
+    sites = join_salted(paths, hosts.toDF("host", "host_n", "host_good"), "host")
     sites = sites.select(*paths.columns, host_prior.alias("host_prior"))
     path_prior = _shrink(
         F.col("good") - F.col("goodness"),

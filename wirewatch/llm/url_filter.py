@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wirewatch.llm.components import connected_components
 from wirewatch.llm.frames import Columns, map_slices, settle, whole_text
+from wirewatch.llm.salting import join_salted
 
 RULE_SCHEMA = "verdict string, host string, path string"
 
@@ -67,18 +68,16 @@ def filter_urls(
     url = F.col("url")
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     by_alias = F.when(inherited.isNull(), "allow").otherwise("block")
-    return (
-        pages.select("page_id", whole_text("url").alias("url"))
-        .join(ruled, "url", "left")
-        .join(_spread_blocks(links, ruled), _address(url) == F.col("node"), "left")
-        .select(
-            "page_id",
-            url_host(url).alias("host"),
-            url_path(url).alias("path"),
-            "rule",
-            F.coalesce("verdict", by_alias).alias("verdict"),
-            inherited.alias("blocked_alias"),
-        )
+    located = pages.select("page_id", whole_text("url").alias("url"))
+    sizes = located.groupBy(_address(url)).count()
+    judged = join_salted(located, ruled, "url", "left").withColumn("node", _address(url))
+    return join_salted(judged, settle(_spread_blocks(links, ruled)), "node", "left", sizes).select(
+        "page_id",
+        url_host(url).alias("host"),
+        url_path(url).alias("path"),
+        "rule",
+        F.coalesce("verdict", by_alias).alias("verdict"),
+        inherited.alias("blocked_alias"),
     )
 
 
@@ -130,9 +129,9 @@ def _match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     endings = F.array(*(F.substring_index(host, ".", -labels) for labels in range(1, depth + 1)))
     rule = F.concat("host", "path")
     ranked = F.struct((-F.length(rule)).alias("shortness"), "verdict", rule.alias("rule"))
+    by_ending = urls.select("url", F.explode(F.array_distinct(endings)).alias("host"))
     return (
-        urls.select("url", F.explode(F.array_distinct(endings)).alias("host"))
-        .join(rules, "host")
+        join_salted(by_ending, rules, "host")
         .where(url_path(F.col("url")).startswith(F.col("path")))
         .groupBy("url")
         .agg(F.min(ranked).alias("best"))
@@ -155,4 +154,5 @@ def _spread_blocks(links: DataFrame, ruled: DataFrame) -> DataFrame:
         .groupBy(F.coalesce("component", "node").alias("component"))
         .agg(F.min("node").alias("blocked_alias"))
     )
-    return components.join(blocks, "component").select("node", "blocked_alias").union(blocks)
+    aliases = join_salted(components, blocks, "component")
+    return aliases.select("node", "blocked_alias").union(blocks)

@@ -309,8 +309,9 @@ class _Linker:
         seats = settle(dealt.select("bucket", "doc_id", "cell", group))
         others = seats.drop("doc_id").distinct().toDF("bucket", "other", "other_group")
         meeting = F.xxhash64(F.least("cell", "other"), F.greatest("cell", "other"))
+        # Both sides are shuffled for this join, so adaptive execution splits a hot bucket.
         return (
-            join_salted(seats, others, "bucket")
+            seats.join(others, "bucket")
             .where(F.coalesce(F.col("group") != F.col("other_group"), F.lit(True)))
             .select("doc_id", meeting.alias("cell"))
             .distinct()

@@ -10,7 +10,7 @@ from tests.support.tables import at, frame, prediction
 from wirewatch.operators import quarantine
 from wirewatch.plans.store.jobs import dedupe_predictions
 from wirewatch.session import TUNING, default_settings
-from wirewatch.sources.scratch import materialize, shared_folder
+from wirewatch.sources.scratch import Relay, materialize, shared_folder
 from wirewatch.sources.tables import read_table
 from wirewatch.sources.versions import BatchTable, PartedTable, ReplacedTable, read_output
 
@@ -72,6 +72,28 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_relay_keeps_only_its_latest_table_and_what_it_was_given(spark):
+    def add_two(rows):
+        halfway = Relay().advance(rows.selectExpr, "id + 1 AS id")
+        return materialize(halfway).selectExpr("id + 1 AS id")
+
+    rows = given = materialize(spark.range(2))
+    shared, relay = Path(shared_folder(spark)), Relay()
+    before = set(shared.iterdir())
+    for _ in range(3):
+        rows = relay.advance(add_two, rows)
+        assert len(set(shared.iterdir()) ^ before) == 1
+    assert (tuples_of(given), tuples_of(rows)) == ([(0,), (1,)], [(6,), (7,)])
+
+
+def test_a_relay_can_go_on_after_a_failed_step(spark):
+    relay = Relay()
+    rows = relay.advance(spark.range, 2)
+    with pytest.raises(Exception, match="broken"):
+        relay.advance(rows.selectExpr, "if(id < 1, id, raise_error('broken')) AS id")
+    assert tuples_of(relay.advance(rows.where, "id > 0")) == [(1,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

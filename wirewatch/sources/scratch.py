@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wirewatch.session import is_single_machine
 from wirewatch.sources.files import Location
 
+_open_lists: ContextVar[tuple[list[Location], ...]] = ContextVar("open_lists", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make it the checkpoint folder.
@@ -26,11 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new shared folder that lasts until the application ends."""
+    """Make a new shared folder that lasts until the application or a :class:`Relay` is done."""
     path = f"{shared_folder(spark)}/wirewatch-{uuid.uuid4().hex}"
     folder = Location(spark, path)
     folder.make_folder()
     folder.remove_on_exit()
+    for folders in _open_lists.get():
+        folders.append(folder)
     return path
 
 
@@ -47,3 +54,40 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
+
+
+class Relay:
+    """A chain of tables, each computed from the one before, of which only the latest is kept.
+
+    However long the chain, it takes the space of one step. ``write`` stores rows in the way of
+    :func:`materialize`.
+    """
+
+    def __init__(self, write: Callable[[DataFrame], DataFrame] = materialize):
+        self._write = write
+        self._latest: list[Location] = []
+
+    def advance(self, step: Callable[..., DataFrame], *args: object) -> DataFrame:
+        """Store ``step(*args)``, then remove its scratch folders and the relay's previous table.
+
+        Nothing else is removed, and nothing at all if the step fails, so it can be tried again.
+        """
+        with _listing_new_folders() as working:
+            rows = step(*args)
+        with _listing_new_folders() as latest:
+            stored = self._write(rows)
+        spent, self._latest = [*self._latest, *working], latest
+        for folder in spent:
+            folder.remove()
+        return stored
+
+
+@contextmanager
+def _listing_new_folders() -> Iterator[list[Location]]:
+    """List the scratch folders that this thread makes in a block, inner blocks included."""
+    folders: list[Location] = []
+    token = _open_lists.set((*_open_lists.get(), folders))
+    try:
+        yield folders
+    finally:
+        _open_lists.reset(token)

@@ -12,6 +12,7 @@ from wirewatch.llm.language import keep_identified, train_language_model
 from wirewatch.llm.near_duplicates import drop_near_duplicates
 from wirewatch.llm.queries import packing_plan, read_corpus_table
 from wirewatch.llm.secret_scan import mask_secrets
+from wirewatch.sources.scratch import Relay
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
-    docs = read_corpus_table(spark, sf_dir)
+    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    Once a result is written, the one before it and the stage's working tables are removed, so the
+    folder never holds more than two stages' results.
+    """
+    docs, relay = read_corpus_table(spark, sf_dir), Relay(settle)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = relay.advance(stage, spark, docs, sf_dir)
     return docs

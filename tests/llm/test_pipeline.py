@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.llm.corpus import documents, edited, groups_by_all_pairs, prose, text
 from tests.support.compare import assert_matches_sql, rows_of, tuples_of
 from wirewatch.llm import queries
 from wirewatch.llm.frames import settle
+from wirewatch.sources.scratch import shared_folder
 from wirewatch.sources.tables import local_table
 
 # A benchmark item and a credential that are made up for the test.
@@ -44,7 +46,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert masked.text.endswith("token=[SECRET]") and masked.n_chars == len(masked.text)
 
     columns = ("doc_id", "piece", "start", "length", "ids_crc32")
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
     packed = corpus_pipeline.run(spark, folder)
+    assert len(set(shared.iterdir()) ^ before) == 1 and given.count() == len(rows)
     assert tuples_of(packed, *columns) == tuples_of(queries.packing_plan(docs), *columns)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wirewatch.llm.frames import settle
 from wirewatch.llm.salting import join_salted
+from wirewatch.sources.scratch import Relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,16 +15,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Loops, repeated links and links with a null end change nothing.
 
     A node's neighbours are only ever reduced to their minimum, and a hub's edges are dealt over
-    many tasks. A long chain takes a number of steps that grows with the logarithm of its length.
+    many tasks. A long chain takes a number of steps that grows with the logarithm of its length,
+    and each step's tables are removed once the next is written.
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     downward = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    edges = settle(downward.distinct())
+    relay = Relay(settle)
+    edges = relay.advance(downward.distinct)
     while not _are_stars(edges):
-        edges = settle(_small_star(settle(_large_star(edges))))
+        edges = relay.advance(_contract, edges)
     return edges.withColumnRenamed("parent", "component")
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    return _small_star(settle(_large_star(edges)))
+
+
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 

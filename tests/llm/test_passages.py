@@ -1,5 +1,8 @@
 """Repeated passages against a comparison of all runs of words."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -26,6 +29,40 @@ def without_repeats(rows: list[tuple]) -> dict[int, list[str]]:
     return remaining
 
 
+def similar_words(rows: list[tuple]) -> set[tuple[int, int]]:
+    """Return id and place of the words of each passage that is 80% like any earlier passage."""
+    seen, places = [], set()
+    for doc_id, each in rows:
+        tokens = runs_of(lowered_words(each), 5)
+        related = [bag for held, bags in seen if not held.isdisjoint(tokens) for bag in bags]
+        own = [Counter(run) for run in runs_of(tokens, 46)]
+        for at, bag in enumerate(own):
+            framing = (b for b in related if tokens[at] in b and tokens[at + 45] in b)
+            if any(5 * (bag & b).total() >= 4 * (bag | b).total() for b in framing):
+                places.update((doc_id, at + n) for n in range(50))
+        seen.append((set(tokens), own))
+    return places
+
+
+def cut_words(spark, rows: list[tuple]) -> set[tuple[int, int]]:
+    """Return id and place of the words that are removed."""
+    texts, places = dict(rows), set()
+    for row in rows_of(remove_repeated_passages(documents(spark, rows))):
+        for span in row["spans"]:
+            ends = (len(words_of(texts[row["doc_id"]][: span[end]])) for end in ("start", "end"))
+            places.update((row["doc_id"], at) for at in range(*ends))
+    return places
+
+
+def behind_lookalikes(cases: int) -> list[tuple]:
+    """Give each case two overlapping parts of a passage, then the passage, then an edited copy."""
+    passages = []
+    for case in range(cases):
+        whole, at = [f"c{case}w{n}" for n in range(50 + case % 11)], 15 + case % 20
+        passages += [whole[:38], whole[-38:], whole, [*whole[:at], "new", *whole[at + 1 :]]]
+    return [(n, around(n, passage)) for n, passage in enumerate(passages)]
+
+
 @pytest.mark.parametrize("different", [3, 10**9])
 def test_compact_windows_give_each_run_its_minimum_once(different):
     sizes = [0, 6, 7, 8, 300, 2, 41]
@@ -68,6 +105,29 @@ def test_edited_passages_go_and_a_lookalike_hides_no_copy(spark):
     assert removed == [(n, len(each) * (n % 5 in (1, 4))) for n, each in enumerate(passages)]
 
 
+def test_earlier_parts_of_a_passage_hide_no_edited_copy(spark):
+    rows = behind_lookalikes(60)
+    expected = similar_words(rows)
+    assert {doc_id for doc_id, _ in expected} == set(range(3, len(rows), 4))
+    assert cut_words(spark, rows) == expected
+
+
+def test_the_one_source_among_many_variants_is_found_in_any_cell(spark, monkeypatch):
+    monkeypatch.setattr("wirewatch.llm.passage_sources._CELL_ROWS", 3)
+    monkeypatch.setattr("wirewatch.llm.passages._REGION_PASSAGES", 7)
+    rng, passages = random.Random(3), []
+    for case in range(4):
+        whole = [f"c{case}w{n}" for n in range(52)]
+        variants = [{rng.randrange(8, 20), rng.randrange(30, 44)} for _ in range(12)]
+        for edits in [*variants, set(), *({at} for at in range(20, 28))]:
+            new = f"new{len(passages)}"
+            passages.append([new if at in edits else word for at, word in enumerate(whole)])
+    rows = [(n, around(n, passage)) for n, passage in enumerate(passages)]
+    expected = similar_words(rows)
+    assert len(expected) == 4 * 8 * 52
+    assert cut_words(spark, rows) == expected
+
+
 def test_null_and_repeated_ids(spark):
     shared = text("shared", 70)
     rows = [(1, shared), (1, shared), (2, shared), (2, shared), (2, "short"), (None, shared)]

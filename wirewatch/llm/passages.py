@@ -5,11 +5,11 @@ Under one hash function, a node of the Cartesian tree over the tokens' hashes is
 every passage that holds it and lies in its subtree. So one row, a *compact window*, stands for a
 whole interval of passages, and there are only about two for every ``min_words`` words.
 
-Each window is matched with the first document that has its min-hash, never with all of them.
-Where the intervals of enough hash functions overlap and point to the same place of that source,
-the tokens of both are compared. A source that only resembles a passage could hide its true copies
-from each other, so passages that fail, although all their min-hashes are shared, are compared with
-each other by content.
+Each window is first matched with the first document that has its min-hash. Where the intervals of
+enough hash functions overlap and point to the same place of that source, the tokens of both are
+compared, which settles most repeats. But that document may only resemble a passage, or hold a part
+of it. So every passage that is left, and shares even one min-hash with any document, is looked for
+among all other such passages by the exact search of :mod:`wirewatch.llm.passage_sources`.
 """
 
 from collections.abc import Iterator
@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirewatch.llm.arrays import Ragged, hash_runs, scramble, word_shingles
 from wirewatch.llm.frames import Columns, filter_by_keys, map_slices, settle, texts_of
+from wirewatch.llm.passage_sources import find_sources
 from wirewatch.llm.salting import join_salted
 
 _TOKEN_BYTES = 8
@@ -29,6 +30,9 @@ _TOKEN_BYTES = 8
 # Insertions and deletions may move a passage against its source by this many words.
 _DRIFT = 64
 
+# A longer stretch of passages is handed on as several regions, which keeps their rows small.
+_REGION_PASSAGES = 1024
+
 # Equal hashes are ranked by their scattered places, which keeps the tree of a monotonous text flat.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 1 << 32)
@@ -41,12 +45,16 @@ class PassageSearch:
     A passage repeats if the source has so many of its tokens, at about the same place, that two
     such passages have a Jaccard similarity of ``threshold``. A cut begins and ends with a token
     that the source has.
+
+    Such a pair is missed only if none of its min-hashes agree, which has a chance of at most
+    ``(1 - threshold) ** hashes`` if its tokens are distinct: 64 in a million by default. ``votes``
+    says how many must agree for the first holder to be tried ahead of the others.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    hashes: int = 4
+    hashes: int = 6
     votes: int = 2
 
     @property
@@ -54,14 +62,21 @@ class PassageSearch:
         """The number of tokens in a passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def slack(self) -> int:
+        """The number of a passage's tokens that its source may lack."""
+        common = np.arange(self.span)
+        return int((common >= self.threshold * (2 * self.span - common)).sum())
+
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut out of each text the passages that a document with a lower id has too, or nearly so.
 
     Returns for each row ``doc_id``, ``shares_passage`` (as a copy or as the source of one),
     ``removed_words``, ``spans`` (what was cut, in code points, end exclusive) and the remaining
-    ``text``. No passage stays word for word in two documents. An edited one is found with high
-    probability. Words end at ASCII white space and A to Z are lower-cased.
+    ``text``. No passage stays word for word in two documents. An edited one is found but for the
+    chance that :class:`PassageSearch` states, whatever else the earlier documents hold. Words end
+    at ASCII white space and A to Z are lower-cased.
 
     Repeats within one document stay, and so do repeats among rows that share an id; each such row
     is cut by its own text. Texts shorter than a passage and rows without an id are unchanged, and a
@@ -121,13 +136,12 @@ def _find_repeats(texts: DataFrame, search: PassageSearch) -> DataFrame:
     stretches = settle(_overlaps(_shared_windows(texts, search), search))
     checked = settle(_verify(stretches, texts, search))
 
-    unexplained = checked.where(F.col("source").isNull()).drop("source")
-    holders = unexplained.groupBy("content")
-    holders = holders.agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    verbatim = join_salted(unexplained, holders.where("source < last"), "content")
-    columns = ["doc_id", "version", "start", "stop", "source"]
+    regions = checked.where(F.col("source").isNull())
+    region = F.xxhash64("doc_id", "version", "stop").alias("region")
+    regions = regions.select(region, "doc_id", "version", "start", "tokens", "open")
+    others = find_sources(regions, search.span, search.slack).withColumn("stop", F.col("start") + 1)
     confirmed = checked.where(F.col("source").isNotNull())
-    return confirmed.select(columns).union(verbatim.where("source < doc_id").select(columns))
+    return confirmed.drop("tokens", "open").unionByName(others)
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -162,7 +176,7 @@ def _overlaps(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """Join each document's intervals across the hash functions, by a sweep over their ends.
 
     Returns the stretches in which enough of them agree on a ``source`` and on the ``shift`` against
-    it, and, without a source, those in which all are shared with anyone.
+    it, and, without a source, those in which any is shared with anyone.
     """
     shift = F.round((F.col("first.place") - F.col("place")) / _DRIFT).cast("int") * _DRIFT
     claim = F.struct(F.col("first.doc_id").alias("source"), shift.alias("shift"))
@@ -177,7 +191,7 @@ def _overlaps(windows: DataFrame, search: PassageSearch) -> DataFrame:
         .where("change != 0")
     )
     along = Window.partitionBy("doc_id", "source", "shift").orderBy("start")
-    needed = F.when(F.col("source").isNull(), search.hashes).otherwise(search.votes)
+    needed = F.when(F.col("source").isNull(), 1).otherwise(search.votes)
     is_deep, was_deep = F.col("depth") >= needed, F.col("depth") - F.col("change") >= needed
     return (
         changes.withColumn("depth", F.sum("change").over(along))
@@ -205,7 +219,7 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame, search: PassageSearch
 
 
 def _verify(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Return the confirmed stretches, and a ``content`` hash for each passage left unexplained."""
+    """Return the confirmed stretches, and, without a source, the regions to search further."""
     claims = (
         _with_excerpts(stretches, texts, search)
         .unionByName(stretches.where(F.col("source").isNull()), allowMissingColumns=True)
@@ -215,41 +229,48 @@ def _verify(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> Da
 
     def verify(batch: pa.RecordBatch) -> Columns:
         tokens = word_shingles(batch["text"], search.shingle_words)
-        parts = [np.empty((5, 0), np.int64)]
-        for row, (own, claims) in enumerate(zip(tokens.rows(), batch["claims"].to_pylist())):
-            for found in _check(own, claims, search):
-                parts.append(np.array(np.broadcast_arrays(row, *found)))
-        rows, starts, stops, confirmed, values = np.hstack(parts)
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "version": batch["version"].take(rows),
-            "start": starts,
-            "stop": stops,
-            "source": pa.array(values, mask=confirmed == 0),
-            "content": pa.array(values, mask=confirmed == 1),
-        }
-
-    schema = "doc_id long, version long, start int, stop int, source long, content long"
+        found = [
+            (row, *each)
+            for row, (own, claims) in enumerate(zip(tokens.rows(), batch["claims"].to_pylist()))
+            for each in _check(own, claims, search)
+        ]
+        names = ("row", "start", "stop", "source", "tokens", "open")
+        columns = {name: [each[at] for each in found] for at, name in enumerate(names)}
+        rows = np.array(columns["row"], np.int64)
+        return columns | {name: batch[name].take(rows) for name in ("doc_id", "version")}
+
+    schema = "doc_id long, version long, start int, stop int, source long"
+    schema += ", tokens array<long>, open array<int>"
     suspects = filter_by_keys(texts, F.col("doc_id"), stretches.select("doc_id").distinct())
     return map_slices(suspects.join(claims, "doc_id"), verify, schema)
 
 
 def _check(tokens: np.ndarray, claims: list[dict], search: PassageSearch) -> Iterator[tuple]:
-    """Yield starts, stops, whether they are confirmed, and their source or else their contents."""
-    span = search.span
-    suspect, explained = np.zeros((2, max(len(tokens) - span + 1, 0)), bool)
+    """Yield a start, a stop, and a source or else a region's tokens and its open passages.
+
+    Passages that a source has word for word are left out of the regions, as it stands for them.
+    """
+    span, slack = search.span, search.slack
+    suspect, explained, copied = np.zeros((3, max(len(tokens) - span + 1, 0)), bool)
     for source, start, stop, excerpt in map(dict.values, claims):
         if source is None:
             suspect[start:stop] = True
             continue
         first = max(start - span, 0)
-        found = _found_in(tokens[first : stop + 2 * span], np.frombuffer(excerpt, np.uint64))
-        repeats = _repeating(found, search)
-        explained[first : first + len(repeats)] |= repeats
-        yield *(_runs(repeats) + first), True, source
-    for start, stop in _runs(suspect & ~explained).T:
-        contents = hash_runs(tokens[start : stop + span - 1], span).view(np.int64)
-        yield np.arange(start, stop), np.arange(start, stop) + 1, False, contents
+        own, theirs = tokens[first : stop + 2 * span], np.frombuffer(excerpt, np.uint64)
+        repeats = _repeating(_found_in(own, theirs), search)
+        if repeats.any():
+            verbatim = np.isin(hash_runs(own, span), hash_runs(theirs, span))
+            copied[first : first + len(repeats)] |= repeats & verbatim
+            explained[first : first + len(repeats)] |= repeats
+            for run in (_runs(repeats) + first).T.tolist():
+                yield *run, source, None, None
+    for low, high in _runs(suspect & ~copied).T.tolist():
+        for start in range(low, high, _REGION_PASSAGES):
+            first, stop = max(start - slack, 0), min(start + _REGION_PASSAGES, high)
+            region = tokens[first : stop + span - 1 + slack].view(np.int64)
+            unexplained = np.flatnonzero(~explained[start:stop]) + start - first
+            yield first, stop, None, region, unexplained.astype(np.int32)
 
 
 def _repeating(found: np.ndarray, search: PassageSearch) -> np.ndarray:

@@ -54,6 +54,7 @@ def test_findings(given, expected):
         f"sha256-{RANDOM}",
         "org/blog/2024/quick-brown-fox-jumps",
         "TheQuickBrownFoxJumpsOverLazyDogs",
+        "convertUtf8StreamWithBase64Padding",
         string.ascii_lowercase + string.digits,
         f"{RANDOM}EXAMPLE",
     ],
@@ -72,6 +73,26 @@ def test_nearly_all_random_keys_are_found_and_no_prose(letters):
     assert not spans(text("prose", 5000))
 
 
+@pytest.mark.parametrize("length", [20, 24, 28, 32])
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_uppercase + string.digits,
+        string.ascii_lowercase + string.digits,
+        string.ascii_letters + string.digits,
+        string.ascii_letters + string.digits + "+/",
+        string.ascii_uppercase + "234567",
+        "abcdef" + string.digits,
+    ],
+)
+def test_short_random_keys_are_masked_whole(alphabet, length):
+    rng, scanner = random.Random(3), SecretScanner()
+    keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(2000)]
+    missed = sum(scanner.mask(f"use {key}.", "*") != "use *." for key in keys) / len(keys)
+    without_digit = (sum(not symbol.isdigit() for symbol in alphabet) / len(alphabet)) ** length
+    assert missed <= without_digit + 0.02
+
+
 def test_odd_rows_are_scanned_whole(spark):
     long = text("long", 300_000)
     rows = [*enumerate(ODD_TEXTS), (None, f"😀{HEX}"), *[(9, f"{long} {RANDOM}")] * 2]

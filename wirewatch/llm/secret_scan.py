@@ -50,21 +50,46 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{32,}", 32),
 )
 
+
+def random_entropy(symbols: int, window: int, miss_rate: float = 0.01) -> float:
+    """Return the entropy that all but ``miss_rate`` of the random windows of an alphabet reach."""
+    outcomes = []
+    for counts in _partitions(window, window):
+        equivalent = math.prod(map(math.factorial, [*counts, *Counter(counts).values()]))
+        strings = math.perm(symbols, len(counts)) * math.factorial(window) // equivalent
+        bits = math.log2(window) - sum(count * math.log2(count) for count in counts) / window
+        outcomes.append((bits, strings / symbols**window))
+    entropies, chances = zip(*sorted(outcomes))
+    # The margin keeps a window of just this entropy from being lost to rounding.
+    return entropies[np.searchsorted(np.cumsum(chances), miss_rate, "right")] - 1e-6
+
+
+def _partitions(total: int, largest: int) -> Iterator[tuple[int, ...]]:
+    """Yield each way to write ``total`` as a sum of whole numbers up to ``largest``."""
+    if not total:
+        yield ()
+    for first in range(1, min(total, largest) + 1):
+        yield from ((first, *rest) for rest in _partitions(total - first, first))
+
+
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 3.1),
-    CharacterClass("entropy_base36", "0-9a-z", 24, 3.85),
-    CharacterClass("entropy_base32", "2-7A-Z", 24, 3.75),
-    CharacterClass("entropy_base64", r"0-9A-Za-z+/_\-", 20, 3.95),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", 20, random_entropy(16, 20)),
+    CharacterClass("entropy_base36", "0-9a-z", 20, random_entropy(36, 20)),
+    CharacterClass("entropy_base32", "2-7A-Z", 20, random_entropy(32, 20)),
+    CharacterClass("entropy_base36_upper", "0-9A-Z", 20, random_entropy(36, 20)),
+    CharacterClass("entropy_base64", r"0-9A-Za-z+/_\-", 20, random_entropy(62, 20)),
 )
 
 # Strings that look random and are not secret: those without a digit or without a letter, UUIDs,
-# integrity digests, paths and slugs of words and numbers, alphabets, and placeholders.
+# integrity digests, paths and slugs of words and numbers, names in camel case, alphabets, and
+# placeholders.
 ALLOW_LIST = (
     r"^\D*$",
     r"^[^A-Za-z]*$",
     r"(?i)^(?:[a-z]+[/_-])*[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^sha(?:1|256|384|512)-",
     r"^[/_-]?(?:(?:[A-Z]?[a-z]+\d{0,4}|[A-Z]+\d{0,4}|\d+)(?:[/_-]++|$))++$",
+    r"^(?=.*[A-Z])[/_-]*+(?:(?:[A-Z][a-z]{2,}+|(?<![^/_-])[a-z]++)\d{0,4}+[/_-]*+)++$",
     r"(?i)abcdefgh|01234567",
     r"(?i)example|placeholder|changeme",
 )

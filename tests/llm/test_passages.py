@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +10,9 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, lowered_words, prose, runs_of, text, words_of
 from tests.support.compare import rows_of, tuples_of
 from wirewatch.llm.arrays import Ragged, scramble
+from wirewatch.llm.passage_sources import find_sources
 from wirewatch.llm.passages import compact_windows, remove_repeated_passages
+from wirewatch.sources import scratch
 
 
 def around(seed: int, passage: list[str]) -> str:
@@ -128,6 +131,36 @@ def test_the_one_source_among_many_variants_is_found_in_any_cell(spark, monkeypa
     assert cut_words(spark, rows) == expected
 
 
+def test_a_source_needs_only_one_copy_of_a_recurring_last_token(spark):
+    tokens = scramble(np.arange(46)).view(np.int64).tolist()
+    rows = [(1, 0, 1, 0, 0, tokens, [0]), (2, 0, 2, 0, 0, [*tokens[:45], tokens[9]], [0])]
+    schema = "region long, block long, doc_id long, version long, start int"
+    regions = spark.createDataFrame(rows, f"{schema}, tokens array<long>, open array<int>")
+    assert tuples_of(find_sources(regions, 46, 5), "doc_id", "start", "source") == [(2, 0, 1)]
+
+
+def test_working_tables_are_small_and_go_when_they_are_spent(spark, monkeypatch):
+    written, peak, write_parquet = [], 0, scratch.write_parquet
+
+    def write_and_weigh(rows, path: str) -> None:
+        nonlocal peak
+        write_parquet(rows, path)
+        written.append(Path(path))
+        peak = max(peak, sum(file.stat().st_size for each in written for file in each.glob("*")))
+
+    monkeypatch.setattr(scratch, "write_parquet", write_and_weigh)
+    passages = []
+    for case in range(40):
+        whole = [f"c{case}w{n}" for n in range(600)]
+        passages += [whole[at : at + 42] for at in range(0, 600, 14)]
+        passages += [whole, [f"new{case}" if n % 60 == 30 else w for n, w in enumerate(whole)]]
+    rows = [(n, around(n, passage)) for n, passage in enumerate(passages)]
+    removed = tuples_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "removed_words")
+    assert [(n, words) for n, words in removed if words] == [(n, 600) for n in range(44, 1800, 45)]
+    assert peak < 32 * sum(len(words_of(each)) for _, each in rows)
+    assert sum(path.exists() for path in written) == 1
+
+
 def test_null_and_repeated_ids(spark):
     shared = text("shared", 70)
     rows = [(1, shared), (1, shared), (2, shared), (2, shared), (2, "short"), (None, shared)]

@@ -22,14 +22,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash every run of ``width`` consecutive 64-bit hashes."""
-    count = max(len(hashes) - width + 1, 0)
-    combined = np.zeros(count, np.uint64)
-    for offset in range(width):
-        combined *= _ODD
-        combined += hashes[offset : offset + count]
+    combined, covered = hashes, 1
+    # Each binary digit of the width doubles the runs, and a one adds another hash to them.
+    for digit in f"{width:b}"[1:]:
+        factor = np.uint64(pow(int(_ODD), covered, 1 << 64))
+        combined, covered = combined[:-covered] * factor + combined[covered:], 2 * covered
+        if digit == "1":
+            combined, covered = combined[:-1] * _ODD + hashes[covered:], covered + 1
     return scramble(combined)
 
 
+def group_bounds(*keys: np.ndarray) -> np.ndarray:
+    """Return where each run of equal keys begins, and last where they all end."""
+    is_bound = np.ones(len(keys[0]) + 1, bool)
+    is_bound[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(is_bound)
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Concatenate ``range(start, start + size)`` for all starts and sizes."""
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
@@ -66,6 +75,14 @@ class Ragged(NamedTuple):
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[start:stop] for start, stop in pairwise(self.bounds))
 
+    def lists(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
+
+    def around(self, places: np.ndarray, reach: int) -> np.ndarray:
+        """Return the starts and stops of what lies within ``reach`` of places, in their rows."""
+        rows = self.bounds.searchsorted(places, "right") - 1
+        return np.clip([places - reach, places + reach + 1], *self.bounds[[rows, rows + 1]])
+
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """Add up whole amounts, one for each value, by row."""
         return np.diff(np.concatenate([[0], np.cumsum(amounts, dtype=np.int64)])[self.bounds])

@@ -3,27 +3,35 @@
 A *region* is a run of one document's tokens. A source of a passage has its first token, its last
 token and most of the others. So a passage with too many tokens that no earlier region has is ruled
 out without a comparison. The others are collapsed by content, and each is compared with all holders
-of its rarer end, in cells of bounded size, until one of them is its source.
+of its rarer end, its *anchor*, in cells of bounded size, until one of them is its source.
+
+They meet at the anchor's *home*, the first document that has it. Neighbouring anchors mostly share
+their home, so overlapping passages travel as one run of tokens, and so do overlapping excerpts.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirewatch.llm.arrays import Ragged, hash_runs
-from wirewatch.llm.frames import filter_by_keys, settle
+from wirewatch.llm.arrays import Ragged, group_bounds, ranges, tally
+from wirewatch.llm.frames import settle
+from wirewatch.llm.passage_candidates import candidate_regions
 from wirewatch.llm.salting import join_salted
 from wirewatch.operators.frames import broadcast_if_small
+from wirewatch.sources.scratch import Relay
 
-# A cell compares about so many passages with so many excerpts. It bears only on the size of tasks.
+# A cell compares about so many runs with so many excerpts. It bears only on the size of tasks.
 _CELL_ROWS = 512
 
-# The tokens are shuffled in so many passes, so that only a part of them is on disk at a time.
-_PASSES = 3
+# The passages of a run begin within so many tokens.
+_RUN_PASSAGES = 128
+
+# A cell compares about so many pairs at a time, which bounds its memory.
+_PAIRS_AT_ONCE = 1 << 15
 
 
 def find_sources(regions: DataFrame, span: int, slack: int) -> DataFrame:
@@ -31,166 +39,236 @@ def find_sources(regions: DataFrame, span: int, slack: int) -> DataFrame:
 
     A row of ``regions`` has an id, ``region``, and the ``tokens`` of one ``version`` of a
     ``doc_id`` from ``start`` on. ``open`` lists the places among them at which the passages to look
-    for begin. A passage has ``span`` tokens, of which its source may lack ``slack``.
+    for begin, and ``block`` names a group of regions that fits into memory. A passage has ``span``
+    tokens, of which its source may lack ``slack``.
     """
-    passages = settle(_viable_passages(regions, span, slack))
-    first = F.min(F.struct("doc_id", "region", "place", "token")).alias("first")
-    tokens = F.slice("tokens", F.col("place") + 1, span).alias("tokens")
-    distinct = settle(
-        passages.groupBy("content")
-        .agg(first)
-        .select("content", "first.*")
-        .join(regions.select("region", "tokens"), "region")
-        .select("token", "doc_id", "content", tokens)
-        .dropDuplicates(["content"])
-    )
-    matches = _match(distinct, settle(_excerpts(regions, distinct, span + slack)), span, slack)
-    sources = distinct.select("content", F.col("doc_id").alias("source")).union(matches)
+    candidates = Relay(settle).advance(candidate_regions, regions, span, slack)
+    passages = candidates.select("region", "doc_id", "version", "start", F.inline("passages"))
+    first = F.min(F.struct("doc_id", "region", "place", "anchor", "home")).alias("first")
+    distinct = passages.groupBy("content").agg(first, F.count("*").alias("copies"))
+    distinct = settle(distinct.select("content", "copies", "first.*"))
+
+    runs = settle(_passage_runs(distinct, candidates, span))
+    matches = _match(runs, settle(_excerpts(candidates, runs, span, slack)), span, slack)
+    sources = distinct.select("content", F.col("doc_id").alias("source")).union(matches.drop("run"))
     sources = sources.groupBy("content").agg(F.min("source").alias("source"))
-    found = join_salted(passages, sources, "content").where("source < doc_id")
-    return found.select("doc_id", "version", "start", "source")
+    found = join_salted(passages, sources, "content", sizes=distinct.select("content", "copies"))
+    start = (F.col("start") + F.col("place")).alias("start")
+    return found.where("source < doc_id").select("doc_id", "version", start, "source")
 
 
-def _held_tokens(regions: DataFrame) -> DataFrame:
-    return regions.select("region", "doc_id", F.posexplode("tokens").alias("place", "token"))
+def _passage_runs(passages: DataFrame, regions: DataFrame, span: int) -> DataFrame:
+    """Gather the neighbouring ``passages`` of each home beside the ``tokens`` that they cover."""
 
+    def moved(passage: Column) -> Column:
+        return passage.withField("place", passage["place"] - F.col("low"))
 
-def _known_tokens(regions: DataFrame, part: int) -> DataFrame:
-    """List by region where it has tokens of one pass that an earlier document has too."""
-    in_pass = F.pmod("token", F.lit(_PASSES)) == part
-    shared = settle(
-        _held_tokens(regions)
-        .where(in_pass)
-        .groupBy("token")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-        .where("first < last")
-        .drop("last")
-    )
-    asked = _held_tokens(regions.where(F.size("open") > 0)).where(in_pass)
-    return settle(
-        join_salted(asked, shared, "token", sizes=shared.drop("first"))
-        .where("first < doc_id")
-        .groupBy("region")
-        .agg(F.collect_list(F.struct("place", "n")).alias("known"))
+    return (
+        passages.groupBy("region", "home", F.floor(F.col("place") / _RUN_PASSAGES))
+        .agg(
+            F.min("content").alias("run"),
+            F.min("place").alias("low"),
+            (F.max("place") - F.min("place") + span).alias("length"),
+            F.collect_list(F.struct("place", "content", "anchor")).alias("passages"),
+        )
+        .join(regions.where(F.size("passages") > 0).select("region", "doc_id", "tokens"), "region")
+        .withColumn("tokens", F.slice("tokens", F.col("low") + 1, "length"))
+        .withColumn("passages", F.transform("passages", moved))
+        .select("home", "doc_id", "tokens", "run", "passages")
     )
 
 
-def _viable_passages(regions: DataFrame, span: int, slack: int) -> DataFrame:
-    """List the open passages that all earlier documents together could be the source of.
-
-    Each has a hash of its ``content``, and the ``token`` at its rarer end.
-    """
-    known = (
-        reduce(DataFrame.union, (_known_tokens(regions, part) for part in range(_PASSES)))
-        .groupBy("region")
-        .agg(F.flatten(F.collect_list("known")).alias("known"))
-        .where(F.size("known") >= span - slack)
-        .selectExpr("region", "known.place AS places", "known.n AS holders")
+def _excerpts(regions: DataFrame, runs: DataFrame, span: int, slack: int) -> DataFrame:
+    """List the different surroundings of the passages' anchors, each with its first document."""
+    anchors = runs.select(F.explode("passages.anchor").alias("token"), "home")
+    wanted = anchors.union(runs.select(F.explode("tokens"), F.lit(None)))
+    wanted = settle(wanted.groupBy("token").agg(F.max("home").alias("home")))
+    # Both sides come straight from a shuffle, so adaptive execution splits a frequent token.
+    hits = settle(
+        regions.select("region", "tokens", F.explode("offered").alias("place"))
+        .select("region", "place", F.get("tokens", "place").alias("token"))
+        .join(wanted, "token")
+        .drop("token")
     )
+    hits = hits.groupBy("region").agg(F.collect_set(F.struct("place", "home")).alias("hits"))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_surroundings(batch, span, slack) for batch in batches)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.select(["tokens", "open", "places"]).columns
-            tokens, begins, places = map(Ragged.of_lists, lists)
-            holders = np.zeros(len(tokens.values), np.int64)
-            holders[tokens.bounds[places.owners] + places.values] = batch["holders"].flatten()
-            so_far = np.concatenate([[0], np.cumsum(holders > 0)])
-            firsts = tokens.bounds[begins.owners] + begins.values
-            lasts = firsts + span - 1
-            rarer = np.where(holders[firsts] <= holders[lasts], firsts, lasts)
-            viable = (holders[rarer] > 0) & (so_far[lasts + 1] - so_far[firsts] >= span - slack)
-            rows, place = begins.owners[viable], begins.values[viable]
-            contents = hash_runs(tokens.values.view(np.uint64), span).view(np.int64)
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(rows) for name in ("region", "doc_id", "version")},
-                    "place": place,
-                    "start": batch["start"].to_numpy()[rows] + place,
-                    "content": contents[firsts[viable]],
-                    "token": tokens.values[rarer[viable]],
-                }
-            )
-
-    schema = "region long, doc_id long, version long, place int, start int"
-    return regions.join(known, "region").mapInArrow(choose, f"{schema}, content long, token long")
-
-
-def _excerpts(regions: DataFrame, passages: DataFrame, reach: int) -> DataFrame:
-    """List the different surroundings of the passages' tokens, each with its first document."""
-    wanted = passages.select("token").distinct()
-    hits = filter_by_keys(_held_tokens(regions), F.col("token"), wanted)
-    places = hits.groupBy("region").agg(F.collect_set("place").alias("places"))
-    first = F.greatest(F.col("place") - reach, F.lit(0))
-    excerpt = F.slice("tokens", first + 1, F.col("place") + reach + 1 - first)
     return (
-        regions.join(places, "region")
-        .select("doc_id", "tokens", F.explode("places").alias("place"))
-        .select("doc_id", F.get("tokens", "place").alias("token"), excerpt.alias("tokens"))
-        .groupBy("token", "tokens")
+        regions.select("region", "doc_id", "tokens")
+        .join(hits, "region")
+        .mapInArrow(cut_out, "home long, doc_id long, tokens array<long>, anchors array<int>")
+        .groupBy("home", "tokens", "anchors")
         .agg(F.min("doc_id").alias("doc_id"))
     )
 
 
+def _surroundings(regions: pa.RecordBatch, span: int, slack: int) -> pa.RecordBatch:
+    """Cut one excerpt around each group of ``anchors`` that lie close and have the same home.
+
+    Tokens that no passage has become zero, so that excerpts which differ only in them collapse.
+    """
+    reach = span + slack
+    tokens, hits = Ragged.of_lists(regions["tokens"]), regions["hits"].flatten()
+    rows = regions["hits"].value_parent_indices().to_numpy()
+    places = tokens.bounds[rows] + hits.field("place").to_numpy()
+    wanted, blanked = np.sort(places), np.zeros_like(tokens.values)
+    blanked[wanted] = tokens.values[wanted]
+
+    homes = hits.field("home").fill_null(0).to_numpy()
+    lows, highs = wanted.searchsorted(tokens.around(places, reach))
+    is_anchor = hits.field("home").is_valid().to_numpy(zero_copy_only=False)
+    kept = np.flatnonzero(is_anchor & (highs - lows >= span - slack))
+    kept = kept[np.lexsort((places[kept], homes[kept]))]
+    rows, places, homes, lows, highs = (each[kept] for each in (rows, places, homes, lows, highs))
+
+    bounds = group_bounds(homes, rows, np.cumsum(np.diff(places, prepend=0) > 2 * reach))
+    firsts, lasts = bounds[:-1], bounds[1:] - 1
+    starts = wanted[lows[firsts]]
+    sizes = wanted[highs[lasts] - 1] + 1 - starts
+    anchors = (places - np.repeat(starts, np.diff(bounds))).astype(np.int32)
+    return pa.record_batch(
+        {
+            "home": homes[firsts],
+            "doc_id": regions["doc_id"].take(rows[firsts]),
+            "tokens": Ragged.of_sizes(blanked[ranges(starts, sizes)], sizes).lists(),
+            "anchors": Ragged(anchors, bounds).lists(),
+        }
+    )
+
+
 def _crowded(rows: DataFrame, name: str) -> DataFrame:
-    """Give the tokens whose rows overfill a cell the number of parts that they need."""
-    parts = rows.groupBy("token").agg(F.ceil(F.count("*") / _CELL_ROWS).alias(name))
+    """Give the homes whose rows overfill a cell the number of parts that they need."""
+    parts = rows.groupBy("home").agg(F.ceil(F.count("*") / _CELL_ROWS).alias(name))
     return broadcast_if_small(settle(parts.where(F.col(name) > 1)))
 
 
-def _match(passages: DataFrame, excerpts: DataFrame, span: int, slack: int) -> DataFrame:
-    """Return ``content`` and ``source`` for the passages that an excerpt of their token explains.
+def _deal_cells(excerpts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Put the earliest excerpts of each home into ``cell`` 0, and scatter the others."""
+    rank = F.row_number().over(Window.partitionBy("home").orderBy("doc_id"))
+    earliest = excerpts.join(cells, "home").select("home", "cells", "doc_id", rank.alias("rank"))
+    limits = earliest.where(F.col("rank") <= _CELL_ROWS).groupBy("home", "cells")
+    limits = broadcast_if_small(settle(limits.agg(F.max("doc_id").alias("last"))))
+    other = 1 + F.pmod(F.xxhash64("tokens"), F.col("cells") - 1)
+    cell = F.when(F.col("doc_id") > F.col("last"), other).otherwise(0)
+    return excerpts.join(limits, "home", "left").withColumn("cell", cell).drop("cells", "last")
+
 
-    One cell of excerpts explains nearly all of a group of near copies, so only the passages that
-    it leaves go on to all the other cells.
+def _match(runs: DataFrame, excerpts: DataFrame, span: int, slack: int) -> DataFrame:
+    """Return ``run``, ``content`` and ``source`` for the passages that an excerpt explains.
+
+    The cell of the earliest excerpts explains nearly all of a group of near copies, so only the
+    passages that it leaves go on to all the other cells. Either way the first source is found.
     """
+
+    def is_left(passage: Column) -> Column:
+        return F.isnull("explained") | ~F.array_contains("explained", passage["content"])
+
     cells = _crowded(excerpts, "cells")
-    cell = F.zeroifnull(F.pmod(F.xxhash64("tokens"), "cells"))
-    dealt = excerpts.join(cells, "token", "left").withColumn("cell", cell).drop("cells")
-    early = _compare(passages.withColumn("cell", F.lit(0)), dealt.where("cell = 0"), span, slack)
+    asked = runs.withColumn("cell", F.lit(0))
     if cells.isEmpty():
-        return early
-    rest = passages.join(early, "content", "anti").join(cells, "token")
-    rest = rest.withColumn("cell", F.explode(F.sequence(F.lit(1), F.col("cells") - 1)))
-    return early.union(_compare(rest.drop("cells"), dealt.where("cell > 0"), span, slack))
+        return _compare(asked, excerpts.withColumn("cell", F.lit(0)), span, slack)
+    dealt = _deal_cells(excerpts, cells)
+    early = _compare(asked, dealt.where("cell = 0"), span, slack)
+    rest = (
+        runs.join(cells, "home")
+        .join(early.groupBy("run").agg(F.collect_list("content").alias("explained")), "run", "left")
+        .withColumn("passages", F.filter("passages", is_left))
+        .where(F.size("passages") > 0)
+        .withColumn("cell", F.explode(F.sequence(F.lit(1), F.col("cells") - 1)))
+        .drop("cells", "explained")
+    )
+    return early.union(_compare(rest, dealt.where("cell > 0"), span, slack))
 
 
-def _compare(passages: DataFrame, excerpts: DataFrame, span: int, slack: int) -> DataFrame:
-    """Deal the passages of each token into lanes, and give each lane its cell's excerpts."""
+def _compare(runs: DataFrame, excerpts: DataFrame, span: int, slack: int) -> DataFrame:
+    """Deal the runs of each home into lanes, and give each lane its cell's excerpts."""
 
     def compare_cell(cell: pa.Table) -> pa.Table:
         return _first_sources(cell, span, slack)
 
-    lanes = _crowded(passages.select("token", "content").distinct(), "lanes")
-    own_lane = F.zeroifnull(F.pmod("content", "lanes"))
+    lanes = _crowded(runs.select("home", "run").distinct(), "lanes")
+    own_lane = F.zeroifnull(F.pmod("run", "lanes"))
     each_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
-    asked = passages.join(lanes, "token", "left").withColumn("lane", own_lane)
-    offered = excerpts.join(lanes, "token", "left").withColumn("lane", each_lane)
-    cells = asked.unionByName(offered, allowMissingColumns=True).groupBy("token", "cell", "lane")
-    return settle(cells.applyInArrow(compare_cell, "content long, source long"))
+    asked = runs.join(lanes, "home", "left").withColumn("lane", own_lane)
+    offered = excerpts.join(lanes, "home", "left").withColumn("lane", each_lane)
+    cells = asked.unionByName(offered, allowMissingColumns=True).groupBy("home", "cell", "lane")
+    return settle(cells.applyInArrow(compare_cell, "run long, content long, source long"))
 
 
 def _first_sources(cell: pa.Table, span: int, slack: int) -> pa.Table:
-    """Find each passage's first source among the excerpts, the rows without a ``content``."""
-    ids = cell["doc_id"].to_numpy()
-    is_passage = cell["content"].is_valid().to_numpy()
-    asked, offered = np.flatnonzero(is_passage), np.flatnonzero(~is_passage)
-    values, bounds = Ragged.of_lists(cell["tokens"].combine_chunks())
-    vocabulary, codes = np.unique(values, return_inverse=True)
-
-    passages = codes[bounds[asked, None] + np.arange(span)]
-    ends, ordered = passages[:, [0, -1]], np.sort(passages)
-    # A token of the source answers for only one, so each counts the equal ones before it.
-    is_new = np.diff(ordered, prepend=-1) != 0
-    earlier = np.arange(span) - np.maximum.accumulate(is_new * np.arange(span), axis=1)
-
-    sources, pending = ids[asked], np.arange(len(asked))
-    for row in offered[np.argsort(ids[offered])]:
-        pending = pending[sources[pending] > ids[row]]
-        if not len(pending):
-            break
-        held = np.bincount(codes[bounds[row] : bounds[row + 1]], minlength=len(vocabulary))
-        framed = pending[held[ends[pending]].all(axis=1)]
-        missing = (held[ordered[framed]] <= earlier[framed]).sum(axis=1)
-        sources[framed[missing <= slack]] = ids[row]
-    found = sources < ids[asked]
-    return pa.table({"content": cell["content"].take(asked[found]), "source": sources[found]})
+    """Find each passage's first source among the excerpts, the rows without a ``run``."""
+    runs, excerpts = cell.filter(cell["run"].is_valid()), cell.filter(cell["run"].is_null())
+    own, theirs = (Ragged.of_lists(rows["tokens"].combine_chunks()) for rows in (runs, excerpts))
+    listed = runs["passages"].combine_chunks()
+    rows = listed.value_parent_indices().to_numpy()
+    places, contents, anchors = (field.to_numpy() for field in listed.flatten().flatten())
+    ids, places = runs["doc_id"].to_numpy()[rows], own.bounds[rows] + places
+
+    marked = Ragged.of_lists(excerpts["anchors"].combine_chunks())
+    offers = theirs.bounds[marked.owners] + marked.values
+    holders = excerpts["doc_id"].to_numpy()[marked.owners]
+    order = np.lexsort((holders, theirs.values[offers]))
+    offers, holders = offers[order], holders[order]
+    nexts, stops = (theirs.values[offers].searchsorted(anchors, side) for side in ("left", "right"))
+
+    # Each passage tries the holders of its anchor in the order of their ids, ever more at a time.
+    comparison = _Comparison(own.values, places, theirs, span, slack)
+    sources, pending, step = ids.copy(), np.flatnonzero(nexts < stops), 0
+    while len(pending := pending[holders[nexts[pending]] < sources[pending]]):
+        step = max(min(2 * step, _PAIRS_AT_ONCE // len(pending)), 1)
+        counts = np.minimum(stops[pending] - nexts[pending], step)
+        asked, tried = np.repeat(pending, counts), ranges(nexts[pending], counts)
+        fits = comparison.explained(asked, offers[tried])
+        np.minimum.at(sources, asked[fits], holders[tried[fits]])
+        nexts[pending] += counts
+        pending = pending[nexts[pending] < stops[pending]]
+    found = sources < ids
+    run = runs["run"].take(rows[found])
+    return pa.table({"run": run, "content": contents[found], "source": sources[found]})
+
+
+class _Comparison:
+    """Looks up the tokens of passages in the surroundings of places in some excerpts."""
+
+    def __init__(
+        self, tokens: np.ndarray, starts: np.ndarray, excerpts: Ragged, span: int, slack: int
+    ):
+        self._excerpts, self._reach, self._needed = excerpts, span + slack, span - slack
+        vocabulary, codes = np.unique(tokens, return_inverse=True)
+        passages = codes[starts[:, None] + np.arange(span)]
+        ordered = np.sort(passages)
+        # A token of the source answers for only one, so each counts the equal ones before it.
+        is_new = np.diff(ordered, prepend=-1) != 0
+        earlier = np.arange(span) - np.maximum.accumulate(is_new * np.arange(span), axis=1)
+        # The two ends come first; one copy of each is enough.
+        self._codes = np.hstack([passages[:, [0, -1]], ordered])
+        self._earlier = np.zeros(self._codes.shape, np.min_scalar_type(span))
+        self._earlier[:, 2:] = earlier
+
+        entries = pc.index_in(excerpts.values, pa.array(vocabulary))
+        places = np.flatnonzero(entries.is_valid())
+        theirs = entries.drop_null().to_numpy().astype(np.int64)
+        self._places = np.append(np.sort((theirs << 32) + places), np.iinfo(np.int64).max)
+        self._rows = excerpts.owners * len(vocabulary)
+        self._copies = np.zeros(len(excerpts.sizes) * len(vocabulary), self._earlier.dtype)
+        held, copies = tally(self._rows[places] + theirs)
+        self._copies[held] = np.minimum(copies, span)
+
+    def explained(self, passages: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """Number the pairs whose passage has both ends and most tokens around their anchor."""
+        # Most pairs fail even if tokens may lie anywhere in the excerpt, which is quick to tell.
+        rows = self._rows[anchors]
+        first, last = (self._copies[rows + self._codes[passages, end]] > 0 for end in (0, 1))
+        pairs = np.flatnonzero(first & last)
+        copies = self._copies[rows[pairs, None] + self._codes[passages[pairs]]]
+        pairs = pairs[self._suffices(copies > self._earlier[passages[pairs]])]
+
+        codes, earlier = self._codes[passages[pairs]] << 32, self._earlier[passages[pairs]]
+        lows, highs = self._excerpts.around(anchors[pairs], self._reach)[:, :, None]
+        entries = self._places.searchsorted(codes + lows) + earlier
+        return pairs[self._suffices(self._places.take(entries, mode="clip") < codes + highs)]
+
+    def _suffices(self, held: np.ndarray) -> np.ndarray:
+        return held[:, 0] & held[:, 1] & (held[:, 2:].sum(axis=1) >= self._needed)

@@ -12,7 +12,6 @@ of it. So every passage that is left, and shares even one min-hash with any docu
 among all other such passages by the exact search of :mod:`wirewatch.llm.passage_sources`.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirewatch.llm.arrays import Ragged, hash_runs, scramble, word_shingles
+from wirewatch.llm.arrays import Ragged, group_bounds, hash_runs, ranges, scramble, word_shingles
 from wirewatch.llm.frames import Columns, filter_by_keys, map_slices, settle, texts_of
+from wirewatch.llm.holders import Holders, in_blocks, map_with_holders
 from wirewatch.llm.passage_sources import find_sources
 from wirewatch.llm.salting import join_salted
+from wirewatch.sources.scratch import Relay
 
 _TOKEN_BYTES = 8
 
@@ -33,6 +34,12 @@ _DRIFT = 64
 # A longer stretch of passages is handed on as several regions, which keeps their rows small.
 _REGION_PASSAGES = 1024
 
+# Windows are stored so many to a row, in this form.
+_WINDOWS_PER_ROW = 256
+_WINDOW = np.dtype(
+    [("min_hash", "<i8"), ("doc_id", "<i8"), ("place", "<i4"), ("start", "<i4"), ("stop", "<i4")]
+)
+
 # Equal hashes are ranked by their scattered places, which keeps the tree of a monotonous text flat.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 1 << 32)
@@ -83,7 +90,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     null text becomes empty. Other columns are ignored.
     """
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
-    repeats = settle(_find_repeats(texts.where(F.col("doc_id").isNotNull()), search))
+    repeats = Relay(settle).advance(_find_repeats, texts.where(F.isnotnull("doc_id")), search)
     cuts = repeats.groupBy("doc_id", "version")
     cuts = cuts.agg(F.collect_set(F.array("start", "stop")).alias("cuts"))
     sources = repeats.select(F.col("source").alias("doc_id"), F.lit(True).alias("is_source"))
@@ -133,19 +140,23 @@ def compact_windows(hashes: Ragged, span: int) -> np.ndarray:
 
 def _find_repeats(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Return the ``source`` of the passages that begin from word ``start`` up to word ``stop``."""
-    stretches = settle(_overlaps(_shared_windows(texts, search), search))
-    checked = settle(_verify(stretches, texts, search))
+    relay = Relay(settle)
+    stretches = relay.advance(lambda: _overlaps(_shared_windows(texts, search), search))
+    checked = relay.advance(lambda: in_blocks(_verify(stretches, texts, search)))
 
     regions = checked.where(F.col("source").isNull())
     region = F.xxhash64("doc_id", "version", "stop").alias("region")
-    regions = regions.select(region, "doc_id", "version", "start", "tokens", "open")
+    regions = regions.select(region, "block", "doc_id", "version", "start", "tokens", "open")
     others = find_sources(regions, search.span, search.slack).withColumn("stop", F.col("start") + 1)
     confirmed = checked.where(F.col("source").isNotNull())
-    return confirmed.drop("tokens", "open").unionByName(others)
+    return confirmed.drop("tokens", "open", "block").unionByName(others)
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """List the windows whose min-hash several documents have, each with the ``first`` of them."""
+    """List the windows whose min-hash an earlier document has, with the first as their ``source``.
+
+    Rows without a source cover the windows whose min-hash any other document has.
+    """
 
     def index(batch: pa.RecordBatch) -> Columns:
         tokens = word_shingles(batch["text"], search.shingle_words)
@@ -153,23 +164,46 @@ def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
         for seed in scramble(np.arange(search.hashes)):
             hashes = scramble(tokens.values ^ seed)
             nodes = compact_windows(Ragged(hashes, tokens.bounds), search.span)
-            minima = hashes[tokens.bounds[nodes[0]] + nodes[1]].view(np.int64)
+            # Minima are small numbers, so they are mixed again to spread evenly over the tasks.
+            minima = scramble(hashes[tokens.bounds[nodes[0]] + nodes[1]]).view(np.int64)
             found.append(np.vstack([nodes, minima]))
-        rows, *columns = np.hstack(found)
-        names = ("place", "start", "stop", "min_hash")
-        return {"doc_id": batch["doc_id"].take(rows), **dict(zip(names, columns))}
-
-    # Building the windows twice costs about as much as storing them, and needs no space.
-    schema = "min_hash long, doc_id long, place int, start int, stop int"
-    windows = map_slices(texts.select("doc_id", "text"), index, schema)
-    first = F.min(F.struct("doc_id", "place")).alias("first")
-    shared = settle(
-        windows.groupBy("min_hash")
-        .agg(first, F.max("doc_id").alias("last"), F.count("*").alias("windows"))
-        .where("first.doc_id < last")
-        .drop("last")
-    )
-    return join_salted(windows, shared.drop("windows"), "min_hash", sizes=shared.drop("first"))
+        rows, places, starts, stops, minima = np.hstack(found)
+        ids = batch["doc_id"].to_numpy()[rows]
+        windows = np.asarray(np.rec.fromarrays([minima, ids, places, starts, stops], _WINDOW))
+        firsts = range(0, len(windows), _WINDOWS_PER_ROW)
+        return {"windows": [windows[at : at + _WINDOWS_PER_ROW].tobytes() for at in firsts]}
+
+    def unpack(rows: pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(b"".join(rows["windows"].to_pylist()), _WINDOW)
+
+    def min_hashes(rows: pa.RecordBatch) -> Holders:
+        windows = unpack(rows)
+        return Holders.single(windows["min_hash"], windows["doc_id"], windows["place"])
+
+    def keep_shared(rows: pa.RecordBatch, shared: Holders) -> pa.RecordBatch:
+        windows = unpack(rows)
+        kept, held = shared.look_up(windows["min_hash"])
+        windows = windows[kept]
+        ids, starts, stops = windows["doc_id"], windows["start"], windows["stop"]
+        claims = [ids, starts, stops, held.first, held.place - windows["place"]]
+        united = _united(ids, starts, stops)
+        unclaimed = (pa.nulls(len(united[0]), kind) for kind in (pa.int64(), pa.int32()))
+        names = ["doc_id", "start", "stop", "source", "shift"]
+        claimed = pa.record_batch(claims, names).filter(held.first < ids)
+        return pa.concat_batches([claimed, pa.record_batch([*united, *unclaimed], names)])
+
+    stored = settle(in_blocks(map_slices(texts.select("doc_id", "text"), index, "windows binary")))
+    schema = "doc_id long, start int, stop int, source long, shift int"
+    return map_with_holders(stored, F.lit(_WINDOWS_PER_ROW), min_hashes, keep_shared, schema)
+
+
+def _united(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge the intervals of each id that touch or overlap."""
+    distinct, rows = np.unique(ids, return_inverse=True)
+    lows, highs = np.sort((rows << 32) + starts), np.sort((rows << 32) + stops)
+    bounds = group_bounds(np.cumsum(lows > np.roll(highs, 1)))
+    lows, highs = lows[bounds[:-1]], highs[bounds[1:] - 1]
+    return distinct[lows >> 32], lows.astype(np.int32), highs.astype(np.int32)
 
 
 def _overlaps(windows: DataFrame, search: PassageSearch) -> DataFrame:
@@ -178,14 +212,11 @@ def _overlaps(windows: DataFrame, search: PassageSearch) -> DataFrame:
     Returns the stretches in which enough of them agree on a ``source`` and on the ``shift`` against
     it, and, without a source, those in which any is shared with anyone.
     """
-    shift = F.round((F.col("first.place") - F.col("place")) / _DRIFT).cast("int") * _DRIFT
-    claim = F.struct(F.col("first.doc_id").alias("source"), shift.alias("shift"))
+    shift = F.round(F.col("shift") / _DRIFT).cast("int") * _DRIFT
     changes = (
-        windows.select("doc_id", "start", "stop", claim.alias("claim"))
+        windows.withColumn("shift", shift)
         .repartition("doc_id")
-        .withColumn("claim", F.explode(F.array("claim", F.lit(None))))
-        .where("claim IS NULL OR claim.source < doc_id")
-        .selectExpr("doc_id", "claim.*", "stack(2, start, 1, stop, -1) AS (start, change)")
+        .selectExpr("doc_id", "source", "shift", "stack(2, start, 1, stop, -1) AS (start, change)")
         .groupBy("doc_id", "source", "shift", "start")
         .agg(F.sum("change").alias("change"))
         .where("change != 0")
@@ -229,15 +260,25 @@ def _verify(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> Da
 
     def verify(batch: pa.RecordBatch) -> Columns:
         tokens = word_shingles(batch["text"], search.shingle_words)
-        found = [
-            (row, *each)
-            for row, (own, claims) in enumerate(zip(tokens.rows(), batch["claims"].to_pylist()))
-            for each in _check(own, claims, search)
-        ]
-        names = ("row", "start", "stop", "source", "tokens", "open")
-        columns = {name: [each[at] for each in found] for at, name in enumerate(names)}
-        rows = np.array(columns["row"], np.int64)
-        return columns | {name: batch[name].take(rows) for name in ("doc_id", "version")}
+        listed = batch["claims"].flatten()
+        rows = batch["claims"].value_parent_indices().to_numpy()
+        is_claim = listed.field("source").is_valid().to_numpy(zero_copy_only=False)
+        explained, copied = np.zeros((2, len(tokens.values)), bool)
+        fields = (field.to_pylist() for field in listed.filter(is_claim).flatten())
+        confirmed = []
+        for row, source, *claim in zip(rows[is_claim].tolist(), *fields):
+            own = slice(*tokens.bounds[row : row + 2])
+            runs = _confirm(tokens.values[own], explained[own], copied[own], *claim, search)
+            confirmed += [(row, *run, source) for run in runs]
+        columns = np.array(confirmed, np.int64).reshape(-1, 4).T
+        found = pa.table(list(columns), ["row", "start", "stop", "source"])
+
+        # Passages that a source has word for word are left out, as it stands for them.
+        suspect = _covered(tokens, rows[~is_claim], listed.filter(~is_claim), search.span)
+        regions = _regions(tokens, suspect & ~copied, explained, search)
+        both = pa.concat_tables([found, regions], promote_options="default")
+        made = {name: both[name].combine_chunks() for name in both.column_names}
+        return made | {name: batch[name].take(made["row"]) for name in ("doc_id", "version")}
 
     schema = "doc_id long, version long, start int, stop int, source long"
     schema += ", tokens array<long>, open array<int>"
@@ -245,32 +286,64 @@ def _verify(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> Da
     return map_slices(suspects.join(claims, "doc_id"), verify, schema)
 
 
-def _check(tokens: np.ndarray, claims: list[dict], search: PassageSearch) -> Iterator[tuple]:
-    """Yield a start, a stop, and a source or else a region's tokens and its open passages.
+def _confirm(
+    tokens: np.ndarray,
+    explained: np.ndarray,
+    copied: np.ndarray,
+    start: int,
+    stop: int,
+    excerpt: bytes,
+    search: PassageSearch,
+) -> list[list[int]]:
+    """Return the starts and stops of the passages around a stretch that an excerpt has too.
 
-    Passages that a source has word for word are left out of the regions, as it stands for them.
+    They are marked as ``explained``, and those that it has word for word also as ``copied``.
     """
-    span, slack = search.span, search.slack
-    suspect, explained, copied = np.zeros((3, max(len(tokens) - span + 1, 0)), bool)
-    for source, start, stop, excerpt in map(dict.values, claims):
-        if source is None:
-            suspect[start:stop] = True
-            continue
-        first = max(start - span, 0)
-        own, theirs = tokens[first : stop + 2 * span], np.frombuffer(excerpt, np.uint64)
-        repeats = _repeating(_found_in(own, theirs), search)
-        if repeats.any():
-            verbatim = np.isin(hash_runs(own, span), hash_runs(theirs, span))
-            copied[first : first + len(repeats)] |= repeats & verbatim
-            explained[first : first + len(repeats)] |= repeats
-            for run in (_runs(repeats) + first).T.tolist():
-                yield *run, source, None, None
-    for low, high in _runs(suspect & ~copied).T.tolist():
-        for start in range(low, high, _REGION_PASSAGES):
-            first, stop = max(start - slack, 0), min(start + _REGION_PASSAGES, high)
-            region = tokens[first : stop + span - 1 + slack].view(np.int64)
-            unexplained = np.flatnonzero(~explained[start:stop]) + start - first
-            yield first, stop, None, region, unexplained.astype(np.int32)
+    span = search.span
+    first = max(start - span, 0)
+    own, theirs = tokens[first : stop + 2 * span], np.frombuffer(excerpt, np.uint64)
+    repeats = _repeating(_found_in(own, theirs), search)
+    if not repeats.any():
+        return []
+    contents, known = hash_runs(own, span), np.sort(hash_runs(theirs, span))
+    verbatim = known.searchsorted(contents) < known.searchsorted(contents, "right")
+    copied[first : first + len(repeats)] |= repeats & verbatim
+    explained[first : first + len(repeats)] |= repeats
+    return (_runs(repeats) + first).T.tolist()
+
+
+def _covered(tokens: Ragged, rows: np.ndarray, stretches: pa.StructArray, span: int) -> np.ndarray:
+    """Mark the tokens at which a whole passage begins within a stretch of its row."""
+    size, passages = len(tokens.values), np.maximum(tokens.sizes[rows] - span + 1, 0)
+    limits = (np.minimum(stretches.field(end).to_numpy(), passages) for end in ("start", "stop"))
+    opened, closed = (np.bincount(tokens.bounds[rows] + at, minlength=size + 1) for at in limits)
+    return np.cumsum(opened - closed)[:size] > 0
+
+
+def _regions(
+    tokens: Ragged, wanted: np.ndarray, explained: np.ndarray, search: PassageSearch
+) -> pa.Table:
+    """Cut out the tokens around the wanted passages, and list the unexplained ones as ``open``."""
+    places = np.flatnonzero(wanted)
+    rows, counted = tokens.owners[places], np.arange(len(places))
+    runs = group_bounds(rows, places - counted)
+    run_firsts = np.repeat(runs[:-1], np.diff(runs))
+    members = Ragged(places, group_bounds(run_firsts, (counted - run_firsts) // _REGION_PASSAGES))
+
+    rows, stops = rows[members.bounds[:-1]], places[members.bounds[1:] - 1] + 1
+    firsts = np.maximum(places[members.bounds[:-1]] - search.slack, tokens.bounds[rows])
+    sizes = np.minimum(stops + search.span - 1 + search.slack, tokens.bounds[rows + 1]) - firsts
+    held, is_open = tokens.values[ranges(firsts, sizes)].view(np.int64), ~explained[places]
+    begins = (places - np.repeat(firsts, members.sizes))[is_open].astype(np.int32)
+    return pa.table(
+        {
+            "row": rows,
+            "start": firsts - tokens.bounds[rows],
+            "stop": stops - tokens.bounds[rows],
+            "tokens": Ragged.of_sizes(held, sizes).lists(),
+            "open": Ragged.of_sizes(begins, members.sums(is_open)).lists(),
+        }
+    )
 
 
 def _repeating(found: np.ndarray, search: PassageSearch) -> np.ndarray:

@@ -5,10 +5,11 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_matches_sql, tuples_of
-from tests.support.tables import at, message_bytes, prediction, read_rows, write_table
+from tests.support.tables import arrow_table, at, message_bytes, prediction, read_rows, write_table
 from wirewatch.plans import inputs
 from wirewatch.plans.catalog import all_jobs
 from wirewatch.sources.tables import stream_table
@@ -75,6 +76,34 @@ def test_a_late_row_rewrites_one_part(spark, tmp_path, monitor):
     assert len(before) > 9 and len(before - after) == len(after - before) == 1
 
 
+def test_a_replayed_file_can_be_shared_by_many_tasks(spark, tmp_path):
+    # The messages are noise, made up for the test, so that they fill their files.
+    rng = random.Random(1)
+    sent = [{"sent_at": at(), "value": rng.randbytes(1000)} for _ in range(8000)]
+    write_table(tmp_path, "traffic_messages", sent)
+    feed, topic = inputs.replay(spark, str(tmp_path), f"{tmp_path}/output", batches=1)
+    assert feed.drain().count() == len(sent)
+    files = [pq.read_metadata(file) for file in Path(topic.path).glob("*.parquet")]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    assert max(group.total_byte_size for group in groups) < 2 << 20
+    assert spark.conf.get("parquet.block.size", None) is None
+
+
+def test_counters_take_few_batches_however_the_recording_was_packed(spark, small_dir, tmp_path):
+    recorded = tmp_path / "traffic_messages.parquet"
+    recorded.mkdir()
+    sent = [{"sent_at": at(), "value": message_bytes() + b" " * (2000 + n)} for n in range(500)]
+    for number in range(12):
+        rows = arrow_table("traffic_messages", sent)
+        pq.write_table(rows, recorded / f"{number}.parquet", compression="zstd")
+        inputs.replay(spark, str(tmp_path), f"{tmp_path}/output", batches=1)[0].drain()
+    write_table(tmp_path, "saved_forests", read_rows(small_dir, "saved_forests"))
+    job = all_jobs()["stream_upsert_hourly_counters"]
+    counters = job(spark, str(tmp_path), f"{tmp_path}/output")
+    assert sum(row.traffic_scanned for row in counters.collect()) == 12 * len(sent)
+    assert 3 <= len(list(tmp_path.glob("output/checkpoints/counters/commits/[0-9]*"))) <= 4
+
+
 def test_a_stop_while_the_first_offset_is_written_does_not_block_a_restart(spark, tmp_path):
     offsets = tmp_path / "output/checkpoints/accuracy/offsets"
     offsets.mkdir(parents=True)

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -330,3 +331,18 @@ def test_a_rare_service_among_hundreds_is_learned(spark):
 def test_nightly_retraining_is_mostly_right(spark, sample_dir):
     rows = rows_of(jobs.walk_forward_retraining(spark, sample_dir))
     assert sum(r["retrained_correct"] for r in rows) >= 0.65 * sum(r["test_rows"] for r in rows)
+
+
+def test_a_forest_is_fitted_in_bounded_tasks_on_all_examples(spark, monkeypatch):
+    monkeypatch.setattr(training, "EXAMPLES_PER_TASK", 500, raising=False)
+    features = "id % 7 AS duration", "id AS src_bytes", "id % 11 AS dst_bytes"
+    examples = spark.range(6000, numPartitions=1).selectExpr(*features, "int(id > 99) AS label")
+    sizes, fit = [], training.RandomForestClassifier._fit
+
+    def weigh_and_fit(forest, rows):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(training.RandomForestClassifier, "_fit", weigh_and_fit)
+    training.fit_forest(examples)
+    assert sum(sizes) == 6000 and max(sizes) <= 500

@@ -12,13 +12,16 @@ from wirewatch.functions.verdicts import is_blocked, is_correct, is_labelled
 from wirewatch.models.detector import Detector
 from wirewatch.models.forest import FittedForest, SavedForest
 from wirewatch.models.registry import load_model, save_model
-from wirewatch.models.training import DEFAULT_SEED, feature_assembler, fit_forest
+from wirewatch.models.training import DEFAULT_SEED, EXAMPLES_PER_TASK, feature_assembler, fit_forest
 from wirewatch.operators.dashboard import distinct_rows
 from wirewatch.schemas import MODEL_FEATURES
 from wirewatch.session import concurrently
 from wirewatch.sources.scratch import materialize
 from wirewatch.sources.tables import local_table
 
+# Forests that are fitted side by side each cache their examples: about so many a core in all.
+_EXAMPLES_PER_CORE = 4 * EXAMPLES_PER_TASK
+
 
 def count_correct(forests: Sequence[FittedForest], examples: DataFrame) -> list[int]:
     """Count the examples whose label each of the forests predicts. Equal ones are scored once."""
@@ -98,18 +101,19 @@ def cross_validate(
     settings = sorted(product(tree_counts, depths))
     fold = F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(folds)).alias("fold")
     divided = materialize(examples.select(*MODEL_FEATURES, "label", fold), "fold")
+    records = divided.count()
+    fits = max(spark.sparkContext.defaultParallelism * _EXAMPLES_PER_CORE // max(records, 1), 1)
 
     def held_out_hits(held_out: int) -> list[int]:
         is_held_out = F.col("fold") == held_out
         others = divided.where(~is_held_out)
-        forests = concurrently(spark, lambda size: fit_forest(others, *size, seed), settings)
+        forests = concurrently(spark, lambda size: fit_forest(others, *size, seed), settings, fits)
         return count_correct(forests, divided.where(is_held_out))
 
-    hits_by_fold = concurrently(spark, held_out_hits, range(folds))
+    hits_by_fold = concurrently(spark, held_out_hits, range(folds), max(fits // len(settings), 1))
     correct = dict(zip(settings, map(sum, zip(*hits_by_fold))))
     chosen = max(settings, key=correct.get)
     save_model(spark, fit_forest(divided, *chosen, seed), model_path)
-    records = divided.count()
     return local_table(
         spark,
         ((*s, records, correct[s], correct[s] / records, s == chosen) for s in settings),

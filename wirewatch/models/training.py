@@ -3,6 +3,7 @@
 All functions take *examples*: rows with those features and a ``label`` of 0 or 1.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -26,6 +27,9 @@ MAX_DEPTH = 5
 # MLlib's own default seed changes from one Python process to the next.
 DEFAULT_SEED = 7
 
+# MLlib caches a few hundred bytes for an example that takes only a few in a Parquet file.
+EXAMPLES_PER_TASK = 250_000
+
 
 def two_classes() -> Column:
     """Declare that ``label`` has two values: MLlib skips a pass, and one value alone still fits."""
@@ -38,9 +42,23 @@ def feature_assembler(columns: Sequence[str] = MODEL_FEATURES) -> VectorAssemble
     return VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="skip")
 
 
+def in_bounded_tasks(examples: DataFrame) -> DataFrame:
+    """Deal examples evenly over enough partitions if any has over ``EXAMPLES_PER_TASK``.
+
+    They are then sorted, so that a seed draws the same ones in whatever order a shuffle delivers.
+    """
+    sizes = examples.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not total or largest <= EXAMPLES_PER_TASK:
+        return examples
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(total / EXAMPLES_PER_TASK / cores) * cores
+    return examples.repartition(tasks).sortWithinPartitions(*examples.columns)
+
+
 def _fit_trees(classifier: Estimator, examples: DataFrame) -> PipelineModel:
-    columns = [*MODEL_FEATURES, two_classes()]
-    return Pipeline(stages=[feature_assembler(), classifier]).fit(examples.select(columns))
+    narrow = in_bounded_tasks(examples.select(*MODEL_FEATURES, two_classes()))
+    return Pipeline(stages=[feature_assembler(), classifier]).fit(narrow)
 
 
 def fit_forest(

@@ -19,7 +19,7 @@ from wirewatch.sources.tables import stream_table
 from wirewatch.sources.topics import FolderTopic
 from wirewatch.streaming import monitors
 from wirewatch.streaming.detection import Detection, score_messages
-from wirewatch.streaming.job import Job
+from wirewatch.streaming.job import ChainedJob, Job
 from wirewatch.streaming.latency import LatencyMonitor
 
 # Blocks what sends more than 100 bytes.
@@ -69,6 +69,69 @@ def test_the_rehearsed_stop_leaves_messages_to_come(spark, small_dir, monkeypatc
     assert 0 < stored_at_the_stop[-1] < stored_in_the_end
 
 
+def test_the_rehearsal_decodes_each_message_once(spark, small_dir, monkeypatch):
+    stop, runs = Job.stop, []
+
+    def stop_and_count(job: Job):
+        stop(job)
+        batches = {name: query.recentProgress for name, query in job.queries.items()}
+        runs.append({name: sum(b.numInputRows for b in done) for name, done in batches.items()})
+
+    monkeypatch.setattr(Job, "stop", stop_and_count)
+    attacks = jobs.resume_detection_after_stop(spark, small_dir).where("prediction = 1").count()
+    _, first, second = runs
+    messages = len(read_rows(small_dir, "traffic_messages"))
+    assert first["predictions"] + second["predictions"] == messages
+    assert first["quarantine"] + second["quarantine"] == attacks
+    assert 0 < first["quarantine"] < attacks
+
+
+def test_a_chained_quarantine_takes_each_committed_attack_once(spark, tmp_path):
+    def run(*values: bytes | None, chained: bool = True) -> list[list[tuple]]:
+        if values:
+            send(tmp_path, *values)
+        messages = stream_table(spark, str(tmp_path), "traffic_messages")
+        detection = Detection(messages, FOREST, f"{tmp_path}/chained_{chained}", chained=chained)
+        detection.job(report=False).start(interval="100000 days").stop()
+        detection.job(report=False).drain()
+        tables = detection.predictions(), detection.quarantine()
+        return [tuples_of(table.drop("timestamp")) for table in tables]
+
+    # Messages made up for the test: damaged ones, and others that repeat and have no id.
+    attack = message_bytes(src_bytes=500)
+    assert run(None, b"", b"{") == [[], []]
+    assert list(map(len, run(message_bytes()))) == [1, 0]
+    assert list(map(len, run(attack, attack))) == [3, 2]
+
+    # A file such as a crash leaves behind, which the commit log does not name.
+    committed = next(tmp_path.glob("chained_True/predictions/*/verdict=1/*.parquet"))
+    committed.with_name("part-uncommitted.parquet").write_bytes(committed.read_bytes())
+    tables = run(attack, message_bytes())
+    assert list(map(len, tables)) == [5, 3]
+    assert tables == run() == run(chained=False)
+
+
+@pytest.mark.parametrize("run", [ChainedJob.drain, ChainedJob.start], ids=["drain", "start"])
+def test_a_failing_output_ends_a_chain(spark, small_dir, tmp_path, run):
+    def fail(batch, batch_id):
+        raise OSError("disk full")
+
+    stream = stream_table(spark, small_dir, "quarantine_log")
+    sound, failing = stream.writeStream.format("noop"), stream.writeStream.foreachBatch(fail)
+    job = ChainedJob(spark, str(tmp_path), {"failing": failing, "sound": sound}, lambda: None)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        run(job)
+    assert list(job.queries) == ["failing"] and spark.streams.active == []
+
+
+def test_a_chain_holds_its_settings_until_it_stops(spark, small_dir, tmp_path):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    outputs = {"sound": stream_table(spark, small_dir, "quarantine_log").writeStream.format("noop")}
+    with ChainedJob(spark, str(tmp_path), outputs, lambda: None, settings={key: "8"}).start():
+        assert spark.conf.get(key) == "8"
+    assert spark.conf.get(key, None) is None
+
+
 def test_a_running_detector_reports_each_batch_in_full(spark, tmp_path, capsys):
     protocol = "a_protocol_name_that_is_too_long_for_a_truncated_table"
     send(tmp_path, message_bytes(), message_bytes(src_bytes=500, protocol_type=protocol))

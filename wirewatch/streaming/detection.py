@@ -6,6 +6,13 @@ before. So one that is slow holds up no other, and each stamps rows with its own
     topic -+-> decode -> score -> predictions, by day
            +-> decode -> score -> quarantine, by day
            +-> decode -> score -> alerts and running accuracy
+
+Decoding is the main cost, so a *chained* detector fills both tables from one pass over the topic::
+
+    topic -> decode -> score -> predictions, by day and verdict -> quarantine, by day
+
+Its quarantine lags by a batch, and reads the predictions' commit log on every trigger. That suits
+runs that work off a backlog and stop, but not a detector that polls for good.
 """
 
 from functools import partial
@@ -13,6 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from wirewatch.functions.clock import utc_day
 from wirewatch.models.detector import VECTOR_COLUMNS, Detector
@@ -21,9 +29,11 @@ from wirewatch.operators.evaluation import overall_accuracy
 from wirewatch.operators.messages import scorable_traffic, stamp_ingest_time
 from wirewatch.schemas import TRAFFIC_TYPES
 from wirewatch.session import cached
+from wirewatch.sources.files import Location
 from wirewatch.sources.predictions import read_committed
+from wirewatch.sources.tables import stream_parquet
 from wirewatch.sources.versions import BatchTable
-from wirewatch.streaming.job import Job
+from wirewatch.streaming.job import ChainedJob, Job
 from wirewatch.streaming.latency import observe_arrivals
 from wirewatch.streaming.sinks import (
     ROWS_PRINTED,
@@ -35,6 +45,9 @@ from wirewatch.streaming.sinks import (
 
 _ACCURACY = "scored bigint, correct bigint, live_accuracy double"
 
+# A task writes to a few folders only. Keeping a file open in each spares it sorting all its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def score_messages(
     messages: DataFrame, model: Detector, types: dict[str, str] = TRAFFIC_TYPES
@@ -50,7 +63,10 @@ def _last_accuracy(reports: BatchTable) -> DataFrame:
 
 
 class Detection:
-    """The detector for a stream of messages, with its tables and checkpoints under ``folder``."""
+    """The detector for a stream of messages, with its tables and checkpoints under ``folder``.
+
+    ``chained`` decides what the quarantine's checkpoint refers to, so never change it for a folder.
+    """
 
     def __init__(
         self,
@@ -58,11 +74,13 @@ class Detection:
         model: Detector,
         folder: str,
         types: dict[str, str] = TRAFFIC_TYPES,
+        chained: bool = False,
     ):
         self.spark = messages.sparkSession
         self.folder = folder
         self.predictions_path = f"{folder}/predictions"
         self.quarantine_path = f"{folder}/quarantine"
+        self._chained = chained
         self._scored = score_messages(messages, model, types)
         self._reports = BatchTable(self.spark, f"{folder}/accuracy", _ACCURACY)
         alert_columns = self._scored.drop(*VECTOR_COLUMNS).schema
@@ -74,15 +92,28 @@ class Detection:
         Every alert goes to the table ``alerts``; the console has the first ``shown`` of each batch.
         """
         by_day = self._scored.withColumn("day", utc_day("timestamp"))
-        attacks = observe_arrivals(blocked(by_day))
+        if self._chained:
+            by_verdict = by_day.withColumn("verdict", F.col("prediction").cast("int"))
+            predictions = parquet_sink(by_verdict, self.predictions_path, ["day", "verdict"])
+            attacks = self._stored_attacks(by_verdict.schema)
+            make_job = partial(ChainedJob, settings=_UNSORTED_WRITES)
+        else:
+            predictions = parquet_sink(by_day, self.predictions_path, ["day"])
+            attacks, make_job = blocked(by_day), Job
         outputs = {
-            "predictions": parquet_sink(by_day, self.predictions_path, ["day"]),
-            "quarantine": parquet_sink(attacks, self.quarantine_path, ["day"]),
+            "predictions": predictions,
+            "quarantine": parquet_sink(observe_arrivals(attacks), self.quarantine_path, ["day"]),
         }
         if report:
             plain, announce = self._scored.drop(*VECTOR_COLUMNS), partial(self._report, shown=shown)
             outputs["reports"] = exactly_once(plain, self._reports, announce, "append")
-        return Job(self.spark, self.folder, outputs, self.predictions)
+        return make_job(self.spark, self.folder, outputs, self.predictions)
+
+    def _stored_attacks(self, schema: StructType) -> DataFrame:
+        """Stream the committed attacks, without opening the files of the traffic that passed."""
+        Location(self.spark, self.predictions_path).make_folder()
+        stored = stream_parquet(self.spark, self.predictions_path, schema)
+        return blocked(stored.where(F.col("verdict") == 1)).drop("verdict")
 
     def _report(self, batch: DataFrame, batch_id: int, shown: int) -> None:
         """Store and print a batch's alerts, and add its counts to those reported last."""

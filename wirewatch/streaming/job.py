@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -145,3 +146,37 @@ class Job:
         for query in self.queries.values():
             if error := query.exception():
                 raise error
+
+
+@dataclass
+class ChainedJob(Job):
+    """A job whose outputs may read what those before them have committed.
+
+    An output starts once those before it have done their first batch, or in a drain their last.
+    So a drain leaves no output behind, and it is watched only while the last one runs. The
+    ``settings`` hold until the job stops, as a file sink looks some up in every batch.
+    """
+
+    _held_settings: ExitStack = field(default_factory=ExitStack, init=False)
+
+    def stop(self) -> None:
+        with self._held_settings:
+            super().stop()
+
+    def _start(self, **trigger: str | bool) -> Self:
+        def is_busy(query: StreamingQuery) -> bool:
+            return query.isActive and ("availableNow" in trigger or not query.lastProgress)
+
+        self.queries.clear()
+        self._held_settings.enter_context(default_settings(self.spark, self.settings))
+        try:
+            for name, writer in self.outputs.items():
+                while any(map(is_busy, self.queries.values())):
+                    time.sleep(_POLL_SECONDS)
+                self._raise_failure()
+                link = Job(self.spark, self.folder, {name: writer}, self.result, self.large_state)
+                self.queries |= link._start(**trigger).queries
+        except BaseException:
+            self.stop()
+            raise
+        return self

@@ -1,8 +1,11 @@
 """Fixtures for the corpus operators."""
 
+import re
+
 import pytest
 
 from wirewatch.llm import frames
+from wirewatch.session import default_settings
 
 
 @pytest.fixture
@@ -20,3 +23,19 @@ def plans(monkeypatch, capsys):
 
     monkeypatch.setattr(frames, "materialize", explain_and_write)
     return all_plans
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch, capsys):
+    """List the columns of each shuffle in the written steps, as if Spark found no table small."""
+    write, columns = frames.materialize, []
+
+    def note_and_write(rows):
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+        columns.extend(set(re.findall(r"(\w+)#", each)) for each in inputs)
+        return write(rows)
+
+    monkeypatch.setattr(frames, "materialize", note_and_write)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield columns

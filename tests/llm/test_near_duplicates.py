@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, groups_by_all_pairs, prose, text
 from tests.support.compare import tuples_of
+from wirewatch.llm import frames
 from wirewatch.llm.arrays import scramble
 from wirewatch.llm.near_duplicates import (
     CirculantMinHash,
@@ -41,6 +43,39 @@ def test_groups_equal_those_of_all_pairs(spark, plans, width, threshold, cell_do
     assert "Cartesian" not in steps and "NestedLoop" not in steps
 
 
+def test_texts_and_sets_are_shuffled_once_on_the_way_to_their_cell(spark, shuffles):
+    rows = [(copy, edited(prose("original", 200), copy, 1)) for copy in range(8)]
+    groups = group_near_duplicates(documents(spark, rows).localCheckpoint())
+    assert tuples_of(groups, *COLUMNS) == groups_by_all_pairs(rows, 5, "0.8")
+    assert sum("shingles" in columns for columns in shuffles) == 1
+    # A text travels only inside the aggregate that chooses one row for each id.
+    assert not any("text" in columns for columns in shuffles)
+
+
+def test_only_unsettled_sets_travel_again_whatever_the_rows(spark, monkeypatch):
+    write, stored_sets = frames.materialize, []
+
+    def write_and_note(rows):
+        stored = write(rows)
+        if "shingles" in stored.columns:
+            stored_sets.append({doc_id for (doc_id,) in tuples_of(stored, "doc_id")})
+        return stored
+
+    crowd = [(copy, edited(prose("crowd", 120), copy, copy % 9)) for copy in range(40)]
+    pair = [(100 + copy, edited(prose("pair", 200), copy, 1)) for copy in range(2)]
+    repeated = [*crowd[:9], (1, crowd[8][1]), (2, None), (3, ""), pair[0]]
+    odd = [(None, crowd[0][1]), (None, None), *enumerate(ODD_TEXTS, 200)]
+    docs = documents(spark, [*crowd, *pair, *repeated, *odd])
+    standing = F.max_by("text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    rows = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(standing).collect()
+
+    monkeypatch.setattr(frames, "materialize", write_and_note)
+    groups = group_near_duplicates(docs, cell_documents=4)
+    assert tuples_of(groups, *COLUMNS) == groups_by_all_pairs(rows, 5, "0.8")
+    candidates, unsettled = stored_sets
+    assert {100, 101} <= candidates - unsettled
+
+
 def test_a_pair_right_at_the_threshold_is_linked(spark):
     words = [f"w{number}" for number in range(100)]
     spans = [(0, 20), (0, 17), (30, 50), (30, 46)]

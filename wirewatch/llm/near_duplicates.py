@@ -11,7 +11,9 @@ The pairs of a bucket are never listed. Instead:
    documents with too many shingles of their own to match any partner are ruled out, and the rest
    meet cell against cell. Cells that are linked to the same hub never meet.
 
-So work grows with the square of a group only for documents that narrowly fail to link.
+So work grows with the square of a group only for documents that narrowly fail to link. The sets
+are the bulk of what is shuffled. They are made once their cells are known and go straight there,
+and only those of unsettled buckets travel again.
 """
 
 import math
@@ -99,9 +101,9 @@ def group_near_duplicates(
 
     members = settle(_shared_buckets(originals))
     candidates = filter_by_keys(texts, F.col("doc_id"), members.select("doc_id").distinct())
-    sets = settle(_shingle_sets(_one_row_per_id(candidates), shingle_words))
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
-    links = _Linker(sets, exact_threshold, cell_documents).link(members)
+    linker = _Linker(shingle_words, exact_threshold, cell_documents)
+    links = linker.link(members, _one_row_per_id(candidates))
 
     components = connected_components(_copy_links(worded, originals).union(links))
     component = F.coalesce("component", "doc_id")
@@ -129,7 +131,9 @@ def _text_rank() -> Column:
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
     chosen = F.max_by(F.struct("*"), _text_rank()).alias("row")
-    return docs.groupBy("doc_id").agg(chosen).select("row.*")
+    # The id is the grouping's own, so that a join on it needs no second shuffle.
+    columns = (key if key == "doc_id" else F.col("row")[key].alias(key) for key in docs.columns)
+    return docs.groupBy("doc_id").agg(chosen).select(*columns)
 
 
 def _sets_of(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -168,7 +172,8 @@ def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> Columns:
         return {"shingles": [row.view(np.int64) for row in _sets_of(batch["text"], shingle_words)]}
 
-    return map_slices(texts, shingle, "doc_id long, shingles array<long>")
+    schema = "doc_id long, cell long, hosted array<long>, shingles array<long>"
+    return map_slices(texts, shingle, schema)
 
 
 def _copy_links(signed: DataFrame, originals: DataFrame) -> DataFrame:
@@ -200,6 +205,20 @@ def _hubs(members: DataFrame) -> DataFrame:
     return join_salted(steps, onward, "neighbour").drop("neighbour")
 
 
+def _places(seats: DataFrame) -> DataFrame:
+    """Give each document its own ``cell`` and the ``hosted`` cells, of which it is the hub."""
+    hubs = seats.groupBy(F.col("hub").alias("doc_id")).agg(F.collect_set("cell").alias("hosted"))
+    hosted = F.coalesce("hosted", F.array()).alias("hosted")
+    return seats.join(hubs, "doc_id", "left").select("doc_id", "cell", hosted)
+
+
+def _guests(sets: DataFrame) -> DataFrame:
+    """Put each set in its own cell, and in those that it hosts and therefore ``leads``."""
+    cells = F.posexplode(F.array_union("hosted", F.array("cell"))).alias("place", "cell")
+    guests = sets.select("doc_id", "shingles", F.size("hosted").alias("n_hosted"), cells)
+    return guests.withColumn("leads", F.col("place") < F.col("n_hosted"))
+
+
 def _is_enough(overlap, sizes, threshold: Fraction):
     """Tell, for columns or arrays, whether sets whose sizes add up to ``sizes`` are linked."""
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
@@ -208,22 +227,25 @@ def _is_enough(overlap, sizes, threshold: Fraction):
 class _Linker:
     """Finds enough verified links to connect all that the links within buckets connect."""
 
-    def __init__(self, sets: DataFrame, threshold: Fraction, cell_documents: int):
-        self._sets = sets
+    def __init__(self, shingle_words: int, threshold: Fraction, cell_documents: int):
+        self._shingle_words = shingle_words
         self._threshold = threshold
         self._least_load = _CELL_SHINGLES // cell_documents
 
-    def link(self, members: DataFrame) -> DataFrame:
-        """Return links as ``doc_id`` and ``partner``."""
+    def link(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Return links as ``doc_id`` and ``partner``, given one text for each of the members."""
         seats = settle(self._deal(_hubs(members), "hub"))
-        hosts = seats.select("cell", F.col("hub").alias("doc_id"), "hub")
-        guests = seats.select(*hosts.columns).union(hosts).distinct()
-        links = settle(self._verify(guests.withColumn("leads", F.col("doc_id") == F.col("hub"))))
+        placed = texts.join(settle(_places(seats)), "doc_id")
+        sets = settle(_shingle_sets(placed, self._shingle_words))
+        links = settle(self._verify(_guests(sets)))
 
         pending = settle(self._unsettled(members, seats, links))
         if pending.isEmpty():
             return links
-        meetings = self._meetings(settle(self._viable(pending)))
+        open_ids = pending.select("doc_id").distinct()
+        open_sets = settle(filter_by_keys(sets.drop("hosted"), F.col("doc_id"), open_ids))
+        viable = settle(self._viable(pending, open_sets))
+        meetings = self._meetings(viable).join(open_sets.drop("cell"), "doc_id")
         return links.union(settle(self._verify(meetings.withColumn("leads", F.lit(False)))))
 
     def _deal(self, docs: DataFrame, *keys: str) -> DataFrame:
@@ -244,7 +266,7 @@ class _Linker:
             roots = ids[_first_linked(sets, threshold)]
             return pa.table({"doc_id": ids[ids != roots], "partner": roots[ids != roots]})
 
-        cells = guests.select("cell", "doc_id", "leads").join(self._sets, "doc_id").groupBy("cell")
+        cells = guests.select("cell", "doc_id", "leads", "shingles").groupBy("cell")
         return cells.applyInArrow(link_cell, "doc_id long, partner long")
 
     @staticmethod
@@ -261,24 +283,25 @@ class _Linker:
         still_open = buckets.where("open").drop("open")
         return join_salted(placed, still_open, "bucket", sizes=sizes)
 
-    def _viable(self, pending: DataFrame) -> DataFrame:
+    def _viable(self, pending: DataFrame, sets: DataFrame) -> DataFrame:
         """Keep the members that have enough in common with anyone to match their bucket's least."""
-        own_counts = self._own_counts(pending.select("doc_id", "size", "cell").distinct())
+        own_counts = self._own_counts(pending.select("doc_id", "size").distinct(), sets)
         common = F.col("size") - F.coalesce("own", F.lit(0))
         may_link = _is_enough(common, F.col("size") + F.col("least"), self._threshold)
         return pending.join(own_counts, "doc_id", "left").where(may_link)
 
-    def _own_counts(self, docs: DataFrame) -> DataFrame:
-        """Count the shingles that each of the documents has to itself.
+    @staticmethod
+    def _own_counts(docs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Count the shingles that each of the documents has to itself among their ``sets``.
 
         A cell passes each of its shingles on once, packed by ranges of hashes of a cell's size.
         """
         parts = math.ceil(docs.agg(F.sum("size")).first()[0] / _CELL_SHINGLES)
 
         def pack_by_range(cell: pa.Table) -> pa.Table:
-            sets = Ragged.of_lists(cell["shingles"].combine_chunks())
-            shingles, places, counts = np.unique(sets.values, return_index=True, return_counts=True)
-            holders = cell["doc_id"].to_numpy()[sets.owners[places]]
+            held = Ragged.of_lists(cell["shingles"].combine_chunks())
+            shingles, places, counts = np.unique(held.values, return_index=True, return_counts=True)
+            holders = cell["doc_id"].to_numpy()[held.owners[places]]
             numbers, starts = np.unique((shingles >> 32) * parts >> 32, return_index=True)
             packed = partial(pa.ListArray.from_arrays, np.append(starts, len(shingles)))
             columns = [numbers, packed(shingles), packed(pa.array(holders, mask=counts > 1))]
@@ -292,8 +315,7 @@ class _Linker:
 
         packs = "part long, shingles array<long>, sole_holders array<long>"
         return (
-            self._sets.join(docs, "doc_id")
-            .groupBy("cell")
+            sets.groupBy("cell")
             .applyInArrow(pack_by_range, packs)
             .groupBy("part")
             .applyInArrow(count_own, "doc_id long, own long")

@@ -2,13 +2,17 @@
 
 import re
 from fractions import Fraction
+from functools import partial
 
 import pytest
 import regex
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingle_set, text
 from tests.support.compare import assert_same_rows, tuples_of
+from wirewatch.llm import frames
 from wirewatch.llm.decontamination import drop_contaminated, find_contamination
+from wirewatch.operators.frames import broadcast_if_small
+from wirewatch.session import default_settings
 from wirewatch.sources.tables import local_table
 
 # Benchmark items made up for the test. Many begin with the same template.
@@ -66,6 +70,21 @@ def test_every_contained_item_is_found_without_python(spark, plans, threshold):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans(found))
 
 
+@pytest.mark.parametrize("max_rows, filtered_in_place", [(10_000, True), (10, False)])
+def test_shingles_of_no_item_are_dropped_before_the_shuffle(
+    spark, plans, monkeypatch, max_rows, filtered_in_place
+):
+    bounded = partial(broadcast_if_small, max_rows=max_rows)
+    monkeypatch.setattr(frames, "broadcast_if_small", bounded)
+    rows = [*corpus(), (None, None), (1, None), (1, f"{ITEMS[5][1]} " * 3)]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = find_contamination(documents(spark, rows), items_table(spark))
+    assert_same_rows(found, by_brute_force(rows, Fraction("0.8")))
+    shuffle = r"Exchange hashpartitioning\(text_key#\d+, shingle#.*\n(.* Project .*\n)?"
+    by_hash = r".* BroadcastHashJoin \[xxhash64\(.* LeftSemi"
+    assert bool(re.search(shuffle + by_hash, plans(found))) == filtered_in_place
+
+
 def test_clean_rows_stay_with_all_their_columns(spark):
     leak = f"quoted: {ITEMS[5][1]}"
     docs = documents(spark, [(1, leak), (1, "clean"), (None, leak), (2, None), (2, None)])

op2_benchmark_decontamination: shuffle only shingles that an item has

Symptom: Finding benchmark items in 0.51 GB of documents wrote and read 374 MB of shuffle.
Evidence: 305 MB of it were all 5,115,284 shingles of 6,816 suspect texts, sent to a join in which only 215,611 rows looked for a match.
Fix: Before that shuffle, drop the shingles whose hash no candidate item has; the words themselves still decide a match. The benchmark bounds those hashes, and they are broadcast only if they count a million or fewer.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 348 -> 403 s, shuffle 0.38 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 144 -> 103 MB; at 6 GB of input CPU 2858 -> 2728 s, shuffle 3.96 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 18.10 -> 18.10 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 222 -> 189 MB; with hot keys, at 0.6 GB of input CPU 294 -> 366 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 537 -> 143 MB.

@@ -77,9 +77,12 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float)
     candidates = settle(_candidates(texts, settle(_signatures(item_shingles, share)), width))
 
     suspects = filter_by_keys(texts, F.col("text_key"), candidates.select("text_key")).distinct()
+    # Few shingles of a suspect are in any item. The others are dropped before they are shuffled.
+    sought = settle(_sought_hashes(item_shingles, candidates))
+    held = filter_by_keys(_shingles(suspects, width), F.xxhash64("shingle"), sought)
     return (
         candidates.join(item_shingles, "item_key")
-        .join(_shingles(suspects, width), ["text_key", "shingle"], "semi")
+        .join(held, ["text_key", "shingle"], "semi")
         .groupBy("text_key", "item_key", "item_id", "size")
         .agg(F.count("*").alias("found"))
         .where(F.col("found") >= _needed(F.col("size"), share))
@@ -87,6 +90,12 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float)
     )
 
 
+def _sought_hashes(item_shingles: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Hash the shingles of the candidates' items. The benchmark bounds them for any corpus."""
+    suspected = item_shingles.join(candidates.select("item_key").distinct(), "item_key", "semi")
+    return suspected.select(F.xxhash64("shingle").alias("hash")).distinct()
+
+
 def _needed(size: Column, share: Fraction) -> Column:
     """Return how many shingles of a set make up the share."""
     return F.ceil(size.cast("long") * share.numerator / share.denominator)
